@@ -1,0 +1,57 @@
+"""Absorption chances of a Markov chain that is given by counted moves."""
+
+from collections.abc import Callable
+
+import numpy as np
+
+_TOLERANCE = 1e-13
+_DIRECTIONS = 30
+_MAX_RESTARTS = 20_000
+
+
+def absorption_chances(
+    sources: np.ndarray,
+    targets: np.ndarray,
+    moves: np.ndarray,
+    visits: np.ndarray,
+    inflow: np.ndarray,
+    guess: np.ndarray,
+) -> np.ndarray:
+    """Solve ``visits * x = inflow + sum(moves * x[target])`` for every state, by restarted GMRES.
+
+    Plain iteration crawls when a robot circles between a few pages. GMRES does not, and since no
+    state is entered or left more often than it is visited, scaling by the root of the visits makes
+    the system positive definite, for which every restart is known to make progress.
+    """
+    scale = np.sqrt(visits)
+    coupling = moves / (scale[sources] * scale[targets])
+
+    def apply(vector: np.ndarray) -> np.ndarray:
+        return vector - np.bincount(sources, coupling * vector[targets], len(visits))
+
+    solution = guess * scale
+    for _ in range(_MAX_RESTARTS):
+        residual = inflow / scale - apply(solution)
+        if np.abs(residual / scale).max() < _TOLERANCE:
+            return np.clip(solution / scale, 0, 1)
+        solution += _best_correction(apply, residual)
+    raise ArithmeticError("the absorption chances did not converge")
+
+
+def _best_correction(apply: Callable[[np.ndarray], np.ndarray], residual: np.ndarray) -> np.ndarray:
+    """The vector of the residual's Krylov space that leaves the least residual."""
+    length = np.linalg.norm(residual)
+    basis = np.zeros((_DIRECTIONS + 1, len(residual)))
+    basis[0] = residual / length
+    projected = np.zeros((_DIRECTIONS + 1, _DIRECTIONS))
+    for step in range(_DIRECTIONS):
+        direction = apply(basis[step])
+        for earlier in range(step + 1):
+            projected[earlier, step] = basis[earlier] @ direction
+            direction -= projected[earlier, step] * basis[earlier]
+        projected[step + 1, step] = np.linalg.norm(direction)
+        if projected[step + 1, step] < _TOLERANCE:
+            break
+        basis[step + 1] = direction / projected[step + 1, step]
+    mix = np.linalg.lstsq(projected, length * np.eye(_DIRECTIONS + 1)[0])[0]
+    return mix @ basis[:-1]

@@ -1,0 +1,45 @@
+"""Weighted k-means with k-means++ starts (Arthur and Vassilvitskii, 2007)."""
+
+import numpy as np
+
+_RESTARTS = 40
+_MAX_STEPS = 100
+
+
+def best_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
+    """The centres of the cheapest of several seeded runs over distinct points."""
+    if len(points) <= clusters:
+        return points
+    random = np.random.default_rng(0)
+    runs = (
+        _settle(points, weights, _start(points, weights, clusters, random)) for _ in range(_RESTARTS)
+    )
+    return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def _start(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    chosen, appeal = [], weights
+    for _ in range(clusters):
+        chosen.append(random.choice(len(points), p=appeal / appeal.sum()))
+        appeal = weights * _squared_distances(points, points[chosen]).min(axis=1)
+    return points[chosen]
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    for _ in range(_MAX_STEPS):
+        distances = _squared_distances(points, centres)
+        shares = weights * (distances.argmin(axis=1) == np.arange(len(centres))[:, None])
+        mass = shares.sum(axis=1, keepdims=True)
+        # A centre that lost all its points restarts at the point that costs most.
+        costliest = points[(weights * distances.min(axis=1)).argmax()]
+        moved = np.where(mass > 0, shares @ points / np.maximum(mass, 1), costliest)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
