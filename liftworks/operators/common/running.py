@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from liftworks.functions.expressions import derive, named
 from liftworks.operators.common.keys import join_null_safe
-from liftworks.operators.common.skew import hot_keys
+from liftworks.operators.common.skew import full_width, hot_keys
 from liftworks.session import materialize
 
 
@@ -87,7 +87,9 @@ def _fold_in_ranges(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
     # The cuts come from a sample, so they are fixed before two branches rely on them.
-    ranges = materialize(derive(rows.repartitionByRange(*key, *order), _range="spark_partition_id()"))
+    width = full_width(rows)
+    cut = rows.repartitionByRange(width, *key, *order)
+    ranges = materialize(derive(cut, _range="spark_partition_id()"))
     range_key = [*key, "_range"]
 
     summaries = ranges.groupBy(*range_key).agg(
@@ -101,6 +103,7 @@ def _fold_in_ranges(
     # A range has two ends, so at most two rows per partition are left to broadcast.
     carried = F.broadcast(carried.where("_is_cut").select(*range_key, *across))
 
-    joined = join_null_safe(_fold(ranges, range_key, order, folds), carried, range_key, "left")
+    within = _fold(ranges.repartitionById(width, "_range"), range_key, order, folds)
+    joined = join_null_safe(within, carried, range_key, "left")
     combined = {name: fold.combine(name, f"_far_{name}") for name, fold in folds.items()}
     return derive(joined, **combined).drop("_range", *across)

@@ -60,11 +60,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
+def full_width(rows: DataFrame) -> int:
+    """A number of partitions that keeps every core busy."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of rows that are few in bytes but about to cause much work.
 
     Adaptive execution sizes partitions by bytes and would leave such rows to a single task.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *key)
+    return rows.repartition(full_width(rows), *key)

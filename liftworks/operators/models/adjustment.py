@@ -64,7 +64,7 @@ def _count_cells(
 ) -> DataFrame:
     converted = derive(outcomes.converters(events, rules.conversion_event), is_converted="true")
     # The prefix keeps a missing value apart from every real one.
-    levels = {name: f"coalesce(concat('=', {name}), '')" for name in covariates}
+    levels = {name: f"coalesce(concat('=', {name}), 'missing')" for name in covariates}
     return (
         outcomes.enrolments(outcomes.assignments(events))
         .where(f"variant IN ({texts([rules.control, rules.treatment])})")

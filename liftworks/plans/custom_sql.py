@@ -1,9 +1,9 @@
 """Your own SQL models and tests on top of the published ones.
 
 A project is a folder with ``models/*.sql`` and ``tests/*.sql``, each file one Spark SQL query.
-Models run in the order of their file names, and each becomes a table and a view named after its
-file, without any leading number: ``10_plan_revenue.sql`` gives ``plan_revenue``. A test selects
-the rows that should not exist, and passes if there are none.
+Models run in the order of the numbers that lead their file names, and each becomes a table and a
+view: ``10_plan_revenue.sql`` gives ``plan_revenue``. A test selects the rows that should not
+exist, and passes if there are none.
 """
 
 import re
@@ -19,7 +19,7 @@ from liftworks.plans.outputs import publish
 
 EXAMPLE_PROJECT = files(__package__) / "example_project"
 
-_FILE_NAME = re.compile(r"(?:\d+_)?([A-Za-z]\w*)\.sql")
+_FILE_NAME = re.compile(r"(?:(?P<number>\d+)_)?(?P<name>[A-Za-z]\w*)\.sql", re.ASCII)
 
 
 def run_project(events: DataFrame, project: Traversable, output: str) -> DataFrame:
@@ -32,7 +32,7 @@ def run_project(events: DataFrame, project: Traversable, output: str) -> DataFra
     models, tests = _statements(project / "models"), _statements(project / "tests")
     if not models and not tests:
         raise FileNotFoundError(f"no models/*.sql or tests/*.sql in {project}")
-    if taken := {name.lower() for name in models} & build_models(events, output).keys():
+    if taken := models.keys() & build_models(events, output).keys():
         raise ValueError(f"these names belong to standard models: {', '.join(sorted(taken))}")
 
     results = []
@@ -47,15 +47,16 @@ def run_project(events: DataFrame, project: Traversable, output: str) -> DataFra
 
 
 def _statements(folder: Traversable) -> dict[str, str]:
-    statements = {}
-    entries = folder.iterdir() if folder.is_dir() else ()
-    for entry in sorted(entries, key=lambda entry: entry.name):
-        if not entry.name.endswith(".sql"):
-            continue
-        match = _FILE_NAME.fullmatch(entry.name)
-        if not match or match[1] in statements:
-            raise ValueError(f"{entry} does not give a valid, unused name")
-        statements[match[1]] = entry.read_text(encoding="utf-8")
+    """A folder's statements by name, in the order in which they run."""
+    found = []
+    for entry in folder.iterdir() if folder.is_dir() else ():
+        if match := _FILE_NAME.fullmatch(entry.name):
+            found.append((int(match["number"] or 0), match["name"], entry.read_text("utf-8")))
+        elif entry.name.endswith(".sql"):
+            raise ValueError(f"{entry} does not give a valid table name")
+    statements = {name.lower(): statement for _, name, statement in sorted(found)}
+    if len(statements) < len(found):
+        raise ValueError(f"two files in {folder} give the same name")
     return statements
 
 

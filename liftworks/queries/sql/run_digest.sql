@@ -1,8 +1,11 @@
-SELECT document_id, experiment_index,
-       list_sum([TRY_CAST((t -> 'count')::VARCHAR AS BIGINT) FOR t IN event_summary])::BIGINT
-           AS total_events,
-       TRY_CAST((funnel[1] -> 'users')::VARCHAR AS BIGINT) AS first_step_users,
-       TRY_CAST((funnel[-1] -> 'users')::VARCHAR AS BIGINT) AS last_step_users,
-       experiment_id, decision, p_value
-FROM (${parts/document_experiments}) JOIN (${parts/whole_documents}) USING (document_id)
-WHERE document_id NOT IN (SELECT document_id FROM (${dq_report}))
+WITH counted AS (
+    SELECT document_id,
+           [if(json_type(t, '$.count') LIKE '%BIGINT', TRY_CAST(t ->> 'count' AS BIGINT), NULL)
+            FOR t IN event_summary] AS counts,
+           [if(json_type(s, '$.users') LIKE '%BIGINT', TRY_CAST(s ->> 'users' AS BIGINT), NULL)
+            FOR s IN funnel] AS users
+    FROM (${parts/whole_documents}) ANTI JOIN (${dq_report}) USING (document_id)
+)
+SELECT document_id, experiment_index, list_sum(counts)::BIGINT AS total_events,
+       users[1] AS first_step_users, users[-1] AS last_step_users, experiment_id, decision, p_value
+FROM (${parts/document_experiments}) JOIN counted USING (document_id)

@@ -20,8 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     def _hadoop(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+        return self._java(f"org.apache.hadoop.fs.{name}")
 
     def absolute(self) -> str:
         """The path with its scheme, independent of the working directory."""
@@ -37,7 +40,10 @@ class Location:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Fetched as one text, "{folder/a,folder/b}", since each entry would take a round trip.
+        paths = self._hadoop("FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{self.absolute().rstrip('/')}/")[1:])
 
     def read_note(self) -> str:
         """The content of a small UTF-8 file."""

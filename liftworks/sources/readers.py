@@ -90,16 +90,26 @@ def read_documents(spark: SparkSession, location: str, file_format: str = "json"
 
     A file's ``document_id`` is its path and its ``site_id`` its folder. Fails if there is nothing.
     """
-    if not Location(spark, location).exists():
+    source = Location(spark, location)
+    if not source.exists():
         raise FileNotFoundError(f"no summary documents at {location}")
     if file_format != "json":
         return read_files(spark, location, schemas.SUMMARY_DOCUMENTS, file_format)
+    if source.is_file():
+        return _as_documents(spark.read.text(location, wholetext=True))
     files = spark.read.text(
         location, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
+    # Spark lists empty files but reads no row from them, and they must not pass unseen.
+    listed = spark.createDataFrame([[path] for path in files.inputFiles()], "document_id string")
+    empty = listed.subtract(_as_documents(files).select("document_id"))
+    return _as_documents(files).unionByName(empty, allowMissingColumns=True)
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
     return files.selectExpr(
-        "_metadata.file_path AS document_id",
-        "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS site_id",
+        "input_file_name() AS document_id",
+        "regexp_replace(input_file_name(), '/[^/]*$', '') AS site_id",
         "_metadata.file_modification_time AS exported_at",
         "value AS body",
     )

@@ -18,6 +18,9 @@ from liftworks.sources.files import Location
 _FOLDER_NAME = re.compile(r"(changes|snapshot)-(\d+)")
 CHANGE_FOLDERS = "changes-*"
 
+# How many versions of changes ``compact_if_due`` lets a reader go through.
+COMPACT_AFTER = 50
+
 
 class VersionedTable:
     """A table that grows by appending and may be replaced as a whole.
@@ -66,6 +69,11 @@ class VersionedTable:
         """Make ``rows`` the whole table, and return them as they were written."""
         return self._publish(rows, "snapshot", version)
 
+    def compact_if_due(self) -> None:
+        """Store the newest version as a snapshot if it consists of many small ones."""
+        if len(self._parts(None)[1]) >= COMPACT_AFTER:
+            self.replace(self.read(), self.version())
+
     def superseded(self) -> list[str]:
         """The table's own folders that its newest version does not read."""
         snapshot, changes = self._parts(None)
@@ -103,21 +111,12 @@ class VersionedTable:
 class UpsertTable(VersionedTable):
     """A table in which an appended row replaces the earlier one with its (non-null) key.
 
-    An upsert writes only the rows that changed. Reading picks each key's newest row, and every
-    ``compact_every`` upserts the result is stored as a snapshot, which keeps reading cheap.
+    An upsert writes only the rows that changed, and reading picks each key's newest row.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        key: Sequence[str],
-        compact_every: int = 50,
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
         super().__init__(spark, location, schema)
         self.key = list(key)
-        self.compact_every = compact_every
 
     def read(self, version: int | None = None) -> DataFrame:
         snapshot, changes = self._parts(version)
@@ -135,5 +134,4 @@ class UpsertTable(VersionedTable):
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or update rows, at most one per key."""
         self.append(rows, version)
-        if len(self._parts(None)[1]) >= self.compact_every:
-            self.replace(self.read(), self.version())
+        self.compact_if_due()

@@ -7,7 +7,8 @@ that a batch touches.
 
 from pyspark.sql import DataFrame
 
-from liftworks.functions.expressions import derive, named, text
+from liftworks.functions.expressions import derive, named
+from liftworks.functions.utc import SECONDS_PER_HOUR, period_number
 from liftworks.operators.common.keys import join_null_safe, matching
 from liftworks.operators.experiments import outcomes
 from liftworks.operators.experiments.significance import (
@@ -55,6 +56,7 @@ class ExperimentMonitor:
     def _advance(self, batch: DataFrame, version: int) -> None:
         """Take each table to ``version``, skipping those that got there before a stop."""
         if self._activity.version() != version:
+            self._activity.compact_if_due()
             self._activity.append(self._summarize(batch), version)
         if self._counts.version() != version:
             self._counts.replace(self._new_counts(version), version)
@@ -114,17 +116,22 @@ class ExperimentMonitor:
 def match_conversions(events: DataFrame, run: StreamRun, window_hours: int = 168) -> LiveTable:
     """Upsert into ``conversions`` the assignments that a purchase follows within the window.
 
-    A later batch can add a match or bring its time forward, but can never take it away.
+    A later batch can add a match or bring its time forward, but can never take it away. So it is
+    enough to revisit a user's periods of the window's length next to those with a new event.
     """
     spark = events.sparkSession
     history = VersionedTable(spark, f"{run.output}/assignments_and_purchases", schemas.RAW_EVENTS)
     matches = UpsertTable(spark, f"{run.output}/conversions", _MATCHES, ["event_id"])
+    period = period_number("event_ts", window_hours * SECONDS_PER_HOUR)
 
     def match(batch: DataFrame, version: int) -> None:
         if history.version() != version:
+            history.compact_if_due()
             history.append(batch, version)
-        users = history.changes(version - 1, version).select("user_id")
-        touched = materialize(matching(history.read(), users))
+        nearby = history.changes(version - 1, version).selectExpr(
+            "user_id", f"explode(sequence({period} - 1, {period} + 1)) AS period"
+        )
+        touched = materialize(matching(derive(history.read(), period=period), nearby))
         matches.upsert(outcomes.timely_conversions(touched, window_hours), version)
 
     return run.start_exactly_once(events.where(outcomes.IS_ASSIGNMENT_OR_PURCHASE), match, matches)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from liftworks.functions.expressions import derive, named
+from liftworks.sources.files import Location
 from liftworks.sources.tables import VersionedTable
 
 
@@ -49,6 +50,10 @@ class StreamRun:
     every: str | None = None
     progress: str | None = None
 
+    @property
+    def progress_folder(self) -> str:
+        return self.progress or f"{self.output}/progress"
+
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], table: VersionedTable
     ) -> LiveTable:
@@ -56,7 +61,7 @@ class StreamRun:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.progress or f"{self.output}/progress")
+            .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
             .foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
             .start()
@@ -67,6 +72,9 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], table: VersionedTable
     ) -> LiveTable:
         """Like ``start``, for a handler whose last act is to write that version of ``table``."""
+        mismatch = f"the progress in {self.progress_folder} is not that of {table.location.path}"
+        if table.version() and not Location(table.spark, self.progress_folder).names():
+            raise ValueError(mismatch)
 
         def unless_published(rows: DataFrame, version: int) -> None:
             published = table.version() or 0
@@ -76,6 +84,6 @@ class StreamRun:
                 # Spark commits the batch's state only when all its rows have been consumed.
                 rows.write.format("noop").mode("append").save()
             else:
-                raise RuntimeError(f"the stream's progress does not belong to {table.location.path}")
+                raise ValueError(mismatch)
 
         return self.start(stream, unless_published, table)
