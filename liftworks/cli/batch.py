@@ -120,11 +120,11 @@ def load_and_analyze(call: Call) -> None:
     _print_reports(result.reports())
 
 
-@command(opt.SOURCE, opt.TABLE, opt.OUTPUT)
+@command(opt.SOURCE, opt.OUTPUT)
 def load_and_validate(call: Call) -> None:
-    """Load events, export the summary and check it; fails if it breaks a rule."""
+    """Load events into a fresh table and export its summary; fails if that breaks a rule."""
     loads = call.source(schemas.EVENT_LOADS)
-    _require_passed(full_runs.load_and_validate(loads, call.table(), call.args.output), "documents")
+    _require_passed(full_runs.load_and_validate(loads, call.args.output), "documents")
 
 
 @command(opt.SOURCE, opt.BODY_LINES, opt.TABLE, opt.OUTPUT)

@@ -68,7 +68,7 @@ class Call:
         return readers.stream_events(self.spark, self.args.table, self.args.files_per_batch)
 
     def table(self) -> EventTable:
-        return EventTable.open(self.spark, self.args.table, self.args.history)
+        return EventTable(self.spark, self.args.table, self.args.history)
 
     def source(self, schema: str) -> DataFrame:
         return readers.read_files(self.spark, self.args.source, schema, self.args.format)

@@ -6,7 +6,10 @@ do not, and they tell the string ``"1"`` from the number ``1`` and an absent key
 
 from pyspark.sql import SparkSession
 
-_STRICT_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from liftworks.functions.expressions import texts
+
+# Text in which every string has double quotes and no raw control character.
+_STRICT_STRINGS = r"\A(?:[^\x22\x27]++|\x22(?:[^\x22\\\x00-\x1f]++|\\[^\x27])*+\x22)*+\z"
 
 # A decimal number, with optional sign, exponent and outer spaces.
 _DECIMAL_PATTERN = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
@@ -28,18 +31,24 @@ def _without_trailing_text(json: str) -> str:
     return f"if(instr({json}, '}}') = length({json}) OR {second} = {marker}, {json}, NULL)"
 
 
-def members(json: str, *keys: str) -> str:
-    """A struct of top-level members as text: a string's content, or another value's compact JSON.
+def _strict_text(json: str) -> str:
+    """``json`` unless it has a fault that Spark's path functions would overlook, else null."""
+    return f"if({json} RLIKE r'{_STRICT_STRINGS}', {_without_trailing_text(json)}, NULL)"
 
-    A member is null if it is absent or ``null``, or if ``json`` is no JSON object.
+
+def member(json: str, key: str) -> str:
+    """A top-level member as text: a string's content, or another value's compact JSON.
+
+    It is null if it is absent or ``null``, or if ``json`` is no JSON object. ``key`` must be a plain
+    word. Text that cannot hold the key, either spelled out or escaped, is not parsed at all.
     """
-    schema = ", ".join(f"`{key}` string" for key in keys)
-    return f"from_json({_without_trailing_text(json)}, '{schema}', {_STRICT_OPTIONS})"
+    may_hold = rf"""contains({json}, '"{key}"') OR contains({json}, r'\u')"""
+    return f"if({may_hold}, get_json_object({_strict_text(json)}, '$.{key}'), NULL)"
 
 
-def member(json: str, key: str) -> str:
-    """One top-level member as text; see ``members``."""
-    return f"{members(json, key)}.`{key}`"
+def members(json: str, *keys: str) -> str:
+    """A generator that gives each ``member`` as a column of that name, from a single parse."""
+    return f"json_tuple({_strict_text(json)}, {texts(keys)}) AS ({', '.join(keys)})"
 
 
 def decimal_number(value: str) -> str:

@@ -5,34 +5,33 @@ from pyspark.sql import DataFrame
 from liftworks.functions import json_values as js
 from liftworks.functions.expressions import derive, named
 
+# The staged columns, and the property that each comes from.
+STAGED_PROPERTIES = {
+    "page": "page",
+    "click_target": "target",
+    "signup_source": "source",
+    "purchase_plan": "plan",
+    "purchase_amount": "amount",
+}
+
 
 def stage_events(events: DataFrame) -> DataFrame:
-    """Every event with its conventional properties as columns, from a single parse."""
-    common = js.members("properties", "page", "target", "source", "plan", "amount")
-    return derive(events, common=common).selectExpr(
-        "event_id",
-        "user_id",
-        "event_type",
-        "event_ts AS event_timestamp",
-        "properties",
-        "ingested_at",
-        "common.page AS page",
-        "common.target AS click_target",
-        "common.source AS signup_source",
-        "common.plan AS purchase_plan",
-        f"{js.decimal_number('common.amount')} AS purchase_amount",
+    """Every event with its conventional properties as columns. Unused columns cost nothing."""
+    lifted = derive(
+        events.withColumnRenamed("event_ts", "event_timestamp"),
+        **{column: js.member("properties", key) for column, key in STAGED_PROPERTIES.items()},
     )
+    return derive(lifted, purchase_amount=js.decimal_number("purchase_amount"))
 
 
 def with_purchase_details(events: DataFrame) -> DataFrame:
     """Add ``plan`` and ``amount``. Other events than purchases get nulls and are not parsed."""
-    details = js.members("properties", "plan", "amount")
     return derive(
         events,
-        details=f"if(event_type = 'purchase', {details}, NULL)",
-        plan="details.plan",
-        amount=js.decimal_number("details.amount"),
-    ).drop("details")
+        plan=f"if(event_type = 'purchase', {js.member('properties', 'plan')}, NULL)",
+        amount_text=f"if(event_type = 'purchase', {js.member('properties', 'amount')}, NULL)",
+        amount=js.decimal_number("amount_text"),
+    ).drop("amount_text")
 
 
 def profile_properties(events: DataFrame) -> DataFrame:

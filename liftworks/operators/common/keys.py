@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftworks.functions.expressions import derive
+from liftworks.operators.common.skew import salted_join
 
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
@@ -27,10 +28,16 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return derive(rows, _rank=rank).where("_rank = 1").drop("_rank")
 
 
-def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that have one of ``keys``. With few keys, ``stored`` is not shuffled."""
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return stored.join(keys, keys.columns, "left_semi")
+def matching(stored: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """The stored rows that have one of ``keys``. With few keys, ``stored`` is not shuffled.
+
+    Where a key can have very many stored rows, name a column to spread them by.
+    """
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+    if spread_by:
+        return salted_join(stored, keys.distinct(), keys.columns, spread_by, "left_semi")
+    return stored.join(keys.distinct(), keys.columns, "left_semi")
 
 
 def known_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -64,11 +64,11 @@ def with_running(
     The ``order`` columns must not be null. Rows that tie in them are folded in any order and cannot
     be cut apart, so end ``order`` with a column that tells copies from each other.
     """
-    is_hot = hot_keys(rows, key)
-    if is_hot is None:
+    hot = hot_keys(rows, key)
+    if not hot:
         return _fold(rows, key, order, folds)
-    ordinary = _fold(rows.where(f"NOT {is_hot}"), key, order, folds)
-    return ordinary.unionByName(_fold_in_ranges(rows.where(is_hot), key, order, folds))
+    ordinary = _fold(rows.where(f"NOT {hot.predicate}"), key, order, folds)
+    return ordinary.unionByName(_fold_in_ranges(rows.where(hot.predicate), key, order, folds))
 
 
 def _fold(

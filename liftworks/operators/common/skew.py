@@ -1,28 +1,46 @@
-"""Finding the keys that hold too many rows for one task, and spreading them out."""
+"""Finding the keys that hold too many rows for one task, and spreading work out."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from liftworks.functions.expressions import derive, double
+from liftworks.functions.expressions import derive, double, named
 
-# A key is split when it holds this share of the rows, unless that is too few to burden a task.
+# A key is split when it holds this share of the rows or more than an average partition, unless it
+# has too few rows to burden a task.
 HOT_SHARE = 0.001
 HOT_ROWS = 20_000
 
-_CELLS = 8192
-_SALTS = 1024
+# Spark reads an input below this size with only a few tasks.
+SMALL_INPUT_BYTES = 32 * 2**20
+
+# An average cell holds this fraction of the share that makes a cell heavy.
+_CELL_FILL = 1 / 8
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """A predicate that holds for every heavy key and a few others; ``None`` if none is heavy."""
+    """The hash cells that hold heavy keys, with their shares of the rows. False if there are none."""
 
-    predicate: str | None
+    cell: str
+    shares: Mapping[int, float]
     total_rows: int
 
+    def __bool__(self) -> bool:
+        return bool(self.shares)
+
+    @property
+    def predicate(self) -> str:
+        """Holds for every heavy key, and for the few others that share a cell with one."""
+        return f"({self.cell} IN ({', '.join(map(str, self.shares))}))" if self else "false"
+
+    def pieces(self, width: int) -> str:
+        """Into how many pieces a key must be cut for none to exceed ``1 / width`` of the rows."""
+        pairs = ", ".join(f"{cell}L, {math.ceil(part * width)}" for cell, part in self.shares.items())
+        return f"if({self.predicate}, map({pairs})[{self.cell}], 1)"
+
 
 def heavy_keys(rows: DataFrame, key: Sequence[str], share: float, min_rows: int = 1) -> HeavyKeys:
     """Find the keys with at least ``share`` of the rows, without shuffling any key.
@@ -30,34 +48,35 @@ def heavy_keys(rows: DataFrame, key: Sequence[str], share: float, min_rows: int
     Rows are counted in a fixed number of hash cells. A heavy key makes its cell heavy, and there
     can be no more than ``1 / share`` heavy cells.
     """
-    cell = f"pmod(xxhash64({', '.join(key)}), {_CELLS})"
-    threshold = f"greatest(sum(count) * {double(share)}, {min_rows})"
-    counts = rows.groupBy(F.expr(f"{cell} AS cell")).count()
-    total, cells = counts.selectExpr(
-        "coalesce(sum(count), 0)",
-        f"filter(collect_list(struct(cell, count)), c -> c.count >= {threshold}).cell",
-    ).collect()[0]
-    predicate = f"({cell} IN ({', '.join(map(str, sorted(cells)))}))" if cells else None
-    return HeavyKeys(predicate, total)
+    cell = f"pmod(xxhash64({', '.join(key)}), {math.ceil(1 / share / _CELL_FILL)})"
+    is_heavy = f"c -> c.count >= {min_rows} AND c.count / sum(count) >= {double(share)}"
+    counts = rows.groupBy(*named(cell=cell)).count()
+    ((total, heavy),) = counts.selectExpr(
+        "coalesce(sum(count), 0)", f"filter(collect_list(struct(cell, count)), {is_heavy})"
+    ).collect()
+    return HeavyKeys(cell, {number: count / total for number, count in sorted(heavy)}, total)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> str | None:
-    """A predicate for the keys that need splitting; ``None`` if there are none."""
-    return heavy_keys(rows, key, HOT_SHARE, HOT_ROWS).predicate
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HeavyKeys:
+    """The keys that need splitting."""
+    return heavy_keys(rows, key, min(HOT_SHARE, 1 / full_width(rows)), HOT_ROWS)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``rows`` to a table with one row per key.
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A left or semi join of ``rows`` to a table with one row per key.
 
-    The rows of a hot key are dealt out by ``spread_by``, and its one partner is copied to each
-    share. Other keys are not copied.
+    The rows of a hot key are dealt out by ``spread_by`` into pieces of half a partition, and its
+    one partner is copied to each piece.
     """
-    is_hot = hot_keys(rows, [key])
-    if is_hot is None:
-        return rows.join(table, key, "left")
-    dealt = derive(rows, _salt=f"if({is_hot}, pmod(hash({spread_by}), {_SALTS}), 0)")
-    copied = derive(table, _salt=f"explode(sequence(0, if({is_hot}, {_SALTS - 1}, 0)))")
-    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, list(key), how)
+    pieces = hot.pieces(2 * full_width(rows))
+    dealt = derive(rows, _salt=f"pmod(hash({spread_by}), {pieces})")
+    copied = derive(table, _salt=f"explode(sequence(0, {pieces} - 1))")
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def full_width(rows: DataFrame) -> int:
@@ -68,8 +87,15 @@ def full_width(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of rows that are few in bytes but about to cause much work.
+    """Give every core a share of rows that are few in bytes but about to be multiplied.
 
     Adaptive execution sizes partitions by bytes and would leave such rows to a single task.
     """
     return rows.repartition(full_width(rows), *key)
+
+
+def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
+    """Share out a small input that is costly to parse. A large one is already split, and stays."""
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 32), *key)

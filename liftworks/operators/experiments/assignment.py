@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftworks.functions.expressions import derive, double
+from liftworks.functions.expressions import derive, double, named
 from liftworks.functions.hashing import assignment_bucket
-from liftworks.operators.common.keys import first_per_key, fits_broadcast
+from liftworks.operators.common.keys import fits_broadcast, matching
+from liftworks.operators.common.skew import full_width, spread
 from liftworks.operators.experiments.definitions import (
     defined_arms,
     valid_definitions,
     weight_total,
 )
 
-_LANES = 1024
-
 
 class TrafficPlan:
     """The valid definitions, prepared for assigning users.
@@ -27,10 +26,22 @@ class TrafficPlan:
         self._ranges = _bucket_ranges(self._valid)
         self._is_small = fits_broadcast(self._ranges)
 
-    def assign(self, users: DataFrame) -> DataFrame:
-        """Every user's bucket and variant in every experiment."""
-        pairs = self.with_variant(self.enrol(users))
-        return pairs.select("experiment_id", "user_id", "bucket", "variant")
+    def assign(self, users: DataFrame, except_for: DataFrame | None = None) -> DataFrame:
+        """Every user's bucket and variant in every experiment.
+
+        ``except_for`` lists pairs of ``experiment_id`` and ``user_id`` to leave out. They are taken
+        out while a user is still one row, so the many pairs are never shuffled.
+        """
+        wanted = self._with_ids(users)
+        if except_for is not None:
+            pairs = except_for.select("experiment_id", "user_id")
+            defined = matching(pairs, self._valid.select("experiment_id"), spread_by="user_id")
+            done = defined.groupBy("user_id").agg(*named(done="collect_set(experiment_id)"))
+            wanted = derive(
+                wanted.join(done, "user_id", "left"), ids="coalesce(array_except(ids, done), ids)"
+            )
+        pairs = wanted.selectExpr("explode(ids) AS experiment_id", "user_id")
+        return self.with_variant(pairs)
 
     def assign_exclusively(self, users: DataFrame) -> DataFrame:
         """Every user's variant in exactly one experiment.
@@ -39,24 +50,13 @@ class TrafficPlan:
         or ending an experiment therefore moves no user between the others. That hash is not the
         one behind the buckets, so each experiment's own split stays unbiased.
         """
-        if self._is_small:
-            winner = "array_max(transform(ids, id -> struct(xxhash64(user_id, id), id))).id"
-            chosen = self._with_ids(users).where("size(ids) > 0")
-            chosen = chosen.selectExpr("user_id", f"{winner} AS experiment_id")
-        else:
-            order = ["xxhash64(user_id, experiment_id) DESC", "experiment_id DESC"]
-            chosen = first_per_key(self.enrol(users), ["user_id"], order)
-        return self.with_variant(chosen).select("user_id", "experiment_id", "variant")
-
-    def enrol(self, users: DataFrame) -> DataFrame:
-        """One row per ``user_id`` and ``experiment_id``."""
-        if self._is_small:
-            return self._with_ids(users).selectExpr("user_id", "explode(ids) AS experiment_id")
-        dealt = users.selectExpr("user_id", f"pmod(hash(user_id), {_LANES}) AS lane")
-        copied = self._valid.selectExpr(
-            "experiment_id", f"explode(sequence(0, {_LANES - 1})) AS lane"
+        best = "array_max(transform(ids, id -> struct(xxhash64(user_id, id), id)))"
+        chosen = (
+            derive(self._with_ids(users).where("size(ids) > 0"), best=best)
+            .groupBy("user_id")
+            .agg(*named(experiment_id="max(best).id"))
         )
-        return dealt.join(copied.hint("merge"), "lane").drop("lane")
+        return self.with_variant(chosen).drop("bucket")
 
     def with_variant(self, pairs: DataFrame) -> DataFrame:
         """Add ``bucket`` and ``variant``; the variant is null without a valid definition."""
@@ -69,8 +69,16 @@ class TrafficPlan:
         )
 
     def _with_ids(self, users: DataFrame) -> DataFrame:
-        ids = self._valid.selectExpr("collect_list(experiment_id)").scalar()
-        return users.select("user_id", ids.alias("ids"))
+        """Each user with all experiment ``ids``: in one row, or if they are too many, one each."""
+        if self._is_small:
+            ids = self._valid.selectExpr("collect_list(experiment_id)").scalar()
+            return spread(users.select("user_id"), "user_id").withColumn("ids", ids)
+        lanes = full_width(users)
+        dealt = users.selectExpr("user_id", f"pmod(hash(user_id), {lanes}) AS lane")
+        copied = self._valid.selectExpr(
+            "array(experiment_id) AS ids", f"explode(sequence(0, {lanes - 1})) AS lane"
+        )
+        return dealt.join(copied.hint("merge"), "lane").drop("lane")
 
 
 def _bucket_ranges(valid: DataFrame) -> DataFrame:
@@ -125,10 +133,7 @@ def missing_assignment_events(
     users: DataFrame, definitions: DataFrame, logged: DataFrame
 ) -> DataFrame:
     """An assignment event, timed now, for every user and valid experiment not in ``logged``."""
-    plan = TrafficPlan(definitions)
-    pair = ["experiment_id", "user_id"]
-    missing = plan.enrol(users).join(logged.select(*pair).distinct(), pair, "left_anti")
-    return plan.with_variant(missing).selectExpr(
+    return TrafficPlan(definitions).assign(users, except_for=logged).selectExpr(
         "md5(to_json(array('experiment_assignment', experiment_id, user_id))) AS event_id",
         "user_id",
         "'experiment_assignment' AS event_type",

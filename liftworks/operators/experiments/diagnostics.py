@@ -75,7 +75,9 @@ def overlaps(enrolled: DataFrame) -> DataFrame:
         .groupBy("memberships")
         .agg(*named(users="count(*)"))
     )
-    members = combinations.selectExpr("*", "posexplode(memberships) AS (position, a)")
+    members = spread(combinations, "memberships").selectExpr(
+        "*", "posexplode(memberships) AS (position, a)"
+    )
     sizes = members.groupBy("a.experiment_id").agg(*named(users="sum(users)"))
     shared = (
         members.selectExpr(

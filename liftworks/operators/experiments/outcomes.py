@@ -15,7 +15,7 @@ from liftworks.functions.json_values import members
 from liftworks.functions.utc import SECONDS_PER_HOUR, within_seconds
 from liftworks.operators.behavior.staging import with_purchase_details
 from liftworks.operators.common.running import Nearest, Total, with_running
-from liftworks.operators.common.skew import salted_lookup
+from liftworks.operators.common.skew import salted_join
 
 ARM = ("experiment_id", "variant")
 
@@ -26,12 +26,7 @@ IS_ASSIGNMENT_OR_PURCHASE = "event_type IN ('experiment_assignment', 'purchase')
 def assignments(events: DataFrame, *keep: str) -> DataFrame:
     """The assignment events with the experiment and variant that they logged, null if absent."""
     return events.where(IS_ASSIGNMENT).selectExpr(
-        "event_id",
-        # As a generator, the parse is not repeated by later filters on its fields.
-        f"inline(array({members('properties', *ARM)}))",
-        "user_id",
-        "event_ts AS assigned_at",
-        *keep,
+        "event_id", members("properties", *ARM), "user_id", "event_ts AS assigned_at", *keep
     )
 
 
@@ -57,7 +52,7 @@ def assignment_outcomes(events: DataFrame, journeys: DataFrame) -> DataFrame:
     buyers = journeys.where("is_converted").select(
         "user_id", "first_purchase_amount", "first_purchase_at"
     )
-    joined = salted_lookup(events.where(IS_ASSIGNMENT), buyers, "user_id", spread_by="event_id")
+    joined = salted_join(events.where(IS_ASSIGNMENT), buyers, ["user_id"], spread_by="event_id")
     return assignments(
         joined,
         "first_purchase_at IS NOT NULL AS is_converted",

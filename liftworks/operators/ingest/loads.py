@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import derive, named
 from liftworks.operators.common.keys import first_per_key, known_keys, matching
-from liftworks.operators.common.skew import salted_lookup
+from liftworks.operators.common.skew import salted_join
 from liftworks.sources.schemas import EVENT_COLUMNS
 from liftworks.vocabulary import REQUIRED_EVENT_COLUMNS
 
@@ -64,7 +64,7 @@ def payload_conflicts(loads: DataFrame, stored: DataFrame) -> DataFrame:
         "event_id", "arrival_no AS kept_arrival_no", f"struct({', '.join(_PAYLOAD)}) AS kept"
     )
     differing = ", ".join(f"if({name} = kept.{name}, NULL, '{name}')" for name in _PAYLOAD)
-    compared = salted_lookup(events, kept, "event_id", spread_by="arrival_no").selectExpr(
+    compared = salted_join(events, kept, ["event_id"], spread_by="arrival_no").selectExpr(
         "arrival_no", "event_id", "kept_arrival_no", f"concat_ws(',', {differing}) AS differing"
     )
     return compared.where("differing != ''")

@@ -6,6 +6,7 @@ from liftworks.functions import json_values as js
 from liftworks.functions.expressions import derive, named, text, texts
 from liftworks.functions.formatting import fill
 from liftworks.functions.utc import parse_epoch, parse_iso
+from liftworks.operators.common.skew import spread_if_small
 from liftworks.sources.schemas import EVENT_COLUMNS
 from liftworks.vocabulary import BATCH_ENDPOINT, EVENT_TYPES, SINGLE_ENDPOINT
 
@@ -22,6 +23,7 @@ _ENVELOPE = """struct<
     event_id: variant, user_id: variant, event_type: variant, timestamp: variant,
     properties: variant>"""
 
+_CAPTURE = ["request_id", "received_at"]
 _IS_FIRST_ROW = "coalesce(event_index, 0) = 0"
 
 
@@ -40,7 +42,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     The result has a row per event, or a single row for a request without any, and each row carries
     the verdict on its request. A request's events never leave the task that parsed its body.
     """
-    request = "OVER (PARTITION BY request_id, received_at)"
+    request = f"OVER (PARTITION BY {', '.join(_CAPTURE)})"
     first_fault = f"min(if(faults = '', NULL, struct(event_index, faults))) {request}"
     counted = derive(
         _checked_events(requests),
@@ -113,7 +115,7 @@ def _submitted_events(requests: DataFrame) -> DataFrame:
     js.accept_repeated_keys(requests.sparkSession)
     batch, single = text(BATCH_ENDPOINT), text(SINGLE_ENDPOINT)
     parsed = derive(
-        requests.dropDuplicates(["request_id", "received_at"]),
+        spread_if_small(requests.dropDuplicates(_CAPTURE), *_CAPTURE),
         document=js.strict_object("body"),
         envelopes=f"""
             CASE WHEN endpoint = {batch}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftworks.functions import utc
 from liftworks.functions.expressions import derive, named
-from liftworks.operators.common.skew import salted_lookup
+from liftworks.operators.common.skew import salted_join
 from liftworks.session import materialize
 from liftworks.vocabulary import SEGMENT_DIMENSIONS
 
@@ -40,7 +40,7 @@ def first_hour_features(events: DataFrame, profiles: DataFrame) -> DataFrame:
     starts = events.groupBy("user_id").agg(*named(started_at="min(event_ts)"))
     age = utc.micros_between("started_at", "event_ts")
     timed = derive(
-        salted_lookup(events, starts, "user_id", spread_by="event_id"),
+        salted_join(events, starts, ["user_id"], spread_by="event_id"),
         is_early=f"{age} < {utc.SECONDS_PER_HOUR * utc.MICROS_PER_SECOND}",
     )
     activity = {

@@ -1,4 +1,5 @@
 """Batch jobs. Each can be run again after a stop at any point and ends with the same outputs.
 
-A job writes into an output folder under fixed names, and replaces only what has those names.
+A job writes into an output folder under fixed names. It replaces a table by publishing a newer
+version of it, so readers never see half a result and nothing from an earlier run is deleted.
 """

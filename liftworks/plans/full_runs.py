@@ -14,7 +14,7 @@ from liftworks.plans.analysis import Analysis, analyze_arms, write_reports
 from liftworks.plans.export import export_summary, gate_documents
 from liftworks.plans.ingest import Collector, load_events
 from liftworks.plans.marts import build_models
-from liftworks.session import materialize
+from liftworks.session import materialize, work_folder
 from liftworks.sources.event_table import EventTable
 from liftworks.sources.readers import read_documents
 
@@ -32,8 +32,9 @@ def load_and_analyze(
     return analysis
 
 
-def load_and_validate(loads: DataFrame, table: EventTable, output: str) -> DataFrame:
-    """Load events, export the summary, and return the gate's verdict on the written file."""
+def load_and_validate(loads: DataFrame, output: str) -> DataFrame:
+    """Load events into a fresh, temporary table, export it, and gate the written summary."""
+    table = EventTable(loads.sparkSession, work_folder(loads.sparkSession, "trial-events"))
     load_events(loads, table, output)
     summary = export_summary(table.read(), output)
     verdict = gate_documents(read_documents(table.spark, summary), output)

@@ -38,6 +38,7 @@ class Collector:
         """Handle requests and return the appended events, each with the request that brought it."""
         checked = materialize(request_ops.check_requests(requests))
         self.rejected.append_new(request_ops.rejections(checked), ["request_id"])
+        version = self.table.next_version()
         new_events = self.table.first_arrivals(
             request_ops.accepted_events(checked), request_ops.ARRIVAL_ORDER
         )
@@ -45,7 +46,7 @@ class Collector:
             # Receipts come first: once the events are stored, a rerun would call them duplicates.
             new_events = materialize(new_events)
             self.receipts.append_new(request_ops.receipts(checked, new_events), ["request_id"])
-        return self.table.store(new_events)
+        return self.table.store(new_events, version)
 
     def collected(self) -> DataFrame:
         """All events that requests have added to the table, as ``collect`` returned them."""
@@ -66,8 +67,9 @@ def load_events(loads: DataFrame, table: EventTable, output: str) -> LoadReport:
     """Append the first arrival of every new id. Incomplete rows go to ``output/refused_rows``."""
     refused = VersionedTable(table.spark, f"{output}/refused_rows", schemas.REFUSED_ROWS)
     refused.append_new(load_ops.refused_rows(loads), ["load_id", "arrival_no"])
+    version = table.next_version()
     new_events = table.first_arrivals(load_ops.loadable_events(loads), load_ops.ARRIVAL_ORDER)
-    inserted, submitted, total = _count_each(table.store(new_events), loads, table.read())
+    inserted, submitted, total = _count_each(table.store(new_events, version), loads, table.read())
     report = LoadReport(inserted, submitted - inserted, total)
     log.info("%s", report)
     return report
@@ -77,8 +79,9 @@ def enrol_users(users: DataFrame, definitions: DataFrame, table: EventTable) ->
     """Log an assignment for every user and valid experiment that has none, and return those."""
     faults = check_definitions(definitions).where("status != 'valid'")
     warn_about(faults.select("experiment_id", "status"), log, "invalid definitions are ignored")
+    version = table.next_version()
     logged = assignments(table.ever_stored())
-    return table.store(missing_assignment_events(users, definitions, logged))
+    return table.store(missing_assignment_events(users, definitions, logged), version)
 
 
 def _count_each(*tables: DataFrame) -> tuple[int, ...]:

@@ -3,7 +3,7 @@
 import datetime
 import logging
 
-from liftworks.functions.expressions import derive
+from liftworks.functions.expressions import derive, texts
 from liftworks.functions.utc import utc_date
 from liftworks.sources.event_table import EventTable
 
@@ -17,22 +17,24 @@ def archive_events(table: EventTable, retention_days: int = 30) -> datetime.date
     cannot move it. Events leave the live table in one step after the archive is written, and a
     rerun archives only what is missing. Archived ids still count as stored.
     """
+    version = table.next_version()
     live = derive(table.read(), event_date=utc_date("event_ts"))
-    ((cutoff, oldest),) = live.selectExpr(
-        f"date_sub({utc_date('max(ingested_at)')}, {retention_days})", "min(event_date)"
-    ).collect()
-    if cutoff is None or oldest >= cutoff:
+    latest_cutoff = f"date_sub({utc_date('max(ingested_at)')}, {retention_days})"
+    ((cutoff, has_old),) = live.selectExpr(latest_cutoff, f"min(event_date) < {latest_cutoff}").collect()
+    if not has_old:
         return cutoff
 
     is_old = f"event_ts < cast('{cutoff}T00:00:00Z' AS timestamp_ltz)"
     old = live.where(is_old)
     if table.archive.exists():
-        archived = table.read_archive().where(f"event_date >= DATE '{oldest}'")
-        old = old.join(archived, ["event_date", "event_id"], "left_anti")
+        # There is one row per calendar day, and naming the days lets the scan skip all others.
+        days = texts(day for (day,) in old.selectExpr("string(event_date)").distinct().collect())
+        archived = table.read_archive().where(f"string(event_date) IN ({days})")
+        old = old.join(archived, "event_id", "left_anti")
     # Rebalancing gathers a day's rows into few files, and splits a day that is too large for one.
     writer = old.hint("rebalance", "event_date").write.partitionBy("event_date")
     writer.mode("append").parquet(table.archive.path)
 
-    table.replace(live.where(f"NOT ({is_old})").drop("event_date"))
-    log.info("archived events before %s; no longer read: %s", cutoff, table.superseded())
+    table.replace(live.where(f"NOT ({is_old})").drop("event_date"), version)
+    log.info("archived the events before %s", cutoff)
     return cutoff

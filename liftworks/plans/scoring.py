@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -22,11 +23,11 @@ class Training:
 
 
 def train_propensity(events: DataFrame, profiles: DataFrame, output: str) -> Training:
-    """Fit the model, save it as ``output/propensity_model`` and measure it on the holdout."""
+    """Fit the model, save it under ``output/propensity_models`` and measure it on the holdout."""
     features = materialize(propensity.first_hour_features(events, profiles))
     model = propensity.train(features)
-    location = f"{output}/propensity_model"
-    model.write().overwrite().save(location)
+    location = f"{output}/propensity_models/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    model.save(location)
     scores = propensity.score(model, features)
     quality = propensity.holdout_quality(scores)
     log.info("%s", quality)

@@ -29,8 +29,7 @@ def load_export_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_export_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load events into a fresh table, export its summary and pass that through the gate."""
     work = Workspace(spark, data_dir)
-    table = work.event_table(empty=True)
-    return full_runs.load_and_validate(work.read("event_loads"), table, work.output)
+    return full_runs.load_and_validate(work.read("event_loads"), work.output)
 
 
 def collect_transform_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,8 @@ def collect_transform_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_summary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants of all uploaded documents as one flat table."""
-    return flatten_documents(read_table(spark, data_dir, "summary_documents"))
+    work = Workspace(spark, data_dir)
+    return flatten_documents(work.documents(), work.output)
 
 
 def run_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,12 @@ class Workspace:
         """``raw_events``, which may also be an event table or be absent."""
         return readers.read_events(self.spark, readers.table_path(self.data_dir, "raw_events"))
 
-    def event_table(self, *, empty: bool = False) -> EventTable:
+    def event_table(self) -> EventTable:
         """A new event table in the work folder that starts as ``raw_events``, without a copy."""
-        history = None if empty else readers.table_path(self.data_dir, "raw_events")
-        return EventTable.open(self.spark, f"{self.output}/events", history)
+        history = readers.table_path(self.data_dir, "raw_events")
+        return EventTable(self.spark, f"{self.output}/events", history)
+
+    def documents(self) -> DataFrame:
+        """``summary_documents``; fails if they are missing."""
+        path = readers.table_path(self.data_dir, "summary_documents")
+        return readers.read_documents(self.spark, path, "parquet")

@@ -15,45 +15,31 @@ _DESCRIPTOR = "_event_table.json"
 
 
 class EventTable(VersionedTable):
-    """The live events, and beside them the archive that retention moves old events to."""
+    """The live events, and beside them the archive that retention moves old events to.
+
+    Opening a table creates it if it is absent. A new table starts empty, or as the Parquet events
+    at ``history``. Those count as version 0: they are read in place and never written to, and the
+    table remembers where they are.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, history: str | None = None):
+        super().__init__(spark, location, schemas.RAW_EVENTS)
+        self.archive = self.location / "archive"
+        wanted = history and Location(spark, history).absolute()
+        descriptor = self.location / _DESCRIPTOR
+        if not descriptor.exists():
+            self._create(descriptor, wanted)
+        self.history = json.loads(descriptor.read_note())["history"]
+        if wanted and wanted != self.history:
+            raise ValueError(f"{location} was created with the history {self.history}")
 
     @staticmethod
     def is_at(spark: SparkSession, location: str) -> bool:
         """Whether ``location`` holds an event table, as opposed to plain files or nothing."""
-        return (Location(spark, location) / _DESCRIPTOR).exists()
-
-    @classmethod
-    def open(cls, spark: SparkSession, location: str, history: str | None = None) -> "EventTable":
-        """Open the table, creating it if it is absent.
-
-        A new table starts empty, or as the Parquet events at ``history``. Those are read in place
-        and never written to, and the table remembers where they are.
-        """
-        folder = Location(spark, location)
-        descriptor = folder / _DESCRIPTOR
-        if history:
-            if not Location(spark, history).exists():
-                raise FileNotFoundError(f"no event history at {history}")
-            history = Location(spark, history).absolute()
-        if descriptor.exists():
-            stored = json.loads(descriptor.read_note())["history"]
-            if history and history != stored:
-                raise ValueError(f"{location} was created with the history {stored}")
-            return cls(spark, location, schemas.RAW_EVENTS, stored)
-        if any(not name.startswith(("_", ".")) for name in folder.names()):
-            raise ValueError(f"{location} holds other data; name it as the history of a new table")
-        with folder.staging() as staged:
-            staged.write_note(json.dumps({"history": history}))
-            staged.rename(descriptor)
-        return cls(spark, location, schemas.RAW_EVENTS, history)
-
-    @property
-    def archive(self) -> Location:
-        """The folder of archived events, divided by ``event_date``."""
-        return self.location / "archive"
+        return Location(spark, f"{location}/{_DESCRIPTOR}").exists()
 
     def read_archive(self) -> DataFrame:
-        """The archived events with their ``event_date``."""
+        """The archived events with their ``event_date``, by which the archive is divided."""
         paths = [self.archive.path] if self.archive.exists() else []
         return self.spark.read.schema(f"{self.schema}, event_date date").parquet(*paths)
 
@@ -65,11 +51,33 @@ class EventTable(VersionedTable):
 
     def first_arrivals(self, events: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
         """The earliest row of every ``event_id`` that was never stored, whatever its payload."""
-        known = known_keys(self.ever_stored(), events.select("event_id"))
         earliest = first_per_key(events, ["event_id"], arrival_order)
+        if not self.folders():
+            return earliest
+        known = known_keys(self.ever_stored(), events.select("event_id"))
         return earliest.join(known, "event_id", "left_anti")
 
-    def store(self, events: DataFrame) -> DataFrame:
+    def store(self, events: DataFrame, version: int | None = None) -> DataFrame:
         """Append events with new ids, stamped with ``ingested_at``, each file in time order."""
         stamped = events.withColumn("ingested_at", F.current_timestamp())
-        return self.append(stamped.sortWithinPartitions("event_ts", "event_id"))
+        return self.append(stamped.sortWithinPartitions("event_ts"), version)
+
+    def _create(self, descriptor: Location, history: str | None) -> None:
+        if history and not Location(self.spark, history).exists():
+            raise FileNotFoundError(f"no event history at {history}")
+        if any(not name.startswith(("_", ".")) for name in self.location.names()):
+            raise ValueError(f"{self.location.path} holds other data; use it as a table's history")
+        with self.location.staging() as staged:
+            staged.write_note(json.dumps({"history": history}))
+            staged.rename(descriptor)
+
+    def _parts(self, until: int | None) -> tuple[list[str], list[str]]:
+        snapshot, changes = super()._parts(until)
+        return ([self.history] if self.history and not snapshot else snapshot), changes
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if self.history not in paths:
+            return super()._scan(paths)
+        # The history may be partitioned, and then cannot share a scan with other folders.
+        history = super()._scan(paths[:1]).select(*schemas.EVENT_COLUMNS, "ingested_at")
+        return history.union(super()._scan(paths[1:])) if paths[1:] else history

@@ -87,7 +87,7 @@ class Location:
 
 
 def write_single_file(content: DataFrame, folder: str, name: str) -> str:
-    """Write a one-row text column as ``folder/name``. Readers see the old file or the new one."""
+    """Write a short text column as ``folder/name``. Readers see the old file or the new one."""
     parent = Location(content.sparkSession, folder)
     target = parent / name
     with parent.staging() as staged:

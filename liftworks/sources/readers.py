@@ -48,7 +48,7 @@ def stream_files(
 def read_events(spark: SparkSession, location: str) -> DataFrame:
     """The live events of an event table or of plain Parquet files; none if nothing is there."""
     if EventTable.is_at(spark, location):
-        return EventTable.open(spark, location).read()
+        return EventTable(spark, location).read()
     paths = [location] if Location(spark, location).exists() else []
     return spark.read.schema(schemas.RAW_EVENTS).parquet(*paths)
 
@@ -64,7 +64,7 @@ def stream_events(
     if not EventTable.is_at(spark, location):
         return stream(location)
     appended = stream(f"{location}/{CHANGE_FOLDERS}")
-    history = EventTable.open(spark, location).history
+    history = EventTable(spark, location).history
     return stream(history).unionByName(appended) if history else appended
 
 

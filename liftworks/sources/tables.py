@@ -1,16 +1,17 @@
-"""Parquet tables that jobs can add to and be stopped at any moment.
+"""Parquet tables that jobs can write to and be stopped at any moment.
 
 A table is a folder of numbered Parquet folders. ``changes-N`` holds the rows that version N added
 and ``snapshot-N`` the whole table at version N. Spark writes each under a staging name, which is
 then renamed, so a version is there completely or not at all. Published files are never changed or
-removed; ``superseded`` lists those that the table no longer needs. A table takes one writer at a
-time.
+removed; ``superseded`` lists those that the table no longer needs. Of two writers that
+want the same version, the second fails.
 """
 
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from liftworks.operators.common.keys import first_per_key, known_keys
 from liftworks.sources.files import Location
@@ -25,30 +26,41 @@ COMPACT_AFTER = 50
 class VersionedTable:
     """A table that grows by appending and may be replaced as a whole.
 
-    ``history`` names existing Parquet data that counts as version 0 without being copied.
+    With a schema, an absent table reads as empty. Without one, the files' schema is used.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, history: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, schema: str | StructType | None = None):
         self.spark = spark
         self.location = Location(spark, location)
         self.schema = schema
-        self.history = history
 
     def version(self) -> int | None:
         """The newest version that was written; ``None`` before the first."""
-        return max((version for _, version in self._folders()), default=None)
+        return max((version for _, version in self._listing()), default=None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at a version, by default the newest. An absent table is empty."""
+    def next_version(self) -> int:
+        """Take this before reading, and a write to it fails if another writer came in between."""
+        return (self.version() or 0) + 1
+
+    def folders(self, version: int | None = None) -> list[str]:
+        """The folders that make up a version, by default the newest."""
         snapshot, changes = self._parts(version)
-        return self._scan(snapshot + changes)
+        return snapshot + changes
+
+    def superseded(self) -> list[str]:
+        """The table's own folders that its newest version does not read."""
+        return sorted({self._path(*entry) for entry in self._listing()} - set(self.folders()))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table at a version, by default the newest."""
+        return self._scan(self.folders(version))
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows added by the versions in that range; fails if some are no longer there."""
-        folders = [(kind, version) for kind, version in self._folders() if after < version <= until]
-        if len({version for _, version in folders}) < until - after:
+        found = [(kind, version) for kind, version in self._listing() if after < version <= until]
+        if len({version for _, version in found}) < until - after:
             raise LookupError(f"{self.location.path} has lost versions between {after} and {until}")
-        return self._scan([self._path(*folder) for folder in folders if folder[0] == "changes"])
+        return self._scan([self._path(kind, n) for kind, n in found if kind == "changes"])
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows as one version, by default the next, and return them as they were written.
@@ -59,11 +71,11 @@ class VersionedTable:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose key is not stored yet, so that repeating a call adds nothing."""
-        version = self.version()
-        if version is not None or self.history:
+        version = self.next_version()
+        if version > 1:
             known = known_keys(self.read(), rows.select(*key))
             rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
-        return self.append(rows, (version or 0) + 1)
+        return self.append(rows, version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as they were written."""
@@ -74,12 +86,7 @@ class VersionedTable:
         if len(self._parts(None)[1]) >= COMPACT_AFTER:
             self.replace(self.read(), self.version())
 
-    def superseded(self) -> list[str]:
-        """The table's own folders that its newest version does not read."""
-        snapshot, changes = self._parts(None)
-        return sorted({self._path(*folder) for folder in self._folders()} - {*snapshot, *changes})
-
-    def _folders(self) -> list[tuple[str, int]]:
+    def _listing(self) -> list[tuple[str, int]]:
         matches = map(_FOLDER_NAME.fullmatch, self.location.names())
         return [(match[1], int(match[2])) for match in matches if match]
 
@@ -88,19 +95,17 @@ class VersionedTable:
 
     def _parts(self, until: int | None) -> tuple[list[str], list[str]]:
         """The snapshot to start from, if there is one, and the changes made since."""
-        folders = [folder for folder in self._folders() if until is None or folder[1] <= until]
-        start = max((version for kind, version in folders if kind == "snapshot"), default=-1)
-        changes = [self._path(kind, version) for kind, version in folders if version > start]
-        if start >= 0:
-            return [self._path("snapshot", start)], changes
-        return [self.history] if self.history else [], changes
+        found = [(kind, n) for kind, n in self._listing() if until is None or n <= until]
+        start = max((n for kind, n in found if kind == "snapshot"), default=-1)
+        snapshot = [self._path("snapshot", start)] if start >= 0 else []
+        return snapshot, [self._path(kind, n) for kind, n in found if n > start]
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.load(paths, "parquet", self.schema)
 
     def _publish(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
         if version is None:
-            version = (self.version() or 0) + 1
+            version = self.next_version()
         target = Location(self.spark, self._path(kind, version))
         with self.location.staging() as staged:
             rows.write.parquet(staged.path)

@@ -74,10 +74,12 @@ class ExperimentMonitor:
 
     def _new_counts(self, version: int) -> DataFrame:
         """An assignment becomes a conversion in the batch that brings the later of the two events."""
-        new = self._activity.changes(version - 1, version)
-        old = matching(self._activity.read(version - 1), new.select("user_id"))
+        activity = derive(self._activity.changes(version - 1, version), is_new="true")
+        if version > 1:
+            earlier = matching(self._activity.read(version - 1), activity.select("user_id"))
+            activity = activity.unionByName(derive(earlier, is_new="false"))
         touched = derive(
-            derive(new, is_new="true").unionByName(derive(old, is_new="false")),
+            activity,
             is_converted="bool_or(converts) OVER (PARTITION BY user_id)",
             was_converted="bool_or(converts AND NOT is_new) OVER (PARTITION BY user_id)",
         )
@@ -128,10 +130,14 @@ def match_conversions(events: DataFrame, run: StreamRun, window_hours: int = 168
         if history.version() != version:
             history.compact_if_due()
             history.append(batch, version)
-        nearby = history.changes(version - 1, version).selectExpr(
-            "user_id", f"explode(sequence({period} - 1, {period} + 1)) AS period"
-        )
-        touched = materialize(matching(derive(history.read(), period=period), nearby))
+        touched = history.changes(version - 1, version)
+        if version > 1:
+            nearby = touched.selectExpr(
+                "user_id", f"explode(sequence({period} - 1, {period} + 1)) AS period"
+            )
+            earlier = derive(history.read(version - 1), period=period)
+            earlier = materialize(matching(earlier, nearby.distinct(), spread_by="event_id"))
+            touched = touched.unionByName(earlier.drop("period"))
         matches.upsert(outcomes.timely_conversions(touched, window_hours), version)
 
     return run.start_exactly_once(events.where(outcomes.IS_ASSIGNMENT_OR_PURCHASE), match, matches)

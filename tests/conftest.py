@@ -77,4 +77,4 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def table(spark, tmp_path) -> EventTable:
-    return EventTable.open(spark, str(tmp_path / "events"))
+    return EventTable(spark, str(tmp_path / "events"))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from liftworks.cli.main import main
+from liftworks.plans.outputs import published
 from liftworks.sources import readers, schemas
 from tests.building import arm, as_load, event, write_table
 from tests.odd_tables import RECEIVED
@@ -42,7 +43,7 @@ def test_from_loads_to_a_checked_summary(run):
 
 
 def test_full_runs(run, tmp_path):
-    assert run("load-and-validate --source @loads --table @events --output @out")[0] == 0
+    assert run("load-and-validate --source @loads --output @out")[0] == 0
     assert "DECISION: SHIP" in run("load-and-analyze --source @loads --table @events --output @out")[1]
 
     (tmp_path / "spool").write_text('{"user_id": "new", "event_type": "page_view"}\n')
@@ -54,9 +55,9 @@ def test_full_runs(run, tmp_path):
 
 def test_faults_end_in_failure(run, tmp_path):
     write_table(tmp_path / "bad" / "1.parquet", schemas.EVENT_LOADS, as_load([event("u1", "signup")]))
-    status, said = run("load-and-validate --source @bad --table @events --output @out")
+    status, said = run("load-and-validate --source @bad --output @out")
     assert (status, said.splitlines()[-1]) == (1, "Failed: 1 of 1 documents failed")
-    status, said = run("check-models --table @events --output @out")
+    status, said = run("check-models --table @bad --output @out")
     assert (status, said.splitlines()[-1]) == (1, "Failed: 2 of 26 checks failed")
 
 
@@ -78,9 +79,10 @@ def test_enrolment_and_scoring(run, spark, tmp_path):
     )
     inputs = "--table @events --users @users"
     assert run(f"train-propensity {inputs} --output @out")[0] == 0
-    assert run(f"score-propensity {inputs} --model @out/propensity_model --output @later")[0] == 0
+    (model,) = (tmp_path / "out" / "propensity_models").iterdir()
+    assert run(f"score-propensity {inputs} --model {model} --output @later")[0] == 0
     users, buyers_in_their_first_hour = 202, 40
-    scores = spark.read.parquet(f"{tmp_path}/later/propensity_scores")
+    scores = published(spark, f"{tmp_path}/later", "propensity_scores")
     assert scores.count() == users - buyers_in_their_first_hour
 
 
@@ -115,4 +117,4 @@ def test_stream_commands_publish_their_table(run, tmp_path, line, table):
 def test_a_query_can_be_shown_or_written(run, spark, sample_dir, tmp_path):
     assert "page_view" in run(f"query funnel_mart --data {sample_dir}")[1]
     run(f"query funnel_mart --data {sample_dir} --output @out")
-    assert spark.read.parquet(f"{tmp_path}/out/funnel_mart").count() == 3
+    assert published(spark, f"{tmp_path}/out", "funnel_mart").count() == 3

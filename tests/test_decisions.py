@@ -63,7 +63,7 @@ def test_reports_are_written_in_order(spark, output):
     arms = frame(spark, ARMS, [(name, *row) for name in (None, "b", "a") for row in counts])
     write_reports(analyze_arms(arms), output)
 
-    written = "".join(part.read_text() for part in sorted(Path(output, "reports").glob("part-*")))
+    written = Path(output, "reports.txt").read_text()
     titles = [line for line in written.splitlines() if line.startswith("EXPERIMENT")]
     assert titles == [f"EXPERIMENT ANALYSIS: {name}" for name in ("a", "b", "None")]
     assert written.splitlines()[4:15] == [

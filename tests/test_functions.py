@@ -121,5 +121,10 @@ def test_json_is_read_as_strictly_as_python_reads_it(spark, texts):
     json_values.accept_repeated_keys(spark)
     is_object = evaluate(spark, f"{json_values.strict_object('x')} IS NOT NULL", "string", texts)
     assert is_object == [isinstance(document, dict) for document in documents]
-    found = evaluate(spark, f"{json_values.members('x', 'a', 'b')}.a", "string", texts)
-    assert found == [member(document) for document in documents]
+    for formula in (json_values.member("x", "a"), json_values.members("x", "a", "b")):
+        assert evaluate(spark, formula, "string", texts) == list(map(member, documents))
+
+
+def test_members_of_very_long_properties(spark):
+    long = json.dumps({"trace": 'a "line"\n' * 200_000, "list": ["x"] * 200_000, "a": "end"})
+    assert evaluate(spark, json_values.member("x", "a"), "string", [long]) == ["end"]

@@ -4,6 +4,7 @@ import pytest
 
 from liftworks.operators.behavior.journeys import user_journeys
 from liftworks.plans import custom_sql, marts
+from liftworks.plans.outputs import published
 from liftworks.plans.retention import archive_events
 from liftworks.sources.tables import UpsertTable
 from tests.building import START, arm, at, event, log_of, stopped_at, tuples
@@ -14,7 +15,7 @@ def test_a_second_build_replaces_the_marts(spark, output):
     marts.build_models(log_of(spark, event("u1", "page_view")), output)
 
     names = ("fct_user_journey", "fct_funnel", "fct_experiment_results")
-    assert [spark.read.parquet(f"{output}/{name}").count() for name in names] == [1, 3, 0]
+    assert [published(spark, output, name).count() for name in names] == [1, 3, 0]
     assert [spark.table(name).count() for name in ("stg_events", *names)] == [1, 1, 3, 0]
 
 
@@ -58,7 +59,7 @@ def test_custom_models_build_on_each_other_and_failures_are_kept(spark, tmp_path
         ("model", "buyers", 1, True), ("model", "views", 3, True),
         ("test", "nobody_buys", 1, False), ("test", "three_steps", 0, True),
     ]
-    assert tuples(spark.read.parquet(f"{output}/test_failures/nobody_buys")) == [("a-x-0",)]
+    assert tuples(published(spark, output, "test_failures/nobody_buys")) == [("a-x-0",)]
 
 
 def test_faulty_projects_are_refused(spark, tmp_path, output):

@@ -146,7 +146,8 @@ def test_wide_experiments_get_the_same_fit_from_the_cluster(spark, odd_dir):
     profiles = read_table(spark, odd_dir, "user_profiles")
     (in_task,) = tuples(adjustment.adjusted_effects(events, profiles))
     (on_cluster,) = tuples(adjustment.adjusted_effects(events, profiles, cells_per_task=1))
-    assert on_cluster == pytest.approx(in_task, rel=1e-6)
+    assert on_cluster[:2] == in_task[:2]
+    assert on_cluster[2:] == pytest.approx(in_task[2:], rel=1e-6)
 
 
 def cost_of(points, labels):

@@ -34,7 +34,7 @@ def test_heavy_keys_finds_every_heavy_key_and_few_others(spark, rows):
     heavy = skew.heavy_keys(table, ["key"], share=0.1)
     assert heavy.total_rows == len(rows)
     assert tuples(table.where(heavy.predicate).select("key").distinct()) == [("hot",), (None,)]
-    assert skew.hot_keys(table, ["key"]) is None
+    assert not skew.hot_keys(table, ["key"])
 
 
 @pytest.mark.parametrize("split", [False, True])
@@ -66,7 +66,7 @@ def test_running_folds_equal_a_scan_of_each_key(spark, rows, split, request):
 def test_salting_spreads_a_hot_key_without_changing_the_join(spark, rows, as_if_large):
     left = frame(spark, SCHEMA, rows)
     right = frame(spark, "key string, label string", [("hot", "h"), ("k1", "one"), ("other", "o")])
-    salted = skew.salted_lookup(left, right, "key", spread_by="place")
+    salted = skew.salted_join(left, right, ["key"], spread_by="place")
     assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert tuples(salted) == tuples(left.join(right, "key", "left"))
 

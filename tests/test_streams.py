@@ -113,7 +113,7 @@ def test_requests_are_stored_once_despite_replays(spark, odd_dir, tmp_path, outp
     requests = tuples(readers.read_table(spark, odd_dir, "ingest_requests"))
     requests.sort(key=lambda request: (request[1], request[0]))
     history = readers.table_path(odd_dir, "raw_events")
-    collector = Collector(EventTable.open(spark, str(tmp_path / "events"), history), output)
+    collector = Collector(EventTable(spark, str(tmp_path / "events"), history), output)
     run_with_a_stop(
         Inbox(spark, tmp_path, schemas.INGEST_REQUESTS),
         [*thirds(requests)[:2], requests],
@@ -151,7 +151,7 @@ def test_a_changed_decision_raises_one_alert(spark, tmp_path, output):
 
 def test_a_running_stream_follows_an_event_table(spark, tmp_path, output):
     history = write_table(tmp_path / "old.parquet", schemas.RAW_EVENTS, [event("a", "page_view")])
-    table = EventTable.open(spark, str(tmp_path / "events"), history)
+    table = EventTable(spark, str(tmp_path / "events"), history)
     events = readers.stream_events(spark, table.location.path)
     live = behavior.track_funnel(events, StreamRun(output, every="100 milliseconds"))
     try:

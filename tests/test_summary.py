@@ -8,6 +8,7 @@ import pytest
 
 from liftworks.plans import full_runs
 from liftworks.plans.export import export_summary, flatten_documents, gate_documents
+from liftworks.plans.outputs import published
 from liftworks.sources import schemas
 from liftworks.sources.readers import read_documents
 from tests.building import arm, as_load, event, frame, log_of, stopped_at, tuples
@@ -94,17 +95,18 @@ def test_the_gate_names_each_fault_of_each_file(spark, tmp_path, output):
     assert {
         name_of(path): rest for path, *rest in tuples(verdicts, "document_id", "passed", "error_count")
     } == {name: [not checks, len(checks)] for name, checks in expected.items()}
-    written = tuples(spark.read.parquet(f"{output}/violations"), "document_id", "check_name")
+    written = tuples(published(spark, output, "violations"), "document_id", "check_name")
     assert sorted((name_of(path), check) for path, check in written) == sorted(
         (name, check) for name, checks in expected.items() for check in checks
     )
 
 
-def test_unreadable_documents_are_reported(spark, caplog):
+def test_unreadable_documents_are_reported(spark, output, caplog):
     rows = [(1, None, None, json.dumps(sound_document())), (2, None, None, "[]")]
     with caplog.at_level(logging.WARNING):
-        variants = flatten_documents(frame(spark, schemas.SUMMARY_DOCUMENTS, rows))
+        variants = flatten_documents(frame(spark, schemas.SUMMARY_DOCUMENTS, rows), output)
     assert tuples(variants, "document_id") == [(1,)] * 4
+    assert tuples(published(spark, output, "unreadable_documents")) == [(2,)]
     assert "unreadable documents: 2" in caplog.text
 
 
@@ -120,4 +122,4 @@ def test_the_full_run_can_be_stopped_after_any_stage(spark, table, output, stage
     assert tuples(analysis.results, "p_value", "decision") == [(0.000407, "SHIP")]
     (experiment,) = json.loads(Path(output, "summary.json").read_text())["experiments"]
     assert experiment["analysis"]["p_value"] == 0.000407
-    assert spark.read.text(f"{output}/reports").where("value = 'DECISION: SHIP'").count() == 1
+    assert Path(output, "reports.txt").read_text().count("DECISION: SHIP") == 1

@@ -75,18 +75,19 @@ def test_an_absent_or_new_event_table_reads_as_empty(spark, tmp_path, table):
 
 def test_a_table_remembers_its_history_and_leaves_it_alone(spark, tmp_path, output):
     old, new = event("u1", "click"), event("u2", "click")
-    history = write_table(tmp_path / "history" / "part.parquet", schemas.RAW_EVENTS, [old])
+    write_table(tmp_path / "history" / "day=1" / "part.parquet", schemas.RAW_EVENTS, [old])
+    history = str(tmp_path / "history")
     location = str(tmp_path / "with space")
-    EventTable.open(spark, location, history)
+    EventTable(spark, location, history)
 
-    report = load(spark, EventTable.open(spark, location), output, as_load([old, new]))
+    report = load(spark, EventTable(spark, location), output, as_load([old, new]))
     assert report == LoadReport(inserted=1, skipped=1, total_stored=2)
     assert readers.read_events(spark, location).count() == 2
     assert readers.read_events(spark, history).count() == 1
     with pytest.raises(ValueError, match="was created with"):
-        EventTable.open(spark, location, output)
+        EventTable(spark, location, output)
     with pytest.raises(ValueError, match="holds other data"):
-        EventTable.open(spark, str(tmp_path / "history"))
+        EventTable(spark, history)
 
 
 def test_the_first_complete_arrival_wins_and_is_not_cleaned(spark, table, output):
@@ -118,7 +119,7 @@ def test_stopped_retention_neither_loses_nor_repeats_events(spark, tmp_path, out
     old = [event("u1", "click", at(days=9)), event("u1", "click", at(days=10, microseconds=-1))]
     kept = [event("u1", "click", at(days=10)), event("u1", "click", at(days=40))]
     history = write_table(tmp_path / "history.parquet", schemas.RAW_EVENTS, old + kept)
-    table = EventTable.open(spark, str(tmp_path / "events"), history)
+    table = EventTable(spark, str(tmp_path / "events"), history)
     with stopped_at(VersionedTable, "replace", afterwards=afterwards):
         archive_events(table)
 
