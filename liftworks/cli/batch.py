@@ -67,6 +67,13 @@ def transform(call: Call) -> None:
     marts.build_models(call.events(), call.args.output)
 
 
+@command({"statement": {}}, opt.EVENTS, opt.location("--marts", "the output folder of transform"))
+def sql(call: Call) -> None:
+    """Run a Spark SQL query over the staging view and the marts."""
+    marts.open_models(call.events(), call.args.marts)
+    call.spark.sql(call.args.statement).show(_SHOWN_ROWS, truncate=False)
+
+
 @command(opt.EVENTS, opt.OUTPUT)
 def check_models(call: Call) -> None:
     """Rebuild the marts and run their data tests; fails if one finds a fault."""

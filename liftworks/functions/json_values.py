@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 
 from liftworks.functions.expressions import texts
 
+# The usual text, which needs no closer look: no apostrophe, no control character, and a single
+# closing brace at its very end.
+_PLAIN_OBJECT = r"\A\{[^}\x27\x00-\x1f]*+\}\z"
+
 # Text in which every string has double quotes and no raw control character.
 _STRICT_STRINGS = r"\A(?:[^\x22\x27]++|\x22(?:[^\x22\\\x00-\x1f]++|\\[^\x27])*+\x22)*+\z"
 
@@ -20,20 +24,21 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _without_trailing_text(json: str) -> str:
-    """``json`` if nothing follows its first object, else null.
+def _is_lone_object(json: str) -> str:
+    """Whether ``json`` starts an object and nothing follows that.
 
-    That is certain when the first closing brace ends the text. Otherwise the text is put in an
-    array ahead of its own hash, which is the second element only if the text was a single value.
+    The text is put in an array ahead of its own hash, which is the second element only if the text
+    was a single value.
     """
-    marker = f"cast(xxhash64({json}) AS string)"
+    marker = f"string(xxhash64({json}))"
     second = f"get_json_object(concat('[', {json}, ',', {marker}, ']'), '$[1]')"
-    return f"if(instr({json}, '}}') = length({json}) OR {second} = {marker}, {json}, NULL)"
+    return rf"({json} RLIKE r'\A\s*\{{' AND {second} = {marker})"
 
 
 def _strict_text(json: str) -> str:
     """``json`` unless it has a fault that Spark's path functions would overlook, else null."""
-    return f"if({json} RLIKE r'{_STRICT_STRINGS}', {_without_trailing_text(json)}, NULL)"
+    is_strict = f"{json} RLIKE r'{_STRICT_STRINGS}' AND {_is_lone_object(json)}"
+    return f"if({json} RLIKE r'{_PLAIN_OBJECT}' OR {is_strict}, {json}, NULL)"
 
 
 def member(json: str, key: str) -> str:
@@ -53,14 +58,14 @@ def members(json: str, *keys: str) -> str:
 
 def decimal_number(value: str) -> str:
     """Text read as a finite decimal number; null for junk such as ``9,99``, ``1d`` or ``NaN``."""
-    number = f"if({value} RLIKE r'{_DECIMAL_PATTERN}', try_cast({value} AS double), NULL)"
-    return f"if(abs(try_cast({value} AS double)) < double('inf'), {number}, NULL)"
+    number = f"try_cast(regexp_extract({value}, r'{_DECIMAL_PATTERN}', 0) AS double)"
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
 def strict_object(json: str) -> str:
     """The JSON object in ``json`` as a variant; null for any other text."""
-    parsed = f"try_parse_json({_without_trailing_text(json)})"
-    return rf"if({json} RLIKE r'\A\s*\{{', {parsed}, NULL)"
+    is_candidate = f"{json} RLIKE r'{_PLAIN_OBJECT}' OR {_is_lone_object(json)}"
+    return f"try_parse_json(if({is_candidate}, {json}, NULL))"
 
 
 def json_type(variant: str) -> str:

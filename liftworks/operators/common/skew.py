@@ -16,7 +16,8 @@ HOT_ROWS = 20_000
 # Spark reads an input below this size with only a few tasks.
 SMALL_INPUT_BYTES = 32 * 2**20
 
-# An average cell holds this fraction of the share that makes a cell heavy.
+# There are enough cells for an average one to hold a small fraction of what makes a cell heavy.
+_MIN_CELLS = 8192
 _CELL_FILL = 1 / 8
 
 
@@ -48,7 +49,8 @@ def heavy_keys(rows: DataFrame, key: Sequence[str], share: float, min_rows: int
     Rows are counted in a fixed number of hash cells. A heavy key makes its cell heavy, and there
     can be no more than ``1 / share`` heavy cells.
     """
-    cell = f"pmod(xxhash64({', '.join(key)}), {math.ceil(1 / share / _CELL_FILL)})"
+    cells = max(math.ceil(1 / share / _CELL_FILL), _MIN_CELLS)
+    cell = f"pmod(xxhash64({', '.join(key)}), {cells})"
     is_heavy = f"c -> c.count >= {min_rows} AND c.count / sum(count) >= {double(share)}"
     counts = rows.groupBy(*named(cell=cell)).count()
     ((total, heavy),) = counts.selectExpr(
@@ -67,10 +69,12 @@ def salted_join(
 ) -> DataFrame:
     """A left or semi join of ``rows`` to a table with one row per key.
 
-    The rows of a hot key are dealt out by ``spread_by`` into pieces of half a partition, and its
-    one partner is copied to each piece.
+    The rows of a hot key are dealt out by the hash of ``spread_by`` into pieces of half a
+    partition, and its one partner is copied to each piece. A table that Spark is going to broadcast
+    needs none of that, because ``rows`` then stay where they are.
     """
-    hot = hot_keys(rows, key)
+    is_shuffled = _estimated_bytes(table) > rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    hot = is_shuffled and hot_keys(rows, key)
     if not hot:
         return rows.join(table, list(key), how)
     pieces = hot.pieces(2 * full_width(rows))
@@ -96,6 +100,10 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     """Share out a small input that is costly to parse. A large one is already split, and stays."""
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > SMALL_INPUT_BYTES:
+    if _estimated_bytes(rows) > SMALL_INPUT_BYTES:
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 32), *key)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -22,6 +22,8 @@ ARM = ("experiment_id", "variant")
 IS_ASSIGNMENT = "event_type = 'experiment_assignment'"
 IS_ASSIGNMENT_OR_PURCHASE = "event_type IN ('experiment_assignment', 'purchase')"
 
+_CONVERSION_RATE = "round(conversions / users, 6) AS conversion_rate"
+
 
 def assignments(events: DataFrame, *keep: str) -> DataFrame:
     """The assignment events with the experiment and variant that they logged, null if absent."""
@@ -43,62 +45,61 @@ def enrolments(logged: DataFrame, *keep: str) -> DataFrame:
 
 
 def converters(events: DataFrame, conversion_event: str = "purchase") -> DataFrame:
-    """The distinct users who have the conversion event."""
-    return events.where(f"event_type = {text(conversion_event)}").select("user_id").distinct()
+    """The distinct users who have the conversion event, with ``is_converted``."""
+    users = events.where(f"event_type = {text(conversion_event)}").select("user_id").distinct()
+    return derive(users, is_converted="true")
 
 
-def assignment_outcomes(events: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Every assignment next to its user's purchase outcome."""
-    buyers = journeys.where("is_converted").select(
-        "user_id", "first_purchase_amount", "first_purchase_at"
-    )
-    joined = salted_join(events.where(IS_ASSIGNMENT), buyers, ["user_id"], spread_by="event_id")
-    return assignments(
-        joined,
-        "first_purchase_at IS NOT NULL AS is_converted",
-        "first_purchase_amount",
-        "first_purchase_at",
-    )
+def with_user_facts(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """The assignment events, still unparsed, each joined to its user's one row of ``facts``."""
+    return salted_join(events.where(IS_ASSIGNMENT), facts, ["user_id"], spread_by="event_id")
 
 
-def assignments_per_user(logged: DataFrame, *within: str) -> DataFrame:
-    """How many ``times`` each user was put in each arm, which shrinks a shared id before a join."""
-    return logged.groupBy("user_id", *ARM, *within).agg(*named(times="count(*)"))
+def assignment_outcomes(events: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Every assignment next to its user's purchase outcome."""
+    outcome = ["first_purchase_amount", "first_purchase_at"]
+    joined = with_user_facts(events, journeys.where("is_converted").select("user_id", *outcome))
+    return assignments(joined, "first_purchase_at IS NOT NULL AS is_converted", *outcome)
 
 
 def converted_assignments(events: DataFrame, conversion_event: str = "purchase") -> DataFrame:
-    """``assignments_per_user`` with ``is_converted``, which is null for users who did not."""
-    converted = derive(converters(events, conversion_event), is_converted="true")
-    return assignments_per_user(assignments(events)).join(converted, "user_id", "left")
-
+    """Every assignment with just whether its user ``is_converted``."""
+    joined = with_user_facts(events, converters(events, conversion_event))
+    return assignments(joined, "is_converted IS NOT NULL AS is_converted")
 
-def count_arms(per_user: DataFrame, within: Sequence[str] = (), **more: str) -> DataFrame:
-    """Sum rows with ``times`` and ``is_converted`` to ``users`` and ``conversions`` per arm."""
-    totals = named(users="sum(times)", conversions="sum(if(is_converted, times, 0))", **more)
-    return per_user.groupBy(*ARM, *within).agg(*totals)
 
+def count_arms(joined: DataFrame, within: Sequence[str] = (), **sums: str) -> DataFrame:
+    """Count the rows of ``with_user_facts`` as ``users`` and ``conversions`` per arm.
 
-def with_conversion_rate(arms: DataFrame) -> DataFrame:
-    """Add ``conversion_rate``, rounded to six places."""
-    return derive(arms, conversion_rate="round(conversions / users, 6)")
+    The events of an arm mostly carry the very same text. They are counted per text first, so that
+    JSON is parsed a few times instead of once per event.
+    """
+    sums = {"users": "1", "conversions": "if(is_converted, 1, 0)", **sums}
+    per_text = joined.groupBy("properties", *within).agg(
+        *named(**{name: f"sum({value})" for name, value in sums.items()})
+    )
+    return (
+        per_text.selectExpr(members("properties", *ARM), *within, *sums)
+        .groupBy(*ARM, *within)
+        .agg(*named(**{name: f"sum({name})" for name in sums}))
+    )
 
 
 def arm_counts(events: DataFrame, conversion_event: str = "purchase") -> DataFrame:
     """Assignments and converted assignments per arm: all that a test needs from the log."""
-    return with_conversion_rate(count_arms(converted_assignments(events, conversion_event)))
+    arms = count_arms(with_user_facts(events, converters(events, conversion_event)))
+    return arms.selectExpr("*", _CONVERSION_RATE)
 
 
 def arm_results(events: DataFrame, journeys: DataFrame) -> DataFrame:
     """``arm_counts`` from the journeys, with the mean smallest purchase amount of converters."""
-    buyers = journeys.where("is_converted").select("user_id", "is_converted", "first_purchase_amount")
-    per_user = assignments_per_user(assignments(events)).join(buyers, "user_id", "left")
-    paying = "sum(if(first_purchase_amount IS NULL, NULL, times))"
     arms = count_arms(
-        per_user, avg_revenue=f"coalesce(sum(times * first_purchase_amount) / {paying}, 0)"
-    )
-    return with_conversion_rate(arms).select(
-        *ARM, "users", "conversions", "conversion_rate", "avg_revenue"
+        with_user_facts(events, journeys.where("is_converted")),
+        revenue="first_purchase_amount",
+        with_amount="if(first_purchase_amount IS NULL, 0, 1)",
     )
+    average = "coalesce(try_divide(revenue, with_amount), 0) AS avg_revenue"
+    return arms.selectExpr(*ARM, "users", "conversions", _CONVERSION_RATE, average)
 
 
 def in_arm_order(arms: DataFrame) -> DataFrame:

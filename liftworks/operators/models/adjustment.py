@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftworks.functions.expressions import derive, double, named, text, texts
+from liftworks.functions.expressions import double, named, text, texts
 from liftworks.functions.kernels import logistic
 from liftworks.operators.experiments import outcomes
 from liftworks.operators.experiments.significance import STANDARD_RULES, DecisionRules
@@ -62,13 +62,12 @@ def adjusted_effects(
 def _count_cells(
     events: DataFrame, profiles: DataFrame, covariates: Sequence[str], rules: DecisionRules
 ) -> DataFrame:
-    converted = derive(outcomes.converters(events, rules.conversion_event), is_converted="true")
     # The prefix keeps a missing value apart from every real one.
     levels = {name: f"coalesce(concat('=', {name}), 'missing')" for name in covariates}
     return (
         outcomes.enrolments(outcomes.assignments(events))
         .where(f"variant IN ({texts([rules.control, rules.treatment])})")
-        .join(converted, "user_id", "left")
+        .join(outcomes.converters(events, rules.conversion_event), "user_id", "left")
         .join(profiles, "user_id", "left")
         .groupBy("experiment_id", *named(treated=f"int(variant = {text(rules.treatment)})", **levels))
         .agg(*named(users="count(*)", conversions="count_if(is_converted)"))

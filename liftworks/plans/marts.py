@@ -8,7 +8,7 @@ from liftworks.operators.behavior.staging import stage_events
 from liftworks.operators.common.keys import matching
 from liftworks.operators.experiments.outcomes import arm_results
 from liftworks.operators.quality.tables import Expectations, check_models
-from liftworks.plans.outputs import publish
+from liftworks.plans.outputs import publish, published
 from liftworks.sources import schemas
 from liftworks.sources.event_table import EventTable
 from liftworks.sources.tables import UpsertTable
@@ -16,6 +16,8 @@ from liftworks.vocabulary import EVENT_TYPES, FUNNEL_STEPS, REQUIRED_EVENT_COLUM
 
 Models = dict[str, DataFrame]
 
+MARTS = ("fct_user_journey", "fct_funnel", "fct_experiment_results")
+
 EXPECTATIONS = {
     "raw_events": Expectations(
         not_null=REQUIRED_EVENT_COLUMNS,
@@ -50,15 +52,18 @@ EXPECTATIONS = {
 def build_models(events: DataFrame, output: str) -> Models:
     """Rebuild the marts under ``output``, and make every model a view for ``spark.sql``."""
     journeys = publish(user_journeys(events), output, "fct_user_journey")
-    models = {
-        "raw_events": events,
-        "stg_events": stage_events(events),
-        "fct_user_journey": journeys,
-        "fct_funnel": publish(mart_funnel(step_counts(journeys)), output, "fct_funnel"),
-        "fct_experiment_results": publish(
-            arm_results(events, journeys), output, "fct_experiment_results"
-        ),
-    }
+    funnel = publish(mart_funnel(step_counts(journeys)), output, "fct_funnel")
+    results = publish(arm_results(events, journeys), output, "fct_experiment_results")
+    return _as_views(events, [journeys, funnel, results])
+
+
+def open_models(events: DataFrame, output: str) -> Models:
+    """Make the views of ``build_models`` in a later session, from the marts that it wrote."""
+    return _as_views(events, [published(events.sparkSession, output, name) for name in MARTS])
+
+
+def _as_views(events: DataFrame, marts: list[DataFrame]) -> Models:
+    models = {"raw_events": events, "stg_events": stage_events(events), **dict(zip(MARTS, marts))}
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
     return models

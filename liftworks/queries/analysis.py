@@ -14,9 +14,8 @@ def _arms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assignment_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each user was put in each arm, and whether they purchased."""
-    per_user = outcomes.converted_assignments(read_table(spark, data_dir, "raw_events"))
-    return per_user.fillna(False, ["is_converted"])
+    """Each logged assignment with whether its user ever purchased."""
+    return outcomes.converted_assignments(read_table(spark, data_dir, "raw_events"))
 
 
 def variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:

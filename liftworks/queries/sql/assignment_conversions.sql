@@ -1,2 +1 @@
-SELECT user_id, experiment_id, variant, count(*) AS times, is_converted
-FROM (${parts/assignments}) GROUP BY ALL
+SELECT * EXCLUDE (first_purchase_amount, first_purchase_at) FROM (${parts/assignments})

@@ -66,10 +66,11 @@ class ExperimentMonitor:
         self.decisions.replace(decisions, version)
 
     def _summarize(self, batch: DataFrame) -> DataFrame:
-        assigned = outcomes.assignments_per_user(outcomes.assignments(batch))
+        """A row per user and arm, and one per user who converts; a shared id brings no more."""
+        assigned = outcomes.assignments(batch).groupBy("user_id", *outcomes.ARM)
         converted = outcomes.converters(batch, self._rules.conversion_event)
-        return derive(assigned, converts="false").unionByName(
-            derive(converted, converts="true"), allowMissingColumns=True
+        return assigned.agg(*named(times="count(*)", converts="false")).unionByName(
+            converted.toDF("user_id", "converts"), allowMissingColumns=True
         )
 
     def _new_counts(self, version: int) -> DataFrame:

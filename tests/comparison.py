@@ -22,6 +22,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(rows: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The same columns, types and rows, in any order; doubles may differ by rounding noise."""
     assert_same_tables(rows.toArrow(), connection.sql(sql).to_arrow_table())

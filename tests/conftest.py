@@ -48,10 +48,14 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch) -> None:
+def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths for hot keys and for sides too large to broadcast."""
     monkeypatch.setattr(skew, "HOT_ROWS", 40)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(keys, "BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture

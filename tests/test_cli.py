@@ -1,6 +1,7 @@
 """The commands, their files and their exit status."""
 
 import json
+import shlex
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ def run(spark, tmp_path, capsys):
     """Run a command line in which ``@name`` is a path in the test's folder."""
 
     def run_command(line):
-        status = main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)
+        status = main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)], spark)
         return status, "".join(capsys.readouterr())
 
     write_table(tmp_path / "loads" / "1.parquet", schemas.EVENT_LOADS, as_load(EVENTS))
@@ -36,6 +37,7 @@ def test_from_loads_to_a_checked_summary(run):
     assert "DECISION: SHIP" in run("analyze --table @events")[1]
     assert "DECISION: INCONCLUSIVE" in run("analyze --table @events --min-sample-size 101")[1]
     assert run("check-models --table @events --output @out")[0] == 0
+    assert "|40 " in run("sql --table @events --marts @out 'SELECT * FROM fct_funnel'")[1]
     assert run("update-journeys --table @events --output @out")[0] == 0
     assert run("export --table @events --output @site")[0] == 0
     assert run("gate --source @site --output @out")[0] == 0

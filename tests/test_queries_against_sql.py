@@ -1,12 +1,16 @@
-"""Every query whose result is stated in SQL returns exactly that, on sample, odd and empty tables."""
+"""Every query whose result is stated in SQL returns just that, on sample, odd and empty tables."""
+
+import re
 
 import pytest
 
 from liftworks.queries.catalog import QUERIES
 from liftworks.queries.expected import expected_sql, stated_queries
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, connect, plan_of
 
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), connect(data_dir), expected_sql(name))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, connect(data_dir), expected_sql(name))
