@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 
 from liftworks.cli import options as opt
 from liftworks.cli.options import Call, ChecksFailed, command
-from liftworks.plans import analysis, custom_sql, full_runs, ingest, marts, retention, scoring
+from liftworks.operators.behavior.estimates import rolling_users
+from liftworks.plans import (
+    analysis,
+    custom_sql,
+    full_runs,
+    incremental,
+    ingest,
+    marts,
+    retention,
+    scoring,
+)
 from liftworks.plans.export import export_summary, gate_documents
 from liftworks.plans.outputs import publish
 from liftworks.queries.catalog import QUERIES
@@ -90,7 +100,14 @@ def run_project(call: Call) -> None:
 @command(opt.TABLE, opt.OUTPUT)
 def update_journeys(call: Call) -> None:
     """Merge the events appended since the last run into the journey table."""
-    marts.update_journeys(call.table(), call.args.output)
+    incremental.update_journeys(call.table(), call.args.output)
+
+
+@command(opt.TABLE, opt.OUTPUT)
+def update_rolling_users(call: Call) -> None:
+    """Merge new events into the daily user sketches, and estimate 1, 7 and 28 days from those."""
+    sketches = incremental.update_daily_sketches(call.table(), call.args.output)
+    publish(rolling_users(sketches.read()), call.args.output, "rolling_users")
 
 
 @command(opt.EVENTS, opt.RULES, {"--output": {"metavar": "PATH", "help": "keep the reports here"}})

@@ -15,6 +15,14 @@ from liftworks.session import STREAMING_SETTINGS, build_session
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for every command."""
     parser = argparse.ArgumentParser("liftworks", description="Funnels and A/B decisions on Spark.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="a Spark setting that overrides the library's defaults",
+    )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for member in [*vars(batch).values(), *vars(streams).values()]:
         if isinstance(member, Command):
@@ -30,8 +38,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. The exit status is 1 if checks fail or an input is missing."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = spark or build_session(settings={**STREAMING_SETTINGS, **dict(args.conf)})
     try:
-        args.run(Call(spark or build_session(settings=STREAMING_SETTINGS), args))
+        args.run(Call(spark, args))
     except (ChecksFailed, FileNotFoundError) as failure:
         print(f"Failed: {failure}", file=sys.stderr)
         return 1

@@ -112,4 +112,5 @@ class Command:
 
 def command(*groups: Options) -> Callable[[Callable[[Call], None]], Command]:
     """Make a function a command that takes these groups of options."""
-    return lambda run: Command(run, {flag: spec for group in groups for flag, spec in group.items()})
+    options = {flag: spec for group in groups for flag, spec in group.items()}
+    return lambda run: Command(run, options)

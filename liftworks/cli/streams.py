@@ -48,7 +48,8 @@ def stream_hours(call: Call) -> None:
 @command(opt.EVENTS, opt.STREAM, opt.RULES)
 def stream_monitor(call: Call) -> None:
     """Keep every experiment's decision current, and record changes."""
-    experiments.ExperimentMonitor(call.event_stream(), call.stream_run(), call.rules()).start().wait()
+    monitor = experiments.ExperimentMonitor(call.event_stream(), call.stream_run(), call.rules())
+    monitor.start().wait()
 
 
 @command(opt.EVENTS, opt.STREAM)

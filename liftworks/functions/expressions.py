@@ -1,6 +1,6 @@
 """Glue between SQL expression text and DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def names_where(conditions: Mapping[str, str]) -> str:
+    """The names whose condition holds, in order and separated by commas."""
+    names = (f"if({condition}, {text(name)}, NULL)" for name, condition in conditions.items())
+    return f"concat_ws(',', {', '.join(names)})"
+
+
 def named(**formulas: str) -> list[Column]:
     """One column per formula, for ``select`` and ``agg``."""
     return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]

@@ -44,8 +44,8 @@ def _strict_text(json: str) -> str:
 def member(json: str, key: str) -> str:
     """A top-level member as text: a string's content, or another value's compact JSON.
 
-    It is null if it is absent or ``null``, or if ``json`` is no JSON object. ``key`` must be a plain
-    word. Text that cannot hold the key, either spelled out or escaped, is not parsed at all.
+    It is null if it is absent or ``null``, or if ``json`` is no JSON object. ``key`` must be a
+    plain word. Text that cannot hold the key, either spelled out or escaped, is not parsed at all.
     """
     may_hold = rf"""contains({json}, '"{key}"') OR contains({json}, r'\u')"""
     return f"if({may_hold}, get_json_object({_strict_text(json)}, '$.{key}'), NULL)"

@@ -47,6 +47,7 @@ def chances_of_being_best(arms: Sequence[Posterior]) -> np.ndarray:
     """Each arm's chance of having the highest rate."""
     chances = np.empty(len(arms))
     for index, arm in enumerate(arms):
-        beaten = [other.chance_below(arm.equally_likely_rates) for other in arms if other is not arm]
+        rates = arm.equally_likely_rates
+        beaten = [other.chance_below(rates) for other in arms if other is not arm]
         chances[index] = np.prod(beaten, axis=0).mean()
     return chances / chances.sum()

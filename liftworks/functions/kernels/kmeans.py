@@ -11,9 +11,8 @@ def best_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.n
     if len(points) <= clusters:
         return points
     random = np.random.default_rng(0)
-    runs = (
-        _settle(points, weights, _start(points, weights, clusters, random)) for _ in range(_RESTARTS)
-    )
+    starts = (_start(points, weights, clusters, random) for _ in range(_RESTARTS))
+    runs = (_settle(points, weights, start) for start in starts)
     return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
 
 

@@ -53,11 +53,9 @@ def parse_iso(value: str) -> str:
     has_offset = f"(length({value}) > 16 AND substr({value}, -6, 1) IN ('+', '-'))"
     local = f"if({has_offset}, left({value}, length({value}) - 6), trim(TRAILING 'Z' FROM {value}))"
     padded = f"concat({local}, substr('0000-00-00T00:00:00', length({local}) + 1), 'Z')"
-    offset_minutes = f"""
-        if({has_offset},
-           if(substr({value}, -6, 1) = '-', -1, 1)
-               * (try_cast(substr({value}, -5, 2) AS int) * 60 + try_cast(right({value}, 2) AS int)),
-           0)"""
+    hours, minutes = (f"try_cast(substr({value}, {start}, 2) AS int)" for start in (-5, -2))
+    sign = f"if(substr({value}, -6, 1) = '-', -1, 1)"
+    offset_minutes = f"if({has_offset}, {sign} * ({hours} * 60 + {minutes}), 0)"
     micros = f"unix_micros(try_cast({padded} AS timestamp_ltz)) - {offset_minutes} * 60000000L"
     return f"if({value} RLIKE r'{_ISO_PATTERN}', timestamp_micros({micros}), NULL)"
 

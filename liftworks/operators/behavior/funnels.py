@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftworks.functions.expressions import derive, named, texts
+from liftworks.functions.expressions import derive, named, names_where, texts
 from liftworks.functions.json_values import member
 from liftworks.functions.utc import SECONDS_PER_HOUR, utc_date, within_seconds
 from liftworks.operators.behavior.journeys import step_flags
@@ -57,6 +57,15 @@ def event_funnel(events: DataFrame) -> DataFrame:
     return mart_funnel(step_counts(step_flags(events.where(IS_FUNNEL_EVENT))))
 
 
+def type_funnel(reach: DataFrame) -> DataFrame:
+    """``mart_funnel`` from rows of ``event_type`` and ``unique_users``, which are summed."""
+    totals = {
+        step: f"coalesce(sum(unique_users) FILTER (WHERE event_type = '{step}'), 0)"
+        for step in FUNNEL_STEPS
+    }
+    return mart_funnel(reach.agg(*named(**totals)))
+
+
 def dashboard_funnel(funnel: DataFrame) -> DataFrame:
     """A mart funnel without nulls: no rows without page views, and 100 or 0 for a missing base."""
     return funnel.where("total_users > 0").selectExpr(
@@ -78,6 +87,7 @@ def ordered_funnel(events: DataFrame, window_hours: int = 168) -> DataFrame:
     steps = events.where(IS_FUNNEL_EVENT).selectExpr(
         "user_id", "event_ts", f"array_position(array({texts(FUNNEL_STEPS)}), event_type) AS step"
     )
+    # Equal events are interchangeable, so their input partition tells them apart well enough.
     chains = with_running(
         derive(steps, copy="spark_partition_id()"),
         key=["user_id"],
@@ -141,9 +151,8 @@ def segment_funnels(
     The cube is taken over the finest groups, not over users, who would each be copied per subset.
     """
     finest = step_counts(step_flags(events).join(profiles, "user_id", "left"), *dimensions)
-    in_subset = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in dimensions)
     totals = named(
-        grouped_by=f"concat_ws(',', {in_subset})",
+        grouped_by=names_where({name: f"grouping({name}) = 0" for name in dimensions}),
         users="sum(group_users)",
         viewers="sum(page_view)",
         signups="sum(signup)",
@@ -168,11 +177,12 @@ def landing_page_funnels(events: DataFrame) -> DataFrame:
             )
         )
     )
+    totals = named(
+        users="count(*)", signups="count_if(signed_up)", purchasers="count_if(purchased)"
+    )
     return (
         users.where("landing IS NOT NULL")
         .groupBy(*named(landing_page=member("landing.properties", "page")))
-        .agg(
-            *named(users="count(*)", signups="count_if(signed_up)", purchasers="count_if(purchased)")
-        )
+        .agg(*totals)
         .selectExpr("*", "purchasers / users AS conversion_rate")
     )

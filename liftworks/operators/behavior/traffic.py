@@ -1,18 +1,14 @@
 """Exact counts of events and users."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from liftworks.functions.expressions import named
 
 
 def summarize_types(events: DataFrame) -> DataFrame:
-    """Events and distinct users per event type, the most frequent type first."""
-    return (
-        events.groupBy("event_type")
-        .agg(*named(event_count="count(*)", unique_users="count(DISTINCT user_id)"))
-        .orderBy(F.desc("event_count"), "event_type")
-    )
+    """Events and distinct users per event type."""
+    totals = named(event_count="count(*)", unique_users="count(DISTINCT user_id)")
+    return events.groupBy("event_type").agg(*totals)
 
 
 def count_types(events: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _CELL_FILL = 1 / 8
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The hash cells that hold heavy keys, with their shares of the rows. False if there are none."""
+    """The hash cells that hold heavy keys, with their shares of the rows. False without any."""
 
     cell: str
     shares: Mapping[int, float]
@@ -39,8 +39,8 @@ class HeavyKeys:
 
     def pieces(self, width: int) -> str:
         """Into how many pieces a key must be cut for none to exceed ``1 / width`` of the rows."""
-        pairs = ", ".join(f"{cell}L, {math.ceil(part * width)}" for cell, part in self.shares.items())
-        return f"if({self.predicate}, map({pairs})[{self.cell}], 1)"
+        pairs = (f"{cell}L, {math.ceil(share * width)}" for cell, share in self.shares.items())
+        return f"if({self.predicate}, map({', '.join(pairs)})[{self.cell}], 1)"
 
 
 def heavy_keys(rows: DataFrame, key: Sequence[str], share: float, min_rows: int = 1) -> HeavyKeys:

@@ -82,7 +82,7 @@ class TrafficPlan:
 
 
 def _bucket_ranges(valid: DataFrame) -> DataFrame:
-    """Disjoint ranges for "the first variant whose running total exceeds the bucket, else the last".
+    """Give each bucket to the first variant whose running total exceeds it, else to the last.
 
     A range starts at the highest earlier total, which a negative weight can leave above the latest.
     """

@@ -33,11 +33,15 @@ def bootstrap_revenue(
 
     Experiments with an arm below the minimum sample are left out.
     """
+    # The level seeds the draws, so it must not show the order in which amounts were added up.
+    alike = named(
+        is_treated=f"variant = {text(rules.treatment)}", level="float(round(revenue, 9))"
+    )
     amounts = materialize(
         enrolment_revenue(events)
         .where(f"variant IN ({texts([rules.control, rules.treatment])})")
-        .groupBy("experiment_id", *named(is_treated=f"variant = {text(rules.treatment)}"), "revenue")
-        .agg(*named(users="count(*)"))
+        .groupBy("experiment_id", *alike)
+        .agg(*named(users="count(*)", revenue="avg(revenue)"))
     )
     observed = (
         amounts.groupBy("experiment_id")
@@ -50,26 +54,25 @@ def bootstrap_revenue(
         .where(f"smaller_arm >= {rules.min_sample_size}")
         .drop("smaller_arm")
     )
+    tail = (1 - rules.confidence_level) / 2
+    summary = named(
+        standard_error="stddev_samp(difference)",
+        ci_lower=f"percentile(difference, {double(tail)})",
+        ci_upper=f"percentile(difference, {double(1 - tail)})",
+    )
+    intervals = _replicate(amounts, replicates).groupBy("experiment_id").agg(*summary)
+    return observed.join(intervals, "experiment_id")
+
 
+def _replicate(amounts: DataFrame, replicates: int) -> DataFrame:
+    """The ``difference`` of weighted means in each replicate of each experiment."""
     units = derive(amounts, copy=f"explode(sequence(1, if(users < {_POOL_FROM}, users, 1)))")
-    seeded = derive(units, seed="xxhash64(experiment_id, is_treated, revenue, copy)")
+    seeded = derive(units, seed="xxhash64(experiment_id, is_treated, level, copy)")
     draws = derive(
         derive(spread(seeded, "seed"), replicate=f"explode(sequence(1, {replicates}))"),
         uniform=uniform_draw("seed", "replicate"),
         weight=f"""if(users < {_POOL_FROM}, {unit_poisson("uniform")},
                       users + sqrt(users) * {normal_draw("seed", "replicate")})""",
     )
-    tail = (1 - rules.confidence_level) / 2
-    intervals = (
-        draws.groupBy("experiment_id", "replicate")
-        .agg(*named(difference=_mean_difference("weight")))
-        .groupBy("experiment_id")
-        .agg(
-            *named(
-                standard_error="stddev_samp(difference)",
-                ci_lower=f"percentile(difference, {double(tail)})",
-                ci_upper=f"percentile(difference, {double(1 - tail)})",
-            )
-        )
-    )
-    return observed.join(intervals, "experiment_id")
+    difference = named(difference=_mean_difference("weight"))
+    return draws.groupBy("experiment_id", "replicate").agg(*difference)

@@ -116,6 +116,8 @@ def run_aa_tests(
     users = events.groupBy("user_id").agg(
         *named(is_converted=f"bool_or(event_type = {text(rules.conversion_event)})")
     )
+    # A null user falls in neither arm, and keeps every test in the result of an empty log.
+    users = users.union(events.sparkSession.sql("SELECT string(NULL), false"))
     dummy_ids = texts(f"aa_{number}" for number in range(1, tests + 1))
     splits = derive(
         spread(users, "user_id").selectExpr("*", f"explode(array({dummy_ids})) AS experiment_id"),

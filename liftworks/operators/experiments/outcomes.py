@@ -118,7 +118,7 @@ def rate_index(arms: DataFrame) -> DataFrame:
 
 
 def _timeline(events: DataFrame, **folds: Nearest | Total) -> DataFrame:
-    """The assignments, with folds over their user's purchases. At equal times a purchase is later."""
+    """The assignments, with folds over their user's purchases, which come last in a tie."""
     relevant = with_purchase_details(events.where(IS_ASSIGNMENT_OR_PURCHASE))
     folded = with_running(
         relevant.select("event_id", "user_id", "event_type", "event_ts", "properties", "amount"),

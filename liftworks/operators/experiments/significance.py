@@ -108,7 +108,7 @@ def _z_test(pairs: DataFrame) -> DataFrame:
 
 
 def rounded(tested: DataFrame) -> DataFrame:
-    """Round the statistics for publication. The uplifts of an inconclusive test stay as they are."""
+    """Round the statistics for publication, except for the uplifts of an inconclusive test."""
     return derive(
         tested,
         **{name: f"if(has_sample, round({name}, {n}), {name})" for name, n in _PLACES.items()},

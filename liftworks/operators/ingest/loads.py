@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from liftworks.functions.expressions import derive, named
+from liftworks.functions.expressions import derive, named, names_where
 from liftworks.operators.common.keys import first_per_key, known_keys, matching
 from liftworks.operators.common.skew import salted_join
 from liftworks.sources.schemas import EVENT_COLUMNS
@@ -22,8 +22,8 @@ def loadable_events(loads: DataFrame) -> DataFrame:
 
 def refused_rows(loads: DataFrame) -> DataFrame:
     """The incomplete rows, with the names of their ``missing_columns``."""
-    missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in REQUIRED_EVENT_COLUMNS)
-    return derive(loads.where(f"NOT {IS_COMPLETE}"), missing_columns=f"concat_ws(',', {missing})")
+    missing = names_where({name: f"{name} IS NULL" for name in REQUIRED_EVENT_COLUMNS})
+    return derive(loads.where(f"NOT {IS_COMPLETE}"), missing_columns=missing)
 
 
 def load_receipts(loads: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,9 +63,9 @@ def payload_conflicts(loads: DataFrame, stored: DataFrame) -> DataFrame:
     kept = first_per_key(claims, ["event_id"], ["arrival_no NULLS FIRST"]).selectExpr(
         "event_id", "arrival_no AS kept_arrival_no", f"struct({', '.join(_PAYLOAD)}) AS kept"
     )
-    differing = ", ".join(f"if({name} = kept.{name}, NULL, '{name}')" for name in _PAYLOAD)
+    differing = names_where({name: f"{name} != kept.{name}" for name in _PAYLOAD})
     compared = salted_join(events, kept, ["event_id"], spread_by="arrival_no").selectExpr(
-        "arrival_no", "event_id", "kept_arrival_no", f"concat_ws(',', {differing}) AS differing"
+        "arrival_no", "event_id", "kept_arrival_no", f"{differing} AS differing"
     )
     return compared.where("differing != ''")
 

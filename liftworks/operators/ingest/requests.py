@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from liftworks.functions import json_values as js
-from liftworks.functions.expressions import derive, named, text, texts
+from liftworks.functions.expressions import derive, named, names_where, text, texts
 from liftworks.functions.formatting import fill
 from liftworks.functions.utc import parse_epoch, parse_iso
 from liftworks.operators.common.skew import spread_if_small
@@ -159,7 +159,7 @@ def _checked_events(requests: DataFrame) -> DataFrame:
         "timestamp": "sent.timestamp IS NULL OR sent_time <= received_at",
         "properties": f"sent.properties IS NULL OR {js.is_object('sent.properties')}",
     }
-    failing = ", ".join(f"if({rule}, NULL, '{field}')" for field, rule in rules.items())
+    failing = names_where({field: f"({rule}) IS NOT TRUE" for field, rule in rules.items()})
     # A default id is derived from the event's place in the capture, so a replay finds it stored.
     place = "concat_ws('/', 'request', request_id, unix_micros(received_at), event_index)"
     return derive(
@@ -169,5 +169,5 @@ def _checked_events(requests: DataFrame) -> DataFrame:
         faults=f"""
             CASE WHEN event_index IS NULL THEN ''
                  WHEN sent IS NULL THEN 'not_object'
-                 ELSE concat_ws(',', {failing}) END""",
+                 ELSE {failing} END""",
     ).drop("sent", "iso_time", "epoch_time", "sent_time")

@@ -62,6 +62,7 @@ def adjusted_effects(
 def _count_cells(
     events: DataFrame, profiles: DataFrame, covariates: Sequence[str], rules: DecisionRules
 ) -> DataFrame:
+    treated = f"int(variant = {text(rules.treatment)})"
     # The prefix keeps a missing value apart from every real one.
     levels = {name: f"coalesce(concat('=', {name}), 'missing')" for name in covariates}
     return (
@@ -69,7 +70,7 @@ def _count_cells(
         .where(f"variant IN ({texts([rules.control, rules.treatment])})")
         .join(outcomes.converters(events, rules.conversion_event), "user_id", "left")
         .join(profiles, "user_id", "left")
-        .groupBy("experiment_id", *named(treated=f"int(variant = {text(rules.treatment)})", **levels))
+        .groupBy("experiment_id", *named(treated=treated, **levels))
         .agg(*named(users="count(*)", conversions="count_if(is_converted)"))
     )
 

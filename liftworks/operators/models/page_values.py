@@ -39,20 +39,23 @@ def page_moves(events: DataFrame) -> DataFrame:
 
 
 def conversion_chances(
-    moves: DataFrame, moves_per_task: int = 4_000_000, tolerance: float = 1e-10, max_sweeps: int = 1000
+    moves: DataFrame,
+    moves_per_task: int = 4_000_000,
+    tolerance: float = 1e-10,
+    max_sweeps: int = 1000,
 ) -> DataFrame:
     """Solve the chain of ``page_moves`` by block Jacobi iteration.
 
     Pages are divided into blocks with at most ``moves_per_task`` distinct moves inside. In a sweep,
-    each block is solved exactly in one task, given the latest values of the pages outside it. Sweeps
-    repeat until no value moves by more than the tolerance; a single block needs only one.
+    each block is solved exactly in one task, given the latest values of the pages outside it.
+    Sweeps repeat until no value moves by more than the tolerance; a single block needs only one.
     """
     moves = materialize(moves)
     pages = moves.groupBy("page").agg(
         *named(views="sum(moves)", conversions="sum(conversions)", chance="0D")
     )
     links = moves.where("next_page IS NOT NULL").select("page", "next_page", "moves")
-    if links.count() + pages.count() <= moves_per_task:
+    if moves.count() <= moves_per_task:
         solved = _solve_blocks(
             derive(pages, block="0L", inflow="double(conversions)"), derive(links, block="0L")
         )
@@ -91,7 +94,7 @@ def _sweep_until_settled(
 
 
 def _solve_blocks(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Within each block, solve ``views * chance = inflow + sum(moves * the next page's chance)``."""
+    """Solve ``views * chance = inflow + sum(moves * next page's chance)`` within each block."""
     kept = ["block", "page", "views", "conversions"]
 
     def solve(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:

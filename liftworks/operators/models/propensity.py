@@ -64,10 +64,11 @@ def first_hour_features(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def train(features: DataFrame) -> PipelineModel:
     """Fit a logistic regression to the users outside the holdout; equal users become one row."""
-    examples = features.where("NOT is_holdout").groupBy(*FEATURES, *named(label="double(purchased)"))
+    examples = derive(features.where("NOT is_holdout"), label="double(purchased)")
+    counted = examples.groupBy(*FEATURES, "label").count()
     # Half a user of each outcome keeps the fit defined when an outcome has not occurred yet.
     prior = features.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, count)")
-    weighted = examples.count().unionByName(prior, allowMissingColumns=True)
+    weighted = counted.unionByName(prior, allowMissingColumns=True)
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096),
         LogisticRegression(weightCol="count", regParam=0.01, maxIter=15, tol=1e-4),
@@ -84,7 +85,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def holdout_quality(scores: DataFrame) -> HoldoutQuality:
-    """Measure the scores of the holdout users. Rounded scores are few enough to rank in one task."""
+    """Measure the holdout users' scores, whose rounded values are few enough to rank at once."""
     levels = (
         scores.where("is_holdout")
         .groupBy("is_holdout", "score")

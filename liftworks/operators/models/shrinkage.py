@@ -47,17 +47,17 @@ def fit_prior(observed: DataFrame) -> Prior:
     scores = _score(observed, _COARSE_GRID)
     if scores is None:
         return Prior(0.0, 0.0)
-    best = int(scores["likelihood"].argmax())
-    if best == 0 and scores["slope"][0] <= 0:
+    # Near a peak the likelihood is too flat to compare, so peaks are located by its slope.
+    is_rising = np.concatenate([[True], scores["slope"] > 0])
+    past_peaks = np.flatnonzero(is_rising[:-1] & ~is_rising[1:])
+    past = max(past_peaks, key=lambda index: scores["likelihood"][[max(index - 1, 0), index]].max())
+    if past == 0:
         return Prior(scores["mean"][0], 0.0)
 
-    # Near the top the likelihood is too flat to compare, so follow the sign of its slope instead.
-    bracket = scores["variance"][max(best - 1, 0) : best + 2]
     for _ in range(_REFINEMENTS):
-        scores = _score(observed, np.linspace(bracket[0], bracket[-1], _FINE_POINTS))
-        falling = max(int((scores["slope"] <= 0).argmax()), 1)
-        ends = [falling, falling - 1]
-        bracket = scores["variance"][ends[::-1]]
+        scores = _score(observed, np.linspace(*scores["variance"][[past - 1, past]], _FINE_POINTS))
+        past = np.clip(np.count_nonzero(scores["slope"] > 0), 1, _FINE_POINTS - 1)
+    ends = [past, past - 1]
     mean, variance = (
         np.interp(0.0, scores["slope"][ends], scores[name][ends]) for name in ("mean", "variance")
     )

@@ -1,8 +1,11 @@
 """Assembling the summary document that a dashboard shows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from liftworks.functions.expressions import derive, named, text
+from liftworks.functions.expressions import named, text
 from liftworks.functions.formatting import fill
 from liftworks.operators.experiments.significance import (
     HAS_BOTH_ARMS,
@@ -25,6 +28,10 @@ _LAYOUT = """\
   ]
 }}"""
 
+# The keys that hold values rather than names, and those among them that hold no number.
+_STEP_KEYS = ("step_order", "users", "conversion_rate_pct", "step_conversion_rate_pct")
+_TYPE_KEYS = ("count", "unique_users")
+_VARIANT_KEYS = ("users", "conversions", "conversion_rate")
 _TEXT_KEYS = ("is_significant", "decision", "reason")
 
 
@@ -54,9 +61,10 @@ def summary_document(funnel: DataFrame, experiments: DataFrame, types: DataFrame
     experiment = f"""if(analysis IS NULL, {json("experiment_id", "variants")},
                         {json("experiment_id", "variants", "analysis")})"""
     event_type = json("event_type", "event_count AS count", "unique_users")
+    nulls_last = "experiment_id IS NULL"
     everything = (
         entries(funnel, "funnel", "step_order", "step", json(*funnel.columns))
-        .union(entries(experiments, "experiments", "experiment_id IS NULL", "experiment_id", experiment))
+        .union(entries(experiments, "experiments", nulls_last, "experiment_id", experiment))
         .union(entries(types, "event_summary", "-event_count", "event_type", event_type))
     )
 
@@ -69,38 +77,30 @@ def summary_document(funnel: DataFrame, experiments: DataFrame, types: DataFrame
     return everything.selectExpr(f"{body} AS body")
 
 
-def parse_summaries(documents: DataFrame) -> DataFrame:
-    """Add ``summary``: the ``body`` read with the declared schema of a well-formed export."""
-    return derive(documents, summary=f"from_json(body, {text(schemas.SUMMARY)})")
-
-
 def summary_values(documents: DataFrame) -> DataFrame:
-    """One row per value of a document, placed by ``section``, ``item``, ``variant`` and ``field``."""
-
-    def values(section: str, item: str, variant: str, entry: str, *fields: str) -> str:
-        rows = ", ".join(
-            f"""named_struct(
-                'section', '{section}', 'item', {item}, 'variant', string({variant}),
-                'field', '{field}',
-                'number_value', double({"NULL" if field in _TEXT_KEYS else f"{entry}.{field}"}),
-                'text_value', string({f"{entry}.{field}" if field in _TEXT_KEYS else "NULL"}))"""
-            for field in fields
-        )
-        return f"array({rows})"
-
-    step = values(
-        "funnel", "e.step", "NULL", "e",
-        "step_order", "users", "conversion_rate_pct", "step_conversion_rate_pct",
-    )
-    event_type = values("event_summary", "e.event_type", "NULL", "e", "count", "unique_users")
-    variant = values(
-        "variants", "e.experiment_id", "v.name", "v", "users", "conversions", "conversion_rate"
-    )
-    analysis = values("analysis", "e.experiment_id", "NULL", "e.analysis", *schemas.ANALYSIS_KEYS)
-    return parse_summaries(documents).selectExpr(
+    """Read well-formed exports with their declared schema, and list every value in them."""
+    step = _values("funnel", "e.step", "e", _STEP_KEYS)
+    event_type = _values("event_summary", "e.event_type", "e", _TYPE_KEYS)
+    variant = _values("variants", "e.experiment_id", "v", _VARIANT_KEYS, variant="v.name")
+    analysis = _values("analysis", "e.experiment_id", "e.analysis", schemas.ANALYSIS_KEYS)
+    sections = documents.select(F.from_json("body", schemas.SUMMARY).alias("summary"))
+    return sections.select("summary.*").selectExpr(
         f"""inline(flatten(concat(
-            transform(summary.funnel, e -> {step}),
-            transform(summary.event_summary, e -> {event_type}),
-            transform(summary.experiments, e -> flatten(transform(e.variants, v -> {variant}))),
-            transform(filter(summary.experiments, e -> e.analysis IS NOT NULL), e -> {analysis}))))"""
+            transform(funnel, e -> {step}),
+            transform(event_summary, e -> {event_type}),
+            transform(experiments, e -> flatten(transform(e.variants, v -> {variant}))),
+            transform(filter(experiments, e -> e.analysis IS NOT NULL), e -> {analysis}))))"""
     )
+
+
+def _values(section: str, item: str, entry: str, keys: Sequence[str], variant: str = "NULL") -> str:
+    """An array with one row of ``summary_values`` for each key of an entry."""
+
+    def row(key: str) -> str:
+        value = f"{entry}.{key}"
+        number, words = ("NULL", value) if key in _TEXT_KEYS else (value, "NULL")
+        return f"""named_struct(
+            'section', '{section}', 'item', {item}, 'variant', string({variant}), 'field', '{key}',
+            'number_value', double({number}), 'text_value', string({words}))"""
+
+    return f"array({', '.join(map(row, keys))})"

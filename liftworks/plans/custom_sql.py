@@ -61,4 +61,4 @@ def _statements(folder: Traversable) -> dict[str, str]:
 
 
 def _result(rows: DataFrame, kind: str, name: str, passed: str) -> DataFrame:
-    return rows.select(*named(kind=text(kind), name=text(name), row_count="count(*)", passed=passed))
+    return rows.agg(*named(kind=text(kind), name=text(name), row_count="count(*)", passed=passed))

@@ -42,11 +42,10 @@ def load_and_validate(loads: DataFrame, output: str) -> DataFrame:
 
 
 def collect_and_export(requests: DataFrame, collector: Collector, output: str) -> DataFrame:
-    """Collect requests, rebuild the marts and export; returns the experiment mart with decisions."""
+    """Collect requests, rebuild the marts and export; returns every arm with its decision."""
     collector.collect(requests)
     events = collector.table.read()
-    models = build_models(events, output)
-    arms = models["fct_experiment_results"]
-    export_summary(events, output, funnel=models["fct_funnel"], arms=arms)
+    arms = build_models(events, output)["fct_experiment_results"]
+    export_summary(events, output, arms=arms)
     decisions = decide(side_by_side(arms)).select("experiment_id", "decision")
     return join_null_safe(arms, decisions, ["experiment_id"], "left")

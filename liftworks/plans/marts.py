@@ -1,17 +1,13 @@
-"""The staging view and the three marts: building, testing and updating them."""
+"""The staging view and the three marts: building and testing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from liftworks.operators.behavior.funnels import mart_funnel, step_counts
-from liftworks.operators.behavior.journeys import merge_journeys, user_journeys
+from liftworks.operators.behavior.journeys import user_journeys
 from liftworks.operators.behavior.staging import stage_events
-from liftworks.operators.common.keys import matching
 from liftworks.operators.experiments.outcomes import arm_results
 from liftworks.operators.quality.tables import Expectations, check_models
 from liftworks.plans.outputs import publish, published
-from liftworks.sources import schemas
-from liftworks.sources.event_table import EventTable
-from liftworks.sources.tables import UpsertTable
 from liftworks.vocabulary import EVENT_TYPES, FUNNEL_STEPS, REQUIRED_EVENT_COLUMNS
 
 Models = dict[str, DataFrame]
@@ -72,25 +68,3 @@ def _as_views(events: DataFrame, marts: list[DataFrame]) -> Models:
 def build_and_check_models(events: DataFrame, output: str) -> DataFrame:
     """Rebuild the models and write the result of every declared test to ``output/model_checks``."""
     return publish(check_models(build_models(events, output), EXPECTATIONS), output, "model_checks")
-
-
-def journey_table(spark: SparkSession, output: str) -> UpsertTable:
-    """The journey mart in the form that is updated in place, at ``output/user_journeys``."""
-    return UpsertTable(spark, f"{output}/user_journeys", schemas.USER_JOURNEYS, ["user_id"])
-
-
-def update_journeys(table: EventTable, output: str) -> UpsertTable:
-    """Bring ``journey_table`` up to date, reading only new events and writing only their users.
-
-    The journey table takes the version number of the event table that it reflects. Rows and
-    progress are thus published in one step, and no event is merged twice or missed.
-    """
-    journeys = journey_table(table.spark, output)
-    merged, latest = journeys.version(), table.version() or 0
-    if merged is None:
-        journeys.replace(user_journeys(table.read(latest)), latest)
-    elif merged < latest:
-        new_events = table.changes(merged, latest)
-        touched = matching(journeys.read(), new_events.select("user_id"))
-        journeys.upsert(merge_journeys(touched, user_journeys(new_events)), latest)
-    return journeys

@@ -20,7 +20,7 @@ def archive_events(table: EventTable, retention_days: int = 30) -> datetime.date
     version = table.next_version()
     live = derive(table.read(), event_date=utc_date("event_ts"))
     latest_cutoff = f"date_sub({utc_date('max(ingested_at)')}, {retention_days})"
-    ((cutoff, has_old),) = live.selectExpr(latest_cutoff, f"min(event_date) < {latest_cutoff}").collect()
+    cutoff, has_old = live.selectExpr(latest_cutoff, f"min(event_date) < {latest_cutoff}").first()
     if not has_old:
         return cutoff
 
@@ -31,10 +31,7 @@ def archive_events(table: EventTable, retention_days: int = 30) -> datetime.date
         days = texts(day for (day,) in old.selectExpr("string(event_date)").distinct().collect())
         archived = table.read_archive().where(f"string(event_date) IN ({days})")
         old = old.join(archived, "event_id", "left_anti")
-    # Rebalancing gathers a day's rows into few files, and splits a day that is too large for one.
-    writer = old.hint("rebalance", "event_date").write.partitionBy("event_date")
-    writer.mode("append").parquet(table.archive.path)
-
+    table.add_to_archive(old)
     table.replace(live.where(f"NOT ({is_old})").drop("event_date"), version)
     log.info("archived the events before %s", cutoff)
     return cutoff

@@ -52,7 +52,8 @@ def compare_arms(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on every valid comparison, explained in a sentence."""
     tested = significance.z_test_comparisons(read_table(spark, data_dir, "arm_comparisons"))
-    return wording.with_reason(tested.where("is_valid")).select("comparison_id", "decision", "reason")
+    explained = wording.with_reason(tested.where("is_valid"))
+    return explained.select("comparison_id", "decision", "reason")
 
 
 def target_metric_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

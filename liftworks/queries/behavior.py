@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftworks.operators.behavior import estimates, funnels, journeys, revenue, traffic, visits
 from liftworks.operators.experiments.outcomes import assignments, enrolments
-from liftworks.plans.outputs import publish
+from liftworks.plans.incremental import update_daily_sketches
 from liftworks.queries.workspace import Workspace
 from liftworks.sources.readers import read_table
 
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and distinct users per event type."""
-    return traffic.summarize_types(read_table(spark, data_dir, "raw_events"))
+    """Events and distinct users per event type, the most frequent type first."""
+    types = traffic.summarize_types(read_table(spark, data_dir, "raw_events"))
+    return types.orderBy(["event_count", "event_type"], ascending=[False, True])
 
 
 def event_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def event_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline: total events, and the users of the widest-reaching event type."""
-    return traffic.headline_numbers(event_summary(spark, data_dir))
+    types = traffic.summarize_types(read_table(spark, data_dir, "raw_events"))
+    return traffic.headline_numbers(types)
 
 
 def user_step_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,7 @@ def approx_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a user sketch per day and type, and estimate 1, 7 and 28 days from those."""
     work = Workspace(spark, data_dir)
-    sketches = publish(estimates.daily_sketches(work.read("raw_events")), work.output, "daily_sketches")
-    return estimates.rolling_users(sketches)
+    return estimates.rolling_users(update_daily_sketches(work.event_table(), work.output).read())
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def ingest_single_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect all requests, and answer each with its accepted and duplicate events or its errors."""
+    """Collect all requests, and tell each its accepted and duplicate events or its errors."""
     work = Workspace(spark, data_dir)
     collector = Collector(work.event_table(), work.output)
     collector.collect(work.read("ingest_requests"))
@@ -78,7 +78,8 @@ def duplicate_payload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 def log_assignment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrol all profiles in every valid experiment, and list the assignment events that adds."""
     work = Workspace(spark, data_dir)
-    logged = enrol_users(work.read("user_profiles"), work.read("experiment_defs"), work.event_table())
+    users, definitions = work.read("user_profiles"), work.read("experiment_defs")
+    logged = enrol_users(users, definitions, work.event_table())
     return logged.select("experiment_id", "user_id", "variant", "event_type", "event_id")
 
 

@@ -10,8 +10,9 @@ from liftworks.operators.behavior.journeys import user_journeys
 from liftworks.operators.behavior.staging import stage_events
 from liftworks.operators.experiments.outcomes import arm_results, assignment_outcomes
 from liftworks.plans.custom_sql import EXAMPLE_PROJECT, run_project
+from liftworks.plans.incremental import update_journeys
 from liftworks.plans.ingest import load_events
-from liftworks.plans.marts import build_and_check_models, build_models, update_journeys
+from liftworks.plans.marts import build_and_check_models, build_models
 from liftworks.queries.workspace import Workspace
 from liftworks.sources.readers import read_table
 

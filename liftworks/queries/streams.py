@@ -15,7 +15,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     collector = Collector(work.event_table(), work.output, with_receipts=False)
     run = StreamRun(work.output)
     ingest.collect_continuously(work.stream("ingest_requests"), collector, run).wait()
-    return collector.collected().select("request_id", "event_index", "sent_event_id", *EVENT_COLUMNS)
+    appended = collector.collected()
+    return appended.select("request_id", "event_index", "sent_event_id", *EVENT_COLUMNS)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The append-only event log, in which no ``event_id`` is stored twice."""
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,16 @@ class EventTable(VersionedTable):
     def read_archive(self) -> DataFrame:
         """The archived events with their ``event_date``, by which the archive is divided."""
         paths = [self.archive.path] if self.archive.exists() else []
-        return self.spark.read.schema(f"{self.schema}, event_date date").parquet(*paths)
+        schema = f"{self.schema}, run string, event_date date"
+        return self.spark.read.schema(schema).parquet(*paths).drop("run")
+
+    def add_to_archive(self, events: DataFrame) -> None:
+        """Write events with an ``event_date`` to ``archive/run=R/event_date=D``, in one step."""
+        # Rebalancing gathers a day's rows into few files, and splits a day too large for one.
+        writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
+        with self.archive.staging() as staged:
+            writer.parquet(staged.path)
+            staged.rename(self.archive / f"run={uuid.uuid4().hex}")
 
     def ever_stored(self) -> DataFrame:
         """Live and archived events. One that is being archived right now may appear twice."""

@@ -56,6 +56,8 @@ USER_JOURNEYS = """
     assigned_at timestamp, total_events bigint, reached_page_view boolean, reached_signup boolean,
     reached_purchase boolean, is_converted boolean"""
 
+DAILY_SKETCHES = "event_type string, event_date date, event_count bigint, user_sketch binary"
+
 FUNNEL = """
     step string, step_order int, users_reached bigint, total_users bigint,
     conversion_rate_pct double, prev_step_users bigint, step_conversion_rate_pct double"""

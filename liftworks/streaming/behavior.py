@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import derive, named
 from liftworks.functions.utc import utc_hour
-from liftworks.operators.behavior.funnels import IS_FUNNEL_EVENT, mart_funnel
+from liftworks.operators.behavior.funnels import IS_FUNNEL_EVENT, type_funnel
 from liftworks.operators.behavior.journeys import user_journeys
-from liftworks.plans.marts import journey_table
+from liftworks.plans.incremental import journey_table
 from liftworks.sources import schemas
 from liftworks.sources.tables import UpsertTable, VersionedTable
 from liftworks.streaming.runner import LiveTable, StreamRun, group_and_mark_new
-from liftworks.vocabulary import FUNNEL_STEPS
 
 
 def track_journeys(events: DataFrame, run: StreamRun) -> LiveTable:
@@ -27,20 +26,15 @@ def track_funnel(events: DataFrame, run: StreamRun) -> LiveTable:
     table = VersionedTable(events.sparkSession, f"{run.output}/funnel", schemas.FUNNEL)
     reached = group_and_mark_new(events.where(IS_FUNNEL_EVENT), ["user_id", "event_type"])
 
-    def funnel_of(steps: DataFrame) -> DataFrame:
-        totals = {
-            step: f"coalesce(sum(users_reached) FILTER (WHERE step = '{step}'), 0)"
-            for step in FUNNEL_STEPS
-        }
-        return mart_funnel(steps.agg(*named(**totals)))
+    def so_far() -> DataFrame:
+        return table.read().selectExpr("step AS event_type", "users_reached AS unique_users")
 
     def publish(batch: DataFrame, version: int) -> None:
-        gained = batch.where("is_new").selectExpr("event_type AS step", "1L AS users_reached")
-        so_far = table.read().select("step", "users_reached")
-        table.replace(funnel_of(gained.union(so_far)), version)
+        gained = batch.where("is_new").selectExpr("event_type", "1L AS unique_users")
+        table.replace(type_funnel(gained.union(so_far())), version)
 
     if table.version() is None:
-        table.replace(funnel_of(table.read()), version=0)
+        table.replace(type_funnel(so_far()), version=0)
     return run.start_exactly_once(reached, publish, table)
 
 

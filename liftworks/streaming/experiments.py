@@ -74,7 +74,7 @@ class ExperimentMonitor:
         )
 
     def _new_counts(self, version: int) -> DataFrame:
-        """An assignment becomes a conversion in the batch that brings the later of the two events."""
+        """An assignment converts in the batch that brings the later of the two events."""
         activity = derive(self._activity.changes(version - 1, version), is_new="true")
         if version > 1:
             earlier = matching(self._activity.read(version - 1), activity.select("user_id"))
@@ -102,7 +102,9 @@ class ExperimentMonitor:
         )
 
     def _changes_in(self, decisions: DataFrame) -> DataFrame:
-        previous = self.decisions.read().selectExpr("experiment_id", "decision AS previous_decision")
+        previous = self.decisions.read().selectExpr(
+            "experiment_id", "decision AS previous_decision"
+        )
         return (
             join_null_safe(decisions, previous, ["experiment_id"], "inner")
             .where("decision != previous_decision")

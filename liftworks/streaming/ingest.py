@@ -1,4 +1,4 @@
-"""Continuous ingestion. The stored ids are the memory, so it never expires and needs no state.
+"""Continuous ingestion and assignment, with a memory of ids that never expires.
 
 Within a batch the earliest arrival of an id wins, and across batches the earlier batch.
 """
@@ -16,19 +16,31 @@ from liftworks.streaming.runner import LiveTable, StreamRun, group_and_mark_new
 
 
 def collect_continuously(requests: DataFrame, collector: Collector, run: StreamRun) -> LiveTable:
-    """Hand arriving requests to the collector."""
+    """Hand arriving requests to the collector.
+
+    The memory is the event table itself, so ids that other jobs stored are refused as well.
+    """
     return run.start(requests, lambda batch, _: collector.collect(batch), collector.table)
 
 
 def deduplicate(loads: DataFrame, run: StreamRun) -> LiveTable:
-    """Append the first complete row of every event id, unchanged, to ``first_arrivals``."""
+    """Append the first complete row of every event id, unchanged, to ``first_arrivals``.
+
+    Only ids go through Spark's state. The rows travel beside it and meet the new ids in the batch,
+    so no payload is remembered and no batch reads what earlier ones wrote.
+    """
     table = VersionedTable(loads.sparkSession, f"{run.output}/first_arrivals", schemas.EVENT_LOADS)
+    rows = loads.where(load_ops.IS_COMPLETE)
+    ids = group_and_mark_new(rows, ["event_id"])
 
-    def append_first(batch: DataFrame, _: int) -> None:
-        earliest = first_per_key(batch, ["event_id"], load_ops.ARRIVAL_ORDER)
-        table.append_new(earliest, ["event_id"])
+    def append_first(batch: DataFrame, version: int) -> None:
+        batch = materialize(batch)
+        arrivals, new_ids = batch.where("is_new IS NULL"), batch.where("is_new").select("event_id")
+        earliest = first_per_key(arrivals, ["event_id"], load_ops.ARRIVAL_ORDER)
+        table.append(earliest.join(new_ids, "event_id", "left_semi").drop("is_new"), version)
 
-    return run.start(loads.where(load_ops.IS_COMPLETE), append_first, table)
+    both = rows.unionByName(ids, allowMissingColumns=True)
+    return run.start_exactly_once(both, append_first, table)
 
 
 def assign_visitors(events: DataFrame, definitions: DataFrame, run: StreamRun) -> LiveTable:

@@ -32,7 +32,7 @@ def event(user: str, kind: str, time: datetime = START, **properties: object) ->
     return f"e{next(_event_numbers):09d}", user, kind, time, json.dumps(properties), time
 
 
-def assigned(user: str, experiment: str | None, variant: str | None, time: datetime = START) -> tuple:
+def assigned(user: str, experiment: str, variant: str | None, time: datetime = START) -> tuple:
     return event(user, "experiment_assignment", time, experiment_id=experiment, variant=variant)
 
 

@@ -48,7 +48,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def values(column: pa.ChunkedArray) -> list:
-        return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
+        is_time = pa.types.is_timestamp(column.type)
+        return (column.cast(pa.int64()) if is_time else column).to_pylist()
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

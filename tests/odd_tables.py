@@ -9,7 +9,7 @@ from tests.building import at
 
 RECEIVED = datetime(2025, 5, 1, 12, tzinfo=UTC)
 
-_ODD_USERS = ["", " ", "U1", "u1 ", "\N{LATIN SMALL LETTER E WITH ACUTE}", "🙂", "ｚ", "a:b", "x" * 300]
+_ODD_USERS = ["", " ", "U1", "u1 ", "é", "🙂", "ｚ", "a:b", "x" * 300]
 
 _ODD_PROPERTIES = [
     None, "", "null", "[]", "7", '"text"', "{}", '[{"page": "/in-a-list"}]',
@@ -19,11 +19,12 @@ _ODD_PROPERTIES = [
     '{"nested": {"page": "/deep", "amount": 5}}', '{"Page": "/upper", "AMOUNT": 5}',
     ' {"page": " /padded ", "target": "", "plan": "ｚ"}\n', '{"page": "}", "plan": "🙂"}',
     '{"page": 404, "target": true, "source": [1, "a"], "plan": {"b": 1, "a": null}}',
-    '{"page": null, "amount": null, "": 1, "a.b": 2}', '{"pa\\u0067e": "line\\nbreak \\"quoted\\""}',
+    '{"page": null, "amount": null, "": 1, "a.b": 2}',
+    '{"pa\\u0067e": "line\\nbreak \\"quoted\\""}',
     '{"page": "converted"}', '{"page": "lost"}', '{"experiment_id": 7, "variant": false}',
 ]
 
-_AMOUNTS = [9, 9, 29.5, 29.5, 99.0, 0, -29.5, "12.5", " 7 ", "+1e2", ".5", "5.", "9,99", "1d",
+_AMOUNTS = [9, 9.1, 29.99, 29.99, 99.0, 0, -29.99, "12.5", " 7 ", "+1e2", ".5", "5.", "9,99", "1d",
             "0x10", "1_000", "NaN", "Infinity", "1e999", "", "\t7", True, [1], None]
 
 _ARMS = {
@@ -71,7 +72,9 @@ def _properties(random: Random, kind: str) -> str | None:
         "page_view": {"page": f"/{int(random.paretovariate(0.9)) % 40}"},
         "click": {"target": random.choice("abc")},
         "signup": {"source": random.choice(["web", "web", "app"])},
-        "purchase": {"plan": random.choice(["pro", "solo", None]), "amount": random.choice(_AMOUNTS)},
+        "purchase": {
+            "plan": random.choice(["pro", "solo", None]), "amount": random.choice(_AMOUNTS),
+        },
     }
     assignment = {"experiment_id": experiment, "variant": random.choice(_ARMS[experiment])}
     return json.dumps(conventional.get(kind, assignment))
@@ -236,7 +239,8 @@ def _damage(random: Random, node: dict | list) -> None:
 
 def _documents(random: Random) -> list[tuple]:
     whole = json.dumps(sound_document())
-    bodies = [None, "", "[]", "null", "{}", whole[:-9], whole + "}", f"[{whole}]", str(sound_document())]
+    single_quoted = str(sound_document())
+    bodies = [None, "", "[]", "null", "{}", whole[:-9], whole + "}", f"[{whole}]", single_quoted]
     for _ in range(700):
         document = sound_document()
         for experiment in document["experiments"]:
@@ -245,7 +249,8 @@ def _documents(random: Random) -> list[tuple]:
         for _ in range(random.randrange(3)):
             _damage(random, document)
         bodies.append(json.dumps(document, indent=random.choice([None, 2])))
+    sites, times = ["a", "a", "A", None], [at(), at(days=1), None]
     return [
-        (number, random.choice(["a", "a", "A", None]), random.choice([at(), at(days=1), None]), body)
+        (number, random.choice(sites), random.choice(times), body)
         for number, body in enumerate(bodies)
     ]

@@ -7,7 +7,11 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
+from liftworks.sources.readers import read_table
 from liftworks.vocabulary import EVENT_TYPES
+from tests.building import tuples
 
 _ISO = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?", re.ASCII)
 
@@ -81,3 +85,22 @@ def collect(requests: Iterable[tuple], stored_ids: Iterable[str]) -> Outcome:
         accepted = len(outcome.appended) - size_before
         outcome.receipts[number] = (accepted, len(batch) - accepted)
     return outcome
+
+
+def one_by_one(spark: SparkSession, data_dir: str, endpoints: list[str] | None = None) -> Outcome:
+    """``collect`` for the requests of a data folder, or for those to some endpoints."""
+    requests = tuples(read_table(spark, data_dir, "ingest_requests"))
+    stored = tuples(read_table(spark, data_dir, "raw_events"), "event_id")
+    chosen = [request for request in requests if not endpoints or request[2] in endpoints]
+    return collect(chosen, (row[0] for row in stored))
+
+
+def as_outcome(appended: list[dict]) -> dict[tuple[int, int], tuple]:
+    """The collector's rows in the form of ``Outcome.appended``."""
+    return {
+        (row["request_id"], row.get("event_index", 0)): (
+            row["sent_event_id"], row["user_id"], row["event_type"], row["event_ts"],
+            json.loads(row["properties"]),
+        )
+        for row in appended
+    }

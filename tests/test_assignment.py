@@ -39,7 +39,7 @@ def test_a_definition_gets_its_first_fault(spark):
         d=[("x", 1.5), ("X", -0.5)],
         e=[("x", 0.1), None],
     )
-    assert [row[1] for row in tuples(check_definitions(definitions), "experiment_id", "status")] == [
+    assert [row[-1] for row in tuples(check_definitions(definitions))] == [
         "bad_weights", "too_few_variants", "repeated_name", "valid", "incomplete",
     ]
 
@@ -74,7 +74,8 @@ def test_exclusive_assignment_is_even_and_unbiased(spark):
 def test_a_new_exclusive_experiment_only_draws_users_to_itself(spark):
     users = users_of(spark, 500)
     before = TrafficPlan(definitions_of(spark, a=HALVES, b=HALVES)).assign_exclusively(users)
-    after = TrafficPlan(definitions_of(spark, a=HALVES, b=HALVES, c=HALVES)).assign_exclusively(users)
+    widened = definitions_of(spark, a=HALVES, b=HALVES, c=HALVES)
+    after = TrafficPlan(widened).assign_exclusively(users)
     assert {row[1] for row in set(tuples(after)) - set(tuples(before))} == {"c"}
 
 

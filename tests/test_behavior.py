@@ -11,7 +11,8 @@ from tests.building import START, assigned, at, event, log_of, tuples
 
 
 def steps_of(spark, **users):
-    return log_of(spark, *(event(user, kind) for user, kinds in users.items() for kind in kinds.split()))
+    events = [event(user, kind) for user, kinds in users.items() for kind in kinds.split()]
+    return log_of(spark, *events)
 
 
 def test_staging_lifts_properties_whatever_the_type(spark):
@@ -55,7 +56,9 @@ def test_merged_journeys_equal_a_rebuild(spark):
 
 def test_funnel_rates_in_step_order(spark):
     whole = "page_view signup purchase"
-    log = steps_of(spark, a=whole, b="page_view signup", c="page_view", d=whole, e="page_view click")
+    log = steps_of(
+        spark, a=whole, b="page_view signup", c="page_view", d=whole, e="page_view click"
+    )
     assert [tuple(row) for row in funnels.event_funnel(log).collect()] == [
         ("page_view", 1, 5, 5, 100.0, None, None),
         ("signup", 2, 3, 5, 60.0, 5, 60.0),
@@ -101,7 +104,9 @@ def test_exactly_half_an_hour_continues_a_session(spark):
         event("u1", "purchase", at(minutes=70, microseconds=1)),
     )
     columns = ("session_no", "events", "page_views", "landing_page", "has_purchase")
-    assert tuples(visits.sessions(log), *columns) == [(1, 3, 2, "/first", False), (2, 1, 0, None, True)]
+    assert tuples(visits.sessions(log), *columns) == [
+        (1, 3, 2, "/first", False), (2, 1, 0, None, True),
+    ]
 
 
 def test_weeks_start_on_monday(spark):
@@ -127,6 +132,7 @@ def test_the_last_click_is_credited_even_without_a_target(spark):
 
 
 def test_headline_users_are_those_of_the_widest_type(spark):
-    summary = traffic.summarize_types(steps_of(spark, a="signup signup signup", b="click", c="click"))
-    assert [tuple(row) for row in summary.collect()] == [("signup", 3, 1), ("click", 2, 2)]
+    log = steps_of(spark, a="signup signup signup", b="click", c="click")
+    summary = traffic.summarize_types(log)
+    assert tuples(summary) == [("click", 2, 2), ("signup", 3, 1)]
     assert tuples(traffic.headline_numbers(summary)) == [(5, 2)]

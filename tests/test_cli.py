@@ -39,6 +39,7 @@ def test_from_loads_to_a_checked_summary(run):
     assert run("check-models --table @events --output @out")[0] == 0
     assert "|40 " in run("sql --table @events --marts @out 'SELECT * FROM fct_funnel'")[1]
     assert run("update-journeys --table @events --output @out")[0] == 0
+    assert run("update-rolling-users --table @events --output @out")[0] == 0
     assert run("export --table @events --output @site")[0] == 0
     assert run("gate --source @site --output @out")[0] == 0
     assert "No longer read" in run("archive --table @events")[1]
@@ -46,7 +47,8 @@ def test_from_loads_to_a_checked_summary(run):
 
 def test_full_runs(run, tmp_path):
     assert run("load-and-validate --source @loads --output @out")[0] == 0
-    assert "DECISION: SHIP" in run("load-and-analyze --source @loads --table @events --output @out")[1]
+    _, said = run("load-and-analyze --source @loads --table @events --output @out")
+    assert "DECISION: SHIP" in said
 
     (tmp_path / "spool").write_text('{"user_id": "new", "event_type": "page_view"}\n')
     source = "--source @spool --bodies-for /ingest/single"
@@ -56,7 +58,8 @@ def test_full_runs(run, tmp_path):
 
 
 def test_faults_end_in_failure(run, tmp_path):
-    write_table(tmp_path / "bad" / "1.parquet", schemas.EVENT_LOADS, as_load([event("u1", "signup")]))
+    without_views = as_load([event("u1", "signup")])
+    write_table(tmp_path / "bad" / "1.parquet", schemas.EVENT_LOADS, without_views)
     status, said = run("load-and-validate --source @bad --output @out")
     assert (status, said.splitlines()[-1]) == (1, "Failed: 1 of 1 documents failed")
     status, said = run("check-models --table @bad --output @out")
@@ -93,7 +96,8 @@ def test_streaming_collector_reads_json_lines(run, spark, tmp_path):
     request = {"request_id": 1, "received_at": RECEIVED.isoformat(), "endpoint": "/ingest/single"}
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "1.json").write_text(json.dumps({**request, "body": body}))
-    line = "stream-collect --source @inbox --format json --table @events --output @out --progress @p"
+    places = "--table @events --output @out --progress @p"
+    line = f"stream-collect --source @inbox --format json {places}"
     assert run(line)[0] == 0
     assert readers.read_events(spark, f"{tmp_path}/events").count() == 1
     assert (tmp_path / "p" / "commits").is_dir()

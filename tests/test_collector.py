@@ -13,6 +13,7 @@ from liftworks.sources.tables import VersionedTable
 from tests import row_by_row
 from tests.building import frame, stopped_at, tuples
 from tests.odd_tables import RECEIVED
+from tests.row_by_row import as_outcome, one_by_one
 
 
 def requests_of(spark, *bodies, endpoint="/ingest"):
@@ -26,23 +27,6 @@ def sent(**fields):
     return {"user_id": "u1", "event_type": "click", **fields}
 
 
-def one_by_one(spark, data_dir, endpoints=("/ingest", "/ingest/single", "/other")):
-    requests = tuples(readers.read_table(spark, data_dir, "ingest_requests"))
-    stored = tuples(readers.read_table(spark, data_dir, "raw_events"), "event_id")
-    chosen = [request for request in requests if request[2] in endpoints]
-    return row_by_row.collect(chosen, (row[0] for row in stored))
-
-
-def as_outcome(appended):
-    return {
-        (row["request_id"], row.get("event_index", 0)): (
-            row["sent_event_id"], row["user_id"], row["event_type"], row["event_ts"],
-            json.loads(row["properties"]),
-        )
-        for row in appended
-    }
-
-
 @pytest.mark.parametrize(
     ("query", "endpoints"),
     [
@@ -74,13 +58,15 @@ def test_receipts_match_handling_requests_one_by_one(spark, data_dir):
 
 def test_unusual_envelopes(spark, table, output, distant_time_zone):
     times = [
-        "2024-02-29", "2023-02-29", "2025-4-1", "0000-01-01", "0001-01-02", "1582-10-10", "20250401",
+        "2024-02-29", "2023-02-29", "2025-4-1", "20250401",
+        "0000-01-01", "0001-01-02", "1582-10-10",
         "2025-04-01Z", "2025-04-01T", "2025-04-01T08", "2025-04-01t08:15", "2025-04-01T08:15Z",
         "2025-04-01T24:00", "2025-04-01T08:60", "2025-04-01T08:15:60", "2025-04-01T08:15:30.",
         "2025-04-01 08:15:30.123456789", "2025-04-01T08:15-00:30", "2025-04-01T08:15+23:59",
         "2025-04-01T08:15+24:00", "2025-04-01T08:15+0100", "2025-04-06T03:00", "2025-04-01\n",
         " 2025-04-01", "２０２５-04-01", "1700000000", "now", "2025-05-01T12:00:00.000001",
-        -1.5, -1e15, 2e10, 20_000_000_001, 1.7e9, 1_700_000_000.000001, 1e300, 10**40, False, [], {},
+        -1.5, -1e15, 2e10, 20_000_000_001, 1.7e9, 1_700_000_000.000001, 1e300, 10**40,
+        False, [], {},
     ]
     users = ["\x85\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}", "\x1ca b\N{LINE SEPARATOR}", {}]
     envelopes = [

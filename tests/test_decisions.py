@@ -14,7 +14,7 @@ from tests.building import arm, assigned, at, event, frame, log_of, tuples
 
 ARMS = "experiment_id string, variant string, users bigint, conversions bigint"
 
-# Users and conversions of control and treatment, and the level; then uplifts, p, interval, decision.
+# From both arms' users and conversions and the level to uplifts, p-value, interval and decision.
 KNOWN_TESTS = {
     (980, 39, 1020, 47, 0.95): (0.006283, 0.1579, 0.488702, -0.011475, 0.02404, "DO NOT SHIP"),
     (5000, 500, 5000, 650, 0.95): (0.03, 0.3, 0.000003, 0.017508, 0.042492, "SHIP"),
@@ -37,7 +37,8 @@ def comparisons(spark):
 
 
 def test_known_statistics(comparisons):
-    results = tuples(significance.comparison_results(comparisons).drop("is_valid", "is_significant"))
+    tested = significance.comparison_results(comparisons)
+    results = tuples(tested.drop("is_valid", "is_significant"))
     assert [row[1:] for row in results] == list(KNOWN_TESTS.values())
 
 
@@ -82,7 +83,8 @@ def test_reports_are_written_in_order(spark, output):
 
 
 def test_experiments_without_both_arms_are_reported(spark, caplog):
-    log = log_of(spark, *arm("a", "control", 2, 1), *arm("a", "treatment", 2, 1), *arm("b", "x", 1, 0))
+    whole = [*arm("a", "control", 2, 1), *arm("a", "treatment", 2, 1)]
+    log = log_of(spark, *whole, *arm("b", "x", 1, 0))
     with caplog.at_level(logging.WARNING):
         analysis = analyze_events(log)
     assert tuples(analysis.results, "experiment_id", "decision") == [("a", "INCONCLUSIVE")]
@@ -132,5 +134,6 @@ def test_holm_scales_by_the_tests_left_and_treats_ties_alike(spark):
               "small": (99, 99)}
     arms = frame(spark, ARMS, [("a", name, *arm_counts) for name, arm_counts in counts.items()])
     assert tuples(analyses.analyze_all_arms(arms), "variant", "p_value", "adjusted_p_value") == [
-        ("small", None, None), ("x", 0.035488, 0.106465), ("y", 0.035488, 0.106465), ("z", 1.0, 1.0),
+        ("small", None, None), ("x", 0.035488, 0.106465), ("y", 0.035488, 0.106465),
+        ("z", 1.0, 1.0),
     ]

@@ -24,7 +24,8 @@ def test_users_per_type(spark, data_dir):
 
 def test_users_per_type_beyond_the_size_of_the_sketch(spark):
     log = spark.range(900_000).selectExpr("string(id div 3) AS user_id", "'click' AS event_type")
-    assert all(is_near(row[2], 300_000, 0.03) for row in tuples(estimates.estimate_type_summary(log)))
+    found = tuples(estimates.estimate_type_summary(log))
+    assert all(is_near(row[2], 300_000, 0.03) for row in found)
 
 
 def test_rolling_users(spark, data_dir):
@@ -44,7 +45,8 @@ def test_rolling_users(spark, data_dir):
 
 def test_ingest_lag(spark, data_dir):
     exact = connect(data_dir).sql(
-        """SELECT ingested_at::DATE, list_sort(list((epoch_us(ingested_at) - epoch_us(event_ts)) / 1e6))
+        """SELECT ingested_at::DATE,
+                  list_sort(list((epoch_us(ingested_at) - epoch_us(event_ts)) / 1e6))
            FROM raw_events WHERE ingested_at IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     ).fetchall()
     found = tuples(behavior.approx_ingest_lag(spark, data_dir))

@@ -2,8 +2,9 @@
 
 import pytest
 
+from liftworks.operators.behavior.estimates import rolling_users
 from liftworks.operators.behavior.journeys import user_journeys
-from liftworks.plans import custom_sql, marts
+from liftworks.plans import custom_sql, incremental, marts
 from liftworks.plans.outputs import published
 from liftworks.plans.retention import archive_events
 from liftworks.sources.tables import UpsertTable
@@ -50,7 +51,7 @@ def test_custom_models_build_on_each_other_and_failures_are_kept(spark, tmp_path
     project = write_project(
         tmp_path / "project",
         models__9_views="SELECT user_id FROM stg_events WHERE page = '/'",
-        models__10_buyers="SELECT * FROM views JOIN fct_user_journey USING (user_id) WHERE is_converted",
+        models__10_buyers="SELECT * FROM views NATURAL JOIN fct_user_journey WHERE is_converted",
         tests__nobody_buys="SELECT user_id FROM buyers",
         tests__three_steps="SELECT 1 AS wrong FROM fct_funnel HAVING count(*) != 3",
     )
@@ -76,15 +77,23 @@ def test_updated_journeys_equal_a_rebuild_despite_a_stop(spark, table, output, a
     second = [event("a", "page_view", at(days=1)), event("b", "purchase", plan="pro", amount=9)]
     third = [event("b", "purchase", plan="solo", amount=3)]
     table.store(log_of(spark, *first))
-    marts.update_journeys(table, output)
+    incremental.update_journeys(table, output)
     table.store(log_of(spark, *second))
     with stopped_at(UpsertTable, "upsert", afterwards=afterwards):
-        marts.update_journeys(table, output)
+        incremental.update_journeys(table, output)
     archive_events(table)
     table.store(log_of(spark, *third))
-    marts.update_journeys(table, output)
+    incremental.update_journeys(table, output)
 
-    journeys = marts.update_journeys(table, output)
+    journeys = incremental.update_journeys(table, output)
     assert tuples(journeys.read()) == tuples(user_journeys(log_of(spark, *first, *second, *third)))
     newest = journeys.changes(journeys.version() - 1, journeys.version())
     assert ("untouched",) not in tuples(newest, "user_id")
+
+
+def test_late_events_are_merged_into_the_sketch_of_their_day(spark, table, output):
+    for visits in ([("a", 0), ("b", 7)], [("a", 0), ("b", 0), ("c", 0)]):
+        table.store(log_of(spark, *(event(user, "click", at(days=day)) for user, day in visits)))
+        sketches = incremental.update_daily_sketches(table, output)
+    counts = [row[2:] for row in tuples(rolling_users(sketches.read()))]
+    assert counts == [(4, 3, 3, 3), (1, 1, 1, 3)]

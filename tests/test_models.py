@@ -109,7 +109,8 @@ def test_shrinkage_maximises_the_likelihood(spark, data_dir):
     ids=["one test", "no spread", "two peaks", "widest spread"],
 )
 def test_prior_at_the_edges(spark, rows):
-    prior = shrinkage.fit_prior(frame(spark, "observed_uplift double, sampling_variance double", rows))
+    observed = frame(spark, "observed_uplift double, sampling_variance double", rows)
+    prior = shrinkage.fit_prior(observed)
     assert_most_likely(*np.array(rows).T, prior.mean, prior.variance)
 
 
@@ -131,8 +132,9 @@ def test_adjusted_effects_equal_a_regression_on_single_users(spark, data_dir):
     users = connect(data_dir).sql(
         f"""FROM ({expected_sql("parts/enrolments")}) LEFT JOIN user_profiles USING (user_id)
             WHERE variant IN ('control', 'treatment')
-            QUALIFY count(*) FILTER (variant = 'control') OVER (PARTITION BY experiment_id) >= 100
-                AND count(*) FILTER (variant != 'control') OVER (PARTITION BY experiment_id) >= 100"""
+            WINDOW experiment AS (PARTITION BY experiment_id)
+            QUALIFY count(*) FILTER (variant = 'control') OVER experiment >= 100
+                AND count(*) FILTER (variant != 'control') OVER experiment >= 100"""
     ).df()
     expected = {name: regression_per_user(rows) for name, rows in users.groupby("experiment_id")}
     found = {row[0]: row[1:] for row in tuples(models.adjusted_treatment_effect(spark, data_dir))}
@@ -151,7 +153,8 @@ def test_wide_experiments_get_the_same_fit_from_the_cluster(spark, odd_dir):
 
 
 def cost_of(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * size for label, size in Counter(labels).items())
+    sizes = Counter(labels)
+    return sum(points[labels == label].var(axis=0).sum() * sizes[label] for label in sizes)
 
 
 def cheapest_of_many_splits(points):
@@ -161,7 +164,7 @@ def cheapest_of_many_splits(points):
         centres = random.choice(distinct, 5, replace=False)
         for _ in range(20):
             labels = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array([points[labels == label].mean(axis=0) for label in set(labels)])
         costs.append(cost_of(points, labels))
     return min(costs)
 
@@ -199,7 +202,8 @@ def test_propensity_scores_the_right_users(spark, data_dir):
                   bool_or(event_type = 'purchase') AS purchased
            FROM raw_events GROUP BY user_id
            HAVING NOT purchased
-               OR min(event_ts) FILTER (event_type = 'purchase') >= min(event_ts) + INTERVAL 1 HOUR""",
+               OR min(event_ts) FILTER (event_type = 'purchase')
+                  >= min(event_ts) + INTERVAL 1 HOUR""",
     )
     assert all(0 <= score <= 1 for (score,) in tuples(scores, "score"))
 

@@ -14,3 +14,11 @@ def test_query_matches_its_statement(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     assert_matches_sql(result, connect(data_dir), expected_sql(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["funnel_mart", "funnel_export", "event_summary", "event_breakdown", "variant_counts"]
+)
+def test_rows_come_in_the_stated_order(spark, sample_dir, name):
+    expected = connect(sample_dir).sql(expected_sql(name)).fetchall()
+    assert [tuple(row) for row in QUERIES[name](spark, sample_dir).collect()] == expected

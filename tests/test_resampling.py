@@ -81,7 +81,8 @@ def test_thompson_weights_agree_with_sampling(spark, data_dir, random):
     arms = connect(data_dir).sql(
         f"""SELECT experiment_id, variant, coalesce(users, 0), coalesce(conversions, 0)
             FROM ({expected_sql("parts/defined_arms")})
-            LEFT JOIN ({expected_sql("variant_counts")}) USING (experiment_id, variant) ORDER BY ALL"""
+            LEFT JOIN ({expected_sql("variant_counts")}) USING (experiment_id, variant)
+            ORDER BY ALL"""
     ).fetchall()
     found = tuples(analysis.adaptive_traffic_allocation(spark, data_dir))
     assert [row[:4] for row in found] == arms

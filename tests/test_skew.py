@@ -1,5 +1,6 @@
 """The building blocks for hot keys give the same results as their plain forms."""
 
+from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -42,7 +43,7 @@ def test_running_folds_equal_a_scan_of_each_key(spark, rows, split, request):
     if split:
         request.getfixturevalue("as_if_large")
     expected = []
-    for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
+    for _, group in groupby(sorted(rows, key=lambda row: str(row[0])), lambda row: row[0]):
         members = list(group)
         for index, row in enumerate(members):
             before = [other[2] for other in members[:index] if other[2] is not None]
@@ -60,7 +61,7 @@ def test_running_folds_equal_a_scan_of_each_key(spark, rows, split, request):
         sum_after=Total("value", after=True),
         rank=Total("1"),
     )
-    assert sorted(tuples(folded), key=lambda row: row[1]) == sorted(expected, key=lambda row: row[1])
+    assert Counter(tuples(folded)) == Counter(expected)
 
 
 def test_salting_spreads_a_hot_key_without_changing_the_join(spark, rows, as_if_large):

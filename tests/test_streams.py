@@ -15,7 +15,7 @@ from liftworks.streaming import behavior, experiments, ingest
 from liftworks.streaming.runner import StreamRun
 from tests.building import arm, event, log_of, stopped_at, tuples, write_table
 from tests.comparison import assert_matches_sql, connect
-from tests.test_collector import as_outcome, one_by_one
+from tests.row_by_row import as_outcome, one_by_one
 
 
 class Inbox:
@@ -76,7 +76,9 @@ def shuffled_log(spark, odd_dir):
     ],
     ids=["journeys", "funnel", "hours", "monitor", "conversions"],
 )
-def test_event_streams(spark, odd_dir, shuffled_log, tmp_path, output, job, statement, stop_after_write):
+def test_event_streams(
+    spark, odd_dir, shuffled_log, tmp_path, output, job, statement, stop_after_write
+):
     result = run_with_a_stop(
         Inbox(spark, tmp_path, schemas.RAW_EVENTS),
         thirds(shuffled_log),

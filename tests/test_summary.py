@@ -37,7 +37,7 @@ def test_the_document_is_ordered_and_keeps_null_names(spark, output):
     }
     assert [entry["count"] for entry in document["event_summary"]] == [7, 5, 1, 1]
     assert [
-        (entry["experiment_id"], [variant["name"] for variant in entry["variants"]], "analysis" in entry)
+        (entry["experiment_id"], [each["name"] for each in entry["variants"]], "analysis" in entry)
         for entry in document["experiments"]
     ] == [
         ("a", ["only"], False),
@@ -64,7 +64,9 @@ CHANGES = {
     "two steps": (lambda d: d["funnel"].pop(), ["wrong_steps"]),
     "rising": (lambda d: d["funnel"][2].update(users=21), ["not_decreasing"]),
     "over 100": (lambda d: d["funnel"][0].update(conversion_rate_pct=100.01), ["bad_rate"]),
-    "no variants": (lambda d: d["experiments"][0].update(variants=[], analysis=None), ["no_variants"]),
+    "no variants": (
+        lambda d: d["experiments"][0].update(variants=[], analysis=None), ["no_variants"],
+    ),
     "no control": (lambda d: d["experiments"][0]["variants"].pop(0), ["missing_control"]),
     "empty arm": (lambda d: d["experiments"][1]["variants"][1].update(users=0), ["no_users"]),
     "no analysis": (lambda d: d["experiments"][0].pop("analysis"), ["missing_analysis"]),
@@ -85,7 +87,8 @@ def test_the_gate_names_each_fault_of_each_file(spark, tmp_path, output):
         (folder / f"{name.replace(' ', '_')}.json").write_text(json.dumps(document, indent=2))
     (folder / "no_bytes.json").touch()
     (folder / "notes.txt").write_text("not a document")
-    expected = {name: checks for name, (_, checks) in CHANGES.items()} | {"no bytes": ["unreadable"]}
+    expected = {name: checks for name, (_, checks) in CHANGES.items()}
+    expected["no bytes"] = ["unreadable"]
 
     verdicts = gate_documents(read_documents(spark, str(folder.parent)), output)
 
@@ -93,7 +96,8 @@ def test_the_gate_names_each_fault_of_each_file(spark, tmp_path, output):
         return Path(path).stem.replace("_", " ")
 
     assert {
-        name_of(path): rest for path, *rest in tuples(verdicts, "document_id", "passed", "error_count")
+        name_of(path): verdict
+        for path, *verdict in tuples(verdicts, "document_id", "passed", "error_count")
     } == {name: [not checks, len(checks)] for name, checks in expected.items()}
     written = tuples(published(spark, output, "violations"), "document_id", "check_name")
     assert sorted((name_of(path), check) for path, check in written) == sorted(

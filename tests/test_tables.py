@@ -126,5 +126,6 @@ def test_stopped_retention_neither_loses_nor_repeats_events(spark, tmp_path, out
     assert archive_events(table) == date(2025, 3, 13)
     assert tuples(table.read()) == kept
     assert tuples(table.read_archive().drop("event_date")) == old
-    assert {"event_date=2025-03-12"} == {n for n in table.archive.names() if n.startswith("event")}
+    folders = {file.parent.name for file in Path(table.archive.path).rglob("*.parquet")}
+    assert folders == {"event_date=2025-03-12"}
     assert load(spark, table, output, as_load(old)).inserted == 0
