@@ -99,7 +99,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
-    """Share out a small input that is costly to parse. A large one is already split, and stays."""
+    """Share out a small input whose rows are costly. A large one is already split, and stays."""
     if _estimated_bytes(rows) > SMALL_INPUT_BYTES:
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 32), *key)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from liftworks.functions.distributions import critical_z, two_sided_p
 from liftworks.functions.expressions import derive, double, named, text
+from liftworks.operators.common.skew import spread_if_small
 from liftworks.vocabulary import CONTROL, DO_NOT_SHIP, INCONCLUSIVE, SHIP, TREATMENT
 
 PAIR_COUNTS = ("control_users", "control_conversions", "treatment_users", "treatment_conversions")
@@ -125,7 +126,7 @@ def decide(pairs: DataFrame, rules: DecisionRules = STANDARD_RULES) -> DataFrame
 def z_test_comparisons(comparisons: DataFrame) -> DataFrame:
     """Test submitted counts, each at its own level and minimum. ``is_valid`` marks usable rows."""
     with_defaults = derive(
-        comparisons,
+        spread_if_small(comparisons, "comparison_id"),
         confidence_level=f"coalesce(confidence_level, {double(STANDARD_RULES.confidence_level)})",
         min_sample_size=f"coalesce(min_sample_size, {STANDARD_RULES.min_sample_size})",
     )

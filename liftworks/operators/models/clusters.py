@@ -1,7 +1,5 @@
 """Behavioral segments by k-means over the logarithms of users' event counts."""
 
-from itertools import count
-
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -11,45 +9,57 @@ from liftworks.session import materialize
 
 COUNTS = ("page_view_count", "click_count", "signup_count", "purchase_count")
 
-_COORDINATES = tuple(f"log1p({name})" for name in COUNTS)
-_FINEST_CELL = 1 / 64
+_AXES = tuple(f"log1p({name})" for name in COUNTS)
+_FINEST_CELL = 1 / 32
+_CELL_GROWTH = 1.5
+_MAX_PASSES = 30
 
 
 def segment_users(journeys: DataFrame, segments: int = 5, summary_size: int = 5000) -> DataFrame:
     """Give every user the number of the nearest centre; 0 is the least active segment.
 
-    Users crowd onto few points, so Spark reduces them to at most ``summary_size`` weighted points.
-    On those, k-means can afford the many restarts that keep it out of poor local optima.
+    Users crowd onto few points, so Spark reduces them to at most ``summary_size`` weighted ones.
+    On those, k-means can afford the many restarts that keep it out of poor local optima. Its best
+    centres are then refined on all points, one aggregation per pass, until they stay put.
     """
     users = materialize(journeys.select("user_id", *COUNTS))
-    summary = _weighted_points(users, summary_size)
+    points = materialize(users.groupBy(*COUNTS).agg(*named(weight="count(*)")))
+    summary = _summarize(points, summary_size)
     if not len(summary):
         return derive(users, segment="0")
+
     centres = kmeans.best_centres(summary[:, :-1], summary[:, -1], segments)
+    for _ in range(_MAX_PASSES):
+        before, centres = centres, _centres_of_mass(points, _nearest(centres), segments)[:, :-1]
+        if len(before) == len(centres) and np.allclose(sorted(before.tolist()), centres):
+            break
+    return derive(users, segment=_nearest(centres))
+
+
+def _nearest(centres: np.ndarray) -> str:
     distances = ", ".join(
-        " + ".join(f"pow({axis} - {double(at)}, 2)" for axis, at in zip(_COORDINATES, centre))
+        " + ".join(f"pow({axis} - {double(at)}, 2)" for axis, at in zip(_AXES, centre))
         for centre in sorted(centres, key=sum)
     )
-    return derive(
-        users,
-        distances=f"array({distances})",
-        segment="int(array_position(distances, array_min(distances)) - 1)",
-    ).drop("distances")
+    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
 
 
-def _weighted_points(users: DataFrame, limit: int) -> np.ndarray:
-    """Rows of coordinates and weight that stand for all users.
+def _summarize(points: DataFrame, size: int) -> np.ndarray:
+    """All points if they are few enough, else the finest grid with few enough occupied cells."""
+    cell, width = COUNTS, _FINEST_CELL
+    while (summary := _centres_of_mass(points, f"struct({', '.join(cell)})", size)) is None:
+        cell = [f"floor({axis} / {double(width)})" for axis in _AXES]
+        width *= _CELL_GROWTH
+    return summary
 
-    These are the distinct points if they are few enough, and otherwise the centres of mass of the
-    finest grid that has few enough occupied cells.
-    """
-    cells = dict(zip(COUNTS, COUNTS))
-    # Rounding hides the order of summation, which must not reach the seeded search.
-    means = {f"mean_{name}": f"round(avg({axis}), 8)" for name, axis in zip(COUNTS, _COORDINATES)}
-    for doublings in count():
-        points = users.groupBy(*named(**cells)).agg(*named(**means, weight="count(*)"))
-        rows = points.drop(*COUNTS).take(limit + 1)
-        if len(rows) <= limit:
-            return np.array(sorted(rows), dtype=float)
-        width = double(_FINEST_CELL * 2**doublings)
-        cells = {name: f"floor({axis} / {width})" for name, axis in zip(COUNTS, _COORDINATES)}
+
+def _centres_of_mass(points: DataFrame, group: str, at_most: int) -> np.ndarray | None:
+    """Each group's mean coordinates and weight, sorted; ``None`` if there are too many groups."""
+    # Rounding hides the order of summation, so that a rerun makes the same choices.
+    means = {
+        f"mean_{name}": f"round(sum(weight * {axis}) / sum(weight), 8)"
+        for name, axis in zip(COUNTS, _AXES)
+    }
+    groups = points.groupBy(*named(group=group)).agg(*named(**means, weight="sum(weight)"))
+    rows = groups.drop("group").take(at_most + 1)
+    return np.array(sorted(rows), dtype=float) if len(rows) <= at_most else None
