@@ -5,8 +5,10 @@ from collections.abc import Callable
 import numpy as np
 
 _TOLERANCE = 1e-13
-_DIRECTIONS = 30
-_MAX_RESTARTS = 20_000
+_FIRST_DIRECTIONS = 24
+_BASIS_VALUES = 2**25
+_MAX_RESTARTS = 500
+_MAX_DOUBLINGS = 64
 
 
 def absorption_chances(
@@ -19,39 +21,64 @@ def absorption_chances(
 ) -> np.ndarray:
     """Solve ``visits * x = inflow + sum(moves * x[target])`` for every state, by restarted GMRES.
 
-    Plain iteration crawls when a robot circles between a few pages. GMRES does not, and since no
-    state is entered or left more often than it is visited, scaling by the root of the visits makes
-    the system positive definite, for which every restart is known to make progress.
+    Plain iteration crawls along the long paths and loops that robots leave. Those consist of each
+    state's most frequent move, so that part of the chain is solved exactly as a preconditioner.
     """
-    scale = np.sqrt(visits)
-    coupling = moves / (scale[sources] * scale[targets])
+    chances = moves / visits[sources]
+    by_frequency = np.lexsort((-moves, sources))
+    likeliest = by_frequency[np.unique(sources[by_frequency], return_index=True)[1]]
+    usual_target, usual_chance = np.arange(len(visits)), np.zeros(len(visits))
+    usual_target[sources[likeliest]] = targets[likeliest]
+    usual_chance[sources[likeliest]] = chances[likeliest]
 
     def apply(vector: np.ndarray) -> np.ndarray:
-        return vector - np.bincount(sources, coupling * vector[targets], len(visits))
+        return vector - np.bincount(sources, chances * vector[targets], len(visits))
 
-    solution = guess * scale
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        return _sum_along_paths(vector, usual_target, usual_chance)
+
+    solution, directions, last_error = guess, _FIRST_DIRECTIONS, np.inf
+    most_directions = max(min(len(visits), _BASIS_VALUES // len(visits)), directions)
     for _ in range(_MAX_RESTARTS):
-        residual = inflow / scale - apply(solution)
-        if np.abs(residual / scale).max() < _TOLERANCE:
-            return np.clip(solution / scale, 0, 1)
-        solution += _best_correction(apply, residual)
+        residual = inflow / visits - apply(solution)
+        error = np.abs(residual).max()
+        if error < _TOLERANCE:
+            return np.clip(solution, 0, 1)
+        if error > last_error / 10:
+            # A restart forgets the slow modes, so search further before the next one.
+            directions = min(2 * directions, most_directions)
+        correction = _best_correction(lambda x: apply(precondition(x)), residual, directions)
+        solution, last_error = solution + precondition(correction), error
     raise ArithmeticError("the absorption chances did not converge")
 
 
-def _best_correction(apply: Callable[[np.ndarray], np.ndarray], residual: np.ndarray) -> np.ndarray:
+def _sum_along_paths(values: np.ndarray, target: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Solve ``x = values + chance * x[target]`` by doubling the length of the paths followed."""
+    for _ in range(_MAX_DOUBLINGS):
+        if chance.max() < _TOLERANCE:
+            break
+        values = values + chance * values[target]
+        chance, target = chance * chance[target], target[target]
+    return values
+
+
+def _best_correction(
+    apply: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, directions: int
+) -> np.ndarray:
     """The vector of the residual's Krylov space that leaves the least residual."""
-    length = np.linalg.norm(residual)
-    basis = np.zeros((_DIRECTIONS + 1, len(residual)))
-    basis[0] = residual / length
-    projected = np.zeros((_DIRECTIONS + 1, _DIRECTIONS))
-    for step in range(_DIRECTIONS):
-        direction = apply(basis[step])
-        for earlier in range(step + 1):
-            projected[earlier, step] = basis[earlier] @ direction
-            direction -= projected[earlier, step] * basis[earlier]
+    basis = np.zeros((directions + 1, len(residual)))
+    projected, goal = np.zeros((directions + 1, directions)), np.zeros(directions + 1)
+    goal[0] = np.linalg.norm(residual)
+    basis[0] = residual / goal[0]
+    for step in range(directions):
+        direction, known = apply(basis[step]), basis[: step + 1]
+        # The second pass removes what rounding left of the known directions.
+        for _ in range(2):
+            overlap = known @ direction
+            projected[: step + 1, step] += overlap
+            direction -= overlap @ known
         projected[step + 1, step] = np.linalg.norm(direction)
         if projected[step + 1, step] < _TOLERANCE:
             break
         basis[step + 1] = direction / projected[step + 1, step]
-    mix = np.linalg.lstsq(projected, length * np.eye(_DIRECTIONS + 1)[0])[0]
-    return mix @ basis[:-1]
+    return np.linalg.lstsq(projected, goal)[0] @ basis[:-1]

@@ -56,7 +56,9 @@ def heavy_keys(rows: DataFrame, key: Sequence[str], share: float, min_rows: int
     ((total, heavy),) = counts.selectExpr(
         "coalesce(sum(count), 0)", f"filter(collect_list(struct(cell, count)), {is_heavy})"
     ).collect()
-    return HeavyKeys(cell, {number: count / total for number, count in sorted(heavy)}, total)
+    # Spark searches a map from its start, so the cell that most rows look up comes first.
+    heavy.sort(key=lambda found: -found["count"])
+    return HeavyKeys(cell, {number: count / total for number, count in heavy}, total)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HeavyKeys:

@@ -115,7 +115,7 @@ def _submitted_events(requests: DataFrame) -> DataFrame:
     js.accept_repeated_keys(requests.sparkSession)
     batch, single = text(BATCH_ENDPOINT), text(SINGLE_ENDPOINT)
     parsed = derive(
-        spread_if_small(requests.dropDuplicates(_CAPTURE), *_CAPTURE),
+        spread_if_small(requests.dropDuplicates(_CAPTURE), "request_id"),
         document=js.strict_object("body"),
         envelopes=f"""
             CASE WHEN endpoint = {batch}

@@ -69,6 +69,25 @@ def test_a_robot_circling_two_pages_does_not_stall_the_solver():
     assert list(chances) == [pytest.approx(0.25, abs=1e-7)] * 3 + [0.0]
 
 
+def test_a_crawler_lapping_many_pages_does_not_stall_the_solver():
+    pages, laps = np.arange(20_000), np.full(20_000, 100.0)
+    leaves_here = (pages == pages[-1]).astype(float)
+    chances = chains.absorption_chances(
+        pages, np.roll(pages, -1), laps - leaves_here, laps, 0.25 * leaves_here, np.zeros(20_000)
+    )
+    assert chances == pytest.approx(0.25, abs=1e-7)
+
+
+def test_a_robot_paging_back_and_forth_does_not_stall_the_solver():
+    path = np.abs(np.cumsum(np.random.default_rng(0).choice([-1, 1], 100_000)))
+    _, path = np.unique(path, return_inverse=True)
+    links, moves = np.unique([path[:-1], path[1:]], axis=1, return_counts=True)
+    visits = np.bincount(path).astype(float)
+    inflow = 0.25 * (np.arange(len(visits)) == path[-1])
+    chances = chains.absorption_chances(*links, moves, visits, inflow, np.zeros(len(visits)))
+    assert chances == pytest.approx(0.25, abs=1e-7)
+
+
 def assert_most_likely(uplifts, variances, mean, prior_variance):
     def best_at(candidate):
         weights = 1 / (variances + candidate)
