@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftworks.functions.expressions import derive
-from liftworks.operators.common.skew import salted_join
+from liftworks.functions.expressions import derive, named
 
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
+# The 64-bit words of a Bloom filter. Only those with a bit set are sent.
+FILTER_WORDS = 2**22
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are small enough to send to every executor."""
@@ -28,29 +30,20 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return derive(rows, _rank=rank).where("_rank = 1").drop("_rank")
 
 
-def matching(stored: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
-    """The stored rows that have one of ``keys``. With few keys, ``stored`` is not shuffled.
-
-    Where a key can have very many stored rows, name a column to spread them by.
-    """
-    if fits_broadcast(keys):
-        return stored.join(F.broadcast(keys), keys.columns, "left_semi")
-    if spread_by:
-        return salted_join(stored, keys.distinct(), keys.columns, spread_by, "left_semi")
-    return stored.join(keys.distinct(), keys.columns, "left_semi")
-
-
-def known_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The right side for an anti-join of a batch with ``stored``, in which keys are unique.
+def candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every stored row that shares its key with a row of ``batch``, and perhaps some others.
 
-    A small batch must not cause a shuffle of the whole history. So when its ``keys`` fit a
-    broadcast, they are sent to the scan of the history, and the matches, which cannot outnumber
-    them, are sent back. A larger batch meets all stored keys in a shuffle.
+    A batch must not cause a shuffle of the whole history. So its keys are folded into a Bloom
+    filter, which is broadcast to the scan. The filter has at most ``FILTER_WORDS`` rows whatever
+    the batch. It lets under 1% of other rows pass at ten million keys, and a third at a
+    hundred million.
     """
-    known = stored.select(*keys.columns)
-    if fits_broadcast(keys):
-        return F.broadcast(known.join(F.broadcast(keys), keys.columns, "left_semi"))
-    return known
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
+    bloom = batch.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return stored.join(F.broadcast(bloom), may_match, "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

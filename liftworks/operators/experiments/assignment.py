@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from liftworks.functions.expressions import derive, double, named
 from liftworks.functions.hashing import assignment_bucket
-from liftworks.operators.common.keys import fits_broadcast, matching
-from liftworks.operators.common.skew import full_width, spread
+from liftworks.operators.common.keys import fits_broadcast
+from liftworks.operators.common.skew import full_width, salted_join, spread
 from liftworks.operators.experiments.definitions import (
     defined_arms,
     valid_definitions,
@@ -32,15 +32,15 @@ class TrafficPlan:
         ``except_for`` lists pairs of ``experiment_id`` and ``user_id`` to leave out. They are taken
         out while a user is still one row, so the many pairs are never shuffled.
         """
-        wanted = self._with_ids(users)
+        users, wanted = spread(users.select("user_id"), "user_id"), "ids"
         if except_for is not None:
-            pairs = except_for.select("experiment_id", "user_id")
-            defined = matching(pairs, self._valid.select("experiment_id"), spread_by="user_id")
-            done = defined.groupBy("user_id").agg(*named(done="collect_set(experiment_id)"))
-            wanted = derive(
-                wanted.join(done, "user_id", "left"), ids="coalesce(array_except(ids, done), ids)"
+            defined = salted_join(
+                except_for, self._valid, ["experiment_id"], spread_by="user_id", how="left_semi"
             )
-        pairs = wanted.selectExpr("explode(ids) AS experiment_id", "user_id")
+            done = defined.groupBy("user_id").agg(*named(done="collect_set(experiment_id)"))
+            users = users.join(done, "user_id", "left")
+            wanted = "coalesce(array_except(ids, done), ids)"
+        pairs = self._with_ids(users).selectExpr(f"explode({wanted}) AS experiment_id", "user_id")
         return self.with_variant(pairs)
 
     def assign_exclusively(self, users: DataFrame) -> DataFrame:
@@ -50,6 +50,7 @@ class TrafficPlan:
         or ending an experiment therefore moves no user between the others. That hash is not the
         one behind the buckets, so each experiment's own split stays unbiased.
         """
+        users = spread(users.select("user_id"), "user_id")
         best = "array_max(transform(ids, id -> struct(xxhash64(user_id, id), id)))"
         chosen = (
             derive(self._with_ids(users).where("size(ids) > 0"), best=best)
@@ -72,9 +73,9 @@ class TrafficPlan:
         """Each user with all experiment ``ids``: in one row, or if they are too many, one each."""
         if self._is_small:
             ids = self._valid.selectExpr("collect_list(experiment_id)").scalar()
-            return spread(users.select("user_id"), "user_id").withColumn("ids", ids)
+            return users.withColumn("ids", ids)
         lanes = full_width(users)
-        dealt = users.selectExpr("user_id", f"pmod(hash(user_id), {lanes}) AS lane")
+        dealt = derive(users, lane=f"pmod(hash(user_id), {lanes})")
         copied = self._valid.selectExpr(
             "array(experiment_id) AS ids", f"explode(sequence(0, {lanes - 1})) AS lane"
         )

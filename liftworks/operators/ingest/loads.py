@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import derive, named, names_where
-from liftworks.operators.common.keys import first_per_key, known_keys, matching
+from liftworks.operators.common.keys import candidates, first_per_key
 from liftworks.operators.common.skew import salted_join
 from liftworks.sources.schemas import EVENT_COLUMNS
 from liftworks.vocabulary import REQUIRED_EVENT_COLUMNS
@@ -32,7 +32,7 @@ def load_receipts(loads: DataFrame, stored: DataFrame) -> DataFrame:
     winners = (
         claims.groupBy("event_id")
         .agg(*named(load_id="min_by(load_id, arrival_no)"))
-        .join(known_keys(stored, claims.select("event_id")), "event_id", "left_anti")
+        .join(candidates(stored, claims, ["event_id"]), "event_id", "left_anti")
     )
     inserted = winners.groupBy("load_id").agg(*named(won="count(*)"))
     submitted = loads.groupBy("load_id").agg(
@@ -58,7 +58,7 @@ def payload_conflicts(loads: DataFrame, stored: DataFrame) -> DataFrame:
     ``kept_arrival_no`` is null when the winner was already stored.
     """
     events = loadable_events(loads)
-    holders = _with_default_properties(matching(stored, events.select("event_id")))
+    holders = _with_default_properties(candidates(stored, events, ["event_id"]))
     claims = events.unionByName(holders.select(*EVENT_COLUMNS), allowMissingColumns=True)
     kept = first_per_key(claims, ["event_id"], ["arrival_no NULLS FIRST"]).selectExpr(
         "event_id", "arrival_no AS kept_arrival_no", f"struct({', '.join(_PAYLOAD)}) AS kept"

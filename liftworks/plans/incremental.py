@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftworks.operators.behavior.estimates import daily_sketches, merge_sketches
 from liftworks.operators.behavior.journeys import merge_journeys, user_journeys
-from liftworks.operators.common.keys import matching
+from liftworks.operators.common.keys import candidates
 from liftworks.session import materialize
 from liftworks.sources import schemas
 from liftworks.sources.event_table import EventTable
@@ -47,6 +47,6 @@ def _catch_up(
         raise ValueError(f"{table.location.path} was not built from {events.location.path}")
     elif merged < latest:
         news = materialize(summarize(events.changes(merged, latest)))
-        touched = matching(table.read(), news.select(*table.key))
+        touched = candidates(table.read(), news, table.key).join(news, table.key, "left_semi")
         table.upsert(merge(touched, news), latest)
     return table

@@ -15,10 +15,11 @@ def archive_events(table: EventTable, retention_days: int = 30) -> datetime.date
 
     The cutoff lies ``retention_days`` before the latest ingestion, so a wrong clock in an event
     cannot move it. Events leave the live table in one step after the archive is written, and a
-    rerun archives only what is missing. Archived ids still count as stored.
+    rerun archives only what is missing. Archived ids still count as stored, and ingestion can go
+    on meanwhile.
     """
-    version = table.next_version()
-    live = derive(table.read(), event_date=utc_date("event_ts"))
+    version = table.version() or 0
+    live = derive(table.read(version), event_date=utc_date("event_ts"))
     latest_cutoff = f"date_sub({utc_date('max(ingested_at)')}, {retention_days})"
     cutoff, has_old = live.selectExpr(latest_cutoff, f"min(event_date) < {latest_cutoff}").first()
     if not has_old:
@@ -32,6 +33,6 @@ def archive_events(table: EventTable, retention_days: int = 30) -> datetime.date
         archived = table.read_archive().where(f"string(event_date) IN ({days})")
         old = old.join(archived, "event_id", "left_anti")
     table.add_to_archive(old)
-    table.replace(live.where(f"NOT ({is_old})").drop("event_date"), version)
+    table.rewrite(live.where(f"NOT ({is_old})").drop("event_date"), version)
     log.info("archived the events before %s", cutoff)
     return cutoff

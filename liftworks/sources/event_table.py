@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftworks.operators.common.keys import first_per_key, known_keys
+from liftworks.operators.common.keys import candidates, first_per_key
 from liftworks.sources import schemas
 from liftworks.sources.files import Location
 from liftworks.sources.tables import VersionedTable
@@ -64,7 +64,7 @@ class EventTable(VersionedTable):
         earliest = first_per_key(events, ["event_id"], arrival_order)
         if not self.folders():
             return earliest
-        known = known_keys(self.ever_stored(), events.select("event_id"))
+        known = candidates(self.ever_stored(), events, ["event_id"])
         return earliest.join(known, "event_id", "left_anti")
 
     def store(self, events: DataFrame, version: int | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 A table is a folder of numbered Parquet folders. ``changes-N`` holds the rows that version N added
 and ``snapshot-N`` the whole table at version N. Spark writes each under a staging name, which is
 then renamed, so a version is there completely or not at all. Published files are never changed or
-removed; ``superseded`` lists those that the table no longer needs. Of two writers that
-want the same version, the second fails.
+removed; ``superseded`` lists those that the table no longer needs. Of two writers that append
+the same version, the second fails.
 """
 
 import re
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from liftworks.operators.common.keys import first_per_key, known_keys
+from liftworks.operators.common.keys import candidates, first_per_key
 from liftworks.sources.files import Location
 
 _FOLDER_NAME = re.compile(r"(changes|snapshot)-(\d+)")
@@ -39,7 +39,7 @@ class VersionedTable:
         return max((version for _, version in self._listing()), default=None)
 
     def next_version(self) -> int:
-        """Take this before reading, and a write to it fails if another writer came in between."""
+        """Take this before reading, and appending it fails if another writer came in between."""
         return (self.version() or 0) + 1
 
     def folders(self, version: int | None = None) -> list[str]:
@@ -73,7 +73,7 @@ class VersionedTable:
         """Append the rows whose key is not stored yet, so that repeating a call adds nothing."""
         version = self.next_version()
         if version > 1:
-            known = known_keys(self.read(), rows.select(*key))
+            known = candidates(self.read(), rows, key)
             rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
         return self.append(rows, version)
 
@@ -81,10 +81,18 @@ class VersionedTable:
         """Make ``rows`` the whole table, and return them as they were written."""
         return self._publish(rows, "snapshot", version)
 
+    def rewrite(self, rows: DataFrame, version: int) -> None:
+        """Let ``rows`` stand for everything up to ``version``, and keep what was appended since."""
+        if ("snapshot", version) in self._listing():
+            version += 1
+            self.append(rows.limit(0), version)
+        self.replace(rows, version)
+
     def compact_if_due(self) -> None:
         """Store the newest version as a snapshot if it consists of many small ones."""
-        if len(self._parts(None)[1]) >= COMPACT_AFTER:
-            self.replace(self.read(), self.version())
+        version = self.version()
+        if len(self._parts(version)[1]) >= COMPACT_AFTER:
+            self.rewrite(self.read(version), version)
 
     def _listing(self) -> list[tuple[str, int]]:
         matches = map(_FOLDER_NAME.fullmatch, self.location.names())

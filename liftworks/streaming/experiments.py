@@ -1,7 +1,7 @@
 """Experiments, kept current while assignments and purchases arrive in any order.
 
 A join of two streams would pair every assignment of a shared id with each of its purchases, and
-could not expire them. These jobs keep a narrow history table instead, and revisit only the users
+could not expire them. These jobs keep such events in a table instead, and revisit only the users
 that a batch touches.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import derive, named
 from liftworks.functions.utc import SECONDS_PER_HOUR, period_number
-from liftworks.operators.common.keys import join_null_safe, matching
+from liftworks.operators.common.keys import candidates, join_null_safe
 from liftworks.operators.experiments import outcomes
 from liftworks.operators.experiments.significance import (
     PAIR_COUNTS,
@@ -24,9 +24,7 @@ from liftworks.sources.tables import UpsertTable, VersionedTable
 from liftworks.streaming.runner import LiveTable, StreamRun
 
 _COUNTS = "experiment_id string, " + ", ".join(f"{name} bigint" for name in PAIR_COUNTS)
-_ACTIVITY = (
-    "user_id string, experiment_id string, variant string, times bigint, converts boolean"
-)
+_ACTIVITY = "user_id string, experiment_id string, variant string, times bigint, converts boolean"
 _ALERTS = (
     "experiment_id string, previous_decision string, decision string, p_value double,"
     " raised_at timestamp"
@@ -77,7 +75,7 @@ class ExperimentMonitor:
         """An assignment converts in the batch that brings the later of the two events."""
         activity = derive(self._activity.changes(version - 1, version), is_new="true")
         if version > 1:
-            earlier = matching(self._activity.read(version - 1), activity.select("user_id"))
+            earlier = candidates(self._activity.read(version - 1), activity, ["user_id"])
             activity = activity.unionByName(derive(earlier, is_new="false"))
         touched = derive(
             activity,
@@ -139,7 +137,7 @@ def match_conversions(events: DataFrame, run: StreamRun, window_hours: int = 168
                 "user_id", f"explode(sequence({period} - 1, {period} + 1)) AS period"
             )
             earlier = derive(history.read(version - 1), period=period)
-            earlier = materialize(matching(earlier, nearby.distinct(), spread_by="event_id"))
+            earlier = materialize(candidates(earlier, nearby, ["user_id", "period"]))
             touched = touched.unionByName(earlier.drop("period"))
         matches.upsert(outcomes.timely_conversions(touched, window_hours), version)
 

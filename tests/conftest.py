@@ -55,6 +55,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 40)
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(keys, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(keys, "FILTER_WORDS", 16)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -61,10 +61,11 @@ def test_windows_are_cut_when_a_key_is_hot(spark, odd_dir, as_if_large, name):
     assert re.search(r"windowspecdefinition\(user_id#\d+, _range", plan)
 
 
-def test_a_small_load_does_not_shuffle_the_stored_events(spark, sample_dir):
+def test_a_load_meets_only_the_stored_ids_that_pass_its_filter(spark, sample_dir):
     work = Workspace(spark, sample_dir)
     events = loadable_events(work.read("event_loads"))
     plan = plan_of(work.event_table().first_arrivals(events, ARRIVAL_ORDER))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning(event_id") == 1
+    assert re.search(r"BroadcastHashJoin .*_word.*\n.*Filter .*\n.*FileScan .*raw_events", plan)
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert re.search(r"raw_events.parquet.*ReadSchema: struct<event_id:string>", plan)

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from liftworks.operators.common import skew
+from liftworks.operators.common import keys, skew
 from liftworks.operators.common.quantiles import exact_quantiles
 from liftworks.operators.common.running import Nearest, Total, with_running
 from tests.building import frame, tuples
@@ -72,6 +72,15 @@ def test_salting_spreads_a_hot_key_without_changing_the_join(spark, rows, as_if_
     assert tuples(salted) == tuples(left.join(right, "key", "left"))
 
 
+def test_a_loaded_filter_keeps_every_match_and_few_others(spark, monkeypatch):
+    keys_per_word = 10_000_000 / keys.FILTER_WORDS
+    monkeypatch.setattr(keys, "FILTER_WORDS", 4096)
+    batch, stored = spark.range(int(4096 * keys_per_word)), spark.range(200_000)
+    passed = keys.candidates(stored, batch, ["id"])
+    assert batch.subtract(passed).isEmpty()
+    assert passed.subtract(batch).count() < 0.01 * stored.count()
+
+
 def test_quantiles_are_exact_for_split_groups(spark, as_if_large):
     random = Random(2)
     groups = {

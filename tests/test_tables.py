@@ -129,3 +129,27 @@ def test_stopped_retention_neither_loses_nor_repeats_events(spark, tmp_path, out
     folders = {file.parent.name for file in Path(table.archive.path).rglob("*.parquet")}
     assert folders == {"event_date=2025-03-12"}
     assert load(spark, table, output, as_load(old)).inserted == 0
+
+
+def test_events_that_arrive_during_retention_are_kept(spark, table, monkeypatch):
+    old, recent, meanwhile = (event("u1", "click", at(days=day)) for day in (0, 39, 40))
+    table.append(frame(spark, schemas.RAW_EVENTS, [old, recent]))
+    add_to_archive = table.add_to_archive
+
+    def archive_while_a_load_lands(events):
+        add_to_archive(events)
+        table.append(frame(spark, schemas.RAW_EVENTS, [meanwhile]))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "add_to_archive", archive_while_a_load_lands)
+        archive_events(table)
+    assert tuples(table.read()) == [recent, meanwhile]
+
+
+def test_retention_can_be_tightened_without_new_events(spark, table):
+    events = [event("u1", "click", at(days=day)) for day in (0, 20, 40)]
+    table.append(frame(spark, schemas.RAW_EVENTS, events))
+    for days in (30, 10):
+        archive_events(table, days)
+    assert tuples(table.read()) == events[2:]
+    assert tuples(table.ever_stored()) == events
