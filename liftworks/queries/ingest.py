@@ -24,6 +24,12 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.verdicts(checked).drop("errors")
 
 
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the collector would quarantine: each rejected request as captured, with the reason."""
+    checked = requests.check_requests(read_table(spark, data_dir, "ingest_requests"))
+    return requests.rejections(checked)
+
+
 def _collect_endpoint(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     collector = Collector(work.event_table(), work.output, with_receipts=False)

@@ -60,9 +60,9 @@ def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view and the three marts, and measure what was published."""
     work = Workspace(spark, data_dir)
-    build_models(work.event_log(), work.output)
+    models = build_models(work.event_log(), work.output)
     measurements = (
-        spark.table(model).select(
+        models[model].agg(
             *named(
                 model=text(model),
                 kind=text(kind),

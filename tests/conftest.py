@@ -1,6 +1,8 @@
 """The session and the data folders that the tests share."""
 
 import os
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
@@ -49,32 +51,50 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    yield
+    spark.conf.set(name, before)
+
+
+@contextmanager
+def _as_if_large(spark: SparkSession) -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "HOT_ROWS", 40)
+        patch.setattr(skew, "SMALL_INPUT_BYTES", -1)
+        patch.setattr(keys, "BROADCAST_BYTES", -1)
+        patch.setattr(keys, "FILTER_WORDS", 16)
+        with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield
+
+
+def _far_from_utc(spark: SparkSession) -> AbstractContextManager:
+    return _setting(spark, "spark.sql.session.timeZone", "Pacific/Chatham")
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Make small inputs take the paths for hot keys and for sides too large to broadcast."""
-    monkeypatch.setattr(skew, "HOT_ROWS", 40)
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(keys, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(keys, "FILTER_WORDS", 16)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with _as_if_large(spark):
+        yield
 
 
 @pytest.fixture
 def distant_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with _far_from_utc(spark):
+        yield
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request) -> str:
+@pytest.fixture(scope="class", params=["sample", "odd", "empty"])
+def data_dir(spark, request) -> Iterator[str]:
     """Each kind of data folder; the odd one also runs as if it were large and far from UTC."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-        request.getfixturevalue("distant_time_zone")
-    return request.getfixturevalue(f"{request.param}_dir")
+    with ExitStack() as conditions:
+        if request.param == "odd":
+            conditions.enter_context(_as_if_large(spark))
+            conditions.enter_context(_far_from_utc(spark))
+        yield request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture

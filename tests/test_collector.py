@@ -57,6 +57,7 @@ def test_receipts_match_handling_requests_one_by_one(spark, data_dir):
 
 
 def test_unusual_envelopes(spark, table, output, distant_time_zone):
+    # Boundary and corrupted values, made up for the test.
     times = [
         "2024-02-29", "2023-02-29", "2025-4-1", "20250401",
         "0000-01-01", "0001-01-02", "1582-10-10",

@@ -1,19 +1,43 @@
 """Every query whose result is stated in SQL returns just that, on sample, odd and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from liftworks.queries.catalog import QUERIES
 from liftworks.queries.expected import expected_sql, stated_queries
-from tests.comparison import assert_matches_sql, connect, plan_of
+from tests.comparison import assert_same_tables, connect, plan_of
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_sql(result, connect(data_dir), expected_sql(name))
+# These publish views under fixed names, so they must not run at the same time as each other.
+PUBLISH_VIEWS = {
+    "build_marts", "check_models", "collect_transform_export", "custom_models_and_tests",
+}
+
+
+class TestStatedQueries:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, spark, data_dir, request):
+        """The selected queries, started side by side, since each is too small to fill the cores."""
+
+        def run(name):
+            result = QUERIES[name](spark, data_dir)
+            return plan_of(result), result.toArrow()
+
+        names = {item.callspec.params["name"] for item in request.session.items if item.cls is cls}
+        with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
+            yield {
+                name: (in_turn if name in PUBLISH_VIEWS else together).submit(run, name)
+                for name in sorted(names)
+            }
+
+    @pytest.mark.parametrize("name", stated_queries())
+    def test_query_matches_its_statement(self, runs, data_dir, name):
+        plan, rows = runs[name].result()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert_same_tables(rows, connect(data_dir).sql(expected_sql(name)).to_arrow_table())
 
 
 @pytest.mark.parametrize(

@@ -53,7 +53,7 @@ def test_an_export_replaces_the_earlier_one(spark, output):
     assert [path.name for path in Path(output).glob("[!.]*")] == ["summary.json"]
 
 
-# Each change to a sound document, with the violations that it must cause.
+# Damage to a sound document, made up for the test, with the violations that it must cause.
 CHANGES = {
     "nothing": (lambda d: None, []),
     "no funnel": (lambda d: d.pop("funnel") and d.update(experiments=[]), ["missing_section"]),
