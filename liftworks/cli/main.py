@@ -11,6 +11,13 @@ from liftworks.cli import batch, streams
 from liftworks.cli.options import Call, ChecksFailed, Command
 from liftworks.session import STREAMING_SETTINGS, build_session
 
+COMMANDS = {
+    name.replace("_", "-"): member
+    for module in (batch, streams)
+    for name, member in vars(module).items()
+    if isinstance(member, Command)
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for every command."""
@@ -24,13 +31,12 @@ def build_parser() -> argparse.ArgumentParser:
         help="a Spark setting that overrides the library's defaults",
     )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for member in [*vars(batch).values(), *vars(streams).values()]:
-        if isinstance(member, Command):
-            name, purpose = member.run.__name__.replace("_", "-"), member.run.__doc__
-            subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
-            for flag, spec in member.options.items():
-                subcommand.add_argument(flag, **spec)
-            subcommand.set_defaults(run=member.run)
+    for name, command in COMMANDS.items():
+        purpose = command.run.__doc__
+        subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
+        for flag, spec in command.options.items():
+            subcommand.add_argument(flag, **spec)
+        subcommand.set_defaults(run=command.run)
     return parser
 
 

@@ -64,6 +64,11 @@ def two_sided_p(z: str) -> str:
                                      1 / {continued_fraction} / sqrt(2 * pi())))"""
 
 
+def normal_below(z: str) -> str:
+    """The chance that a standard normal value lies below ``z``."""
+    return f"(0.5D + signum({z}) * (1 - {two_sided_p(z)}) / 2)"
+
+
 def critical_z(level: str) -> str:
     """The ``z`` for which a standard normal value lies within ``±z`` with chance ``level``."""
     centre = f"(0.180625D - {level} * {level} / 4)"

@@ -16,6 +16,10 @@ HOT_ROWS = 20_000
 # Spark reads an input below this size with only a few tasks.
 SMALL_INPUT_BYTES = 32 * 2**20
 
+# ``spread`` aims at this much input per task, and at no fewer tasks than this.
+_SPREAD_BYTES = 256 * 2**10
+_SPREAD_TASKS = 8
+
 # There are enough cells for an average one to hold a small fraction of what makes a cell heavy.
 _MIN_CELLS = 8192
 _CELL_FILL = 1 / 8
@@ -93,18 +97,17 @@ def full_width(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of rows that are few in bytes but about to be multiplied.
+    """Share out rows that are few in bytes but about to cause much work.
 
-    Adaptive execution sizes partitions by bytes and would leave such rows to a single task.
+    Adaptive execution sizes partitions for ordinary rows and would leave these to very few tasks.
     """
-    return rows.repartition(full_width(rows), *key)
+    wanted = max(_estimated_bytes(rows) // _SPREAD_BYTES, _SPREAD_TASKS)
+    return rows.repartition(min(wanted, full_width(rows)), *key)
 
 
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
-    """Share out a small input whose rows are costly. A large one is already split, and stays."""
-    if _estimated_bytes(rows) > SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 32), *key)
+    """``spread`` a small input. A large one is already split, and is not worth a shuffle."""
+    return rows if _estimated_bytes(rows) > SMALL_INPUT_BYTES else spread(rows, *key)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -39,6 +39,11 @@ class DecisionRules:
         if self.min_sample_size < 1:
             raise ValueError("the minimum sample size must be at least 1")
 
+    @property
+    def critical_z(self) -> float:
+        """How many standard errors make a difference significant."""
+        return NormalDist().inv_cdf((1 + self.confidence_level) / 2)
+
 
 STANDARD_RULES = DecisionRules()
 
@@ -68,7 +73,7 @@ def z_test(pairs: DataFrame, rules: DecisionRules = STANDARD_RULES) -> DataFrame
         pairs,
         confidence_level=double(rules.confidence_level),
         min_sample_size=str(rules.min_sample_size),
-        critical_z=double(NormalDist().inv_cdf((1 + rules.confidence_level) / 2)),
+        critical_z=double(rules.critical_z),
     )
     return _z_test(with_rules)
 
@@ -85,10 +90,11 @@ def _z_test(pairs: DataFrame) -> DataFrame:
         pooled_rate=pooled,
         absolute_uplift="treatment_rate - control_rate",
         relative_uplift="coalesce(try_divide(absolute_uplift, control_rate), 0)",
-        z_score="""
-            if(has_sample, try_divide(absolute_uplift, sqrt(
-                pooled_rate * (1 - pooled_rate) * (1 / control_users + 1 / treatment_users))),
+        pooled_error="""
+            if(has_sample,
+               sqrt(pooled_rate * (1 - pooled_rate) * (1 / control_users + 1 / treatment_users)),
                NULL)""",
+        z_score="try_divide(absolute_uplift, pooled_error)",
         margin="""
             if(has_sample, critical_z * sqrt(
                 control_rate * (1 - control_rate) / control_users

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftworks.operators.experiments import analyses, bayesian, outcomes, significance, wording
+from liftworks.operators.experiments import (
+    analyses,
+    bayesian,
+    outcomes,
+    significance,
+    stopping,
+    wording,
+)
 from liftworks.operators.experiments.bootstrap import bootstrap_revenue
 from liftworks.plans.analysis import analyze_events, write_reports
 from liftworks.queries.workspace import Workspace
@@ -73,6 +80,16 @@ def cumulative_daily_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.analyze_each_day(read_table(spark, data_dir, "raw_events"))
 
 
+def sequential_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day from which each experiment could be stopped, by a test that allows daily looks."""
+    return stopping.sequential_test(cumulative_daily_analysis(spark, data_dir))
+
+
+def experiment_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's chance of detecting a 10% uplift, and the users it needs to reach 80%."""
+    return stopping.sample_needs(variant_pairs(spark, data_dir))
+
+
 def multi_arm_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arm against its control, corrected for the number of arms."""
     return analyses.analyze_all_arms(_arms(spark, data_dir))

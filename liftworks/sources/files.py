@@ -43,7 +43,10 @@ class Location:
         # Fetched as one text, "{folder/a,folder/b}", since each entry would take a round trip.
         paths = self._hadoop("FileUtil").stat2Paths(self._files.listStatus(self._path))
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return sorted(f",{listing}".split(f",{self.absolute().rstrip('/')}/")[1:])
+        if not listing:
+            return []
+        folder = paths[0].getParent().toString().rstrip("/")
+        return sorted(f",{listing}".split(f",{folder}/")[1:])
 
     def read_note(self) -> str:
         """The content of a small UTF-8 file."""
