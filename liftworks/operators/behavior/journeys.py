@@ -38,7 +38,15 @@ def user_journeys(events: DataFrame) -> DataFrame:
     99 and then "starter" at 29 gives "pro" and 29. ``assigned_at`` spans all experiments.
     """
     measures = {name: f"{combine}({value})" for name, (combine, value) in _MEASURES.items()}
-    return _journeys(with_purchase_details(events), measures)
+    detailed = with_purchase_details(events)
+    journeys = _journeys(detailed, measures)
+    if events.isStreaming:
+        return journeys
+    # For the minimum of a text Spark sorts instead of hashing, so let it sort only the purchases.
+    purchases = detailed.where("event_type = 'purchase'")
+    plans = purchases.groupBy("user_id").agg(*named(first_purchase_plan="min(plan)"))
+    joined = journeys.drop("first_purchase_plan").join(plans, "user_id", "left")
+    return joined.select(*journeys.columns)
 
 
 def merge_journeys(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -137,8 +137,8 @@ class UpsertTable(VersionedTable):
             return self._scan(snapshot + changes)
         newest = self._scan(changes)
         if len(changes) > 1:
-            by_file = newest.selectExpr("*", "_metadata.file_path AS _file")
-            newest = first_per_key(by_file, self.key, ["_file DESC"]).drop("_file")
+            dated = newest.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _folder")
+            newest = first_per_key(dated, self.key, ["_folder DESC"]).drop("_folder")
         if not snapshot:
             return newest
         changed_keys = self._scan(changes).select(*self.key)

@@ -23,7 +23,7 @@ def unabridged_plans(spark):
         ("dq_report", 1, 0),
         ("run_digest", 1, 0),
         ("validate_requests", 1, 1),
-        ("user_journey", 1, 1),
+        ("user_journey", 2, 2),
         ("funnel_mart", 1, 2),
         ("user_sessions", 1, 2),
     ],
@@ -39,6 +39,11 @@ def test_the_funnel_reads_two_columns_of_funnel_events(spark, sample_dir):
     assert "ReadSchema: struct<user_id:string,event_type:string>" in plan
 
 
+def test_journeys_sort_only_purchases_and_only_for_the_plan(spark, sample_dir, as_if_large):
+    plan = plan_of(QUERIES["user_journey"](spark, sample_dir).drop("first_purchase_plan"))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort")) == (1, 1, 0)
+
+
 def test_unused_staged_properties_are_not_read(spark, sample_dir):
     assert "properties" not in plan_of(QUERIES["stg_events"](spark, sample_dir).select("user_id"))
 

@@ -23,6 +23,12 @@ def test_a_cluster_must_name_a_shared_folder(master):
         checkpoint_folder(session)
 
 
+def test_a_local_session_gets_a_folder_of_its_own():
+    session, chosen = session_without_folder("local[4]")
+    assert [checkpoint_folder(session)] == chosen
+    assert Path(chosen[0]).is_dir()
+
+
 def test_the_named_folder_is_used():
     session, chosen = session_without_folder("yarn")
     session.conf["spark.checkpoint.dir"] = "hdfs:///shared"

@@ -41,6 +41,14 @@ def test_an_unfinished_write_leaves_nothing_to_read(spark, output):
     assert (pairs.version(), list(Path(output).iterdir())) == (None, [])
 
 
+def test_what_a_killed_job_left_behind_is_ignored(spark, table, output):
+    for folder in (table.location.path, table.archive.path):
+        leftover = Path(folder, "_staging-killed", "event_date=2025-03-03", "part.parquet")
+        write_table(leftover, schemas.RAW_EVENTS, [event("u1", "click")])
+    load(spark, table, output, as_load([event("u2", "click")]))
+    assert tuples(table.ever_stored(), "user_id") == [("u2",)]
+
+
 def test_a_version_cannot_be_written_twice(spark, output):
     pairs = VersionedTable(spark, output, PAIRS)
     pairs.append(frame(spark, PAIRS, [("a", 1)]), version=1)
