@@ -58,9 +58,13 @@ class Location:
 
     def write_note(self, content: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
+        self.write_bytes(content.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(bytearray(content.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
