@@ -1,6 +1,8 @@
 """What the operators expect of a table of documents, and how they split texts into words."""
 
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -55,16 +57,27 @@ class Words:
         """From one list of strings per text. Empty strings are no words."""
         strings, offsets = list_parts(lists)
         encoded = strings.dictionary_encode()
-        is_word = pc.binary_length(encoded.dictionary).to_numpy() > 0
-        codes = encoded.indices.to_numpy()
+        return cls.coded(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+
+    @classmethod
+    def coded(cls, distinct: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> "Words":
+        """Like the constructor, but leaving out the empty string."""
+        is_word = pc.binary_length(distinct).to_numpy() > 0
         if is_word.all():
-            return cls(encoded.dictionary, codes, offsets)
+            return cls(distinct, codes, offsets)
         kept = is_word[codes]
         renumbered = offsets_of(is_word)[codes[kept]]
-        return cls(encoded.dictionary.filter(is_word), renumbered, offsets_of(kept)[offsets])
+        return cls(distinct.filter(is_word), renumbered, offsets_of(kept)[offsets])
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The words between white space, in lower case and without signs at their ends."""
+    raw = Words.of(pc.utf8_split_whitespace(texts))
+    stripped = pc.utf8_trim(pc.utf8_lower(raw.distinct), _signs()).dictionary_encode()
+    return Words.coded(stripped.dictionary, stripped.indices.to_numpy()[raw.codes], raw.offsets)
 
 
-def without_punctuation(words: pa.Array) -> pa.Array:
-    """Words in lower case, stripped at both ends of all but letters, marks and digits."""
-    edges = r"^[^\pL\pM\pN]+|[^\pL\pM\pN]+$"
-    return pc.replace_substring_regex(pc.utf8_lower(words), edges, "")
+@cache
+def _signs() -> str:
+    """The punctuation and symbols of the first two Unicode planes."""
+    return "".join(sign for sign in map(chr, range(0x20000)) if category(sign)[0] in "PS")

@@ -15,13 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import liftworks
-from liftworks.llm.common.arrays import run_starts
+from liftworks.llm.common.arrays import list_parts, row_sums, run_starts
 from liftworks.session import work_folder
 from liftworks.sources.files import Location
 
 # Code inside tasks sees about this much input at once. A row is never divided.
 CHUNK_BYTES = 2 * 2**20
-_ROW_BYTES = 64
+_SMALL_BATCH_BYTES = 64 * 2**10
+_ROW_BYTES = 32
+_FIXED_VALUE_BYTES = 8
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 Chunks = Iterator[pa.RecordBatch]
@@ -46,12 +48,7 @@ def ship_library(spark: SparkSession) -> None:
 def chunks(batches: Iterable[pa.RecordBatch]) -> Chunks:
     """The rows of ``batches`` in order, in non-empty slices of about ``CHUNK_BYTES``."""
     for batch in batches:
-        sizes = np.full(batch.num_rows, _ROW_BYTES)
-        for column in batch.columns:
-            if pa.types.is_list(column.type):
-                sizes += pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64) * 4
-            elif column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
-                sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        sizes = sum(map(_value_bytes, batch.columns), np.full(batch.num_rows, _ROW_BYTES))
         yield from _slices(batch, run_starts((np.cumsum(sizes) - sizes) // CHUNK_BYTES))
 
 
@@ -64,8 +61,8 @@ def map_stream(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Chunks) -> Chunks:
-        for columns in function(chunks(batches)):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+        results = function(chunks(batches))
+        yield from _gathered(pa.record_batch(list(part), schema=arrow_schema) for part in results)
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
@@ -88,5 +85,30 @@ def consecutive_groups(stream: Chunks, *key: str) -> Iterator[tuple[tuple[int, .
     return groupby(parts, lambda part: tuple(part[name][0].as_py() for name in key))
 
 
+def _gathered(batches: Chunks) -> Chunks:
+    """Join small batches, since handing one to Spark has a fixed cost."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= _SMALL_BATCH_BYTES:
+            yield pa.concat_batches(waiting) if waiting[1:] else batch
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _value_bytes(column: pa.Array) -> np.ndarray:
+    """Roughly the size of each value."""
+    if pa.types.is_list(column.type):
+        values, offsets = list_parts(column)
+        if pa.types.is_primitive(values.type):
+            return np.diff(offsets) * _FIXED_VALUE_BYTES
+        return row_sums(_value_bytes(values), offsets)
+    if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
+        return pc.binary_length(column).fill_null(0).to_numpy()
+    return np.full(len(column), _FIXED_VALUE_BYTES)
+
+
 def _slices(batch: pa.RecordBatch, starts: np.ndarray) -> Chunks:
     return (batch[start:end] for start, end in pairwise([*starts.tolist(), batch.num_rows]))
