@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftworks.llm.filters.quality import judge_quality
+from liftworks.llm.filters.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from liftworks.llm.language_model.model import NgramModel
 from liftworks.llm.sharding import assign_shards
+from liftworks.llm.similarity.near_duplicates import near_duplicate_classes
 from liftworks.llm.tokens.byte_bpe import ByteBpe, encode_documents
 from liftworks.llm.tokens.counts import count_tokens
 from liftworks.llm.tokens.files import tokenizer_file
 from liftworks.llm.tokens.packing import pack_documents
+from liftworks.session import work_folder
 from liftworks.sources.readers import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -19,6 +24,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _in_fold(fold: int) -> str:
+    """Holds for a fixed fifth of the documents, and never for one without an id."""
+    return f"(crc32(string(doc_id)) % 5 <=> {fold})"
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     bpe = ByteBpe.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -30,6 +40,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that learned from four fifths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1)
+    _, scores = NgramModel.train(docs, work_folder(spark, "model"), where=f"NOT {held_out}")
+    return scores.selectExpr("doc_id", f"{held_out} AS held_out", "* EXCEPT (doc_id)")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality signals, its chance of being good, and whether it is kept."""
+    first = "doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept"
+    verdicts = judge_quality(read_corpus_table(spark, data_dir))
+    return verdicts.selectExpr(*first.split(", "), f"* EXCEPT ({first})")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and SentencePiece tokens, and whether it exceeds 4,096 tokens."""
     return count_tokens(read_corpus_table(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
@@ -41,6 +65,25 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, with_ids=False)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, learned from four fifths of the labels."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}")
+    return score_toxicity(docs, train_toxicity(docs, labels)).selectExpr(
+        "doc_id",
+        f"{held_out} AS held_out",
+        "score",
+        f"int(score >= {THRESHOLD}) AS predicted",
+        "n_sentences",
+        "offending",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of copies at a similarity of 0.8, and the one of each to keep."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size and checksum, and its place among 24 shuffled shards of equal rows."""
     described = read_corpus_table(spark, data_dir).selectExpr(
