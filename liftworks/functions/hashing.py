@@ -1,8 +1,5 @@
 """Numbers drawn from hashes: the same on every run, every retry and every partitioning."""
 
-from itertools import accumulate
-from math import exp, factorial
-
 from liftworks.functions.expressions import double
 
 
@@ -15,24 +12,3 @@ def assignment_bucket(experiment_id: str, user_id: str) -> str:
     """A user's place in an experiment's traffic: the digest's first 8 bytes over 2^64."""
     unsigned = f"conv(left({assignment_digest(experiment_id, user_id)}, 16), 16, 10)"
     return f"(double({unsigned}) / {double(2.0**64)})"
-
-
-def uniform_draw(*seeds: str) -> str:
-    """A uniform value strictly between 0 and 1."""
-    return f"((shiftrightunsigned(xxhash64({', '.join(seeds)}), 12) + 0.5D) / {double(2.0**52)})"
-
-
-def normal_draw(*seeds: str) -> str:
-    """A standard normal value, by the Box-Muller transform."""
-    radius = f"sqrt(-2 * ln({uniform_draw(*seeds, '1')}))"
-    return f"({radius} * cos(2 * pi() * {uniform_draw(*seeds, '2')}))"
-
-
-def unit_poisson(uniform: str) -> str:
-    """The Poisson(1) count that belongs to a uniform value."""
-    largest = 12
-    cumulative = accumulate(exp(-1) / factorial(count) for count in range(largest))
-    cases = " ".join(
-        f"WHEN {uniform} < {double(chance)} THEN {count}" for count, chance in enumerate(cumulative)
-    )
-    return f"CASE {cases} ELSE {largest} END"

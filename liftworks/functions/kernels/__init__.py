@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from liftworks.functions.kernels import beta, chains, logistic
+from liftworks.functions.kernels import beta, logistic
 
 # These run inside tasks. Sending them along spares executors from having the package installed.
-for _module in (beta, chains, logistic):
+for _module in (beta, logistic):
     cloudpickle.register_pickle_by_value(_module)

@@ -1,29 +1,32 @@
-"""Ridge logistic regression on grouped counts."""
+"""Newton steps for a ridge logistic regression whose derivatives were summed elsewhere."""
 
 import numpy as np
 
-_MAX_STEPS = 200
+_TOLERANCE = 1e-10
 
 
-def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margin))
+def newton_step(
+    rows: np.ndarray, columns: np.ndarray, curvature: np.ndarray, ridge: np.ndarray, slope: np.ndarray
+) -> np.ndarray:
+    """Solve ``(curvature + diag(ridge)) @ step = slope`` by preconditioned conjugate gradients.
 
+    The curvature is given by its non-zero entries, so memory is linear in those.
+    """
+    diagonal = np.bincount(rows, curvature * (rows == columns)) + ridge
+    step, residual = np.zeros(len(slope)), slope.copy()
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > first_error * _TOLERANCE**2:
+        bent = np.bincount(rows, curvature * direction[columns]) + ridge * direction
+        length = error / (direction @ bent)
+        step += length * direction
+        residual -= length * bent
+        last_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / last_error * direction
+    return step
 
-def fit_ridge(
-    features: np.ndarray, trials: np.ndarray, successes: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The intercept and slopes that minimise the log loss plus half the squared slopes."""
-    design = np.column_stack([np.ones(len(features)), features])
-    penalty = np.concatenate([[0.0], np.ones(features.shape[1])])
-    weights = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
-        rate = sigmoid(design @ weights)
-        gradient = design.T @ (trials * rate - successes) + penalty * weights
-        curvature = (design.T * (trials * rate * (1 - rate))) @ design + np.diag(penalty)
-        step = np.linalg.solve(curvature, gradient)
-        # A Newton step that changes no log-odds by more than 1 is certain to lower the loss.
-        largest_change = np.abs(design @ step).max()
-        weights -= step / max(largest_change, 1.0)
-        if largest_change < 1e-7:
-            return weights[0], weights[1:]
-    raise ArithmeticError("the logistic regression did not converge")
+
+def safe_fraction(largest_change: float) -> float:
+    """The part of a step that is certain to lower the loss, if the whole step changes no log-odds
+    by more than ``largest_change`` (Sun and Tran-Dinh, 2019)."""
+    return np.log1p(largest_change) / largest_change if largest_change else 1.0

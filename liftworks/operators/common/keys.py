@@ -20,6 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(size).collect()[0][0] <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcasting if it measures small enough; else leave it to a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in ``order``.
 

@@ -1,29 +1,28 @@
 """A Poisson bootstrap of the revenue uplift (Chamandy and others, 2012).
 
 Instead of being redrawn, each user gets a Poisson(1) weight per replicate, which needs no
-coordination between tasks. The weights come from hashes, so reruns and retries agree.
+coordination between tasks. The n users of an arm who brought no revenue share one Poisson(n) weight,
+which is exactly the sum of theirs. Hashes seed the weights, so reruns and retries agree.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import derive, double, named, text, texts
-from liftworks.functions.hashing import normal_draw, uniform_draw, unit_poisson
 from liftworks.operators.common.skew import spread
 from liftworks.operators.experiments.outcomes import enrolment_revenue
 from liftworks.operators.experiments.significance import STANDARD_RULES, DecisionRules
 from liftworks.session import materialize
 
-# Users with equal revenue, above all those without any, share one draw once there are this many:
-# the sum of their weights is then as good as normal.
-_POOL_FROM = 32
-
-
-def _mean_difference(weight: str) -> str:
-    def mean(in_arm: str) -> str:
-        only = f"FILTER (WHERE {in_arm})"
-        return f"try_divide(sum({weight} * revenue) {only}, sum({weight}) {only})"
+_DRAWN_SUMS = "experiment_id string, is_treated boolean, replicate long, users long, revenue double"
 
-    return f"{mean('is_treated')} - {mean('NOT is_treated')}"
+_MEAN_DIFFERENCE = " - ".join(
+    f"try_divide(sum(revenue) FILTER (WHERE {arm}), sum(users) FILTER (WHERE {arm}))"
+    for arm in ("is_treated", "NOT is_treated")
+)
 
 
 def bootstrap_revenue(
@@ -33,22 +32,21 @@ def bootstrap_revenue(
 
     Experiments with an arm below the minimum sample are left out.
     """
-    # The level seeds the draws, so it must not show the order in which amounts were added up.
-    alike = named(
-        is_treated=f"variant = {text(rules.treatment)}", level="float(round(revenue, 9))"
+    units = named(
+        is_treated=f"variant = {text(rules.treatment)}", buyer="if(revenue = 0, NULL, user_id)"
     )
     amounts = materialize(
         enrolment_revenue(events)
         .where(f"variant IN ({texts([rules.control, rules.treatment])})")
-        .groupBy("experiment_id", *alike)
-        .agg(*named(users="count(*)", revenue="avg(revenue)"))
+        .groupBy("experiment_id", *units)
+        .agg(*named(users="count(*)", revenue="sum(revenue)"))
     )
     observed = (
         amounts.groupBy("experiment_id")
         .agg(
             *named(
                 smaller_arm="least(sum(if(is_treated, users, 0)), sum(if(is_treated, 0, users)))",
-                mean_difference=_mean_difference("users"),
+                mean_difference=_MEAN_DIFFERENCE,
             )
         )
         .where(f"smaller_arm >= {rules.min_sample_size}")
@@ -66,13 +64,18 @@ def bootstrap_revenue(
 
 def _replicate(amounts: DataFrame, replicates: int) -> DataFrame:
     """The ``difference`` of weighted means in each replicate of each experiment."""
-    units = derive(amounts, copy=f"explode(sequence(1, if(users < {_POOL_FROM}, users, 1)))")
-    seeded = derive(units, seed="xxhash64(experiment_id, is_treated, level, copy)")
-    draws = derive(
-        derive(spread(seeded, "seed"), replicate=f"explode(sequence(1, {replicates}))"),
-        uniform=uniform_draw("seed", "replicate"),
-        weight=f"""if(users < {_POOL_FROM}, {unit_poisson("uniform")},
-                      users + sqrt(users) * {normal_draw("seed", "replicate")})""",
-    )
-    difference = named(difference=_mean_difference("weight"))
-    return draws.groupBy("experiment_id", "replicate").agg(*difference)
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (experiment, is_treated), arm in batch.groupby(["experiment_id", "is_treated"]):
+                users, revenue = np.zeros(replicates, int), np.zeros(replicates)
+                for unit in arm.itertuples():
+                    weights = np.random.default_rng(unit.seed % 2**64).poisson(unit.users, replicates)
+                    users += weights
+                    revenue += weights * unit.revenue
+                sums = {"replicate": range(replicates), "users": users, "revenue": revenue}
+                yield pd.DataFrame({"experiment_id": experiment, "is_treated": is_treated, **sums})
+
+    seeded = derive(amounts, seed="xxhash64(experiment_id, is_treated, buyer)").drop("buyer")
+    sums = spread(seeded, "seed").mapInPandas(draw, _DRAWN_SUMS)
+    return sums.groupBy("experiment_id", "replicate").agg(*named(difference=_MEAN_DIFFERENCE))

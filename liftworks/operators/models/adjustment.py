@@ -1,29 +1,22 @@
 """Treatment effects from a ridge logistic regression that adjusts for who the users are."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from liftworks.functions.expressions import double, named, text, texts
+from liftworks.functions.expressions import derive, named, text, texts
 from liftworks.functions.kernels import logistic
+from liftworks.operators.common.keys import broadcast_if_small
 from liftworks.operators.experiments import outcomes
 from liftworks.operators.experiments.significance import STANDARD_RULES, DecisionRules
-from liftworks.session import materialize
+from liftworks.sources.scratch import store
 
 COVARIATES = ("device", "channel")
 
-_EFFECTS = (
-    "experiment_id string, users bigint, odds_ratio double, control_rate double,"
-    " treatment_rate double"
-)
+# Newton's method squares the error, so a step in the log-odds this small leaves next to none.
+_LAST_STEP = 1e-5
 
 
 def adjusted_effects(
@@ -31,32 +24,54 @@ def adjusted_effects(
     profiles: DataFrame,
     covariates: Sequence[str] = COVARIATES,
     rules: DecisionRules = STANDARD_RULES,
-    cells_per_task: int = 2000,
 ) -> DataFrame:
     """Per experiment, the treatment's odds ratio and the mean predicted rate without and with it.
 
     The model has an intercept, a treatment indicator and an indicator per covariate value, and
     minimises the log loss plus half the squared coefficients other than the intercept. Users who
-    look alike to it are counted in one cell. Experiments with few cells are fitted side by side,
-    one in a task; each of the others is fitted by MLlib across the cluster.
+    look alike to it are counted in one cell. All experiments take their Newton steps together:
+    Spark sums the derivatives over the cells, and a task solves each experiment's sparse system.
     """
-    cells = materialize(_count_cells(events, profiles, covariates, rules))
+    counted = store(_count_cells(events, profiles, covariates, rules))
     experiments = (
-        cells.groupBy("experiment_id")
+        counted.groupBy("experiment_id")
         .agg(
             *named(
-                is_wide=f"count(*) > {cells_per_task}",
                 smaller_arm="least(sum(users * treated), sum(users * (1 - treated)))",
-                has_both_outcomes="sum(conversions) BETWEEN 1 AND sum(users) - 1",
+                rate="sum(conversions) / sum(users)",
+            )
+        )
+        .where(f"smaller_arm >= {rules.min_sample_size} AND rate > 0 AND rate < 1")
+    )
+    levels = "".join(f", concat({text(name + ':')}, {name})" for name in covariates)
+    terms = f"array_compact(array('intercept', if(treated = 1, 'treated', NULL){levels}))"
+    cells = derive(counted, terms=terms)
+
+    used = cells.selectExpr("experiment_id", "explode(terms) AS term").distinct()
+    start = "if(term = 'intercept', ln(rate / (1 - rate)), 0) AS value"
+    fit = store(used.join(experiments, "experiment_id").selectExpr(*used.columns, start))
+    while True:
+        fit = store(_after_newton_step(cells, fit, terms_per_cell=len(covariates) + 2))
+        if fit.where(f"abs(step) > {_LAST_STEP}").isEmpty():
+            break
+
+    def mean_rate(treated: int) -> str:
+        return f"sum(users / (1 + exp(-margin - ({treated} - treated) * effect))) / sum(users)"
+
+    effects = fit.where("term = 'treated'").selectExpr("experiment_id", "value AS effect")
+    return (
+        _with_margins(cells, fit)
+        .join(broadcast_if_small(effects), "experiment_id")
+        .groupBy("experiment_id")
+        .agg(
+            *named(
+                users="sum(users)",
+                odds_ratio="exp(first(effect))",
+                control_rate=mean_rate(0),
+                treatment_rate=mean_rate(1),
             )
         )
-        .where(f"smaller_arm >= {rules.min_sample_size} AND has_both_outcomes")
     )
-    narrow = cells.join(experiments.where("NOT is_wide"), "experiment_id", "left_semi")
-    fits = [_fit_in_tasks(narrow, list(covariates))]
-    for (wide_id,) in experiments.where("is_wide").select("experiment_id").toLocalIterator():
-        fits.append(_fit_on_cluster(cells.where(F.col("experiment_id") == wide_id), covariates))
-    return reduce(DataFrame.unionByName, fits)
 
 
 def _count_cells(
@@ -75,52 +90,39 @@ def _count_cells(
     )
 
 
-def _fit_in_tasks(cells: DataFrame, covariates: list[str]) -> DataFrame:
-    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["treated", *covariates])
-        features = pd.get_dummies(group[["treated", *covariates]]).to_numpy(float)
-        users = group["users"].to_numpy()
-        intercept, slopes = logistic.fit_ridge(features, users, group["conversions"].to_numpy())
-        untreated = intercept + features[:, 1:] @ slopes[1:]
-        rates = [np.average(logistic.sigmoid(untreated + x), weights=users) for x in (0, slopes[0])]
-        return pd.DataFrame([[*key, users.sum(), np.exp(slopes[0]), *rates]])
-
-    return cells.groupBy("experiment_id").applyInPandas(fit, _EFFECTS)
-
-
-def _fit_on_cluster(cells: DataFrame, covariates: Sequence[str]) -> DataFrame:
-    labelled = cells.selectExpr(
-        "*", "stack(2, 1D, conversions, 0D, users - conversions) AS (label, weight)"
-    ).where("weight > 0")
-    indexes = [f"{name}_index" for name in covariates]
-    indicators = [f"{name}_indicators" for name in covariates]
-    total_users = cells.selectExpr("sum(users)").first()[0]
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCols=list(covariates), outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
-            VectorAssembler(inputCols=["treated", *indicators], outputCol="features"),
-            # MLlib averages the loss, so the penalty is divided by the users as well.
-            LogisticRegression(
-                weightCol="weight",
-                regParam=1 / total_users,
-                standardization=False,
-                maxIter=2000,
-                tol=1e-14,
-            ),
-        ]
-    ).fit(labelled)
-    effect = double(model.stages[-1].coefficients[0])
-    scored = model.transform(cells).withColumn("margin", vector_to_array("rawPrediction")[1])
+def _with_margins(cells: DataFrame, fit: DataFrame) -> DataFrame:
+    """The cells of the fitted experiments, each with its predicted log-odds as ``margin``."""
+    valued = derive(cells, term="explode(terms)").join(fit, ["experiment_id", "term"])
+    cell = ["experiment_id", "terms", "treated", "users", "conversions"]
+    return valued.groupBy(*cell).agg(*named(margin="sum(value)"))
 
-    def mean_rate(treated: int) -> str:
-        return f"sum(users / (1 + exp(-margin - ({treated} - treated) * {effect}))) / sum(users)"
-
-    return scored.groupBy("experiment_id").agg(
-        *named(
-            users="sum(users)",
-            odds_ratio=f"exp({effect})",
-            control_rate=mean_rate(0),
-            treatment_rate=mean_rate(1),
+
+def _after_newton_step(cells: DataFrame, fit: DataFrame, terms_per_cell: int) -> DataFrame:
+    """Each term's new ``value``, and the ``step`` that led to it."""
+
+    def solve(entries: pd.DataFrame) -> pd.DataFrame:
+        own = entries[entries["term"] == entries["other"]]
+        place = pd.Index(own["term"]).get_indexer
+        ridge = (own["term"] != "intercept").to_numpy(float)
+        step = logistic.newton_step(
+            place(entries["term"]),
+            place(entries["other"]),
+            entries["curvature"].to_numpy(),
+            ridge,
+            own["slope"].to_numpy() + ridge * own["value"].to_numpy(),
+        )
+        step *= logistic.safe_fraction(np.sort(abs(step))[-terms_per_cell:].sum())
+        return own[["experiment_id", "term"]].assign(value=own["value"] - step, step=step)
+
+    rated = derive(_with_margins(cells, fit), rate="1 / (1 + exp(-margin))")
+    derivatives = (
+        derive(derive(rated, term="explode(terms)"), other="explode(terms)")
+        .groupBy("experiment_id", "term", "other")
+        .agg(
+            *named(
+                curvature="sum(users * rate * (1 - rate))", slope="sum(users * rate - conversions)"
+            )
         )
     )
+    systems = derivatives.join(fit, ["experiment_id", "term"]).groupBy("experiment_id")
+    return systems.applyInPandas(solve, "experiment_id string, term string, value double, step double")

@@ -1,65 +1,99 @@
-"""Behavioral segments by k-means over the logarithms of users' event counts."""
+"""Behavioral segments by k-means over the logarithms of users' event counts.
+
+Users with equal counts are one weighted point. Many seeded runs advance side by side, one
+aggregation over all points per pass, and only their centres are ever collected. Coordinates are
+whole numbers of a small unit, so sums are exact and no result depends on their order.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from liftworks.functions.expressions import derive, double, named
-from liftworks.functions.kernels import kmeans
+from liftworks.functions.expressions import derive, derive_once, double, named
 from liftworks.session import materialize
 
 COUNTS = ("page_view_count", "click_count", "signup_count", "purchase_count")
 
-_AXES = tuple(f"log1p({name})" for name in COUNTS)
-_FINEST_CELL = 1 / 32
-_CELL_GROWTH = 1.5
-_MAX_PASSES = 30
+_AXES = {f"axis_{n}": f"bigint(log1p({name}) * {2**20})" for n, name in enumerate(COUNTS)}
+_RUNS = 24
 
+# A run has converged once a pass lowers its cost by less than this share.
+_TOLERANCE = 1e-3
 
-def segment_users(journeys: DataFrame, segments: int = 5, summary_size: int = 5000) -> DataFrame:
-    """Give every user the number of the nearest centre; 0 is the least active segment.
+Centres = dict[int, np.ndarray]
 
-    Users crowd onto few points, so Spark reduces them to at most ``summary_size`` weighted ones.
-    On those, k-means can afford the many restarts that keep it out of poor local optima. Its best
-    centres are then refined on all points, one aggregation per pass, until they stay put.
-    """
-    users = materialize(journeys.select("user_id", *COUNTS))
-    points = materialize(users.groupBy(*COUNTS).agg(*named(weight="count(*)")))
-    summary = _summarize(points, summary_size)
-    if not len(summary):
-        return derive(users, segment="0")
-
-    centres = kmeans.best_centres(summary[:, :-1], summary[:, -1], segments)
-    for _ in range(_MAX_PASSES):
-        before, centres = centres, _centres_of_mass(points, _nearest(centres), segments)[:, :-1]
-        if len(before) == len(centres) and np.allclose(sorted(before.tolist()), centres):
-            break
-    return derive(users, segment=_nearest(centres))
 
+def segment_users(journeys: DataFrame, segments: int = 5) -> DataFrame:
+    """Give every user the number of the nearest centre; 0 is the least active segment."""
+    users = derive(materialize(journeys.select("user_id", *COUNTS)), **_AXES)
+    points = materialize(users.groupBy(*_AXES).agg(*named(weight="count(*)")))
+    running = _seeds(points, segments)
+    if not running:
+        return derive(users, segment="0").drop(*_AXES)
+
+    square = " + ".join(map(_squared, _AXES))
+    squares = float(points.selectExpr(f"sum(cast(weight AS decimal(18)) * ({square}))").first()[0])
+    best = dict.fromkeys(running, (np.inf, None))
+    while running:
+        tried, running = running, {}
+        for run, (cost, means) in _lloyd_pass(points, tried, squares).items():
+            # A run that empties a segment ends with the centres that it had before.
+            if len(means) == len(tried[run]) and cost < best[run][0] * (1 - _TOLERANCE):
+                best[run], running[run] = (cost, tried[run]), means
+    _, centres = min(best.values(), key=lambda outcome: outcome[0])
+    return _with_nearest(users, {0: centres}).select("user_id", *COUNTS, "segment")
 
-def _nearest(centres: np.ndarray) -> str:
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - {double(at)}, 2)" for axis, at in zip(_AXES, centre))
-        for centre in sorted(centres, key=sum)
+
+def _squared(value: str) -> str:
+    return f"({value}) * ({value})"
+
+
+def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
+    """Every point once per ``run``, with its nearest ``segment`` and squared ``distance`` to it."""
+    ordered = {run: np.ravel(sorted(own.tolist(), key=sum)) for run, own in centres.items()}
+    runs = (
+        f"named_struct('run', {run}, 'at', array({', '.join(map(double, own))}))"
+        for run, own in ordered.items()
+    )
+    firsts = range(0, max(map(len, ordered.values())), len(_AXES))
+    distances = (
+        " + ".join(_squared(f"{axis} - at[{first + n}]") for n, axis in enumerate(_AXES))
+        for first in firsts
     )
-    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
-
-
-def _summarize(points: DataFrame, size: int) -> np.ndarray:
-    """All points if they are few enough, else the finest grid with few enough occupied cells."""
-    cell, width = COUNTS, _FINEST_CELL
-    while (summary := _centres_of_mass(points, f"struct({', '.join(cell)})", size)) is None:
-        cell = [f"floor({axis} / {double(width)})" for axis in _AXES]
-        width *= _CELL_GROWTH
-    return summary
-
-
-def _centres_of_mass(points: DataFrame, group: str, at_most: int) -> np.ndarray | None:
-    """Each group's mean coordinates and weight, sorted; ``None`` if there are too many groups."""
-    # Rounding hides the order of summation, so that a rerun makes the same choices.
-    means = {
-        f"mean_{name}": f"round(sum(weight * {axis}) / sum(weight), 8)"
-        for name, axis in zip(COUNTS, _AXES)
-    }
-    groups = points.groupBy(*named(group=group)).agg(*named(**means, weight="sum(weight)"))
-    rows = groups.drop("group").take(at_most + 1)
-    return np.array(sorted(rows), dtype=float) if len(rows) <= at_most else None
+    paired = points.selectExpr("*", f"inline(array({', '.join(runs)}))")
+    return derive(
+        derive_once(paired, "distances", f"array({', '.join(distances)})"),
+        distance="array_min(distances)",
+        segment="int(array_position(distances, distance) - 1)",
+    )
+
+
+def _seeds(points: DataFrame, segments: int) -> Centres:
+    """k-means++ (Arthur and Vassilvitskii, 2007), drawing by a race of exponential clocks."""
+    uniform = f"(shiftrightunsigned(xxhash64(run, drawn, {', '.join(_AXES)}), 12) + 0.5D) / {2**52}"
+    winner = f"min_by(array({', '.join(_AXES)}), -ln({uniform}) / weight / distance)"
+    appealing = derive(derive(points, distance="1"), run=f"explode(sequence(1, {_RUNS}))")
+    centres = {}
+    for drawn in range(segments):
+        racing = derive(appealing, drawn=str(drawn)).where("distance > 0")
+        winners = sorted(racing.groupBy("run").agg(*named(winner=winner)).collect())
+        if not winners:
+            break
+        centres = {run: np.array([*centres.get(run, []), point]) for run, point in winners}
+        appealing = _with_nearest(points, centres)
+    return centres
+
+
+def _lloyd_pass(
+    points: DataFrame, centres: Centres, squares: float
+) -> dict[int, tuple[float, np.ndarray]]:
+    """For each run, the cost of the split that its centres make, and the means of its segments.
+
+    The cost is the points' sum of ``squares``, less that of the means which stand for them.
+    """
+    sums = named(users="sum(weight)", **{axis: f"sum(weight * {axis})" for axis in _AXES})
+    segments = _with_nearest(points, centres).groupBy("run", "segment").agg(*sums)
+    costs, means = dict.fromkeys(centres, squares), {run: [] for run in centres}
+    for run, _, users, *moments in sorted(segments.collect()):
+        costs[run] -= sum(moment**2 for moment in moments) / users
+        means[run].append([moment / users for moment in moments])
+    return {run: (max(costs[run], 0), np.array(means[run])) for run in centres}

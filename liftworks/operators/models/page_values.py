@@ -1,15 +1,12 @@
 """The value of a page: the chance that a Markov chain of observed moves leads on to a purchase."""
 
-from math import isqrt
-
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import derive, named
 from liftworks.functions.json_values import member
-from liftworks.functions.kernels import chains
 from liftworks.operators.common.running import Nearest, Total, with_running
-from liftworks.session import materialize
+from liftworks.operators.models.absorption import LOST, WON, winning_chances
+from liftworks.sources.scratch import store
 
 
 def page_moves(events: DataFrame) -> DataFrame:
@@ -38,80 +35,18 @@ def page_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def conversion_chances(
-    moves: DataFrame,
-    moves_per_task: int = 4_000_000,
-    tolerance: float = 1e-10,
-    max_sweeps: int = 1000,
-) -> DataFrame:
-    """Solve the chain of ``page_moves`` by block Jacobi iteration.
-
-    Pages are divided into blocks with at most ``moves_per_task`` distinct moves inside. In a sweep,
-    each block is solved exactly in one task, given the latest values of the pages outside it.
-    Sweeps repeat until no value moves by more than the tolerance; a single block needs only one.
-    """
-    moves = materialize(moves)
-    pages = moves.groupBy("page").agg(
-        *named(views="sum(moves)", conversions="sum(conversions)", chance="0D")
-    )
-    links = moves.where("next_page IS NOT NULL").select("page", "next_page", "moves")
-    if moves.count() <= moves_per_task:
-        solved = _solve_blocks(
-            derive(pages, block="0L", inflow="double(conversions)"), derive(links, block="0L")
-        )
-    else:
-        solved = _sweep_until_settled(pages, links, isqrt(moves_per_task), tolerance, max_sweeps)
-    return solved.selectExpr("page", "views", "chance AS conversion_probability")
-
-
-def _sweep_until_settled(
-    pages: DataFrame, links: DataFrame, block_size: int, tolerance: float, max_sweeps: int
-) -> DataFrame:
-    # The busiest pages share a block. They hold most moves, and every loop that is slow to leave.
-    ranked = with_running(
-        derive(pages, site="'all'"), ["site"], ["views", "page"], busier=Total("1", after=True)
+def conversion_chances(moves: DataFrame) -> DataFrame:
+    """Each ``page`` of ``page_moves`` with its ``views`` and ``conversion_probability``."""
+    moves = store(moves)
+    pages = moves.groupBy("page").agg(*named(views="sum(moves)"))
+    pages = store(derive(pages, state="monotonically_increasing_id()"))
+    numbered = moves.join(pages, "page").join(
+        pages.selectExpr("page AS next_page", "state AS target"), "next_page", "left"
     )
-    pages = materialize(derive(ranked, block=f"busier div {block_size}").drop("site", "busier"))
-    blocks = pages.select("page", "block")
-    links = materialize(
-        links.join(blocks, "page").join(blocks.toDF("next_page", "next_block"), "next_page")
+    chain = numbered.selectExpr(
+        "state",
+        f"""stack(2, coalesce(target, {LOST}), double(moves - conversions),
+                     bigint({WON}), double(conversions)) AS (target, weight)""",
     )
-    inside, leaving = links.where("block = next_block"), links.where("block != next_block")
-
-    for _ in range(max_sweeps):
-        from_outside = (
-            leaving.join(pages.selectExpr("page AS next_page", "chance"), "next_page")
-            .groupBy("page")
-            .agg(*named(outside="sum(moves * chance)"))
-        )
-        fed = derive(
-            pages.join(from_outside, "page", "left"), inflow="conversions + coalesce(outside, 0)"
-        )
-        pages = materialize(_solve_blocks(fed, inside))
-        if pages.where(f"change > {tolerance}").isEmpty():
-            return pages
-    raise RuntimeError(f"page values did not settle within {max_sweeps} sweeps")
-
-
-def _solve_blocks(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Solve ``views * chance = inflow + sum(moves * next page's chance)`` within each block."""
-    kept = ["block", "page", "views", "conversions"]
-
-    def solve(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        position = pd.Index(block["page"])
-        chance = chains.absorption_chances(
-            sources=position.get_indexer(inside["page"]),
-            targets=position.get_indexer(inside["next_page"]),
-            moves=inside["moves"].to_numpy(float),
-            visits=block["views"].to_numpy(float),
-            inflow=block["inflow"].to_numpy(),
-            guess=block["chance"].to_numpy(),
-        )
-        return block[kept].assign(chance=chance, change=abs(chance - block["chance"]))
-
-    schema = (
-        "block bigint, page string, views bigint, conversions bigint, chance double, change double"
-    )
-    # Both sides descend from the same rows; fresh column identities keep them apart in a cogroup.
-    links = links.toDF(*links.columns)
-    return pages.groupBy("block").cogroup(links.groupBy("block")).applyInPandas(solve, schema)
+    solved = pages.join(winning_chances(chain.where("weight > 0")), "state")
+    return solved.selectExpr("page", "views", "chance AS conversion_probability")

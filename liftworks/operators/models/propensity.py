@@ -21,6 +21,9 @@ FEATURES = (*(f"{name}_activity" for name in _COUNTED_TYPES), *SEGMENT_DIMENSION
 # Scores are rounded so that the order in which tasks add up gradients cannot show in them.
 _SCORE_PLACES = 4
 
+# MLlib wants a limit on iterations. With this one, only the tolerance ends a fit.
+_UNTIL_CONVERGED = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class HoldoutQuality:
@@ -71,7 +74,7 @@ def train(features: DataFrame) -> PipelineModel:
     weighted = counted.unionByName(prior, allowMissingColumns=True)
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096),
-        LogisticRegression(weightCol="count", regParam=0.01, maxIter=15, tol=1e-4),
+        LogisticRegression(weightCol="count", regParam=0.01, maxIter=_UNTIL_CONVERGED, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(materialize(weighted))
 

@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from liftworks.functions.kernels import chains
 from liftworks.operators.behavior.journeys import user_journeys
 from liftworks.operators.models import adjustment, clusters, page_values, propensity, shrinkage
 from liftworks.plans.scoring import score_users, train_propensity
@@ -15,7 +14,7 @@ from liftworks.queries import models
 from liftworks.queries.expected import expected_sql
 from liftworks.sources import schemas
 from liftworks.sources.readers import read_table
-from tests.building import at, event, frame, log_of, tuples
+from tests.building import assigned, at, event, frame, log_of, tuples
 from tests.comparison import assert_matches_sql, connect
 
 
@@ -45,47 +44,20 @@ def test_page_values_solve_the_chain(spark, data_dir):
     assert tuples(models.page_conversion_chain(spark, data_dir)) == solved_chain(data_dir)
 
 
-def test_page_values_are_the_same_when_solved_in_blocks(spark):
+def test_robots_do_not_stall_the_solver(spark):
+    """Each robot leaves its pages just once, for a page from which a quarter converts."""
+    circling = {("a", "b"): 10**7, ("b", "a"): 10**7 - 1, ("b", "exit"): 1}
+    lapping = {(f"ring{n}", f"ring{n + 1}"): 100 for n in range(20_000)}
+    lapping |= {("ring20000", "ring0"): 99, ("ring20000", "exit"): 1}
+    path = np.abs(np.cumsum(np.random.default_rng(0).choice([-1, 1], 100_000)))
+    paging = Counter(pairwise([*(f"list{n}" for n in path), "exit"]))
+    links = [(*move, times, 0) for move, times in (circling | lapping | paging).items()]
     schema = "page string, next_page string, moves bigint, conversions bigint"
-    links = [(f"/{a}", f"/{(a * 3 + step) % 7}", 1 + a % 2, 0) for a in range(7) for step in (0, 1)]
-    moves = frame(spark, schema, links + [(f"/{a}", None, 60, 9 * a) for a in range(7)])
-    whole = tuples(page_values.conversion_chances(moves))
-    in_blocks = tuples(page_values.conversion_chances(moves, moves_per_task=9))
-    assert in_blocks == [(*row[:2], pytest.approx(row[2], abs=1e-9)) for row in whole]
-    with pytest.raises(RuntimeError, match="did not settle"):
-        page_values.conversion_chances(moves, moves_per_task=9, max_sweeps=1)
-
-
-def test_a_robot_circling_two_pages_does_not_stall_the_solver():
-    laps = 10**7
-    chances = chains.absorption_chances(
-        sources=np.array([0, 1, 1]),
-        targets=np.array([1, 0, 2]),
-        moves=np.array([laps, laps - 1, 1.0]),
-        visits=np.array([laps, laps, 4.0, 1.0]),
-        inflow=np.array([0, 0, 1.0, 0]),
-        guess=np.zeros(4),
-    )
-    assert list(chances) == [pytest.approx(0.25, abs=1e-7)] * 3 + [0.0]
-
-
-def test_a_crawler_lapping_many_pages_does_not_stall_the_solver():
-    pages, laps = np.arange(20_000), np.full(20_000, 100.0)
-    leaves_here = (pages == pages[-1]).astype(float)
-    chances = chains.absorption_chances(
-        pages, np.roll(pages, -1), laps - leaves_here, laps, 0.25 * leaves_here, np.zeros(20_000)
-    )
-    assert chances == pytest.approx(0.25, abs=1e-7)
-
+    moves = frame(spark, schema, [*links, ("exit", None, 4, 1), ("dead end", None, 1, 0)])
 
-def test_a_robot_paging_back_and_forth_does_not_stall_the_solver():
-    path = np.abs(np.cumsum(np.random.default_rng(0).choice([-1, 1], 100_000)))
-    _, path = np.unique(path, return_inverse=True)
-    links, moves = np.unique([path[:-1], path[1:]], axis=1, return_counts=True)
-    visits = np.bincount(path).astype(float)
-    inflow = 0.25 * (np.arange(len(visits)) == path[-1])
-    chances = chains.absorption_chances(*links, moves, visits, inflow, np.zeros(len(visits)))
-    assert chances == pytest.approx(0.25, abs=1e-7)
+    chances = dict(tuples(page_values.conversion_chances(moves), "page", "conversion_probability"))
+    assert chances.pop("dead end") == 0
+    assert chances == pytest.approx({link[0]: 0.25 for link in links} | {"exit": 0.25}, abs=1e-9)
 
 
 def assert_most_likely(uplifts, variances, mean, prior_variance):
@@ -160,15 +132,26 @@ def test_adjusted_effects_equal_a_regression_on_single_users(spark, data_dir):
     assert found == {name: pytest.approx(values, rel=1e-8) for name, values in expected.items()}
 
 
-def test_wide_experiments_get_the_same_fit_from_the_cluster(spark, odd_dir):
-    events = read_table(spark, odd_dir, "raw_events").where(
-        "event_type = 'purchase' OR contains(properties, 'two_arms')"
+def test_an_experiment_with_thousands_of_cells(spark):
+    random = np.random.default_rng(0)
+    users = pd.DataFrame(
+        {
+            "variant": random.choice(["control", "treatment"], 6000),
+            "device": random.integers(60, size=6000).astype(str),
+            "channel": random.integers(50, size=6000).astype(str),
+        }
+    )
+    assert len(users.drop_duplicates()) > 3000
+    users["is_converted"] = random.random(6000) < users["device"].astype(int) / 70
+    rows = list(users.set_index(users.index.astype(str)).itertuples())
+    events = [assigned(row.Index, "wide", row.variant) for row in rows]
+    events += [event(row.Index, "purchase") for row in rows if row.is_converted]
+    profiles = [(row.Index, None, None, row.device, row.channel) for row in rows]
+    effects = adjustment.adjusted_effects(
+        log_of(spark, *events), frame(spark, schemas.USER_PROFILES, profiles)
     )
-    profiles = read_table(spark, odd_dir, "user_profiles")
-    (in_task,) = tuples(adjustment.adjusted_effects(events, profiles))
-    (on_cluster,) = tuples(adjustment.adjusted_effects(events, profiles, cells_per_task=1))
-    assert on_cluster[:2] == in_task[:2]
-    assert on_cluster[2:] == pytest.approx(in_task[2:], rel=1e-6)
+    (found,) = tuples(effects.drop("experiment_id"))
+    assert found == pytest.approx(regression_per_user(users), rel=1e-8)
 
 
 def cost_of(points, labels):
@@ -188,10 +171,9 @@ def cheapest_of_many_splits(points):
     return min(costs)
 
 
-@pytest.mark.parametrize("summary_size", [5000, 100])
-def test_segments_are_close_to_the_best_split(spark, data_dir, summary_size):
+def test_segments_are_close_to_the_best_split(spark, data_dir):
     journeys = user_journeys(read_table(spark, data_dir, "raw_events"))
-    segments = clusters.segment_users(journeys, summary_size=summary_size)
+    segments = clusters.segment_users(journeys)
     counts = f"SELECT user_id, {', '.join(clusters.COUNTS)} FROM ({expected_sql('user_journey')})"
     assert_matches_sql(segments.drop("segment"), connect(data_dir), counts)
     if rows := tuples(segments.drop("user_id")):
@@ -201,9 +183,15 @@ def test_segments_are_close_to_the_best_split(spark, data_dir, summary_size):
         assert cost_of(points, labels) <= 1.1 * cheapest_of_many_splits(points)
 
 
-def test_segments_are_repeatable(spark, sample_dir):
-    first, second = (tuples(models.user_behavior_clusters(spark, sample_dir)) for _ in range(2))
+def test_many_distinct_users_get_the_same_good_segments_under_any_partitioning(spark):
+    counts = np.random.default_rng(0).lognormal([3, 2, 0, 1], 1.2, (8000, 4)).astype(int)
+    assert len(np.unique(counts, axis=0)) > 5000
+    schema = ", ".join(f"{name} bigint" for name in ("user_id", *clusters.COUNTS))
+    journeys = frame(spark, schema, [(n, *row) for n, row in enumerate(counts.tolist())])
+    first, second = (tuples(clusters.segment_users(journeys.repartition(n))) for n in (1, 5))
     assert first == second
+    points = np.log1p(counts)
+    assert cost_of(points, np.array(first)[:, -1]) <= 1.05 * cheapest_of_many_splits(points)
 
 
 def test_fewer_distinct_users_than_segments(spark):

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from liftworks.functions.kernels import beta
+from liftworks.operators.experiments.bootstrap import bootstrap_revenue
 from liftworks.queries import analysis
 from liftworks.queries.expected import expected_sql
-from tests.building import tuples
+from tests.building import assigned, event, log_of, tuples
 from tests.comparison import assert_same_rows, connect
 
 DRAWS = 400_000
@@ -49,6 +50,23 @@ def test_bootstrap_does_not_depend_on_how_the_work_is_split(spark, odd_dir, requ
     assert_same_rows(analysis.bootstrap_revenue_interval(spark, odd_dir), plain)
 
 
+def test_bootstrap_sees_small_differences_between_large_revenues(spark):
+    amounts = [20_000_000 + n % 10 / 10 for n in range(200)]
+    users = [
+        (f"{arm}{n}", arm, amount)
+        for arm in ("control", "treatment")
+        for n, amount in enumerate(amounts)
+    ]
+    log = log_of(
+        spark,
+        *(assigned(user, "a", arm) for user, arm, _ in users),
+        *(event(user, "purchase", amount=amount) for user, _, amount in users),
+    )
+    ideal = np.std(amounts) * np.sqrt(2 / len(amounts))
+    found = tuples(bootstrap_revenue(log), "standard_error", "ci_lower", "ci_upper")
+    assert found == [pytest.approx((ideal, -1.96 * ideal, 1.96 * ideal), rel=0.12)]
+
+
 def test_posterior_comparison_agrees_with_sampling(spark, data_dir, random):
     pairs = connect(data_dir).sql(
         f"""FROM ({expected_sql("variant_pairs")})
