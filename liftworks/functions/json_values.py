@@ -12,6 +12,19 @@ from liftworks.functions.expressions import texts
 # closing brace at its very end.
 _PLAIN_OBJECT = r"\A\{[^}\x27\x00-\x1f]*+\}\z"
 
+# The start of a number that Spark, going through a double, would change or give an exponent.
+_FRAGILE = r"(?:[\d.]{16}|\d{8,}+\.|0\.000|[\d.]++[eE][+-]?\d{3})"
+
+# The usual text, if it has no such number outside its strings either.
+_STRING = r"\x22(?:[^\x22\\]++|\\.)*+\x22"
+_PLAIN_VALUES = (
+    r"\A\{(?:\x22[^\x22\\}\x27\x00-\x1f]*+\x22|[^\x22}\x27\x00-\x1f\d]++"
+    rf"|(?!{_FRAGILE})\d[\d.]*+)*+\}}\z"
+)
+
+# Fragile numbers pass through Spark's parser as strings that begin with this.
+_SHIELD = "exact-number-7c1f0e9b52d84a36:"
+
 # Text in which every string has double quotes and no raw control character.
 _STRICT_STRINGS = r"\A(?:[^\x22\x27]++|\x22(?:[^\x22\\\x00-\x1f]++|\\[^\x27])*+\x22)*+\z"
 
@@ -41,14 +54,31 @@ def _strict_text(json: str) -> str:
     return f"if({json} RLIKE r'{_PLAIN_OBJECT}' OR {is_strict}, {json}, NULL)"
 
 
+def shield_numbers(json: str) -> str:
+    """``json`` with its fragile numbers disguised as strings, until ``unshield_numbers``."""
+    sturdy = rf"(?:{_STRING}|[^\x22\d-]++|-?+(?!{_FRAGILE})\d[\d.eE+-]*+)*+"
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+    return rf"""regexp_replace({json}, r'\G({sturdy})({number})', '$1"{_SHIELD}$2"')"""
+
+
+def unshield_numbers(json: str) -> str:
+    """A part of shielded JSON with its numbers spelled as they were sent."""
+    return rf"""regexp_replace({json}, r'\x22?{_SHIELD}([\d.eE+-]++)\x22?', '$1')"""
+
+
 def member(json: str, key: str) -> str:
-    """A top-level member as text: a string's content, or another value's compact JSON.
+    """A top-level member as text: a string's content, or another value's compact JSON, in which
+    every number keeps its exact value.
 
     It is null if it is absent or ``null``, or if ``json`` is no JSON object. ``key`` must be a
     plain word. Text that cannot hold the key, either spelled out or escaped, is not parsed at all.
     """
     may_hold = rf"""contains({json}, '"{key}"') OR contains({json}, r'\u')"""
-    return f"if({may_hold}, get_json_object({_strict_text(json)}, '$.{key}'), NULL)"
+    carefully = f"get_json_object({shield_numbers(_strict_text(json))}, '$.{key}')"
+    return f"""
+        CASE WHEN NOT ({may_hold}) THEN NULL
+             WHEN {json} RLIKE r'{_PLAIN_VALUES}' THEN get_json_object({json}, '$.{key}')
+             ELSE {unshield_numbers(carefully)} END"""
 
 
 def members(json: str, *keys: str) -> str:
@@ -59,7 +89,8 @@ def members(json: str, *keys: str) -> str:
 def decimal_number(value: str) -> str:
     """Text read as a finite decimal number; null for junk such as ``9,99``, ``1d`` or ``NaN``."""
     number = f"try_cast(regexp_extract({value}, r'{_DECIMAL_PATTERN}', 0) AS double)"
-    return f"if(abs({number}) < double('inf'), {number}, NULL)"
+    # This drops the infinities while naming the number, and so parsing it, only once.
+    return f"get(array_except(array({number}), array(double('inf'), double('-inf'))), 0)"
 
 
 def strict_object(json: str) -> str:
@@ -96,6 +127,12 @@ def as_integer(variant: str) -> str:
     return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)"
 
 
+def as_whole_number(variant: str) -> str:
+    """A JSON number with a whole value of up to 64 bits, such as ``80``, ``80.0`` or ``8e1``."""
+    exact = as_number(variant, "decimal(38, 19)")
+    return f"if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"
+
+
 def as_number(variant: str, sql_type: str = "double") -> str:
     """A JSON number; null for any other value, numeric strings included."""
     is_number = f"left(schema_of_variant({variant}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')"

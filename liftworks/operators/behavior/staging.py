@@ -15,13 +15,17 @@ STAGED_PROPERTIES = {
 }
 
 
+def staged_columns() -> list[str]:
+    """The columns of ``stage_events`` as SQL, for a select list."""
+    lifted = {column: js.member("properties", key) for column, key in STAGED_PROPERTIES.items()}
+    lifted["purchase_amount"] = js.decimal_number(lifted["purchase_amount"])
+    stored = "event_id,user_id,event_type,event_ts AS event_timestamp,properties,ingested_at"
+    return [*stored.split(","), *(f"{formula} AS {name}" for name, formula in lifted.items())]
+
+
 def stage_events(events: DataFrame) -> DataFrame:
     """Every event with its conventional properties as columns. Unused columns cost nothing."""
-    lifted = derive(
-        events.withColumnRenamed("event_ts", "event_timestamp"),
-        **{column: js.member("properties", key) for column, key in STAGED_PROPERTIES.items()},
-    )
-    return derive(lifted, purchase_amount=js.decimal_number("purchase_amount"))
+    return events.selectExpr(*staged_columns())
 
 
 def with_purchase_details(events: DataFrame) -> DataFrame:

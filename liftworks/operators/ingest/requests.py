@@ -114,6 +114,7 @@ def _submitted_events(requests: DataFrame) -> DataFrame:
     """Split bodies into envelopes. ``event_count`` is null if the body has the wrong shape."""
     js.accept_repeated_keys(requests.sparkSession)
     batch, single = text(BATCH_ENDPOINT), text(SINGLE_ENDPOINT)
+    exact = js.shield_numbers("body")
     parsed = derive(
         spread_if_small(requests.dropDuplicates(_CAPTURE), "request_id"),
         document=js.strict_object("body"),
@@ -123,11 +124,12 @@ def _submitted_events(requests: DataFrame) -> DataFrame:
                  WHEN endpoint = {single} AND document IS NOT NULL
                      THEN array(try_cast(document AS {_ENVELOPE}))
             END""",
+        body_hash="xxhash64(body)",
         # A variant would sort the keys and write 99.0 as 99, so properties are read as text.
         sent_properties=f"""
             if(endpoint = {batch},
-               from_json(body, 'events array<struct<properties: string>>').events.properties,
-               array(from_json(body, 'properties string').properties))""",
+               from_json({exact}, 'events array<struct<properties: string>>').events.properties,
+               array(from_json({exact}, 'properties string').properties))""",
     )
     return parsed.selectExpr("*", "posexplode_outer(envelopes) AS (event_index, sent)").selectExpr(
         "request_id",
@@ -137,7 +139,8 @@ def _submitted_events(requests: DataFrame) -> DataFrame:
         "bigint(array_size(envelopes)) AS event_count",
         "event_index",
         "sent",
-        "coalesce(get(sent_properties, event_index), '{}') AS properties",
+        "body_hash",
+        js.unshield_numbers("coalesce(get(sent_properties, event_index), '{}')") + " AS properties",
     )
 
 
@@ -161,7 +164,8 @@ def _checked_events(requests: DataFrame) -> DataFrame:
     }
     failing = names_where({field: f"({rule}) IS NOT TRUE" for field, rule in rules.items()})
     # A default id is derived from the event's place in the capture, so a replay finds it stored.
-    place = "concat_ws('/', 'request', request_id, unix_micros(received_at), event_index)"
+    # The time has no part in it, since that of a spool file moves whenever a line is added.
+    place = "concat_ws('/', 'request', request_id, body_hash, event_index)"
     return derive(
         typed,
         event_id=f"coalesce(sent_event_id, md5({place}))",
@@ -170,4 +174,4 @@ def _checked_events(requests: DataFrame) -> DataFrame:
             CASE WHEN event_index IS NULL THEN ''
                  WHEN sent IS NULL THEN 'not_object'
                  ELSE {failing} END""",
-    ).drop("sent", "iso_time", "epoch_time", "sent_time")
+    ).drop("sent", "body_hash", "iso_time", "epoch_time", "sent_time")

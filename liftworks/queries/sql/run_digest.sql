@@ -1,9 +1,7 @@
 WITH counted AS (
     SELECT document_id,
-           [if(json_type(t, '$.count') LIKE '%BIGINT', TRY_CAST(t ->> 'count' AS BIGINT), NULL)
-            FOR t IN event_summary] AS counts,
-           [if(json_type(s, '$.users') LIKE '%BIGINT', TRY_CAST(s ->> 'users' AS BIGINT), NULL)
-            FOR s IN funnel] AS users
+           [${parts/whole_number} FOR value IN [t -> 'count' FOR t IN event_summary]] AS counts,
+           [${parts/whole_number} FOR value IN [s -> 'users' FOR s IN funnel]] AS users
     FROM (${parts/whole_documents}) ANTI JOIN (${dq_report}) USING (document_id)
 )
 SELECT document_id, experiment_index, list_sum(counts)::BIGINT AS total_events,

@@ -1,10 +1,14 @@
 """Validating requests and storing their events once."""
 
 import json
+import os
 import re
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from liftworks.operators.behavior.staging import stage_events
 from liftworks.operators.ingest import requests as request_ops
 from liftworks.plans.ingest import Collector
 from liftworks.queries import ingest, streams
@@ -145,3 +149,25 @@ def test_lines_of_a_spool_file_keep_their_order(spark, table, output, tmp_path):
 
     assert tuples(table.read(), "user_id") == [("u0",), ("u1",), ("u1",)]
     assert collector.rejected.read().count() == 1
+
+
+def test_a_growing_spool_file_stores_no_line_twice(spark, table, output, tmp_path):
+    spool, collector = tmp_path / "events.jsonl", Collector(table, output)
+    for second, users in enumerate(["a", "ab"], 10**9):
+        spool.write_text("\n".join(json.dumps(sent(user_id=user)) for user in users))
+        os.utime(spool, (second, second))
+        collector.collect(readers.read_request_lines(spark, str(spool), "/ingest/single"))
+    assert tuples(table.read(), "user_id") == [("a",), ("b",)]
+
+
+def test_numbers_are_stored_and_staged_with_their_exact_values(spark, table, output):
+    numbers = ["12345678901234567.89", "1e-400", "-1E+400", "12345678.5", "0.0001", "9" * 50, "99.0"]
+    pages = [*numbers, f'{{"a":[{",".join(numbers)}],"b\\"":"1e400 \\\\"}}']
+    body = json.dumps(sent(event_id="ID", properties={"page": "PAGE"}))
+    bodies = [body.replace("ID", str(n)).replace('"PAGE"', page) for n, page in enumerate(pages)]
+    Collector(table, output).collect(requests_of(spark, f'{{"events": [{",".join(bodies)}]}}'))
+
+    exactly = partial(json.loads, parse_float=Decimal)
+    staged = tuples(stage_events(table.read()), "event_id", "properties", "page")
+    assert [exactly(row[1])["page"] for row in staged] == list(map(exactly, pages))
+    assert [row[2] for row in staged] == pages
