@@ -79,8 +79,7 @@ def salted_join(
     partition, and its one partner is copied to each piece. A table that Spark is going to broadcast
     needs none of that, because ``rows`` then stay where they are.
     """
-    is_shuffled = _estimated_bytes(table) > rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    hot = is_shuffled and hot_keys(rows, key)
+    hot = not is_broadcast(table) and hot_keys(rows, key)
     if not hot:
         return rows.join(table, list(key), how)
     pieces = hot.pieces(2 * full_width(rows))
@@ -89,6 +88,11 @@ def salted_join(
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate will make it broadcast this side of a join."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def full_width(rows: DataFrame) -> int:
     """A number of partitions that keeps every core busy."""
     spark = rows.sparkSession

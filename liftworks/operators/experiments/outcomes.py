@@ -15,7 +15,7 @@ from liftworks.functions.json_values import members
 from liftworks.functions.utc import SECONDS_PER_HOUR, within_seconds
 from liftworks.operators.behavior.staging import with_purchase_details
 from liftworks.operators.common.running import Nearest, Total, with_running
-from liftworks.operators.common.skew import salted_join
+from liftworks.operators.common.skew import is_broadcast, salted_join
 
 ARM = ("experiment_id", "variant")
 
@@ -23,6 +23,7 @@ IS_ASSIGNMENT = "event_type = 'experiment_assignment'"
 IS_ASSIGNMENT_OR_PURCHASE = "event_type IN ('experiment_assignment', 'purchase')"
 
 _CONVERSION_RATE = "round(conversions / users, 6) AS conversion_rate"
+_NEXT_PURCHASE = Nearest("if(event_type = 'purchase', event_ts, NULL)", after=True)
 
 
 def assignments(events: DataFrame, *keep: str) -> DataFrame:
@@ -68,18 +69,27 @@ def converted_assignments(events: DataFrame, conversion_event: str = "purchase")
     return assignments(joined, "is_converted IS NOT NULL AS is_converted")
 
 
-def count_arms(joined: DataFrame, within: Sequence[str] = (), **sums: str) -> DataFrame:
-    """Count the rows of ``with_user_facts`` as ``users`` and ``conversions`` per arm.
+def count_arms(
+    events: DataFrame, facts: DataFrame, within: Sequence[str] = (), **sums: str
+) -> DataFrame:
+    """Count assignments as ``users`` and ``conversions`` per arm, given a row of facts per user.
 
-    The events of an arm mostly carry the very same text. They are counted per text first, so that
-    JSON is parsed a few times instead of once per event.
+    If the facts are too many to broadcast, assignments are counted per user before they meet them,
+    which leaves a shared id one row per arm. Otherwise they are counted per text of their
+    properties, so that JSON is parsed a few times instead of once per event.
     """
     sums = {"users": "1", "conversions": "if(is_converted, 1, 0)", **sums}
-    per_text = joined.groupBy("properties", *within).agg(
-        *named(**{name: f"sum({value})" for name, value in sums.items()})
-    )
+    weighted = named(**{name: f"sum(times * {value})" for name, value in sums.items()})
+    arm, logged = members("properties", *ARM), events.where(IS_ASSIGNMENT)
+    if not is_broadcast(facts):
+        key = ["user_id", *(name for name in within if name in events.columns)]
+        per_user = logged.selectExpr(arm, *key).groupBy(*ARM, *key).agg(*named(times="count(*)"))
+        return per_user.join(facts, "user_id", "left").groupBy(*ARM, *within).agg(*weighted)
+    joined = derive(logged, times="1L").join(facts, "user_id", "left")
     return (
-        per_text.selectExpr(members("properties", *ARM), *within, *sums)
+        joined.groupBy("properties", *within)
+        .agg(*weighted)
+        .selectExpr(arm, *within, *sums)
         .groupBy(*ARM, *within)
         .agg(*named(**{name: f"sum({name})" for name in sums}))
     )
@@ -87,14 +97,15 @@ def count_arms(joined: DataFrame, within: Sequence[str] = (), **sums: str) -> Da
 
 def arm_counts(events: DataFrame, conversion_event: str = "purchase") -> DataFrame:
     """Assignments and converted assignments per arm: all that a test needs from the log."""
-    arms = count_arms(with_user_facts(events, converters(events, conversion_event)))
+    arms = count_arms(events, converters(events, conversion_event))
     return arms.selectExpr("*", _CONVERSION_RATE)
 
 
 def arm_results(events: DataFrame, journeys: DataFrame) -> DataFrame:
     """``arm_counts`` from the journeys, with the mean smallest purchase amount of converters."""
     arms = count_arms(
-        with_user_facts(events, journeys.where("is_converted")),
+        events,
+        journeys.where("is_converted"),
         revenue="first_purchase_amount",
         with_amount="if(first_purchase_amount IS NULL, 0, 1)",
     )
@@ -134,11 +145,15 @@ def enrolment_revenue(events: DataFrame) -> DataFrame:
     return enrolments(_timeline(events, revenue=Total("amount", after=True)), "revenue")
 
 
+def enrolment_conversions(events: DataFrame) -> DataFrame:
+    """Every enrolment with ``converted_at``, its user's first purchase from that moment on."""
+    return enrolments(_timeline(events, converted_at=_NEXT_PURCHASE), "converted_at")
+
+
 def timely_conversions(events: DataFrame, window_hours: int = 168) -> DataFrame:
     """The assignments that a purchase follows within the window, with the earliest one's time."""
-    next_purchase = Nearest("if(event_type = 'purchase', event_ts, NULL)", after=True)
     return (
-        _timeline(events, converted_at=next_purchase)
+        _timeline(events, converted_at=_NEXT_PURCHASE)
         .where(within_seconds("assigned_at", "converted_at", window_hours * SECONDS_PER_HOUR))
         .select("event_id", "user_id", *ARM, "assigned_at", "converted_at")
     )

@@ -80,6 +80,11 @@ def cumulative_daily_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.analyze_each_day(read_table(spark, data_dir, "raw_events"))
 
 
+def metric_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's daily conversion against its own week before, and whether it fell significantly."""
+    return analyses.degradation_alerts(read_table(spark, data_dir, "raw_events"))
+
+
 def sequential_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day from which each experiment could be stopped, by a test that allows daily looks."""
     return stopping.sequential_test(cumulative_daily_analysis(spark, data_dir))

@@ -53,9 +53,15 @@ def test_a_body_is_parsed_once(spark, sample_dir, name):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
 
 
-@pytest.mark.parametrize(
-    "name", ["variant_counts", "experiment_users", "duplicate_payload_conflicts"]
-)
+def test_arms_are_counted_per_user_first_and_need_no_search_for_hot_keys(spark, odd_dir, as_if_large):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    plan = plan_of(QUERIES["variant_counts"](spark, odd_dir))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+    assert re.search(r"keys=\[experiment_id#\d+, variant#\d+, user_id#\d+\].*partial_count", plan)
+
+
+@pytest.mark.parametrize("name", ["experiment_users", "duplicate_payload_conflicts"])
 def test_joins_are_salted_when_a_key_is_hot(spark, odd_dir, as_if_large, name):
     assert re.search(r"SortMergeJoin \[\w+#\d+, _salt", plan_of(QUERIES[name](spark, odd_dir)))
 
