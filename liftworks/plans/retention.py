@@ -5,7 +5,7 @@ import logging
 
 from liftworks.functions.expressions import derive, texts
 from liftworks.functions.utc import utc_date
-from liftworks.sources.event_table import EventTable
+from liftworks.sources.event_table import EventTable, is_live
 
 log = logging.getLogger(__name__)
 
@@ -15,8 +15,8 @@ def archive_events(table: EventTable, retention_days: int = 30) -> datetime.date
 
     The cutoff lies ``retention_days`` before the latest ingestion, so a wrong clock in an event
     cannot move it. Events leave the live table in one step after the archive is written, and a
-    rerun archives only what is missing. Archived ids still count as stored, and ingestion can go
-    on meanwhile.
+    rerun archives only what is missing. No retained event is rewritten. Archived ids still count
+    as stored, and ingestion can go on meanwhile.
     """
     version = table.version() or 0
     live = derive(table.read(version), event_date=utc_date("event_ts"))
@@ -25,14 +25,13 @@ def archive_events(table: EventTable, retention_days: int = 30) -> datetime.date
     if not has_old:
         return cutoff
 
-    is_old = f"event_ts < cast('{cutoff}T00:00:00Z' AS timestamp_ltz)"
-    old = live.where(is_old)
+    old = live.where(f"NOT {is_live(cutoff)}")
     if table.archive.exists():
         # There is one row per calendar day, and naming the days lets the scan skip all others.
         days = texts(day for (day,) in old.selectExpr("string(event_date)").distinct().collect())
         archived = table.read_archive().where(f"string(event_date) IN ({days})")
         old = old.join(archived, "event_id", "left_anti")
     table.add_to_archive(old)
-    table.rewrite(live.where(f"NOT ({is_old})").drop("event_date"), version)
+    table.expire(cutoff, version)
     log.info("archived the events before %s", cutoff)
     return cutoff

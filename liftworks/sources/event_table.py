@@ -1,44 +1,105 @@
-"""The append-only event log, in which no ``event_id`` is stored twice."""
+"""The append-only event log, in which no ``event_id`` is stored twice.
 
+Appends are small, undivided versions. Compaction merges them into a snapshot with a folder per
+event date and type, which filters on either skip. Retention rewrites nothing: it leaves a note
+``cutoff-N-DATE``, which says that the events before that date in versions up to N are not live.
+"""
+
+import datetime
 import json
+import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftworks.operators.common.keys import candidates, first_per_key
+from liftworks.functions.expressions import derive, named, texts
+from liftworks.functions.utc import utc_date
+from liftworks.operators.common.keys import broadcast_if_small, candidates, first_per_key
 from liftworks.sources import schemas
 from liftworks.sources.files import Location
-from liftworks.sources.tables import VersionedTable
+from liftworks.sources.tables import CHANGE_FOLDERS, VersionedTable
+from liftworks.vocabulary import EVENT_TYPES
+
+# A date and type with more events than this is compacted into several files.
+EVENTS_PER_FILE = 2_000_000
 
 _DESCRIPTOR = "_event_table.json"
+_CUTOFF_NOTE = re.compile(r"cutoff-(\d+)-(.+)")
+_COLUMNS = (*schemas.EVENT_COLUMNS, "ingested_at")
+_DIVISION = ("event_date", "known_type")
 
 
 class EventTable(VersionedTable):
-    """The live events, and beside them the archive that retention moves old events to.
+    """The live events, and the archive that retention moves old events to.
 
     Opening a table creates it if it is absent. A new table starts empty, or as the Parquet events
-    at ``history``. Those count as version 0: they are read in place and never written to, and the
-    table remembers where they are.
+    at ``history``. Those count as version 0: they are read in place and never written to. The
+    ``archive`` lies inside the table unless another place is given. The table remembers both.
     """
 
-    def __init__(self, spark: SparkSession, location: str, history: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        history: str | None = None,
+        archive: str | None = None,
+    ):
         super().__init__(spark, location, schemas.RAW_EVENTS)
-        self.archive = self.location / "archive"
-        wanted = history and Location(spark, history).absolute()
-        descriptor = self.location / _DESCRIPTOR
-        if not descriptor.exists():
-            self._create(descriptor, wanted)
-        self.history = json.loads(descriptor.read_note())["history"]
-        if wanted and wanted != self.history:
-            raise ValueError(f"{location} was created with the history {self.history}")
+        given = {"history": history, "archive": archive}
+        wanted = {name: Location(spark, path).absolute() for name, path in given.items() if path}
+        if not self.is_at(spark, location):
+            self._check_creatable(history)
+        places = json.loads(self.location.note_once(_DESCRIPTOR, json.dumps(wanted)))
+        for name, path in wanted.items():
+            if path != places.get(name):
+                raise ValueError(f"{location} was created with the {name} {places.get(name)}")
+        self.history = places.get("history")
+        self.archive = Location(spark, places.get("archive") or f"{location}/archive")
 
     @staticmethod
     def is_at(spark: SparkSession, location: str) -> bool:
         """Whether ``location`` holds an event table, as opposed to plain files or nothing."""
         return Location(spark, f"{location}/{_DESCRIPTOR}").exists()
 
+    def read(self, version: int | None = None) -> DataFrame:
+        """The live events of a version, by default the newest."""
+        (snapshot, changes), cutoffs = self._parts(version), self._cutoffs()
+        scans = [self._read_start(path, _cutoff_of(path, cutoffs)) for path in snapshot]
+        for cutoff, paths in groupby(changes, lambda path: _cutoff_of(path, cutoffs)):
+            scans.append(self._scan(list(paths)).where(is_live(cutoff)))
+        return reduce(DataFrame.union, scans or [self._scan([])])
+
+    def sources_from_now(self) -> list[tuple[str, str]]:
+        """Paths, each with a condition on its rows, that give the events which are live now and
+        all that are appended later. This is how streams and catalog views follow the table."""
+        start, cutoffs = self._parts(None)[0], self._cutoffs()
+        version = r"bigint(regexp_extract(_metadata.file_path, r'(\d+)/[^/]*$'))"
+        appended = [f"{version} > {_version_of(path)}" for path in start]
+        appended += (f"({version} > {n} OR {is_live(date)})" for n, date in cutoffs.items())
+        return [
+            *((path, is_live(_cutoff_of(path, cutoffs))) for path in start),
+            (f"{self.location.path}/{CHANGE_FOLDERS}", " AND ".join(appended) or "true"),
+        ]
+
+    def expire(self, cutoff: datetime.date, version: int) -> None:
+        """In one step, take the events dated before ``cutoff`` out of the versions up to that one."""
+        self.location.note_once(f"cutoff-{version:010d}-{cutoff}", "")
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, the expired dates of the snapshot among them."""
+        expired = [
+            f"{path}/{name}"
+            for path in super()._parts(None)[0]
+            if (cutoff := _cutoff_of(path, self._cutoffs()))
+            for name in Location(self.spark, path).names()
+            if "event_date=0" <= name < f"event_date={cutoff}"
+        ]
+        return super().superseded() + expired
+
     def read_archive(self) -> DataFrame:
         """The archived events with their ``event_date``, by which the archive is divided."""
         paths = [self.archive.path] if self.archive.exists() else []
@@ -59,6 +120,11 @@ class EventTable(VersionedTable):
             return self.read()
         return self.read().unionByName(self.read_archive().drop("event_date"))
 
+    def stored_ids(self, events: DataFrame) -> DataFrame:
+        """The distinct ids of ``events`` that are taken, by a live or an archived event."""
+        known = candidates(self.ever_stored().select("event_id"), events, ["event_id"])
+        return known.join(events, "event_id", "left_semi").distinct()
+
     def first_arrivals(self, events: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
         """The earliest row of every ``event_id`` that was never stored, whatever its payload."""
         earliest = first_per_key(events, ["event_id"], arrival_order)
@@ -72,22 +138,59 @@ class EventTable(VersionedTable):
         stamped = events.withColumn("ingested_at", F.current_timestamp())
         return self.append(stamped.sortWithinPartitions("event_ts"), version)
 
-    def _create(self, descriptor: Location, history: str | None) -> None:
-        if history and not Location(self.spark, history).exists():
+    def _check_creatable(self, history: str | None) -> None:
+        if history and not Location(self.spark, history).matches():
             raise FileNotFoundError(f"no event history at {history}")
         if any(not name.startswith(("_", ".")) for name in self.location.names()):
             raise ValueError(f"{self.location.path} holds other data; use it as a table's history")
-        with self.location.staging() as staged:
-            staged.write_note(json.dumps({"history": history}))
-            staged.rename(descriptor)
+
+    def _cutoffs(self) -> dict[int, str]:
+        notes = filter(None, map(_CUTOFF_NOTE.fullmatch, self.location.names()))
+        return {int(note[1]): note[2] for note in notes}
 
     def _parts(self, until: int | None) -> tuple[list[str], list[str]]:
         snapshot, changes = super()._parts(until)
         return ([self.history] if self.history and not snapshot else snapshot), changes
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if self.history not in paths:
-            return super()._scan(paths)
-        # The history may be partitioned, and then cannot share a scan with other folders.
-        history = super()._scan(paths[:1]).select(*schemas.EVENT_COLUMNS, "ingested_at")
-        return history.union(super()._scan(paths[1:])) if paths[1:] else history
+    def _read_start(self, path: str, cutoff: str | None) -> DataFrame:
+        if path == self.history:
+            options = Location(self.spark, path).reading_options()
+            history = self.spark.read.load(path, "parquet", self.schema, **options)
+            return history.where(is_live(cutoff)).select(*_COLUMNS)
+        schema = f"{self.schema}, event_date date, known_type string"
+        dated = self.spark.read.load(path, "parquet", schema)
+        live = dated.where(f"event_date >= DATE '{cutoff}'") if cutoff else dated
+        # Taking the type from its folder lets a filter on it skip the other folders.
+        known = derive(live.where("known_type != 'other'"), event_type="known_type")
+        return known.union(live.where("known_type = 'other'")).select(*_COLUMNS)
+
+    def _write(self, rows: DataFrame, kind: str, path: str) -> None:
+        if kind == "changes":
+            return super()._write(rows, kind, path)
+        divided = derive(
+            rows,
+            event_date=f"coalesce({utc_date('event_ts')}, DATE '9999-12-31')",
+            known_type=f"if(event_type IN ({texts(EVENT_TYPES)}), event_type, 'other')",
+        )
+        files = divided.groupBy(*_DIVISION).agg(*named(files=f"ceil(count(*) / {EVENTS_PER_FILE})"))
+        dealt = divided.join(broadcast_if_small(files), list(_DIVISION)).repartition(
+            *_DIVISION, F.expr("pmod(xxhash64(event_id), files)")
+        )
+        in_order = dealt.drop("files").sortWithinPartitions(*_DIVISION, "event_ts")
+        return in_order.write.partitionBy(*_DIVISION).parquet(path)
+
+
+def is_live(cutoff: datetime.date | str | None) -> str:
+    """Holds for the events that are not dated before ``cutoff``."""
+    midnight = f"cast('{cutoff}T00:00:00Z' AS timestamp_ltz)"
+    return f"(event_ts >= {midnight} OR event_ts IS NULL)" if cutoff else "true"
+
+
+def _version_of(path: str) -> int:
+    own = re.search(r"/(?:changes|snapshot)-(\d{10})$", path)
+    return int(own[1]) if own else 0
+
+
+def _cutoff_of(path: str, cutoffs: dict[int, str]) -> str | None:
+    """The latest cutoff that applies to the folder of a version."""
+    return max((date for n, date in cutoffs.items() if n >= _version_of(path)), default=None)

@@ -36,6 +36,19 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def matches(self) -> list["Location"]:
+        """What exists at this path, which may be a pattern."""
+        found = self._files.globStatus(self._path) or []
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
+    def reading_options(self) -> dict[str, bool]:
+        """Options under which a reader finds all files below this path.
+
+        Spark descends into ``name=value`` folders by itself, and would silently skip any others.
+        """
+        names = (name for match in self.matches()[:1] for name in match.names())
+        return {"recursiveFileLookup": not any("=" in name for name in names)}
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -68,6 +81,15 @@ class Location:
         finally:
             stream.close()
 
+    def note_once(self, name: str, content: str) -> str:
+        """Put a note in this folder in one step, unless it is there; returns what it says."""
+        note = self / name
+        if not note.exists():
+            with self.staging() as staged:
+                staged.write_note(content)
+                staged.rename(note)
+        return note.read_note()
+
     def rename(self, target: "Location", *, replace: bool = False) -> None:
         """Move to ``target`` in one step; unless ``replace`` is set, fail if that name is taken."""
         option = self._hadoop("Options$Rename")
@@ -93,6 +115,14 @@ class Location:
             self._files.delete(staged._path, True)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The path of every file that Spark listed for a scan. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+
+
 def write_single_file(content: DataFrame, folder: str, name: str) -> str:
     """Write a short text column as ``folder/name``. Readers see the old file or the new one."""
     parent = Location(content.sparkSession, folder)

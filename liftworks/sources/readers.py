@@ -1,12 +1,14 @@
 """Batch and stream readers for every kind of input."""
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftworks.functions.expressions import text
 from liftworks.sources import schemas
 from liftworks.sources.event_table import EventTable
-from liftworks.sources.files import Location
-from liftworks.sources.tables import CHANGE_FOLDERS
+from liftworks.sources.files import Location, listed_files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +25,8 @@ def read_files(
     spark: SparkSession, location: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Parquet, ORC or JSON Lines records. A damaged record fails the read; it is never skipped."""
-    return spark.read.load(location, file_format, schema, mode="FAILFAST", timeZone="UTC")
+    reader = spark.read.options(**Location(spark, location).reading_options())
+    return reader.load(location, file_format, schema, mode="FAILFAST", timeZone="UTC")
 
 
 def stream_files(
@@ -42,30 +45,42 @@ def stream_files(
     reader = spark.readStream.options(mode="FAILFAST", timeZone="UTC", maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(location, file_format, schema)
+    return reader.load(location, file_format, schema, **source.reading_options())
 
 
 def read_events(spark: SparkSession, location: str) -> DataFrame:
-    """The live events of an event table or of plain Parquet files; none if nothing is there."""
+    """The live events of an event table, or of Parquet files below a folder or matching a pattern.
+
+    Only a location at which nothing exists has no events.
+    """
     if EventTable.is_at(spark, location):
         return EventTable(spark, location).read()
-    paths = [location] if Location(spark, location).exists() else []
-    return spark.read.schema(schemas.RAW_EVENTS).parquet(*paths)
+    if not Location(spark, location).matches():
+        return spark.read.schema(schemas.RAW_EVENTS).parquet()
+    return read_files(spark, location, schemas.RAW_EVENTS)
 
 
 def stream_events(
-    spark: SparkSession, location: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    files_per_batch: int | None = None,
+    progress: str | None = None,
 ) -> DataFrame:
-    """Everything that is added to an event table or a folder of Parquet files, as a stream."""
+    """The live events of an event table or a folder of Parquet files, and all that follow.
+
+    A stream that is to be resumed must name its ``progress`` folder, where it notes its start.
+    """
 
     def stream(path: str) -> DataFrame:
         return stream_files(spark, path, schemas.RAW_EVENTS, files_per_batch=files_per_batch)
 
     if not EventTable.is_at(spark, location):
         return stream(location)
-    appended = stream(f"{location}/{CHANGE_FOLDERS}")
-    history = EventTable(spark, location).history
-    return stream(history).unionByName(appended) if history else appended
+    sources = EventTable(spark, location).sources_from_now()
+    if progress:
+        sources = json.loads(Location(spark, progress).note_once("_start.json", json.dumps(sources)))
+    columns = [*schemas.EVENT_COLUMNS, "ingested_at"]
+    return reduce(DataFrame.union, (stream(p).where(wanted).select(columns) for p, wanted in sources))
 
 
 def read_request_lines(spark: SparkSession, location: str, endpoint: str) -> DataFrame:
@@ -101,9 +116,7 @@ def read_documents(spark: SparkSession, location: str, file_format: str = "json"
         location, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
     # Spark lists empty files but reads no row from them, and they must not pass unseen.
-    listed = spark.createDataFrame([[path] for path in files.inputFiles()], "document_id string")
-    empty = listed.subtract(_as_documents(files).select("document_id"))
-    return _as_documents(files).unionByName(empty, allowMissingColumns=True)
+    return listed_files(files).toDF("document_id").join(_as_documents(files), "document_id", "left")
 
 
 def _as_documents(files: DataFrame) -> DataFrame:

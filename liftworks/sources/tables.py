@@ -8,7 +8,7 @@ the same version, the second fails.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,6 +47,10 @@ class VersionedTable:
         snapshot, changes = self._parts(version)
         return snapshot + changes
 
+    def has_changes(self) -> bool:
+        """Whether anything was appended since the last snapshot."""
+        return bool(self._parts(None)[1])
+
     def superseded(self) -> list[str]:
         """The table's own folders that its newest version does not read."""
         return sorted({self._path(*entry) for entry in self._listing()} - set(self.folders()))
@@ -81,12 +85,16 @@ class VersionedTable:
         """Make ``rows`` the whole table, and return them as they were written."""
         return self._publish(rows, "snapshot", version)
 
-    def rewrite(self, rows: DataFrame, version: int) -> None:
-        """Let ``rows`` stand for everything up to ``version``, and keep what was appended since."""
+    def rewrite(self, rows: DataFrame, version: int) -> int:
+        """Let ``rows`` stand for everything up to ``version``, and keep what was appended since.
+
+        Returns the version that they became.
+        """
         if ("snapshot", version) in self._listing():
             version += 1
             self.append(rows.limit(0), version)
         self.replace(rows, version)
+        return version
 
     def compact_if_due(self) -> None:
         """Store the newest version as a snapshot if it consists of many small ones."""
@@ -111,16 +119,46 @@ class VersionedTable:
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.load(paths, "parquet", self.schema)
 
+    def _write(self, rows: DataFrame, kind: str, path: str) -> None:
+        rows.write.parquet(path)
+
     def _publish(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
         if version is None:
             version = self.next_version()
         target = Location(self.spark, self._path(kind, version))
         with self.location.staging() as staged:
-            rows.write.parquet(staged.path)
+            self._write(rows, kind, staged.path)
             staged.rename(target)
         return self.spark.read.schema(rows.schema).parquet(target.path)
 
 
+class DividedTable(VersionedTable):
+    """A table whose versions have a folder for each value of the integer formula ``part``."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, part: str):
+        super().__init__(spark, location, schema)
+        self._part = part
+
+    def parts_changed_by(self, version: int) -> set[int]:
+        return set(self._part_folders(self._path("changes", version)))
+
+    def read_parts(self, parts: Collection[int], version: int) -> DataFrame:
+        """Just those parts of a version; the files of the others are not even listed."""
+        found = (self._part_folders(folder).items() for folder in self.folders(version))
+        return self._scan([path for own in found for part, path in own if part in parts])
+
+    def _part_folders(self, folder: str) -> dict[int, str]:
+        names = (name for name in Location(self.spark, folder).names() if name.startswith("part="))
+        return {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, kind: str, path: str) -> None:
+        divided = rows.selectExpr("*", f"{self._part} AS part").hint("rebalance", "part")
+        divided.write.partitionBy("part").parquet(path)
+
+
 class UpsertTable(VersionedTable):
     """A table in which an appended row replaces the earlier one with its (non-null) key.
 
