@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from liftworks.cli import batch, streams
 from liftworks.cli.options import Call, ChecksFailed, Command
-from liftworks.session import STREAMING_SETTINGS, build_session
+from liftworks.session import build_session
 
 COMMANDS = {
     name.replace("_", "-"): member
@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. The exit status is 1 if checks fail or an input is missing."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = spark or build_session(settings={**STREAMING_SETTINGS, **dict(args.conf)})
+    spark = spark or build_session(settings=dict(args.conf))
     try:
         args.run(Call(spark, args))
     except (ChecksFailed, FileNotFoundError) as failure:

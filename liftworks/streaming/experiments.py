@@ -1,13 +1,8 @@
-"""Experiments, kept current while assignments and purchases arrive in any order.
-
-A join of two streams would pair every assignment of a shared id with each of its purchases, and
-could not expire them. These jobs keep such events in a table instead, and revisit only the users
-that a batch touches.
-"""
+"""Experiments, kept current while assignments and purchases arrive in any order."""
 
 from pyspark.sql import DataFrame
 
-from liftworks.functions.expressions import derive, named
+from liftworks.functions.expressions import derive, named, text
 from liftworks.functions.utc import SECONDS_PER_HOUR, period_number
 from liftworks.operators.common.keys import candidates, join_null_safe
 from liftworks.operators.experiments import outcomes
@@ -20,11 +15,10 @@ from liftworks.operators.experiments.significance import (
 )
 from liftworks.session import materialize
 from liftworks.sources import schemas
-from liftworks.sources.tables import UpsertTable, VersionedTable
+from liftworks.sources.tables import DividedTable, UpsertTable, VersionedTable
 from liftworks.streaming.runner import LiveTable, StreamRun
 
 _COUNTS = "experiment_id string, " + ", ".join(f"{name} bigint" for name in PAIR_COUNTS)
-_ACTIVITY = "user_id string, experiment_id string, variant string, times bigint, converts boolean"
 _ALERTS = (
     "experiment_id string, previous_decision string, decision string, p_value double,"
     " raised_at timestamp"
@@ -34,6 +28,9 @@ _MATCHES = (
     " assigned_at timestamp, converted_at timestamp"
 )
 
+# The assignments of a shared id are dealt over this many keys of the state.
+_LANES = 8
+
 
 class ExperimentMonitor:
     """Publishes ``decisions`` after every batch, and appends to ``alerts`` when one changes."""
@@ -43,55 +40,41 @@ class ExperimentMonitor:
             return VersionedTable(events.sparkSession, f"{run.output}/{name}", schema)
 
         self._events, self._run, self._rules = events, run, rules
-        self._activity = table("user_activity", _ACTIVITY)
         self._counts = table("experiment_counts", _COUNTS)
         self.decisions = table("decisions", f"{_COUNTS}, p_value double, decision string")
         self.alerts = table("alerts", _ALERTS)
 
     def start(self) -> LiveTable:
-        return self._run.start_exactly_once(self._events, self._advance, self.decisions)
+        return self._run.start_exactly_once(self._gains(), self._advance, self.decisions, "append")
 
     def _advance(self, batch: DataFrame, version: int) -> None:
         """Take each table to ``version``, skipping those that got there before a stop."""
-        if self._activity.version() != version:
-            self._activity.compact_if_due()
-            self._activity.append(self._summarize(batch), version)
+        counts = materialize(self._new_counts(batch))
         if self._counts.version() != version:
-            self._counts.replace(self._new_counts(version), version)
+            self._counts.replace(counts, version)
         decisions = decide(self._counts.read(), self._rules)
         if version > 1 and self.alerts.version() != version:
             self.alerts.append(self._changes_in(decisions), version)
         self.decisions.replace(decisions, version)
 
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        """A row per user and arm, and one per user who converts; a shared id brings no more."""
-        assigned = outcomes.assignments(batch).groupBy("user_id", *outcomes.ARM)
-        converted = outcomes.converters(batch, self._rules.conversion_event)
-        return assigned.agg(*named(times="count(*)", converts="false")).unionByName(
-            converted.toDF("user_id", "converts"), allowMissingColumns=True
+    def _gains(self) -> DataFrame:
+        """A stream of what each event adds to its arm. Spark's state joins assignments to first
+        conversions by key, so an assignment converts in the batch that brings the later of the two,
+        and no batch reads more of the past than its own users'."""
+        assigned = outcomes.assignments(self._events)
+        converts = self._events.where(f"event_type = {text(self._rules.conversion_event)}")
+        lane = f"pmod(hash(event_id), {_LANES}) AS lane"
+        first_conversions = converts.selectExpr("user_id", lane).distinct().drop("lane").distinct()
+        converted = assigned.selectExpr("user_id", lane, *outcomes.ARM).join(
+            derive(first_conversions, lane=f"explode(sequence(0, {_LANES - 1}))"), ["user_id", "lane"]
         )
-
-    def _new_counts(self, version: int) -> DataFrame:
-        """An assignment converts in the batch that brings the later of the two events."""
-        activity = derive(self._activity.changes(version - 1, version), is_new="true")
-        if version > 1:
-            earlier = candidates(self._activity.read(version - 1), activity, ["user_id"])
-            activity = activity.unionByName(derive(earlier, is_new="false"))
-        touched = derive(
-            activity,
-            is_converted="bool_or(converts) OVER (PARTITION BY user_id)",
-            was_converted="bool_or(converts AND NOT is_new) OVER (PARTITION BY user_id)",
-        )
-        gains = (
-            touched.where("NOT converts")
-            .groupBy(*outcomes.ARM)
-            .agg(
-                *named(
-                    users="sum(if(is_new, times, 0))",
-                    conversions="sum(if(is_converted AND (is_new OR NOT was_converted), times, 0))",
-                )
-            )
+        return assigned.selectExpr(*outcomes.ARM, "1 AS users", "0 AS conversions").union(
+            converted.selectExpr(*outcomes.ARM, "0", "1")
         )
+
+    def _new_counts(self, batch: DataFrame) -> DataFrame:
+        sums = named(users="sum(users)", conversions="sum(conversions)")
+        gains = batch.groupBy(*outcomes.ARM).agg(*sums)
         return (
             side_by_side(gains, rules=self._rules)
             .unionByName(self._counts.read())
@@ -119,13 +102,15 @@ class ExperimentMonitor:
 def match_conversions(events: DataFrame, run: StreamRun, window_hours: int = 168) -> LiveTable:
     """Upsert into ``conversions`` the assignments that a purchase follows within the window.
 
-    A later batch can add a match or bring its time forward, but can never take it away. So it is
-    enough to revisit a user's periods of the window's length next to those with a new event.
+    A join of two streams would pair every assignment of a shared id with each of its purchases, so
+    these events are kept in a table instead, divided into periods of the window's length. A later
+    batch can add a match or bring its time forward, but can never take it away. So a batch reads
+    only the periods next to those of its own events, however long the history is.
     """
     spark = events.sparkSession
-    history = VersionedTable(spark, f"{run.output}/assignments_and_purchases", schemas.RAW_EVENTS)
     matches = UpsertTable(spark, f"{run.output}/conversions", _MATCHES, ["event_id"])
     period = period_number("event_ts", window_hours * SECONDS_PER_HOUR)
+    history = DividedTable(spark, f"{run.output}/events_by_period", schemas.RAW_EVENTS, period)
 
     def match(batch: DataFrame, version: int) -> None:
         if history.version() != version:
@@ -136,7 +121,8 @@ def match_conversions(events: DataFrame, run: StreamRun, window_hours: int = 168
             nearby = touched.selectExpr(
                 "user_id", f"explode(sequence({period} - 1, {period} + 1)) AS period"
             )
-            earlier = derive(history.read(version - 1), period=period)
+            periods = {own + step for own in history.parts_changed_by(version) for step in (-1, 0, 1)}
+            earlier = derive(history.read_parts(periods, version - 1), period=period)
             earlier = materialize(candidates(earlier, nearby, ["user_id", "period"]))
             touched = touched.unionByName(earlier.drop("period"))
         matches.upsert(outcomes.timely_conversions(touched, window_hours), version)

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from liftworks.functions.expressions import derive, named
+from liftworks.session import STREAMING_SETTINGS, settings_for_now
 from liftworks.sources.files import Location
 from liftworks.sources.tables import VersionedTable
 
+Handler = Callable[[DataFrame, int], object]
+
 
 def group_and_mark_new(stream: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
     """Aggregate a stream by key; ``is_new`` holds in the batch in which a group first appears.
@@ -55,25 +58,25 @@ class StreamRun:
         return self.progress or f"{self.output}/progress"
 
     def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], table: VersionedTable
+        self, stream: DataFrame, handle: Handler, table: VersionedTable, mode: str = "update"
     ) -> LiveTable:
         """Call ``handle(rows, version)`` for every batch; after a stop, again for the last one."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode("update")
+        writer = (
+            stream.writeStream.outputMode(mode)
             .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
             .foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
-            .start()
         )
-        return LiveTable(query, table)
+        with settings_for_now(stream.sparkSession, STREAMING_SETTINGS):
+            return LiveTable(writer.start(), table)
 
     def start_exactly_once(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], table: VersionedTable
+        self, stream: DataFrame, handle: Handler, table: VersionedTable, mode: str = "update"
     ) -> LiveTable:
         """Like ``start``, for a handler whose last act is to write that version of ``table``."""
         mismatch = f"the progress in {self.progress_folder} is not that of {table.location.path}"
-        if table.version() and not Location(table.spark, self.progress_folder).names():
+        if table.version() and not Location(table.spark, f"{self.progress_folder}/offsets").names():
             raise ValueError(mismatch)
 
         def unless_published(rows: DataFrame, version: int) -> None:
@@ -86,4 +89,4 @@ class StreamRun:
             else:
                 raise ValueError(mismatch)
 
-        return self.start(stream, unless_published, table)
+        return self.start(stream, unless_published, table, mode)

@@ -1,9 +1,12 @@
 """Streams equal their batch jobs, whatever the batches, stops and restarts."""
 
 import os
+from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from liftworks.operators.experiments.significance import DecisionRules
 from liftworks.plans.ingest import Collector
@@ -13,7 +16,7 @@ from liftworks.sources.event_table import EventTable
 from liftworks.sources.files import Location
 from liftworks.streaming import behavior, experiments, ingest
 from liftworks.streaming.runner import StreamRun
-from tests.building import arm, event, log_of, stopped_at, tuples, write_table
+from tests.building import arm, assigned, at, event, log_of, stopped_at, tuples, write_table
 from tests.comparison import assert_matches_sql, connect
 from tests.row_by_row import as_outcome, one_by_one
 
@@ -71,7 +74,7 @@ def shuffled_log(spark, odd_dir):
         (behavior.track_journeys, "user_journey", 2),
         (behavior.track_funnel, "funnel_mart", 3),
         (behavior.track_hours, "stream_hourly_events", 2),
-        (monitor, "stream_experiment_monitor", 5),
+        (monitor, "stream_experiment_monitor", 3),
         (experiments.match_conversions, "stream_conversions", 3),
     ],
     ids=["journeys", "funnel", "hours", "monitor", "conversions"],
@@ -145,12 +148,32 @@ def test_a_changed_decision_raises_one_alert(spark, tmp_path, output):
         monitors.append(experiments.ExperimentMonitor(events, StreamRun(output), rules))
         return monitors[-1].start()
 
-    run_with_a_stop(Inbox(spark, tmp_path, schemas.RAW_EVENTS), batches, start, stop_after_write=6)
+    run_with_a_stop(Inbox(spark, tmp_path, schemas.RAW_EVENTS), batches, start, stop_after_write=4)
     assert tuples(monitors[-1].alerts.read(), "previous_decision", "decision") == [
         ("DO NOT SHIP", "SHIP"), ("INCONCLUSIVE", "DO NOT SHIP"),
     ]
 
 
+@pytest.mark.parametrize("job", [monitor, experiments.match_conversions])
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, output, monkeypatch, job):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 50)
+    inbox = Inbox(spark, tmp_path, schemas.RAW_EVENTS)
+    load, rows_read = DataFrameReader.load, Counter()
+    for week in range(6):
+        users = [(f"{week}-{n}", ("control", "treatment")[n % 2]) for n in range(20)]
+        assignments = [assigned(user, "a", variant, at(weeks=week)) for user, variant in users]
+        inbox.deliver(assignments + [event(user, "purchase", at(weeks=week)) for user, _ in users])
+
+    def counted_load(*arguments, **options):
+        rows = load(*arguments, **options)
+        rows_read[len(list(Path(output).glob("progress/commits/[0-9]*")))] += rows.count()
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "load", counted_load)
+    job(inbox.stream(), StreamRun(output)).wait()
+    assert 0 < rows_read[5] == rows_read[2]
+
+
 def test_a_running_stream_follows_an_event_table(spark, tmp_path, output):
     history = write_table(tmp_path / "old.parquet", schemas.RAW_EVENTS, [event("a", "page_view")])
     table = EventTable(spark, str(tmp_path / "events"), history)
