@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from liftworks.functions.expressions import derive
 from liftworks.operators.experiments.assignment import missing_assignment_events
 from liftworks.operators.experiments.definitions import check_definitions
 from liftworks.operators.experiments.outcomes import assignments
@@ -14,6 +15,7 @@ from liftworks.plans.outputs import warn_about
 from liftworks.session import materialize
 from liftworks.sources import schemas
 from liftworks.sources.event_table import EventTable
+from liftworks.sources.scratch import store
 from liftworks.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,8 @@ class Collector:
 
     def collect(self, requests: DataFrame) -> DataFrame:
         """Handle requests and return the appended events, each with the request that brought it."""
+        self.rejected.compact_if_due()
+        self.receipts.compact_if_due()
         checked = materialize(request_ops.check_requests(requests))
         self.rejected.append_new(request_ops.rejections(checked), ["request_id"])
         version = self.table.next_version()
@@ -78,10 +82,15 @@ def load_events(loads: DataFrame, table: EventTable, output: str) -> LoadReport:
 def enrol_users(users: DataFrame, definitions: DataFrame, table: EventTable) -> DataFrame:
     """Log an assignment for every user and valid experiment that has none, and return those."""
     faults = check_definitions(definitions).where("status != 'valid'")
-    warn_about(faults.select("experiment_id", "status"), log, "invalid definitions are ignored")
+    warn_about(faults.select("experiment_id", "status"), log, "invalid definition is ignored")
     version = table.next_version()
     logged = assignments(table.ever_stored())
-    return table.store(missing_assignment_events(users, definitions, logged), version)
+    events = store(missing_assignment_events(users, definitions, logged))
+    # Clients choose their own ids, so one may have taken an id that is derived here.
+    while not (taken := store(table.stored_ids(events))).isEmpty():
+        renamed = events.join(derive(taken, other="md5(event_id)"), "event_id", "left")
+        events = store(derive(renamed, event_id="coalesce(other, event_id)").drop("other"))
+    return table.store(events, version)
 
 
 def _count_each(*tables: DataFrame) -> tuple[int, ...]:

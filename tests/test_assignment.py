@@ -113,3 +113,12 @@ def test_stopped_enrolment_logs_no_pair_twice(spark, table, caplog, afterwards):
     assert tuples(audit.groupBy("status").count()) == [("incomplete", 1), ("match", 19)]
     assert table.read().dropna().count() == 20
     assert "broken: bad_weights" in caplog.text
+
+
+def test_enrolment_avoids_an_id_that_a_client_took(spark, table, tmp_path):
+    definitions, users = definitions_of(spark, a=HALVES), users_of(spark, 2)
+    elsewhere = enrol_users(users, definitions, EventTable(spark, str(tmp_path / "elsewhere")))
+    taken = min(tuples(elsewhere, "event_id"))
+    table.store(log_of(spark, (*taken, *assigned("client", "b", "x")[1:])))
+    enrol_users(users, definitions, table)
+    assert len(set(tuples(table.read(), "event_id"))) == table.read().count() == 3

@@ -92,6 +92,13 @@ def test_experiments_without_both_arms_are_reported(spark, caplog):
     assert "b: control,treatment" in caplog.text
 
 
+def test_every_skipped_experiment_is_reported(spark, caplog):
+    names = [f"lonely{number}" for number in range(25)]
+    with caplog.at_level(logging.WARNING):
+        analyze_events(log_of(spark, *(row for name in names for row in arm(name, "control", 1, 0))))
+    assert [name for name in names if f"{name}: treatment" not in caplog.text] == []
+
+
 def test_rules_choose_arms_event_and_thresholds(spark):
     signups = [event(f"a-new-{number}", "signup") for number in range(15)]
     log = log_of(spark, *arm("a", "old", 20, 2), *arm("a", "new", 20, 0), *signups)
