@@ -9,6 +9,8 @@ from liftworks.cli.options import Call, ChecksFailed, command
 from liftworks.operators.behavior.estimates import rolling_users
 from liftworks.plans import (
     analysis,
+    catalog,
+    compaction,
     custom_sql,
     full_runs,
     incremental,
@@ -21,6 +23,7 @@ from liftworks.plans.export import export_summary, gate_documents
 from liftworks.plans.outputs import publish
 from liftworks.queries.catalog import QUERIES
 from liftworks.sources import readers, schemas
+from liftworks.sources.event_table import EventTable
 
 _SHOWN_ROWS = 50
 
@@ -36,6 +39,18 @@ def _require_passed(results: DataFrame, what: str) -> None:
     print(f"All {what} passed.")
 
 
+def _deliver(result: DataFrame, call: Call, name: str) -> None:
+    if call.args.output:
+        publish(result, call.args.output, name)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
+def _print_superseded(table: EventTable) -> None:
+    for folder in table.superseded():
+        print(f"No longer read: {folder}")
+
+
 def _print_reports(reports: DataFrame) -> None:
     for row in reports.toLocalIterator():
         print(row.report, end="\n\n")
@@ -62,13 +77,45 @@ def enrol(call: Call) -> None:
     print(f"Logged {logged.count()} assignments.")
 
 
-@command(opt.TABLE, {"--retention-days": {"type": int, "default": 30, "metavar": "N"}})
+@command(opt.TABLE, opt.RETENTION)
 def archive(call: Call) -> None:
     """Move old events from the live table to its archive."""
     table = call.table()
     print(f"Cutoff: {retention.archive_events(table, call.args.retention_days)}")
-    for folder in table.superseded():
-        print(f"No longer read: {folder}")
+    _print_superseded(table)
+
+
+@command(opt.TABLE)
+def compact(call: Call) -> None:
+    """Merge the live table's small files into few large ones per event date and type."""
+    table = call.table()
+    report = compaction.compact_events(table)
+    print(f"Before: {report.events_before} events in {report.files_before} files.")
+    print(f"After: {report.events_after} events in {report.files_after} files.")
+    _print_superseded(table)
+
+
+@command(
+    opt.SOURCE,
+    opt.BODY_LINES,
+    opt.location("--loads", "Parquet files of typed events"),
+    opt.TABLE,
+    opt.OUTPUT,
+    opt.RETENTION,
+)
+def archive_and_ingest(call: Call) -> None:
+    """Apply retention, then collect requests and load events; no archived event comes back."""
+    loads = readers.read_files(call.spark, call.args.loads, schemas.EVENT_LOADS)
+    days = full_runs.archive_and_ingest(
+        call.requests(), loads, call.table(), call.args.output, call.args.retention_days
+    )
+    publish(days, call.args.output, "stored_by_day")
+
+
+@command(opt.TABLE, opt.OUTPUT, {"--database": {"required": True, "metavar": "NAME"}})
+def publish_catalog(call: Call) -> None:
+    """Rebuild the marts, and name them and the staging view in the session's catalog."""
+    catalog.publish_models(call.table(), call.args.output, call.args.database)
 
 
 @command(opt.EVENTS, opt.OUTPUT)
@@ -77,11 +124,16 @@ def transform(call: Call) -> None:
     marts.build_models(call.events(), call.args.output)
 
 
-@command({"statement": {}}, opt.EVENTS, opt.location("--marts", "the output folder of transform"))
+@command(
+    {"statement": {}},
+    opt.EVENTS,
+    opt.location("--marts", "the output folder of transform"),
+    opt.RESULT,
+)
 def sql(call: Call) -> None:
     """Run a Spark SQL query over the staging view and the marts."""
     marts.open_models(call.events(), call.args.marts)
-    call.spark.sql(call.args.statement).show(_SHOWN_ROWS, truncate=False)
+    _deliver(call.spark.sql(call.args.statement), call, "result")
 
 
 @command(opt.EVENTS, opt.OUTPUT)
@@ -131,9 +183,13 @@ def export(call: Call) -> None:
     opt.OUTPUT,
 )
 def gate(call: Call) -> None:
-    """Check summary documents; fails if one breaks a rule."""
+    """Say what is wrong with each summary document, or what it decides; fails on any fault."""
     documents = readers.read_documents(call.spark, call.args.source, call.args.format)
-    _require_passed(gate_documents(documents, call.args.output), "documents")
+    verdicts = gate_documents(documents, call.args.output, report=True)
+    for row in verdicts.toLocalIterator():
+        print(f"Document {row.document_id}", row.headline, row.findings, sep="\n")
+    print(f"Violations were written to {call.args.output}/violations")
+    _require_passed(verdicts.select("document_id", "passed", "error_count"), "documents")
 
 
 @command(opt.SOURCE, opt.TABLE, opt.OUTPUT, opt.RULES)
@@ -177,12 +233,8 @@ def score_propensity(call: Call) -> None:
 @command(
     {"name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"}},
     opt.location("--data", "a folder with the input tables as NAME.parquet"),
-    {"--output": {"metavar": "PATH", "help": "write the result to PATH/NAME; default: show it"}},
+    opt.RESULT,
 )
 def query(call: Call) -> None:
     """Run a ready-made query on a data folder."""
-    result = QUERIES[call.args.name](call.spark, call.args.data)
-    if call.args.output:
-        publish(result, call.args.output, call.args.name)
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+    _deliver(QUERIES[call.args.name](call.spark, call.args.data), call, call.args.name)

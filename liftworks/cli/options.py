@@ -24,6 +24,7 @@ EVENTS = location("--table", "an event table, or Parquet files of events")
 TABLE = {
     **location("--table", "the event table; created if absent"),
     "--history": {"metavar": "PATH", "help": "Parquet events that a new table starts as"},
+    "--archive": {"metavar": "PATH", "help": "a new table's archive; default: TABLE/archive"},
 }
 OUTPUT = location("--output", "the folder for the job's results")
 SOURCE = {
@@ -36,6 +37,8 @@ BODY_LINES = {
         "help": "read the source as text with one request body per line, sent to this endpoint",
     }
 }
+RETENTION = {"--retention-days": {"type": int, "default": 30, "metavar": "N"}}
+RESULT = {"--output": {"metavar": "PATH", "help": "write the whole result here; default: show it"}}
 USERS = location("--users", "Parquet files of user profiles")
 DEFINITIONS = location("--definitions", "experiment definitions, as Parquet or as JSON Lines")
 RULES = {
@@ -65,10 +68,11 @@ class Call:
         return readers.read_events(self.spark, self.args.table)
 
     def event_stream(self) -> DataFrame:
-        return readers.stream_events(self.spark, self.args.table, self.args.files_per_batch)
+        progress = self.stream_run().progress_folder
+        return readers.stream_events(self.spark, self.args.table, self.args.files_per_batch, progress)
 
     def table(self) -> EventTable:
-        return EventTable(self.spark, self.args.table, self.args.history)
+        return EventTable(self.spark, self.args.table, self.args.history, self.args.archive)
 
     def source(self, schema: str) -> DataFrame:
         return readers.read_files(self.spark, self.args.source, schema, self.args.format)

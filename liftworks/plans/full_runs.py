@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from liftworks.functions.expressions import named
+from liftworks.functions.utc import utc_date
 from liftworks.operators.common.keys import join_null_safe
 from liftworks.operators.experiments.outcomes import arm_counts
 from liftworks.operators.experiments.significance import (
@@ -10,10 +12,13 @@ from liftworks.operators.experiments.significance import (
     decide,
     side_by_side,
 )
+from liftworks.operators.ingest.loads import loadable_events
+from liftworks.operators.ingest.requests import accepted_events, check_requests
 from liftworks.plans.analysis import Analysis, analyze_arms, write_reports
 from liftworks.plans.export import export_summary, gate_documents
 from liftworks.plans.ingest import Collector, load_events
 from liftworks.plans.marts import build_models
+from liftworks.plans.retention import archive_events
 from liftworks.session import materialize, work_folder
 from liftworks.sources.event_table import EventTable
 from liftworks.sources.readers import read_documents
@@ -49,3 +54,40 @@ def collect_and_export(requests: DataFrame, collector: Collector, output: str) -
     export_summary(events, output, arms=arms)
     decisions = decide(side_by_side(arms)).select("experiment_id", "decision")
     return join_null_safe(arms, decisions, ["experiment_id"], "left")
+
+
+def archive_and_ingest(
+    requests: DataFrame, loads: DataFrame, table: EventTable, output: str, retention_days: int = 30
+) -> DataFrame:
+    """Apply retention, then collect and load; fails if an archived event is live afterwards.
+
+    Returns for each store and day its events, those among them that were ``appended``, and the
+    arrivals that were dropped because they carried the id of one of them.
+    """
+    archive_events(table, retention_days)
+    before = table.version() or 0
+    Collector(table, output).collect(requests)
+    load_events(loads, table, output)
+    live, archived = table.read(), table.read_archive()
+    if returned := live.join(archived, "event_id", "left_semi").count():
+        raise RuntimeError(f"{returned} archived events are live in {table.location.path}")
+
+    def marks(events: DataFrame, appended: int, dropped: int) -> DataFrame:
+        return events.selectExpr("event_id", f"{appended} AS new", f"{dropped} AS dropped")
+
+    # Every arrival counts as dropped, and the one that was appended takes its mark back.
+    arrivals = (
+        marks(accepted_events(check_requests(requests)), 0, 1)
+        .union(marks(loadable_events(loads), 0, 1))
+        .union(marks(table.changes(before, table.version()), 1, -1))
+        .groupBy("event_id")
+        .agg(*named(new="sum(new)", dropped="sum(dropped)"))
+    )
+    stored = live.selectExpr("event_id", "'live' AS store", f"{utc_date('event_ts')} AS event_date")
+    stored = stored.union(archived.selectExpr("event_id", "'archive'", "event_date"))
+    counts = named(
+        event_count="count(*)",
+        appended="coalesce(sum(new), 0)",
+        resends_dropped="coalesce(sum(dropped), 0)",
+    )
+    return stored.join(arrivals, "event_id", "left").groupBy("store", "event_date").agg(*counts)

@@ -4,18 +4,22 @@ Such a table takes the version number of the event table that it reflects. Its r
 are thus published in one step, and no event is merged twice or missed.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftworks.operators.behavior.estimates import daily_sketches, merge_sketches
+from liftworks.operators.behavior.estimates import daily_sketches, merge_sketches, rolling_users
 from liftworks.operators.behavior.journeys import merge_journeys, user_journeys
 from liftworks.operators.common.keys import candidates
+from liftworks.plans.outputs import publish, warn_about
 from liftworks.session import materialize
 from liftworks.sources import schemas
 from liftworks.sources.event_table import EventTable
 from liftworks.sources.tables import UpsertTable
 
+log = logging.getLogger(__name__)
+
 
 def journey_table(spark: SparkSession, output: str) -> UpsertTable:
     """The journey mart in the form that is updated in place, at ``output/user_journeys``."""
@@ -34,6 +38,25 @@ def update_daily_sketches(events: EventTable, output: str) -> UpsertTable:
     return _catch_up(sketches, events, daily_sketches, merge_sketches)
 
 
+def check_daily_sketches(sketches: DataFrame, events: DataFrame, output: str) -> DataFrame:
+    """Compare stored sketches with a rebuild from ``events``, and report the figures that differ.
+
+    Event counts must be equal, and users may be off by 5% or by 2. The others are logged and
+    written to ``output/sketch_differences``.
+    """
+    key = ["event_type", "event_date"]
+    stored, rebuilt = (
+        rolling_users(own).unpivot(key, None, "figure", name)
+        for name, own in (("stored", sketches), ("rebuilt", daily_sketches(events)))
+    )
+    allowed = "if(figure = 'event_count', 0, greatest(0.05 * rebuilt, 2))"
+    compared = stored.join(rebuilt, [*key, "figure"], "full")
+    apart = compared.where(f"(abs(stored - rebuilt) <= {allowed}) IS NOT TRUE")
+    differences = publish(apart, output, "sketch_differences")
+    warn_about(differences, log, "stored figure differs from a rebuild")
+    return differences
+
+
 def _catch_up(
     table: UpsertTable,
     events: EventTable,

@@ -45,12 +45,17 @@ EXPECTATIONS = {
 }
 
 
-def build_models(events: DataFrame, output: str) -> Models:
-    """Rebuild the marts under ``output``, and make every model a view for ``spark.sql``."""
+def write_marts(events: DataFrame, output: str) -> list[DataFrame]:
+    """Rebuild the ``MARTS`` under ``output``."""
     journeys = publish(user_journeys(events), output, "fct_user_journey")
     funnel = publish(mart_funnel(step_counts(journeys)), output, "fct_funnel")
     results = publish(arm_results(events, journeys), output, "fct_experiment_results")
-    return _as_views(events, [journeys, funnel, results])
+    return [journeys, funnel, results]
+
+
+def build_models(events: DataFrame, output: str) -> Models:
+    """Rebuild the marts under ``output``, and make every model a view for ``spark.sql``."""
+    return _as_views(events, write_marts(events, output))
 
 
 def open_models(events: DataFrame, output: str) -> Models:

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftworks.functions.expressions import named, text
+from liftworks.functions.expressions import derive, named, text
 from liftworks.functions.utc import utc_date
 from liftworks.operators.ingest import loads, requests
+from liftworks.plans.compaction import compact_events
+from liftworks.plans.full_runs import archive_and_ingest
 from liftworks.plans.ingest import Collector, enrol_users, load_events
 from liftworks.plans.retention import archive_events
 from liftworks.queries.workspace import Workspace
+from liftworks.sources.event_table import EventTable
 from liftworks.sources.readers import read_table
 from liftworks.sources.schemas import EVENT_COLUMNS
 from liftworks.vocabulary import BATCH_ENDPOINT, SINGLE_ENDPOINT
@@ -96,3 +99,20 @@ def archive_old_events(spark: SparkSession, data_dir: str) -> DataFrame:
     live = table.read().selectExpr("'live' AS store", f"{utc_date('event_ts')} AS event_date")
     archived = table.read_archive().selectExpr("'archive' AS store", "event_date")
     return live.union(archived).groupBy("store", "event_date").agg(*named(event_count="count(*)"))
+
+
+def ingest_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive, collect and load, and count stored, new and resent events per store and day."""
+    work = Workspace(spark, data_dir)
+    arrivals = work.read("ingest_requests"), work.read("event_loads")
+    return archive_and_ingest(*arrivals, work.event_table(), work.output)
+
+
+def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a log that lies in files by day of arrival, and list each event with its new file."""
+    work = Workspace(spark, data_dir)
+    as_arrived = derive(work.read("raw_events"), day=utc_date("ingested_at")).hint("rebalance", "day")
+    as_arrived.write.partitionBy("day").parquet(f"{work.output}/arrivals")
+    table = EventTable(spark, f"{work.output}/events", f"{work.output}/arrivals")
+    compact_events(table)
+    return derive(table.read(), data_file="input_file_name()")

@@ -1,18 +1,22 @@
 """The staging view, the marts and the runs that maintain them."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftworks.functions.expressions import named, text
+from liftworks.operators.behavior.estimates import rolling_users
 from liftworks.operators.behavior.funnels import event_funnel
 from liftworks.operators.behavior.journeys import user_journeys
 from liftworks.operators.behavior.staging import stage_events
 from liftworks.operators.experiments.outcomes import arm_results, assignment_outcomes
+from liftworks.plans.catalog import publish_models
 from liftworks.plans.custom_sql import EXAMPLE_PROJECT, run_project
-from liftworks.plans.incremental import update_journeys
+from liftworks.plans.incremental import check_daily_sketches, update_daily_sketches, update_journeys
 from liftworks.plans.ingest import load_events
-from liftworks.plans.marts import build_and_check_models, build_models
+from liftworks.plans.marts import Models, build_and_check_models, build_models
+from liftworks.plans.outputs import publish, published
 from liftworks.queries.workspace import Workspace
 from liftworks.sources.readers import read_table
 
@@ -60,7 +64,29 @@ def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view and the three marts, and measure what was published."""
     work = Workspace(spark, data_dir)
-    models = build_models(work.event_log(), work.output)
+    return _measure(build_models(work.event_log(), work.output))
+
+
+def publish_catalog_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models by name, load, publish again, and measure what other sessions see."""
+    work = Workspace(spark, data_dir)
+    table, database = work.event_table(), f"liftworks_{uuid.uuid4().hex}"
+
+    def seen(stage: str) -> DataFrame:
+        reader = spark.newSession()
+        measured = _measure({model: reader.table(f"{database}.{model}") for model in _CONTROL_TOTALS})
+        publish(measured.selectExpr(f"{text(stage)} AS stage", "*"), work.output, stage)
+        return published(spark, work.output, stage)
+
+    publish_models(table, work.output, database)
+    stages = seen("published")
+    load_events(work.read("event_loads"), table, work.output)
+    stages = stages.union(seen("loaded"))
+    publish_models(table, work.output, database)
+    return stages.union(seen("rebuilt"))
+
+
+def _measure(models: Models) -> DataFrame:
     measurements = (
         models[model].agg(
             *named(
@@ -94,3 +120,14 @@ def journey_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     update_journeys(table, work.output)
     load_events(work.read("event_loads"), table, work.output)
     return update_journeys(table, work.output).read()
+
+
+def rolling_users_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily user sketches, merge new loads into them, and check them against a rebuild."""
+    work = Workspace(spark, data_dir)
+    table = work.event_table()
+    update_daily_sketches(table, work.output)
+    load_events(work.read("event_loads"), table, work.output)
+    sketches = update_daily_sketches(table, work.output).read()
+    check_daily_sketches(sketches, table.read(), work.output)
+    return rolling_users(sketches)

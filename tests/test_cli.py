@@ -41,8 +41,11 @@ def test_from_loads_to_a_checked_summary(run):
     assert run("update-journeys --table @events --output @out")[0] == 0
     assert run("update-rolling-users --table @events --output @out")[0] == 0
     assert run("export --table @events --output @site")[0] == 0
-    assert run("gate --source @site --output @out")[0] == 0
-    assert "No longer read" in run("archive --table @events")[1]
+    status, said = run("gate --source @site --output @out")
+    assert status == 0 and "Experiment a: SHIP (p=0.0004)" in said and "out/violations" in said
+    assert "After: 480 events in 4 files" in run("compact --table @events")[1]
+    assert run("publish-catalog --table @events --output @out --database shop")[0] == 0
+    assert "event_date=2025-03-03" in run("archive --table @events")[1]
 
 
 def test_full_runs(run, tmp_path):
@@ -57,6 +60,15 @@ def test_full_runs(run, tmp_path):
     assert json.loads((tmp_path / "out" / "summary.json").read_text())["funnel"][0]["users"] == 201
 
 
+def test_archived_events_stay_in_an_archive_of_their_own(run, spark, tmp_path):
+    write_table(tmp_path / "requests" / "1.parquet", schemas.INGEST_REQUESTS, [])
+    places = "--table @events --history @log --archive @cold --output @out --retention-days -1"
+    assert run(f"archive-and-ingest --source @requests --loads @loads {places}")[0] == 0
+    (day,) = published(spark, f"{tmp_path}/out", "stored_by_day").drop("event_date").collect()
+    assert tuple(day) == ("archive", 480, 0, 480)
+    assert list((tmp_path / "cold").rglob("*.parquet"))
+
+
 def test_faults_end_in_failure(run, tmp_path):
     without_views = as_load([event("u1", "signup")])
     write_table(tmp_path / "bad" / "1.parquet", schemas.EVENT_LOADS, without_views)
