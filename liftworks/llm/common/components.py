@@ -6,7 +6,7 @@ Both steps are an aggregate and a join, so a node with very many links is never
 from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import named
-from liftworks.llm.common.scratch import Store
+from liftworks.sources.scratch import Store
 
 
 def component_roots(links: DataFrame, keep: Store) -> DataFrame:

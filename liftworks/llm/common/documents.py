@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftworks.llm.common.arrays import list_parts, offsets_of
-from liftworks.operators.common.keys import fits_broadcast
+from liftworks.operators.common.keys import broadcast_if_small
 from liftworks.operators.common.skew import spread_if_small
 
 
@@ -40,8 +40,7 @@ def matching(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     pairs = chosen.select(F.col("doc_id").alias("id"), F.col("digest").alias("text_digest"))
     same_id = docs["doc_id"].eqNullSafe(pairs["id"])
     same_text = text_digest(docs["text"]) == pairs["text_digest"]
-    side = F.broadcast(pairs) if fits_broadcast(pairs) else pairs
-    return docs.join(side, same_id & same_text, how)
+    return docs.join(broadcast_if_small(pairs), same_id & same_text, how)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftworks.functions.expressions import derive
-from liftworks.llm.common.scratch import Store, store
+from liftworks.sources.scratch import Store, store
 
 # ``monotonically_increasing_id`` counts rows in this many low bits, and partitions above them.
 _ROW_BITS = 33

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from liftworks.functions.expressions import derive, named
 from liftworks.llm.common import arrays
 from liftworks.llm.common.documents import matching, text_digest, texts_of
-from liftworks.llm.common.scratch import store, temporary_tables
 from liftworks.llm.common.tasks import Columns, map_chunks
 from liftworks.llm.filters.noisy_or import SentenceModel, split_sentences
+from liftworks.sources.scratch import store, temporary_tables
 
 THRESHOLD = 0.5
 

@@ -17,8 +17,8 @@ from liftworks.llm.common import arrays
 from liftworks.llm.common.documents import Words, texts_of
 from liftworks.llm.common.frequent import FrequentWords
 from liftworks.llm.common.numbering import keyed, numbered
-from liftworks.llm.common.scratch import store, temporary_tables, write_table
 from liftworks.llm.common.tasks import Columns, map_chunks
+from liftworks.sources.scratch import store, temporary_tables, write_table
 
 # No word is empty, so this cannot be mistaken for one.
 _END = ""

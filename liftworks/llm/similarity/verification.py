@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import derive, double, named
 from liftworks.llm.common import arrays
-from liftworks.llm.common.scratch import Store
 from liftworks.llm.common.tasks import Chunks, Columns, consecutive_groups, map_chunks, map_stream
 from liftworks.llm.similarity.bags import Bags, similarities
+from liftworks.sources.scratch import Store
 
 # On average a tile has at most this many texts, and this many elements in all.
 TILE_TEXTS = 512
