@@ -1,8 +1,9 @@
 """Weak supervision: how far to trust each rule, learned from their agreement alone.
 
 Every document is good or bad. A rule that votes is right with an accuracy of its own, independently
-of the other rules, and a rule that abstains says nothing (Dawid and Skene 1979, Ratner et al. 2016).
-Documents with the same votes are alike to this model, so it is fitted on the count of each pattern.
+of the other rules, and a rule that abstains says nothing (Dawid and Skene 1979, Ratner et al.
+2016). Documents with the same votes are alike to this model, so it is fitted on the count of each
+pattern.
 """
 
 import math

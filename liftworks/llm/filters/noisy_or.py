@@ -76,7 +76,7 @@ def _hazard(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """For each kind of cue, the offending ones with their positive weights; and the leak's hazard."""
+    """For each kind of cue, the offending ones with their weights; and the leak's hazard."""
 
     weights: list[dict[str, float]]
     leak: float = 0.0

@@ -63,8 +63,8 @@ RULES = (
 def quality_signals(docs: DataFrame) -> DataFrame:
     """``doc_id``, the ``digest`` of its text, and the counts that rules look at.
 
-    Words lie between ASCII white space, and lines are those that hold a word. Everything is computed
-    within a row, in O(n log n) for n words.
+    Words lie between ASCII white space, and lines are those that hold a word. Everything is
+    computed within a row, in O(n log n) for n words.
     """
     rows = texts_of(docs)
     for name, formula in {
@@ -78,12 +78,13 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         "sorted": """if(size(array_distinct(windows)) = size(windows), array(),
             sort_array(transform(windows, (words, start) -> struct(words, start))))""",
         "repeats": """sort_array(filter(sorted, (this, i) ->
-            this.words = get(sorted, i - 1).words OR this.words = get(sorted, i + 1).words).start)""",
+            this.words = get(sorted, i - 1).words
+            OR this.words = get(sorted, i + 1).words).start)""",
     }.items():
         rows = derive_once(rows, name, formula)
 
     # Each repeated window covers its words up to where the next one starts.
-    covered = f"transform(repeats, (start, i) -> least(get(repeats, i + 1) - start, {_WINDOW_WORDS}))"
+    covered = f"transform(repeats, (at, i) -> least(get(repeats, i + 1) - at, {_WINDOW_WORDS}))"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",

@@ -27,8 +27,9 @@ def train_toxicity(
     """Fit the sentence model to a random sample of the documents with a 0 or 1 in ``labels.toxic``.
 
     The sample has at most ``max_rows`` whole texts and ``max_bytes`` in all, up to half for each
-    label, and is the same on every run. Null labels and ids and empty texts teach nothing. Copies of
-    a text count once, as toxic if any label says so. Without toxic examples, nothing scores as toxic.
+    label, and is the same on every run. Null labels and ids and empty texts teach nothing. Copies
+    of a text count once, as toxic if any label says so. Without toxic examples, nothing scores as
+    toxic.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="max(toxic = 1)"))
     texts = texts_of(docs).withColumn("digest", text_digest(F.col("text")))
@@ -65,9 +66,9 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     """``doc_id``, the ``score`` of its whole text, ``n_sentences``, and the ``offending`` ones.
 
     Those are the sentences that score 0.5 or more, and in a document that does, at least its worst.
-    Each has its ``start`` and ``end`` in code points. Every row gives one row, whether or not its id
-    is null or repeats. A null or empty text gets the lowest score, that of the model's leak. Other
-    columns are ignored.
+    Each has its ``start`` and ``end`` in code points. Every row gives one row, whether or not its
+    id is null or repeats. A null or empty text gets the lowest score, that of the model's leak.
+    Other columns are ignored.
     """
     return _scored(texts_of(docs), model)
 
@@ -94,9 +95,9 @@ def _scored(texts: DataFrame, model: SentenceModel) -> DataFrame:
         found = np.flatnonzero(scores >= bar[doc_of])
         edges = arrays.offsets_of(pc.utf8_length(sentences).to_numpy())
         origins = edges[offsets[doc_of[found]]]
+        starts, ends = edges[found] - origins, edges[found + 1] - origins
         offending = pa.StructArray.from_arrays(
-            [edges[found] - origins, edges[found + 1] - origins, scores[found], sentences.take(found)],
-            ["start", "end", "score", "text"],
+            [starts, ends, scores[found], sentences.take(found)], ["start", "end", "score", "text"]
         )
         lists = arrays.list_column(offending, np.searchsorted(found, offsets))
         return [*chunk.select(carried.names).columns, doc_scores, np.diff(offsets), lists]

@@ -195,7 +195,8 @@ def _count_grams(layout: Broadcast[_Layout], chunk: pa.RecordBatch) -> Columns:
 
 
 def _merged_counts(parcels: Chunks) -> list[np.ndarray]:
-    """Sorted, distinct n-grams and last their counts. Memory follows the number of distinct ones."""
+    """Sorted, distinct n-grams and last their counts. Memory follows the number of distinct
+    ones."""
 
     def merge(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
         *grams, counts = map(np.concatenate, zip(*parts))

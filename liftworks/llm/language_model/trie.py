@@ -94,7 +94,8 @@ class Trie:
             n_parents, parents, context_words = branches.pop()
             taken = np.take(discounts, counts - 1, mode="clip")
             totals = np.bincount(nodes, counts)
-            contexts = Level.of(n_parents, parents, context_words, np.bincount(nodes, taken) / totals)
+            leftovers = np.bincount(nodes, taken) / totals
+            contexts = Level.of(n_parents, parents, context_words, leftovers)
             owners, labels, shares = nodes, words, (counts - taken) / totals[nodes]
             if branches:
                 # The shorter context counts a successor once for every longer one that has it.

@@ -38,8 +38,8 @@ class Bags:
         return arrays.row_sums(self.weights, self.offsets)
 
     def as_sets(self) -> list[np.ndarray]:
-        """Each bag with a hash of its own for the first, second, ... copy of an element. The Jaccard
-        similarity of these sets is the weighted Jaccard similarity of the bags."""
+        """Each bag with a hash of its own for the first, second, ... copy of an element. The
+        Jaccard similarity of these sets is the weighted Jaccard similarity of the bags."""
         copies = arrays.ranges(0, self.weights).astype(np.uint64)
         members = arrays.mix(np.repeat(self.elements, self.weights) + copies * arrays.GOLDEN_GAMMA)
         return np.split(members, np.cumsum(self.sizes))[:-1]

@@ -22,8 +22,8 @@ from liftworks.sources.scratch import Store, store, temporary_tables
 def similarity_classes(docs: DataFrame, measure: Measure) -> DataFrame:
     """A stored table with one row for each distinct ``doc_id`` and ``digest`` of a text.
 
-    It has the number of such ``rows``, and their class: its smallest id as ``class_id``, its rows as
-    ``class_size``, and whether this pair ``is_first`` in it, by id and then by digest.
+    It has the number of such ``rows``, and their class: its smallest id as ``class_id``, its rows
+    as ``class_size``, and whether this pair ``is_first`` in it, by id and then by digest.
     """
     texts = texts_of(docs)
     digested = texts.withColumn("digest", text_digest(F.col("text")))

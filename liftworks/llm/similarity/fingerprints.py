@@ -167,8 +167,8 @@ def compare_texts(
     """Compare each row's ``text`` with its other texts, such as earlier versions of a page.
 
     Returns the ``carried`` columns, ``fingerprint`` and its ``length_partition``, and for each
-    ``name: column`` of ``others`` the columns ``{name}_fingerprint``, ``near_{name}`` (likeness) and
-    ``matches_{name}``. Odd rows are treated as by ``fingerprint_documents``.
+    ``name: column`` of ``others`` the columns ``{name}_fingerprint``, ``near_{name}`` (likeness)
+    and ``matches_{name}``. Odd rows are treated as by ``fingerprint_documents``.
     """
     columns = ["text", *others.values()]
     texts = rows.select(*carried, *(whole_text(F.col(name)).alias(name) for name in columns))
@@ -178,7 +178,7 @@ def compare_texts(
         partitions = matcher.partitions(np.array(list(map(len, own))) // _HASH_CHARS)
         result = [*chunk.select(list(carried)).columns, own, partitions]
         for other in rest:
-            result += [other, list(map(likeness, own, other)), list(map(matcher.matches, own, other))]
+            result += [other, *(list(map(f, own, other)) for f in (likeness, matcher.matches))]
         return result
 
     fields = [rows.select(*carried).schema.toDDL(), "fingerprint string, length_partition int"]

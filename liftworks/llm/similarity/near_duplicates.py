@@ -65,9 +65,9 @@ def near_duplicate_classes(docs: DataFrame, shingles: Shingles = Shingles()) ->
     """``doc_id``, ``class_id``, ``class_size`` and ``kept`` for every row.
 
     A class holds all texts that a chain of links connects, and its id is its smallest ``doc_id``.
-    Exactly one row with that id is kept, also where rows repeat. A row without an id is kept only in
-    a class without any, whose ``class_id`` is null. Null, empty and blank texts are one class. Other
-    columns are ignored.
+    Exactly one row with that id is kept, also where rows repeat. A row without an id is kept only
+    in a class without any, whose ``class_id`` is null. Null, empty and blank texts are one class.
+    Other columns are ignored.
     """
     return class_per_row(similarity_classes(docs, shingles))
 
@@ -84,4 +84,5 @@ def drop_near_duplicates(docs: DataFrame, shingles: Shingles = Shingles()) -> Da
         return single
     rows = matching(docs, repeated, "semi").selectExpr("struct(*) AS doc")
     copies = rows.groupBy("doc.doc_id", text_digest(rows["doc.text"]))
-    return single.union(copies.agg(*named(doc="min_by(doc, xxhash64(string(doc)))")).select("doc.*"))
+    chosen = copies.agg(*named(doc="min_by(doc, xxhash64(string(doc)))"))
+    return single.union(chosen.select("doc.*"))

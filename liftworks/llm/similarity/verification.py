@@ -40,10 +40,13 @@ class Measure(Protocol):
         """For each bag, 64-bit keys of which linked texts share at least one."""
 
 
-def verified_links(members: DataFrame, texts: DataFrame, measure: Measure, keep: Store) -> DataFrame:
+def verified_links(
+    members: DataFrame, texts: DataFrame, measure: Measure, keep: Store
+) -> DataFrame:
     """Links ``(node, other)`` that connect whatever is linked within a neighbourhood.
 
-    ``members`` are stored rows of ``leader``, ``node`` and ``size``; ``texts`` of ``node``, ``text``.
+    ``members`` are stored rows of ``leader``, ``node`` and ``size``; ``texts`` of ``node``,
+    ``text``.
     """
 
     def compare(seats: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def _tiles(condition: str = "true") -> str:
 
 
 def _across_tiles(members: DataFrame, keep: Store) -> DataFrame:
-    """Seats that bring each tile of outsiders together with every tile. Theirs are numbered first."""
+    """Seats that bring each tile of outsiders, numbered first, together with every tile."""
     counts = members.groupBy("leader").agg(
         *named(outer=_tiles("is_outsider"), inner=_tiles("NOT is_outsider"))
     )
@@ -92,9 +95,11 @@ def _able_to_link(crowds: DataFrame, texts: DataFrame, measure: Measure) -> Data
     A text overlaps another in its shared elements at most. Their union has at least its own size,
     and at least the other's size plus the elements that it alone has.
     """
-    rows = crowds.select("leader", "tiles", "node").join(texts, "node").sortWithinPartitions("leader")
+    rows = crowds.select("leader", "tiles", "node").join(texts, "node")
     schema = "leader long, lane long, elements array<long>, holders array<long>"
-    parcels = map_chunks(rows, partial(_deal_elements, measure), schema)
+    parcels = map_chunks(
+        rows.sortWithinPartitions("leader"), partial(_deal_elements, measure), schema
+    )
     lanes = parcels.repartition("leader", "lane").sortWithinPartitions("leader", "lane")
     counts = map_stream(lanes, _count_unshared, "leader long, node long, unshared long")
     unshared = counts.groupBy("leader", "node").agg(*named(unshared="sum(unshared)"))
@@ -126,7 +131,8 @@ def _count_unshared(stream: Chunks) -> Iterator[Columns]:
             elements = np.append(elements, parcels["elements"].flatten())
             holders = np.append(holders, parcels["holders"].flatten())
             picks, places = arrays.distinct_rows(elements)
-            elements, holders = elements[picks], np.where(np.bincount(places) == 1, holders[picks], -1)
+            elements = elements[picks]
+            holders = np.where(np.bincount(places) == 1, holders[picks], -1)
         nodes, counts = np.unique_counts(holders[holders >= 0])
         yield [np.full(len(nodes), leader), nodes, counts]
 
