@@ -68,8 +68,8 @@ class Call:
         return readers.read_events(self.spark, self.args.table)
 
     def event_stream(self) -> DataFrame:
-        progress = self.stream_run().progress_folder
-        return readers.stream_events(self.spark, self.args.table, self.args.files_per_batch, progress)
+        limit, progress = self.args.files_per_batch, self.stream_run().progress_folder
+        return readers.stream_events(self.spark, self.args.table, limit, progress)
 
     def table(self) -> EventTable:
         return EventTable(self.spark, self.args.table, self.args.history, self.args.archive)

@@ -6,7 +6,11 @@ _TOLERANCE = 1e-10
 
 
 def newton_step(
-    rows: np.ndarray, columns: np.ndarray, curvature: np.ndarray, ridge: np.ndarray, slope: np.ndarray
+    rows: np.ndarray,
+    columns: np.ndarray,
+    curvature: np.ndarray,
+    ridge: np.ndarray,
+    slope: np.ndarray,
 ) -> np.ndarray:
     """Solve ``(curvature + diag(ridge)) @ step = slope`` by preconditioned conjugate gradients.
 

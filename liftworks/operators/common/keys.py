@@ -21,7 +21,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join's side for broadcasting if it measures small enough; else leave it to a shuffle."""
+    """Mark a join's side for broadcasting if it measures small enough."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 

@@ -1,8 +1,8 @@
 """A Poisson bootstrap of the revenue uplift (Chamandy and others, 2012).
 
 Instead of being redrawn, each user gets a Poisson(1) weight per replicate, which needs no
-coordination between tasks. The n users of an arm who brought no revenue share one Poisson(n) weight,
-which is exactly the sum of theirs. Hashes seed the weights, so reruns and retries agree.
+coordination between tasks. The n users of an arm who brought no revenue share one Poisson(n)
+weight, which is exactly the sum of theirs. Hashes seed the weights, so reruns and retries agree.
 """
 
 from collections.abc import Iterator
@@ -70,7 +70,8 @@ def _replicate(amounts: DataFrame, replicates: int) -> DataFrame:
             for (experiment, is_treated), arm in batch.groupby(["experiment_id", "is_treated"]):
                 users, revenue = np.zeros(replicates, int), np.zeros(replicates)
                 for unit in arm.itertuples():
-                    weights = np.random.default_rng(unit.seed % 2**64).poisson(unit.users, replicates)
+                    random = np.random.default_rng(unit.seed % 2**64)
+                    weights = random.poisson(unit.users, replicates)
                     users += weights
                     revenue += weights * unit.revenue
                 sums = {"replicate": range(replicates), "users": users, "revenue": revenue}

@@ -47,7 +47,8 @@ def _normalized(moves: DataFrame) -> DataFrame:
 def _next_to_eliminate(moves: DataFrame, seed: int) -> DataFrame:
     """The normalized moves of states with few neighbours, no two of which are neighbours."""
     ends = moves.selectExpr(
-        "stack(2, state, int(target >= 0), 0, weight, target, 0, 1, 0D) AS (state, outs, ins, weight)"
+        """stack(2, state, int(target >= 0), 0, weight,
+                    target, 0, 1, 0D) AS (state, outs, ins, weight)"""
     )
     sparse = (
         ends.where("state >= 0")
@@ -93,7 +94,8 @@ def _solve(moves: DataFrame, keep: Store) -> DataFrame:
     while True:
         ahead = _one_move_on(moves, values).toDF("state", "ahead")
         checked = keep(derive(values.join(ahead, "state"), residual="ahead - value"))
-        worst, norm = checked.selectExpr("max(abs(residual))", "sqrt(sum(pow(residual, 2)))").first()
+        sizes = checked.selectExpr("max(abs(residual))", "sqrt(sum(residual * residual))")
+        worst, norm = sizes.first()
         if worst is None or worst <= _TOLERANCE:
             return checked.select("state", "value")
         cycle, last_norm = cycle * (2 if norm > last_norm / 10 else 1), norm
@@ -101,7 +103,9 @@ def _solve(moves: DataFrame, keep: Store) -> DataFrame:
         values = _after_cycle(moves, start, norm, cycle, keep)
 
 
-def _after_cycle(moves: DataFrame, rows: DataFrame, norm: float, steps: int, keep: Store) -> DataFrame:
+def _after_cycle(
+    moves: DataFrame, rows: DataFrame, norm: float, steps: int, keep: Store
+) -> DataFrame:
     """Improve the values within the residual's Krylov space, whose ``basis`` each state holds its
     own coordinates of. Only the inner products of those vectors are collected."""
     projected, goal = np.zeros((steps + 1, steps)), np.r_[norm, np.zeros(steps)]

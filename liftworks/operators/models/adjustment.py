@@ -125,4 +125,5 @@ def _after_newton_step(cells: DataFrame, fit: DataFrame, terms_per_cell: int) ->
         )
     )
     systems = derivatives.join(fit, ["experiment_id", "term"]).groupBy("experiment_id")
-    return systems.applyInPandas(solve, "experiment_id string, term string, value double, step double")
+    schema = "experiment_id string, term string, value double, step double"
+    return systems.applyInPandas(solve, schema)

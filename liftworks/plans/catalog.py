@@ -9,7 +9,7 @@ from liftworks.sources.tables import VersionedTable
 
 
 def publish_models(table: EventTable, output: str, database: str) -> None:
-    """Rebuild the marts under ``output``, and name them and the view ``stg_events`` in ``database``.
+    """Rebuild the marts under ``output``, and name them and ``stg_events`` in ``database``.
 
     A mart's name moves to its new files only once they are complete. The view shows events as soon
     as they are appended, and learns of retention and compaction when it is published again.
@@ -23,7 +23,8 @@ def publish_models(table: EventTable, output: str, database: str) -> None:
     for mart, rows in zip(MARTS, write_marts(table.read(), output)):
         (folder,) = VersionedTable(spark, f"{output}/{mart}").folders()
         name, files = f"{schema}.{mart}", f"LOCATION {text(absolute(folder))}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({rows.schema.toDDL()}) USING parquet {files}")
+        fields = rows.schema.toDDL()
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet {files}")
         spark.sql(f"ALTER TABLE {name} SET {files}")
 
     # The view reads appended events through a pattern, which must match a folder.

@@ -81,7 +81,7 @@ def cumulative_daily_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arm's daily conversion against its own week before, and whether it fell significantly."""
+    """Each arm's daily conversion against its week before, and whether it fell significantly."""
     return analyses.degradation_alerts(read_table(spark, data_dir, "raw_events"))
 
 

@@ -111,8 +111,8 @@ def ingest_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a log that lies in files by day of arrival, and list each event with its new file."""
     work = Workspace(spark, data_dir)
-    as_arrived = derive(work.read("raw_events"), day=utc_date("ingested_at")).hint("rebalance", "day")
-    as_arrived.write.partitionBy("day").parquet(f"{work.output}/arrivals")
+    as_arrived = derive(work.read("raw_events"), day=utc_date("ingested_at"))
+    as_arrived.hint("rebalance", "day").write.partitionBy("day").parquet(f"{work.output}/arrivals")
     table = EventTable(spark, f"{work.output}/events", f"{work.output}/arrivals")
     compact_events(table)
     return derive(table.read(), data_file="input_file_name()")

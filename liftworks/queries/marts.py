@@ -74,7 +74,7 @@ def publish_catalog_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def seen(stage: str) -> DataFrame:
         reader = spark.newSession()
-        measured = _measure({model: reader.table(f"{database}.{model}") for model in _CONTROL_TOTALS})
+        measured = _measure({name: reader.table(f"{database}.{name}") for name in _CONTROL_TOTALS})
         publish(measured.selectExpr(f"{text(stage)} AS stage", "*"), work.output, stage)
         return published(spark, work.output, stage)
 

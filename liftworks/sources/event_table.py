@@ -86,7 +86,7 @@ class EventTable(VersionedTable):
         ]
 
     def expire(self, cutoff: datetime.date, version: int) -> None:
-        """In one step, take the events dated before ``cutoff`` out of the versions up to that one."""
+        """In one step, take the events before ``cutoff`` out of the versions up to that one."""
         self.location.note_once(f"cutoff-{version:010d}-{cutoff}", "")
 
     def superseded(self) -> list[str]:

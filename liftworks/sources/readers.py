@@ -78,9 +78,11 @@ def stream_events(
         return stream(location)
     sources = EventTable(spark, location).sources_from_now()
     if progress:
-        sources = json.loads(Location(spark, progress).note_once("_start.json", json.dumps(sources)))
+        noted = Location(spark, progress).note_once("_start.json", json.dumps(sources))
+        sources = json.loads(noted)
     columns = [*schemas.EVENT_COLUMNS, "ingested_at"]
-    return reduce(DataFrame.union, (stream(p).where(wanted).select(columns) for p, wanted in sources))
+    parts = (stream(path).where(condition).select(columns) for path, condition in sources)
+    return reduce(DataFrame.union, parts)
 
 
 def read_request_lines(spark: SparkSession, location: str, endpoint: str) -> DataFrame:

@@ -65,9 +65,9 @@ class ExperimentMonitor:
         converts = self._events.where(f"event_type = {text(self._rules.conversion_event)}")
         lane = f"pmod(hash(event_id), {_LANES}) AS lane"
         first_conversions = converts.selectExpr("user_id", lane).distinct().drop("lane").distinct()
-        converted = assigned.selectExpr("user_id", lane, *outcomes.ARM).join(
-            derive(first_conversions, lane=f"explode(sequence(0, {_LANES - 1}))"), ["user_id", "lane"]
-        )
+        in_every_lane = derive(first_conversions, lane=f"explode(sequence(0, {_LANES - 1}))")
+        in_one_lane = assigned.selectExpr("user_id", lane, *outcomes.ARM)
+        converted = in_one_lane.join(in_every_lane, ["user_id", "lane"])
         return assigned.selectExpr(*outcomes.ARM, "1 AS users", "0 AS conversions").union(
             converted.selectExpr(*outcomes.ARM, "0", "1")
         )
@@ -121,7 +121,8 @@ def match_conversions(events: DataFrame, run: StreamRun, window_hours: int = 168
             nearby = touched.selectExpr(
                 "user_id", f"explode(sequence({period} - 1, {period} + 1)) AS period"
             )
-            periods = {own + step for own in history.parts_changed_by(version) for step in (-1, 0, 1)}
+            changed = history.parts_changed_by(version)
+            periods = {own + step for own in changed for step in (-1, 0, 1)}
             earlier = derive(history.read_parts(periods, version - 1), period=period)
             earlier = materialize(candidates(earlier, nearby, ["user_id", "period"]))
             touched = touched.unionByName(earlier.drop("period"))

@@ -161,7 +161,7 @@ def test_a_growing_spool_file_stores_no_line_twice(spark, table, output, tmp_pat
 
 
 def test_numbers_are_stored_and_staged_with_their_exact_values(spark, table, output):
-    numbers = ["12345678901234567.89", "1e-400", "-1E+400", "12345678.5", "0.0001", "9" * 50, "99.0"]
+    numbers = ["12345678901234567.89", "1e-400", "-1E+400", "12345678.5", "0.0001", "9" * 50, "9.0"]
     pages = [*numbers, f'{{"a":[{",".join(numbers)}],"b\\"":"1e400 \\\\"}}']
     body = json.dumps(sent(event_id="ID", properties={"page": "PAGE"}))
     bodies = [body.replace("ID", str(n)).replace('"PAGE"', page) for n, page in enumerate(pages)]

@@ -94,8 +94,9 @@ def test_experiments_without_both_arms_are_reported(spark, caplog):
 
 def test_every_skipped_experiment_is_reported(spark, caplog):
     names = [f"lonely{number}" for number in range(25)]
+    log = log_of(spark, *(row for name in names for row in arm(name, "control", 1, 0)))
     with caplog.at_level(logging.WARNING):
-        analyze_events(log_of(spark, *(row for name in names for row in arm(name, "control", 1, 0))))
+        analyze_events(log)
     assert [name for name in names if f"{name}: treatment" not in caplog.text] == []
 
 

@@ -110,7 +110,8 @@ def test_a_stopped_publishing_is_completed_under_the_same_names(spark, table, ou
 
 def test_merged_sketches_estimate_the_loaded_log(spark, data_dir):
     exact = connect(data_dir).sql(
-        f"""WITH log AS (SELECT *, event_ts::DATE AS day FROM ({expected_sql("parts/log_after_loads")}))
+        f"""WITH log AS (SELECT *, event_ts::DATE AS day
+                         FROM ({expected_sql("parts/log_after_loads")}))
             SELECT d.event_type, d.day, count(*) FILTER (log.day = d.day),
                    count(DISTINCT user_id) FILTER (log.day = d.day),
                    count(DISTINCT user_id) FILTER (log.day > d.day - 7), count(DISTINCT user_id)

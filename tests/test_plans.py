@@ -53,7 +53,7 @@ def test_a_body_is_parsed_once(spark, sample_dir, name):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
 
 
-def test_arms_are_counted_per_user_first_and_need_no_search_for_hot_keys(spark, odd_dir, as_if_large):
+def test_arms_are_counted_per_user_and_need_no_search_for_hot_keys(spark, odd_dir, as_if_large):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
     plan = plan_of(QUERIES["variant_counts"](spark, odd_dir))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

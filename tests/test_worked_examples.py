@@ -141,9 +141,10 @@ def test_repeated_assignments_are_ordered_by_time_then_id(result):
 
 
 def test_sample_ratios_count_empty_arms_but_not_weightless_ones(result):
-    log = [*arm("a", "x", 60, 0), *arm("a", "y", 40, 0), *arm("a", "z", 5, 0), *arm("b", "x", 11, 0)]
+    log = [*arm("a", "x", 60, 0), *arm("a", "y", 40, 0), *arm("a", "z", 5, 0)]
+    log += arm("b", "x", 11, 0)
     halves = {"x": 0.5, "y": 0.5}
-    defined = [definition("a", **halves, z=0.0), definition("b", **halves), definition("c", **halves)]
+    defined = [definition("a", **halves, z=0.0), *(definition(name, **halves) for name in "bc")]
     assert result("sample_ratio_mismatch", log, experiment_defs=defined) == [
         ("a", 100, 4, 1, 0.0455, False), ("b", 11, 11, 1, 0.000911, True),
     ]
@@ -184,8 +185,8 @@ def test_a_missing_profile_shares_the_null_segment(result):
 
 
 def test_each_day_sees_only_its_past(result):
-    log = [assigned("u", "a", "control"), event("u", "purchase", at(days=2)), event("v", "purchase")]
-    log += [assigned("v", "a", "treatment", at(days=2, microseconds=-1))]
+    log = [assigned("u", "a", "control"), event("u", "purchase", at(days=2))]
+    log += [event("v", "purchase"), assigned("v", "a", "treatment", at(days=2, microseconds=-1))]
     assert result("cumulative_daily_analysis", log) == [
         ("a", TUESDAY, 1, 0, 1, 1, *TOO_FEW), ("a", WEDNESDAY, 1, 1, 1, 1, *TOO_FEW),
     ]
