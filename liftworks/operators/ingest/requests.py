@@ -26,6 +26,26 @@ _ENVELOPE = """struct<
 _CAPTURE = ["request_id", "received_at"]
 _IS_FIRST_ROW = "coalesce(event_index, 0) = 0"
 
+# A default id is derived from the event's place in the capture, so a replay finds it stored. The
+# time has no part in it, since that of a spool file moves whenever a line is added.
+_DEFAULT_ID = "md5(concat_ws('/', 'request', request_id, body_hash, event_index))"
+
+
+def _sent_time(iso_time: str, epoch_time: str) -> str:
+    return f"coalesce({parse_iso(iso_time)}, {parse_epoch(epoch_time)})"
+
+
+_TIME_FORMS = {
+    "iso_time": js.as_string("sent.timestamp"),
+    "epoch_time": js.as_number("sent.timestamp", "decimal(28, 9)"),
+}
+_MEMBERS = {
+    "sent_event_id": js.as_string("sent.event_id"),
+    "user_id": f"btrim({js.as_string('sent.user_id')}, {text(WHITE_SPACE)})",
+    "event_type": js.as_string("sent.event_type"),
+    "sent_time": _sent_time(**_TIME_FORMS),
+}
+
 
 def check_events(requests: DataFrame) -> DataFrame:
     """One row per submitted event; ``errors`` names the fields that break the envelope."""
@@ -110,24 +130,40 @@ def receipts(checked: DataFrame, new_events: DataFrame) -> DataFrame:
     )
 
 
-def _submitted_events(requests: DataFrame) -> DataFrame:
-    """Split bodies into envelopes. ``event_count`` is null if the body has the wrong shape."""
+def claimed_ids(requests: DataFrame) -> DataFrame:
+    """The ``event_id`` of each of the ``accepted_events``, found within a row as streams need."""
+    rules = " AND ".join(f"({rule})" for rule in _rules(**_MEMBERS).values())
+    is_valid = f"""array_size(envelopes) <= {MAX_EVENTS_PER_REQUEST}
+                   AND forall(envelopes, sent -> {rules})"""
+    events = _with_envelopes(requests).selectExpr(
+        "*", f"posexplode(if({is_valid}, envelopes, NULL)) AS (event_index, sent)"
+    )
+    return events.selectExpr(f"coalesce({_MEMBERS['sent_event_id']}, {_DEFAULT_ID}) AS event_id")
+
+
+def _with_envelopes(requests: DataFrame) -> DataFrame:
     js.accept_repeated_keys(requests.sparkSession)
-    batch, single = text(BATCH_ENDPOINT), text(SINGLE_ENDPOINT)
-    exact = js.shield_numbers("body")
-    parsed = derive(
-        spread_if_small(requests.dropDuplicates(_CAPTURE), "request_id"),
+    return derive(
+        requests,
         document=js.strict_object("body"),
         envelopes=f"""
-            CASE WHEN endpoint = {batch}
+            CASE WHEN endpoint = {text(BATCH_ENDPOINT)}
                      THEN try_variant_get(document, '$.events', 'array<{_ENVELOPE}>')
-                 WHEN endpoint = {single} AND document IS NOT NULL
+                 WHEN endpoint = {text(SINGLE_ENDPOINT)} AND document IS NOT NULL
                      THEN array(try_cast(document AS {_ENVELOPE}))
             END""",
         body_hash="xxhash64(body)",
+    )
+
+
+def _submitted_events(requests: DataFrame) -> DataFrame:
+    """Split bodies into envelopes. ``event_count`` is null if the body has the wrong shape."""
+    exact = js.shield_numbers("body")
+    parsed = derive(
+        _with_envelopes(spread_if_small(requests.dropDuplicates(_CAPTURE), "request_id")),
         # A variant would sort the keys and write 99.0 as 99, so properties are read as text.
         sent_properties=f"""
-            if(endpoint = {batch},
+            if(endpoint = {text(BATCH_ENDPOINT)},
                from_json({exact}, 'events array<struct<properties: string>>').events.properties,
                array(from_json({exact}, 'properties string').properties))""",
     )
@@ -144,34 +180,29 @@ def _submitted_events(requests: DataFrame) -> DataFrame:
     )
 
 
-def _checked_events(requests: DataFrame) -> DataFrame:
-    """Type each envelope's members, fill in the defaults and list the ``faults``."""
-    typed = derive(
-        _submitted_events(requests),
-        sent_event_id=js.as_string("sent.event_id"),
-        user_id=f"btrim({js.as_string('sent.user_id')}, {text(WHITE_SPACE)})",
-        event_type=js.as_string("sent.event_type"),
-        iso_time=js.as_string("sent.timestamp"),
-        epoch_time=js.as_number("sent.timestamp", "decimal(28, 9)"),
-        sent_time=f"coalesce({parse_iso('iso_time')}, {parse_epoch('epoch_time')})",
-    )
-    rules = {
-        "event_id": "sent.event_id IS NULL OR sent_event_id IS NOT NULL",
-        "user_id": "user_id != ''",
-        "event_type": f"event_type IN ({texts(EVENT_TYPES)})",
-        "timestamp": "sent.timestamp IS NULL OR sent_time <= received_at",
+def _rules(sent_event_id: str, user_id: str, event_type: str, sent_time: str) -> dict[str, str]:
+    """What each field of the envelope ``sent`` must meet, given its typed members."""
+    return {
+        "event_id": f"sent.event_id IS NULL OR {sent_event_id} IS NOT NULL",
+        "user_id": f"{user_id} != ''",
+        "event_type": f"{event_type} IN ({texts(EVENT_TYPES)})",
+        "timestamp": f"sent.timestamp IS NULL OR {sent_time} <= received_at",
         "properties": f"sent.properties IS NULL OR {js.is_object('sent.properties')}",
     }
+
+
+def _checked_events(requests: DataFrame) -> DataFrame:
+    """Type each envelope's members, fill in the defaults and list the ``faults``."""
+    sent_time = _sent_time(*_TIME_FORMS)
+    typed = derive(_submitted_events(requests), **_TIME_FORMS | _MEMBERS | {"sent_time": sent_time})
+    rules = _rules(*_MEMBERS)
     failing = names_where({field: f"({rule}) IS NOT TRUE" for field, rule in rules.items()})
-    # A default id is derived from the event's place in the capture, so a replay finds it stored.
-    # The time has no part in it, since that of a spool file moves whenever a line is added.
-    place = "concat_ws('/', 'request', request_id, body_hash, event_index)"
     return derive(
         typed,
-        event_id=f"coalesce(sent_event_id, md5({place}))",
+        event_id=f"coalesce(sent_event_id, {_DEFAULT_ID})",
         event_ts="coalesce(sent_time, received_at)",
         faults=f"""
             CASE WHEN event_index IS NULL THEN ''
                  WHEN sent IS NULL THEN 'not_object'
                  ELSE {failing} END""",
-    ).drop("sent", "body_hash", "iso_time", "epoch_time", "sent_time")
+    ).drop("sent", "body_hash", "sent_time", *_TIME_FORMS)

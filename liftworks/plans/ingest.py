@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import derive
+from liftworks.operators.common.keys import first_per_key
 from liftworks.operators.experiments.assignment import missing_assignment_events
 from liftworks.operators.experiments.definitions import check_definitions
 from liftworks.operators.experiments.outcomes import assignments
@@ -21,6 +22,15 @@ from liftworks.sources.tables import VersionedTable
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Unseen:
+    """The ids of a batch's new requests, and of its events that version ``as_of`` does not have."""
+
+    requests: DataFrame
+    events: DataFrame
+    as_of: int
+
+
 class Collector:
     """Validates captured requests and stores each of their events once.
 
@@ -36,20 +46,33 @@ class Collector:
         )
         self.receipts = VersionedTable(table.spark, f"{output}/receipts", schemas.RECEIPTS)
 
-    def collect(self, requests: DataFrame) -> DataFrame:
-        """Handle requests and return the appended events, each with the request that brought it."""
-        self.rejected.compact_if_due()
-        self.receipts.compact_if_due()
+    def collect(self, requests: DataFrame, unseen: Unseen | None = None) -> DataFrame:
+        """Handle requests and return the appended events, each with the request that brought it.
+
+        The tables are searched for what they already hold, unless the caller knows what is
+        ``unseen``.
+        """
+
+        def record(table: VersionedTable, rows: DataFrame) -> None:
+            table.compact_if_due()
+            if unseen:
+                table.append(rows.join(unseen.requests, "request_id", "left_semi"))
+            else:
+                table.append_new(rows, ["request_id"])
+
         checked = materialize(request_ops.check_requests(requests))
-        self.rejected.append_new(request_ops.rejections(checked), ["request_id"])
-        version = self.table.next_version()
-        new_events = self.table.first_arrivals(
-            request_ops.accepted_events(checked), request_ops.ARRIVAL_ORDER
-        )
+        record(self.rejected, request_ops.rejections(checked))
+        accepted, order = request_ops.accepted_events(checked), request_ops.ARRIVAL_ORDER
+        if unseen:
+            version, earliest = unseen.as_of + 1, first_per_key(accepted, ["event_id"], order)
+            new_events = earliest.join(unseen.events, "event_id", "left_semi")
+        else:
+            version = self.table.next_version()
+            new_events = self.table.first_arrivals(accepted, order)
         if self.with_receipts:
             # Receipts come first: once the events are stored, a rerun would call them duplicates.
             new_events = materialize(new_events)
-            self.receipts.append_new(request_ops.receipts(checked, new_events), ["request_id"])
+            record(self.receipts, request_ops.receipts(checked, new_events))
         return self.table.store(new_events, version)
 
     def collected(self) -> DataFrame:

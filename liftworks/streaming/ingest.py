@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from liftworks.operators.common.keys import first_per_key
 from liftworks.operators.experiments.assignment import TrafficPlan
 from liftworks.operators.ingest import loads as load_ops
-from liftworks.plans.ingest import Collector
+from liftworks.operators.ingest.requests import claimed_ids
+from liftworks.plans.ingest import Collector, Unseen
 from liftworks.session import materialize
 from liftworks.sources import schemas
+from liftworks.sources.readers import stream_events, stream_files
 from liftworks.sources.tables import VersionedTable
 from liftworks.streaming.runner import LiveTable, StreamRun, group_and_mark_new
 
@@ -18,9 +20,41 @@ from liftworks.streaming.runner import LiveTable, StreamRun, group_and_mark_new
 def collect_continuously(requests: DataFrame, collector: Collector, run: StreamRun) -> LiveTable:
     """Hand arriving requests to the collector.
 
-    The memory is the event table itself, so ids that other jobs stored are refused as well.
+    Spark's state remembers every id, so a batch looks its own up by key instead of scanning the
+    table. The state is seeded once with the stored ids, and then follows the table, so that ids
+    which other jobs store are refused as well. Only a batch that is repeated after a stop scans.
     """
-    return run.start(requests, lambda batch, _: collector.collect(batch), collector.table)
+    spark, table = requests.sparkSession, collector.table
+    archived = stream_files(spark, f"{table.archive.path}/run=*/*/*.parquet", schemas.RAW_EVENTS)
+    stored = stream_events(spark, table.location.path, progress=run.progress_folder).union(archived)
+    mentions = (
+        stored.selectExpr("'event' AS kind", "event_id AS id", "true AS is_stored")
+        .union(claimed_ids(requests).selectExpr("'event'", "event_id", "false"))
+        .union(requests.selectExpr("'request'", "string(request_id)", "false"))
+    )
+    ids = group_and_mark_new(mentions, ["kind", "id"], is_stored="bool_or(is_stored)")
+    is_repeat, followed_until, own = run.was_interrupted(spark), table.version() or 0, set()
+
+    def collect(batch: DataFrame, _: int) -> None:
+        nonlocal is_repeat, followed_until, own
+        batch = materialize(batch.where("kind IS NULL OR is_new AND NOT is_stored"))
+        new_requests = batch.where("kind = 'request'").selectExpr("bigint(id) AS request_id")
+        new_events = batch.where("kind = 'event'").selectExpr("id AS event_id")
+        latest = table.version() or 0
+        for version in set(range(followed_until + 1, latest + 1)) - own:
+            new_events = new_events.join(table.changes(version - 1, version), "event_id", "anti")
+        arrivals = batch.where("kind IS NULL").select(requests.columns)
+        if is_repeat:
+            collector.collect(arrivals)
+        elif not arrivals.isEmpty():
+            collector.collect(arrivals, Unseen(new_requests, new_events, latest))
+            own.add(latest + 1)
+        is_repeat = False
+        # A stream that keeps running lists the table's files anew for every batch.
+        if run.every:
+            followed_until, own = table.version() or 0, set()
+
+    return run.start(requests.unionByName(ids, allowMissingColumns=True), collect, table)
 
 
 def deduplicate(loads: DataFrame, run: StreamRun) -> LiveTable:

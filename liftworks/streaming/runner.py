@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from liftworks.functions.expressions import derive, named
@@ -57,6 +57,14 @@ class StreamRun:
     def progress_folder(self) -> str:
         return self.progress or f"{self.output}/progress"
 
+    def was_interrupted(self, spark: SparkSession) -> bool:
+        """Whether a batch was begun and not finished, so that the next start repeats it."""
+        begun, done = (
+            max(map(int, filter(str.isdigit, Location(spark, folder).names())), default=-1)
+            for folder in (f"{self.progress_folder}/offsets", f"{self.progress_folder}/commits")
+        )
+        return begun > done
+
     def start(
         self, stream: DataFrame, handle: Handler, table: VersionedTable, mode: str = "update"
     ) -> LiveTable:

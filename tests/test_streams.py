@@ -1,5 +1,6 @@
 """Streams equal their batch jobs, whatever the batches, stops and restarts."""
 
+import json
 import os
 from collections import Counter
 from pathlib import Path
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrameReader
 
 from liftworks.operators.experiments.significance import DecisionRules
 from liftworks.plans.ingest import Collector
+from liftworks.plans.retention import archive_events
 from liftworks.queries.expected import expected_sql
 from liftworks.sources import readers, schemas, tables
 from liftworks.sources.event_table import EventTable
 from liftworks.sources.files import Location
+from liftworks.sources.tables import VersionedTable
 from liftworks.streaming import behavior, experiments, ingest
 from liftworks.streaming.runner import StreamRun
 from tests.building import arm, assigned, at, event, log_of, stopped_at, tuples, write_table
@@ -134,6 +137,37 @@ def test_requests_are_stored_once_despite_replays(spark, odd_dir, tmp_path, outp
     ]
 
 
+def test_the_collector_knows_every_stored_id_without_scanning(spark, table, tmp_path, monkeypatch):
+    def stored(name, day):
+        return log_of(spark, (name, *event("other job", "click", at(days=day))[1:]))
+
+    def request(number, *names):
+        events = [{"event_id": name, "user_id": "sender", "event_type": "click"} for name in names]
+        return [(number, at(days=41), "/ingest", json.dumps({"events": events}))]
+
+    def store_while_a_load_lands(events, version):
+        appended = EventTable.store(table, events, version)
+        if version == 2:
+            table.append(stored("meanwhile", 40))
+        return appended
+
+    table.append(stored("archived", 0).union(stored("live", 40)))
+    archive_events(table)
+    inbox, run = Inbox(spark, tmp_path, schemas.INGEST_REQUESTS), StreamRun(str(tmp_path / "out"))
+    inbox.deliver(request(1, "archived", "live", "a"), request(2, "a", "meanwhile", "b"))
+    inbox.deliver(request(3, "c", None))
+    collector = Collector(table, run.output)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "COMPACT_AFTER", 50)
+        patch.setattr(table, "store", store_while_a_load_lands)
+        for kind in (VersionedTable, EventTable):
+            patch.delattr(kind, "read")
+        ingest.collect_continuously(inbox.stream(), collector, run).wait()
+        inbox.deliver(request(4, "b", "meanwhile", "c"))
+        ingest.collect_continuously(inbox.stream(), collector, run).wait()
+    assert tuples(collector.collected(), "request_id", "event_id") == [(1, "a"), (2, "b"), (4, "c")]
+
+
 def test_a_changed_decision_raises_one_alert(spark, tmp_path, output):
     batches = [
         [*arm("a", "control", 20, 0), *arm("a", "treatment", 19, 0)],

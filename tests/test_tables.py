@@ -128,7 +128,7 @@ def test_stopped_retention_neither_loses_nor_repeats_events(spark, tmp_path, out
     kept = [event("u1", "click", at(days=10)), event("u1", "click", at(days=40))]
     history = write_table(tmp_path / "history.parquet", schemas.RAW_EVENTS, old + kept)
     table = EventTable(spark, str(tmp_path / "events"), history)
-    with stopped_at(VersionedTable, "replace", afterwards=afterwards):
+    with stopped_at(EventTable, "expire", afterwards=afterwards):
         archive_events(table)
 
     assert archive_events(table) == date(2025, 3, 13)
