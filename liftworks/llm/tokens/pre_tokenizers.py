@@ -173,6 +173,12 @@ def _byte_set(pattern: bytes) -> np.ndarray:
     return np.array([bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256)])
 
 
+def _byte_alphabet() -> dict[int, int]:
+    """Byte-level vocabularies spell the bytes that are invisible in Latin-1 from U+0100 on."""
+    invisible = (byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable())
+    return {byte: 0x100 + number for number, byte in enumerate(invisible)}
+
+
 class _ByteLevel(_JsonTokenizer):
     """Cuts raw bytes at places where the byte-level split pattern is certain to cut as well."""
 
@@ -181,6 +187,8 @@ class _ByteLevel(_JsonTokenizer):
     _MAY_BE_SPACE = _byte_set(rb"[\x00-\x20\xc2\xe1-\xe3]")
     _LETTER = _byte_set(rb"[A-Za-z]")
     _STOP = _byte_set(rb"[.,;:!?]")
+    _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+    _ALPHABET = _byte_alphabet()
 
     @staticmethod
     def suits(definition: dict) -> bool:
@@ -191,7 +199,9 @@ class _ByteLevel(_JsonTokenizer):
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not any(
-                token["lstrip"] or token["rstrip"] or re.search(r"[\s.,;:!?]", token["content"])
+                token["lstrip"]
+                or token["rstrip"]
+                or re.search(r"[\s.,;:!?]|^\w+$", token["content"])
                 for token in definition["added_tokens"]
             )
         )
@@ -213,4 +223,8 @@ class _ByteLevel(_JsonTokenizer):
         return _cut(data, offsets, before_word | after_word)
 
     def ids(self, pre_token: str) -> list[int]:
-        return self._library.encode(pre_token, add_special_tokens=False).ids
+        if not self._LATIN_WORD.fullmatch(pre_token):
+            return self._library.encode(pre_token, add_special_tokens=False).ids
+        # The pattern would leave a single word whole, and the model alone is three times faster.
+        spelled = pre_token.encode().decode("latin-1").translate(self._ALPHABET)
+        return [token.id for token in self._library.model.tokenize(spelled)]

@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_ROWS, bag, table
 
 PIECES = "piece_bpe_32k.model"
 FILES = [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*" \n\r\t.,;'▁1é日😀  \x85\x00", "the", "  ", "'s", "<s>", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t.,;'▁1é日😀  \x85\x00", "the", "ßí×ŠĀ", "  ", "'s", "<s>", "<|endoftext|>"]
 
 
 @cache
