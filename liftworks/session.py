@@ -1,5 +1,7 @@
 """Session defaults, and the shared folder that holds intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -65,6 +67,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="liftworks-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

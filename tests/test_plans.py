@@ -49,8 +49,10 @@ def test_unused_staged_properties_are_not_read(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", ["validate_requests", "run_digest", "dq_report"])
-def test_a_body_is_parsed_once(spark, sample_dir, name):
-    assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
+def test_a_body_is_checked_for_trailing_text_and_parsed_once(spark, sample_dir, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    parsers = ("get_json_object", "parseJson", "from_json", "json_tuple")
+    assert [plan.count(parser) for parser in parsers] == [1, 1, 0, 0]
 
 
 def test_arms_are_counted_per_user_and_need_no_search_for_hot_keys(spark, odd_dir, as_if_large):
