@@ -21,8 +21,9 @@ MAX_RULES = 18
 
 _WINDOW_WORDS = 5
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
-_PLAIN_WORD = r"^\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:!?)\x22»”…。]{0,2}$"
-_FINISHED_LINE = r"[.!?\x22»”。！？][\x20\x09\x0D]*+(\n|\z)"
+_PLAIN_WORD = r"\p{P}?\p{L}[a-z]*+[\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:!?)\x22»”…。]{0,2}+"
+_ODD_WORD = rf"\s(?!{_PLAIN_WORD}\s)(\S++)"
+_IS_FINISHED = rf"""right(btrim(line, ' \t\r'), 1) IN ({texts('.!?"»”。！？')})"""
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,19 @@ def quality_signals(docs: DataFrame) -> DataFrame:
     computed within a row, in O(n log n) for n words.
     """
     rows = texts_of(docs)
+    n_windows = f"greatest(size(words) - {_WINDOW_WORDS - 1}, 0)"
+    shifted = (f"slice(words, {n + 1}, {n_windows})" for n in range(_WINDOW_WORDS))
     for name, formula in {
         "words": r"array_remove(split(text, r'[\x20\x09-\x0D]'), '')",
         "lines": rf"filter(split(text, '\n'), line -> line RLIKE {text(_NOT_SPACE)})",
-        "odd_words": f"filter(words, word -> NOT word RLIKE {text(_PLAIN_WORD)})",
-        "windows": f"""transform(
-            slice(words, 1, greatest(size(words) - {_WINDOW_WORDS - 1}, 0)),
-            (_, i) -> concat_ws(' ', {", ".join(f"words[i + {n}]" for n in range(_WINDOW_WORDS))}))""",
+        "odd_words": f"regexp_extract_all(concat(' ', text, ' '), {text(_ODD_WORD)})",
+        # A struct is spelled "{a, b, c}", which is unambiguous since no word holds a space. Unlike
+        # a lambda, zipping and casting run as generated code.
+        "windows": f"cast(arrays_zip({', '.join(shifted)}) AS array<string>)",
         # Most texts repeat no window, and are spared the sorting.
-        "sorted": """if(size(array_distinct(windows)) = size(windows), array(),
-            sort_array(transform(windows, (words, start) -> struct(words, start))))""",
+        "sorted": """if(size(array_distinct(windows)) = size(windows), array(), sort_array(
+            cast(arrays_zip(windows, sequence(1, size(windows)))
+                 AS array<struct<words: string, start: int>>)))""",
         "repeats": """sort_array(filter(sorted, (this, i) ->
             this.words = get(sorted, i - 1).words
             OR this.words = get(sorted, i + 1).words).start)""",
@@ -92,7 +96,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"aggregate({covered}, 0, (total, n) -> total + n)",
         "n_lines": "size(lines)",
-        "n_finished_lines": f"regexp_count(text, {text(_FINISHED_LINE)})",
+        "n_finished_lines": f"size(filter(lines, line -> {_IS_FINISHED}))",
         "n_letters": r"length(regexp_replace(text, r'[^\p{L}\p{M}]+', ''))",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_plain_words": "size(words) - size(odd_words)",
