@@ -3,26 +3,37 @@
 Both steps are an aggregate and a join, so a node with very many links is never gathered anywhere.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 
 from liftworks.functions.expressions import named
+from liftworks.llm.common.groups import with_group_totals
 from liftworks.sources.scratch import Store
 
 
 def component_roots(links: DataFrame, keep: Store) -> DataFrame:
     """From links between ``node`` and ``other``, each linked ``node`` with the smallest of its
     component as ``root``. The roots themselves have no row."""
-    edges = keep(_ordered(links, "node", "other"))
+    edges, steps = keep(_ordered(links, "node", "other")), cycle([_small_star, _large_star])
     while not _are_stars(edges):
-        both_ways = edges.union(edges.select("low", "high")).toDF("node", "other")
-        least = keep(both_ways.groupBy("node").agg(*named(least="min(least(node, other))")))
-        large = keep(_ordered(edges.join(least.toDF("low", "least"), "low"), "high", "least"))
-
-        least = keep(large.groupBy("high").agg(*named(least="min(low)")))
-        edges = keep(_ordered(large.join(least, "high"), "if(low = least, high, low)", "least"))
+        edges = keep(next(steps)(edges))
     return edges.toDF("node", "root")
 
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node, and its smaller neighbours, to the smallest of those."""
+    ranked = with_group_totals(edges, "high", least="min(low)")
+    return _ordered(ranked, "if(low = least, high, low)", "least")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of it and all its neighbours."""
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    ranked = with_group_totals(both_ways, "node", least="min(least(node, other))")
+    return _ordered(ranked.where("other > node"), "other", "least")
+
+
 def _ordered(links: DataFrame, one: str, other: str) -> DataFrame:
     ends = links.select(*named(high=f"greatest({one}, {other})", low=f"least({one}, {other})"))
     return ends.where("high > low").distinct()

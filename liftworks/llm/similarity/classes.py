@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from liftworks.functions.expressions import derive, named
 from liftworks.llm.common.components import component_roots
 from liftworks.llm.common.documents import matching, text_digest, texts_of
+from liftworks.llm.common.groups import with_group_totals
 from liftworks.llm.common.numbering import keyed
 from liftworks.llm.common.tasks import Columns, map_chunks
 from liftworks.llm.similarity.verification import Measure, verified_links
-from liftworks.sources.scratch import Store, store, temporary_tables
+from liftworks.sources.scratch import store, temporary_tables
 
 
 def similarity_classes(docs: DataFrame, measure: Measure) -> DataFrame:
@@ -30,19 +31,19 @@ def similarity_classes(docs: DataFrame, measure: Measure) -> DataFrame:
     with temporary_tables(docs.sparkSession) as keep:
         schema = "doc_id long, digest binary, size long, buckets array<long>"
         sketches = keyed(map_chunks(digested, partial(_sketch, measure), schema), keep)
-        of_first = {name: f"min_by({name}, row_key)" for name in ("doc_id", "size")}
-        nodes = keep(sketches.groupBy("digest").agg(*named(node="min(row_key)", **of_first)))
+        alike = {name: f"any_value({name})" for name in ("size", "buckets")}
+        copies = named(node="min(row_key)", doc_id="min(doc_id)", copies="count(*)", **alike)
+        nodes = keep(sketches.groupBy("digest").agg(*copies))
 
-        entries = sketches.selectExpr("row_key AS node", "buckets").join(nodes, "node", "semi")
-        candidates = keep(_in_shared_buckets(keep(entries), keep).join(nodes, "node"))
-        wanted = matching(digested, candidates, "semi").join(candidates, ["doc_id", "digest"])
-        candidate_texts = keep(wanted.select("node", "text").distinct())
+        candidates = keep(_in_shared_buckets(nodes))
+        wanted = matching(digested, candidates, "semi").dropDuplicates(["digest"])
+        candidate_texts = keep(wanted.join(candidates, "digest").select("node", "text"))
 
-        links = verified_links(_neighbourhoods(candidates, keep), candidate_texts, measure, keep)
-        rooted = nodes.join(component_roots(links, keep), "node", "left")
-        roots = rooted.selectExpr("digest", "coalesce(root, node) AS root")
+        links = verified_links(keep(_neighbourhoods(candidates)), candidate_texts, measure, keep)
+        classes = _named_classes(nodes.join(component_roots(links, keep), "node", "left"))
         pairs = sketches.groupBy("doc_id", "digest").agg(*named(rows="count(*)"))
-        return store(_named_classes(keep(pairs.join(roots, "digest")), keep))
+        classed = pairs.join(classes, "digest")
+        return store(derive(classed, is_first="is_first AND doc_id <=> class_id"))
 
 
 def class_per_row(classes: DataFrame) -> DataFrame:
@@ -56,29 +57,26 @@ def _sketch(measure: Measure, chunk: pa.RecordBatch) -> Columns:
     return [chunk["doc_id"], chunk["digest"], bags.sizes, measure.buckets(bags)]
 
 
-def _in_shared_buckets(nodes: DataFrame, keep: Store) -> DataFrame:
-    """The nodes that share ``buckets``, with those and the ``company`` that they have in them."""
+def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets``, with just those and the ``company`` they have in them."""
     entries = nodes.selectExpr("node", "explode(buckets) AS bucket")
-    shared = keep(entries.groupBy("bucket").count().where("count > 1"))
-    found = entries.join(shared, "bucket").groupBy("node")
-    return found.agg(*named(buckets="collect_list(bucket)", company="sum(count)"))
+    shared = with_group_totals(entries, "bucket", having="members > 1", members="count(*)")
+    found = shared.groupBy("node").agg(
+        *named(buckets="collect_list(bucket)", company="sum(members)")
+    )
+    return found.join(nodes.drop("buckets"), "node")
 
 
-def _neighbourhoods(candidates: DataFrame, keep: Store) -> DataFrame:
+def _neighbourhoods(candidates: DataFrame) -> DataFrame:
     """Each node under the ``leader`` of each of its buckets: the member with the most company."""
     entries = candidates.selectExpr("*", "explode(buckets) AS bucket")
-    leaders = entries.groupBy("bucket").agg(*named(leader="max_by(node, struct(company, digest))"))
-    return keep(entries.join(keep(leaders), "bucket").select("leader", "node", "size").distinct())
-
-
-def _named_classes(pairs: DataFrame, keep: Store) -> DataFrame:
-    rank = "struct(doc_id IS NULL AS has_no_id, doc_id, digest)"
-    classes = pairs.groupBy("root").agg(*named(first=f"min({rank})", class_size="sum(rows)"))
-    return pairs.join(keep(classes), "root").selectExpr(
-        "doc_id",
-        "digest",
-        "rows",
-        "first.doc_id AS class_id",
-        "class_size",
-        "doc_id <=> first.doc_id AND digest = first.digest AS is_first",
+    led = with_group_totals(entries, "bucket", leader="max_by(node, struct(company, digest))")
+    return led.select("leader", "node", "size").distinct()
+
+
+def _named_classes(nodes: DataFrame) -> DataFrame:
+    first = "min(struct(doc_id IS NULL AS has_no_id, doc_id, digest))"
+    rooted = derive(nodes, root="coalesce(root, node)")
+    return with_group_totals(rooted, "root", first=first, class_size="sum(copies)").selectExpr(
+        "digest", "first.doc_id AS class_id", "class_size", "digest = first.digest AS is_first"
     )

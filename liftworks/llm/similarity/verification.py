@@ -64,10 +64,11 @@ def verified_links(
     within = compare(derive(seats, rival_tile="tile"))
 
     crowds = within.where("node != leader").join(sizes.where("tiles > 1"), "leader")
-    unsettled = keep(crowds.where("is_outsider").select("leader").distinct())
-    if unsettled.isEmpty():
+    unsettled = crowds.where("is_outsider").select("leader").distinct()
+    crowds = keep(crowds.join(unsettled, "leader"))
+    if crowds.isEmpty():
         return within.select("node", "other")
-    hopeful = keep(_able_to_link(keep(crowds.join(unsettled, "leader")), texts, measure))
+    hopeful = keep(_able_to_link(crowds, texts, measure))
     return within.union(compare(_across_tiles(hopeful, keep))).select("node", "other")
 
 

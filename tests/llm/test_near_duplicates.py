@@ -103,3 +103,11 @@ def test_an_empty_table(no_docs):
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
     found = dict(near_duplicates(spark, sample_dir).select("doc_id", "class_id").collect())
     assert found == classes_of(sample_texts, shingles)
+
+
+def test_a_near_copy_without_an_id_joins_its_class(spark):
+    rows = [(None, prose(1, 300)), (7, edited(prose(1, 300), 0, 1))]
+    assert bag(near_duplicate_classes(documents(spark, rows))).keys() == {
+        (None, 7, 2, False),
+        (7, 7, 2, True),
+    }
