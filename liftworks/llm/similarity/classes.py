@@ -19,12 +19,14 @@ from liftworks.llm.common.tasks import Columns, map_chunks
 from liftworks.llm.similarity.verification import Measure, verified_links
 from liftworks.sources.scratch import store, temporary_tables
 
+CLASS_COLUMNS = ("doc_id", "class_id", "class_size", "kept")
+
 
 def similarity_classes(docs: DataFrame, measure: Measure) -> DataFrame:
-    """A stored table with one row for each distinct ``doc_id`` and ``digest`` of a text.
+    """A stored table with each row's ``doc_id``, the ``digest`` of its text, and its class.
 
-    It has the number of such ``rows``, and their class: its smallest id as ``class_id``, its rows
-    as ``class_size``, and whether this pair ``is_first`` in it, by id and then by digest.
+    A class has its smallest id as ``class_id`` and its number of rows as ``class_size``. One pair
+    of id and digest ``is_first`` in it, and of the rows with that pair one is ``kept``.
     """
     texts = texts_of(docs)
     digested = texts.withColumn("digest", text_digest(F.col("text")))
@@ -32,7 +34,8 @@ def similarity_classes(docs: DataFrame, measure: Measure) -> DataFrame:
         schema = "doc_id long, digest binary, size long, buckets array<long>"
         sketches = keyed(map_chunks(digested, partial(_sketch, measure), schema), keep)
         alike = {name: f"any_value({name})" for name in ("size", "buckets")}
-        copies = named(node="min(row_key)", doc_id="min(doc_id)", copies="count(*)", **alike)
+        first_row = "min_by(row_key, struct(doc_id IS NULL, doc_id, row_key))"
+        copies = named(node=first_row, doc_id="min(doc_id)", copies="count(*)", **alike)
         nodes = keep(sketches.groupBy("digest").agg(*copies))
 
         candidates = keep(_in_shared_buckets(nodes))
@@ -41,15 +44,16 @@ def similarity_classes(docs: DataFrame, measure: Measure) -> DataFrame:
 
         links = verified_links(keep(_neighbourhoods(candidates)), candidate_texts, measure, keep)
         classes = _named_classes(nodes.join(component_roots(links, keep), "node", "left"))
-        pairs = sketches.groupBy("doc_id", "digest").agg(*named(rows="count(*)"))
-        classed = pairs.join(classes, "digest")
-        return store(derive(classed, is_first="is_first AND doc_id <=> class_id"))
-
-
-def class_per_row(classes: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id``, ``class_size`` and ``kept``, which one row of each class is."""
-    rows = derive(classes, copy="explode(sequence(1, rows))")
-    return rows.selectExpr("doc_id", "class_id", "class_size", "is_first AND copy = 1 AS kept")
+        return store(
+            sketches.join(classes, "digest").selectExpr(
+                "doc_id",
+                "digest",
+                "class_id",
+                "class_size",
+                "has_first AND doc_id <=> class_id AS is_first",
+                "has_first AND row_key = node AS kept",
+            )
+        )
 
 
 def _sketch(measure: Measure, chunk: pa.RecordBatch) -> Columns:
@@ -78,5 +82,9 @@ def _named_classes(nodes: DataFrame) -> DataFrame:
     first = "min(struct(doc_id IS NULL AS has_no_id, doc_id, digest))"
     rooted = derive(nodes, root="coalesce(root, node)")
     return with_group_totals(rooted, "root", first=first, class_size="sum(copies)").selectExpr(
-        "digest", "first.doc_id AS class_id", "class_size", "digest = first.digest AS is_first"
+        "digest",
+        "node",
+        "first.doc_id AS class_id",
+        "class_size",
+        "digest = first.digest AS has_first",
     )

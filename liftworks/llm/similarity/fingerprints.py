@@ -22,7 +22,7 @@ from liftworks.llm.common.common_words import COMMON_WORDS
 from liftworks.llm.common.documents import plain_words, texts_of, whole_text
 from liftworks.llm.common.tasks import Columns, map_chunks
 from liftworks.llm.similarity.bags import Bags
-from liftworks.llm.similarity.classes import class_per_row, similarity_classes
+from liftworks.llm.similarity.classes import CLASS_COLUMNS, similarity_classes
 
 _HASH_BYTES = 6
 _HASH_CHARS = 8
@@ -154,7 +154,7 @@ def fingerprint_classes(
     Classes are those of ``near_duplicate_classes``, with every matching pair as a link.
     """
     docs = fingerprints.selectExpr("doc_id", "fingerprint AS text")
-    return class_per_row(similarity_classes(docs, matcher))
+    return similarity_classes(docs, matcher).select(*CLASS_COLUMNS)
 
 
 def compare_texts(

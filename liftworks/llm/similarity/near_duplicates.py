@@ -16,7 +16,7 @@ from liftworks.llm.common import arrays
 from liftworks.llm.common.documents import Words, matching, text_digest
 from liftworks.llm.similarity.bag_minhash import signatures
 from liftworks.llm.similarity.bags import Bags
-from liftworks.llm.similarity.classes import class_per_row, similarity_classes
+from liftworks.llm.similarity.classes import CLASS_COLUMNS, similarity_classes
 
 # Signatures are drawn for this many texts at a time, which keeps the work within a core's cache.
 _SIGNED_AT_ONCE = 64
@@ -69,7 +69,7 @@ def near_duplicate_classes(docs: DataFrame, shingles: Shingles = Shingles()) ->
     in a class without any, whose ``class_id`` is null. Null, empty and blank texts are one class.
     Other columns are ignored.
     """
-    return class_per_row(similarity_classes(docs, shingles))
+    return similarity_classes(docs, shingles).select(*CLASS_COLUMNS)
 
 
 def drop_near_duplicates(docs: DataFrame, shingles: Shingles = Shingles()) -> DataFrame:
@@ -78,8 +78,8 @@ def drop_near_duplicates(docs: DataFrame, shingles: Shingles = Shingles()) -> Da
     Among rows equal in id and text, a hash of the whole row decides.
     """
     classes = similarity_classes(docs, shingles)
-    single = matching(docs, classes.where("NOT is_first OR rows > 1"), "anti")
-    repeated = classes.where("is_first AND rows > 1")
+    single = matching(docs, classes.where("NOT kept"), "anti")
+    repeated = classes.where("is_first AND NOT kept")
     if repeated.isEmpty():
         return single
     rows = matching(docs, repeated, "semi").selectExpr("struct(*) AS doc")
