@@ -49,6 +49,7 @@ class ExperimentMonitor:
 
     def _advance(self, batch: DataFrame, version: int) -> None:
         """Take each table to ``version``, skipping those that got there before a stop."""
+        # Even if the counts are there already, Spark commits its state only for a consumed batch.
         counts = materialize(self._new_counts(batch))
         if self._counts.version() != version:
             self._counts.replace(counts, version)
