@@ -1,5 +1,7 @@
 """Vectorised work on ragged arrays, held as flat values plus the offsets of the rows."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -60,19 +62,38 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes(*columns))
 
 
+def sorted_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of non-negative integers.
+
+    A radix sort with very wide digits: as many bits as fit beside a row's number in one word. NumPy
+    sorts such words three times faster than it finds an order.
+    """
+    numbers = order = np.arange(len(columns[0]))
+    number_bits = len(numbers).bit_length()
+    for digit in _digits(columns[::-1], 63 - number_bits):
+        order = order[np.sort(digit[order] << number_bits | numbers) & (1 << number_bits) - 1]
+    return order
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits that the columns use, lowest first, regrouped into digits of ``width`` bits."""
+    digit, used = 0, 0
+    for column in columns:
+        column, bits = column.astype(np.int64, copy=False), int(column.max(initial=0)).bit_length()
+        while used + bits > width:
+            room = width - used
+            yield digit | (column & (1 << room) - 1) << used
+            digit, used, column, bits = 0, 0, column >> room, bits - room
+        digit, used = digit | column << used, used + bits
+    if used:
+        yield digit
+
+
 def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row for each distinct tuple of non-negative integers, in sorted order, and each row's
-    place among them. Columns that fit in one word together are sorted in one pass."""
-    keys, free_bits = [], 0
-    for column in columns:
-        bits = int(column.max(initial=1)).bit_length()
-        if bits <= free_bits:
-            keys[-1], free_bits = keys[-1] << bits | column, free_bits - bits
-        else:
-            keys.append(column.astype(np.int64, copy=False))
-            free_bits = 63 - bits
-    order = np.lexsort(keys[::-1])
-    is_new = changes(*(key[order] for key in keys))
+    place among them."""
+    order = sorted_order(*columns)
+    is_new = changes(*(column[order] for column in columns))
     places = np.empty(len(order), np.int64)
     places[order] = np.cumsum(is_new) - 1
     return order[is_new], places
@@ -110,6 +131,8 @@ def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Rows of non-negative integers as LEB128 bytes, so that small ones are cheap to shuffle."""
+    if values.min(initial=0) < 0:
+        raise ValueError("only non-negative integers can be packed")
     widths = np.ones(len(values), np.uint8)
     for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
         widths += values >= 1 << shift
@@ -119,7 +142,8 @@ def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     while len(values):
         continues = values > 127
         data[places] = values.astype(np.uint8) | continues.view(np.uint8) << 7
-        values, places = values[continues] >> 7, places[continues] + 1
+        longer = np.flatnonzero(continues)
+        values, places = values[longer] >> 7, places[longer] + 1
     return binary_column(data, starts[offsets])
 
 
@@ -133,6 +157,6 @@ def unpack_integers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     places = ends[longer] - 1
     while len(longer):
         values[longer] = values[longer] << 7 | data[places] & 127
-        continues = data[places - 1] > 127
+        continues = np.flatnonzero(data[places - 1] > 127)
         longer, places = longer[continues], places[continues] - 1
     return values, np.searchsorted(ends, byte_offsets)

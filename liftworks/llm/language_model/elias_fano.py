@@ -98,13 +98,13 @@ class EliasFano:
         places, ends = (self._zeros[bucket] - bucket for bucket in (buckets, buckets + 1))
         wanted = targets & (1 << self._low.width) - 1
 
-        searching = np.flatnonzero(places < ends)
-        left, right, low = places[searching], ends[searching], wanted[searching]
-        while len(searching):
-            middle = (left + right) >> 1
-            is_below = self._low[middle] < low
-            left, right = np.where(is_below, middle + 1, left), np.where(is_below, right, middle)
-            places[searching] = left
-            open_ones = np.flatnonzero(left < right)
-            searching, left, right, low = (a[open_ones] for a in (searching, left, right, low))
+        # Binary search within the buckets. The fullest start alone, and the others join in turn.
+        depths = np.frexp(ends - places)[1].astype(np.uint8)
+        order = np.argsort(depths, kind="stable")
+        reached, last, low = places[order], ends[order] - 1, wanted[order]
+        joining = np.cumsum(np.bincount(depths))[:-1]
+        for power, first in reversed(list(enumerate(joining))):
+            probes = np.minimum(reached[first:] + (2**power - 1), last[first:])
+            reached[first:] += (self._low[probes] < low[first:]) * 2**power
+        places[order] = np.minimum(reached, last + 1)
         return places, (places < ends) & (self._low[places] == wanted)

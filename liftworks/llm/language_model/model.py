@@ -6,7 +6,7 @@ the task that has its trie, in packed parcels rather than as a row each.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from liftworks.functions.expressions import named
 from liftworks.llm.common import arrays
 from liftworks.llm.common.tasks import Chunks, Columns, consecutive_groups, map_chunks, map_stream
 from liftworks.llm.language_model.trie import Grams, Trie
@@ -26,8 +25,8 @@ from liftworks.sources.scratch import store
 # Logarithms are summed as whole multiples of this, so that their order cannot change a score.
 _LOG_UNIT = 2.0**-20
 
-# A parcel holds the n-grams of one chunk for one trie, as a packed array for each column.
-_PARCELS = "trie long, columns array<binary>"
+# A parcel holds all that a chunk has for one address, such as a trie, as a packed array per column.
+_PARCELS = "address long, columns array<binary>"
 
 # Counts that arrive for a trie are merged whenever this many, or as many again, are waiting.
 _MERGE_ROWS = 2**20
@@ -142,18 +141,18 @@ class NgramModel:
         parcels = map_chunks(encoded, partial(_count_grams, layout), _PARCELS)
         # An empty parcel for each trie, so that a missing file can only mean damage.
         blanks = encoded.sparkSession.range(layout.value.n_tries).selectExpr(
-            "id AS trie", f"array_repeat(X'', {layout.value.settings.order + 1}) AS columns"
+            "id AS address", f"array_repeat(X'', {layout.value.settings.order + 1}) AS columns"
         )
-        built = _by_trie(parcels.union(blanks), partial(_build_shards, layout), _PARCELS)
-        store(_by_trie(built, partial(_build_spread_words, layout), "word long"))
+        built = _delivered(parcels.union(blanks), partial(_build_shards, layout), _PARCELS)
+        store(_delivered(built, partial(_build_spread_words, layout), "word long"))
 
     def _score_encoded(self, encoded: DataFrame) -> DataFrame:
         layout = self._layout
-        questions = map_chunks(encoded, partial(_ask, layout), _PARCELS)
+        questions = map_chunks(encoded, partial(_ask, layout), f"{_PARCELS}, sender long")
         # Any task can open any trie, so the questions for a popular one may be divided.
-        dealt = questions.hint("rebalance", "trie").sortWithinPartitions("trie")
-        answers = map_stream(dealt, partial(_answer, layout), "row_key long, units long")
-        totals = answers.groupBy("row_key").agg(*named(score=f"sum(units) * {_LOG_UNIT!r}D"))
+        dealt = questions.hint("rebalance", "address").sortWithinPartitions("address")
+        answers = map_stream(dealt, partial(_answer, layout), _PARCELS)
+        totals = _delivered(answers, _add_up, "row_key long, score double")
         schema = "row_key long, doc_id long, n_tokens long, n_known long, base_score double"
         scores = map_chunks(encoded, partial(_score_words, layout), schema).join(totals, "row_key")
         return scores.selectExpr(
@@ -167,17 +166,18 @@ class NgramModel:
         )
 
 
-def _by_trie(parcels: DataFrame, build: partial, schema: str) -> DataFrame:
-    return map_stream(parcels.repartition("trie").sortWithinPartitions("trie"), build, schema)
+def _delivered(parcels: DataFrame, receive: Callable, schema: str) -> DataFrame:
+    by_address = parcels.repartition("address").sortWithinPartitions("address")
+    return map_stream(by_address, receive, schema)
 
 
-def _wrap(tries: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
-    """Parcels from rows that are sorted by trie."""
-    starts = arrays.run_starts(tries)
-    offsets = np.append(starts, len(tries))
+def _wrap(to: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
+    """A parcel for each run of rows that go ``to`` the same address."""
+    starts = arrays.run_starts(to)
+    offsets = np.append(starts, len(to))
     packed = pa.concat_arrays([arrays.pack_integers(column, offsets) for column in columns])
     by_parcel = packed.take(np.arange(len(packed)).reshape(len(columns), -1).T.ravel())
-    return [tries[starts], arrays.list_column(by_parcel, np.arange(len(offsets)) * len(columns))]
+    return [to[starts], arrays.list_column(by_parcel, np.arange(len(offsets)) * len(columns))]
 
 
 def _unwrap(parcels: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
@@ -195,8 +195,7 @@ def _count_grams(layout: Broadcast[_Layout], chunk: pa.RecordBatch) -> Columns:
 
 
 def _merged_counts(parcels: Chunks) -> list[np.ndarray]:
-    """Sorted, distinct n-grams and last their counts. Memory follows the number of distinct
-    ones."""
+    """The distinct rows in order, with their last column summed. Memory follows their number."""
 
     def merge(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
         *grams, counts = map(np.concatenate, zip(*parts))
@@ -215,7 +214,7 @@ def _merged_counts(parcels: Chunks) -> list[np.ndarray]:
 def _build_shards(shared: Broadcast[_Layout], stream: Chunks) -> Iterator[Columns]:
     """Write each trie, and pass on what it adds to the successor counts of spread words."""
     layout = shared.value
-    for (number,), parcels in consecutive_groups(stream, "trie"):
+    for (number,), parcels in consecutive_groups(stream, "address"):
         *grams, counts = _merged_counts(parcels)
         Trie.build(grams, counts, layout.settings.discounts).save(layout.file("shard", number))
         spread = np.searchsorted(grams[0], layout.n_spread)
@@ -230,7 +229,7 @@ def _build_shards(shared: Broadcast[_Layout], stream: Chunks) -> Iterator[Column
 
 def _build_spread_words(shared: Broadcast[_Layout], stream: Chunks) -> Iterator[Columns]:
     layout = shared.value
-    for (word,), parcels in consecutive_groups(stream, "trie"):
+    for (word,), parcels in consecutive_groups(stream, "address"):
         *pairs, counts = _merged_counts(parcels)
         Trie.build(pairs, counts, layout.settings.discounts).save(layout.file("word", word))
         yield [[word]]
@@ -240,24 +239,33 @@ def _ask(layout: Broadcast[_Layout], chunk: pa.RecordBatch) -> Columns:
     """Parcels of n-grams to score, each with the step in ``row_key`` from the one before."""
     chunk = chunk.sort_by("row_key")
     tries, grams, rows = layout.value.grams(chunk)
-    order = np.argsort(tries, kind="stable")
+    order = arrays.sorted_order(tries)
     tries, keys = tries[order], chunk["row_key"].to_numpy()[rows[order]]
     steps = np.where(arrays.changes(tries), keys, np.diff(keys, prepend=0))
-    return _wrap(tries, [*(column[order] for column in grams), steps])
+    addresses, columns = _wrap(tries, [*(column[order] for column in grams), steps])
+    return [addresses, columns, np.full(len(addresses), keys.min())]
 
 
 def _answer(shared: Broadcast[_Layout], stream: Chunks) -> Iterator[Columns]:
-    """For each document, the summed log probability of its n-grams in each trie."""
+    """Tell each sender how improbable the n-grams of each of its documents are in each trie."""
     layout = shared.value
-    for (number,), batches in consecutive_groups(stream, "trie"):
+    for (number,), batches in consecutive_groups(stream, "address"):
         trie = Trie.open(layout.file("shard", number))
         for parcels in batches:
             (*grams, steps), offsets = _unwrap(parcels)
-            units = np.rint(np.log10(_probabilities(layout, trie, grams)) / _LOG_UNIT)
+            units = np.rint(-np.log10(_probabilities(layout, trie, grams)) / _LOG_UNIT)
             walked = arrays.offsets_of(steps)
             keys = walked[1:] - walked[offsets[arrays.owners(offsets)]]
             starts = arrays.run_starts(keys)
-            yield [keys[starts], arrays.row_sums(units, np.append(starts, len(keys)))]
+            senders = parcels["sender"].to_numpy()[np.searchsorted(offsets, starts, "right") - 1]
+            sums = arrays.row_sums(units, np.append(starts, len(keys)))
+            yield _wrap(senders, [keys[starts], sums])
+
+
+def _add_up(stream: Chunks) -> Iterator[Columns]:
+    for _, answers in consecutive_groups(stream, "address"):
+        row_keys, units = _merged_counts(answers)
+        yield [row_keys, -units * _LOG_UNIT]
 
 
 def _probabilities(layout: _Layout, trie: Trie, grams: Grams) -> np.ndarray:
@@ -269,7 +277,8 @@ def _probabilities(layout: _Layout, trie: Trie, grams: Grams) -> np.ndarray:
     result = shares + leftovers * layout.unigrams.probabilities(grams[-1])
     for shares, leftovers in longer:
         result = shares + leftovers * result
-    return result
+    # Rounding can lift a near certainty just above one.
+    return np.minimum(result, 1)
 
 
 def _score_words(layout: Broadcast[_Layout], chunk: pa.RecordBatch) -> Columns:

@@ -49,10 +49,14 @@ class Level:
         return cls(EliasFano.of(pointers), rising, PackedIntegers.of(codes, _CODE_BITS))
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each child's place in the level and rank under its parent; -1 stands for absent."""
+        """Each child's place in the level and rank under its parent; -1 stands for absent.
+
+        Neighbours with the same parent or the same question share their work, so sort them first.
+        """
         asked = np.flatnonzero((parents >= 0) & (labels >= 0))
-        picks, answer_of = arrays.distinct_rows(parents[asked], labels[asked])
-        parent, label = parents[asked[picks]], labels[asked[picks]]
+        is_fresh = arrays.changes(parents[asked], labels[asked])
+        picks, answer_of = asked[is_fresh], np.cumsum(is_fresh) - 1
+        parent, label = parents[picks], labels[picks]
         is_new = arrays.changes(parent)
         begins, nth_parent = self.pointers[parent[is_new]], np.cumsum(is_new) - 1
         ends = self.pointers[parent[is_new] + 1][nth_parent]
@@ -110,8 +114,11 @@ class Trie:
         *context, labels = grams
         nodes = np.zeros(len(labels), np.int64)
         for column, (contexts, successors) in zip(context, self.depths):
-            nodes, _ = contexts.find(nodes, column)
-            places, labels = successors.find(nodes, labels)
+            order = arrays.sorted_order(nodes + 1, column, labels + 1)
+            found, _ = contexts.find(nodes[order], column[order])
+            children = successors.find(found, labels[order])
+            nodes, places, labels = np.empty((3, len(order)), np.int64)
+            nodes[order], (places[order], labels[order]) = found, children
             yield successors.probabilities(places, 0.0), contexts.probabilities(nodes, 1.0)
 
     def save(self, uri: str) -> None:

@@ -5,6 +5,7 @@ document. Because ids follow counts, an id alone tells a task how often its word
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from liftworks.sources.scratch import store, temporary_tables, write_table
 # No word is empty, so this cannot be mistaken for one.
 _END = ""
 
+# The runs of this many ids, which make up most of any text, are tabulated instead of searched.
+_TABULATED_IDS = 2**18
+
 
 def _tokens(texts: pa.Array) -> Words:
     words = Words.of(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
@@ -54,15 +58,27 @@ class Unigrams:
         """The number of distinct tokens, which is also the id of unknown ones."""
         return int(self.first_ids[-1])
 
+    @cached_property
+    def _tabulated_runs(self) -> np.ndarray:
+        runs = np.searchsorted(self.first_ids, np.arange(_TABULATED_IDS), "right") - 1
+        return runs.astype(np.int32)
+
+    def _runs(self, ids: np.ndarray) -> np.ndarray:
+        runs = self._tabulated_runs.take(ids, mode="clip").astype(np.int64)
+        rare = np.flatnonzero(ids >= _TABULATED_IDS)
+        runs[rare] = np.searchsorted(self.first_ids, ids[rare], "right") - 1
+        return runs
+
     def spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each id, the number of tokens with a smaller id, and its own count."""
-        run = np.searchsorted(self.first_ids, ids, "right") - 1
+        run = self._runs(ids)
         counts = self.run_counts[run]
         return self.tokens_before_run[run] + (ids - self.first_ids[run]) * counts, counts
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Relative counts after adding one half to each, the unknown id included."""
-        return (self.spans(ids)[1] + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1))
+        counts = self.run_counts[self._runs(ids)]
+        return (counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1))
 
     def n_words_above(self, count: int) -> int:
         return int(self.first_ids[np.count_nonzero(self.run_counts > count)])

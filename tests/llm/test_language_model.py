@@ -129,6 +129,11 @@ def test_a_stored_model_scores_new_texts_alike_however_it_is_divided(spark, tmp_
     assert [doc_id for doc_id, _ in sorted(scores, key=lambda row: row[1])] == [0, 1, 2]
 
 
+def test_a_text_of_many_copies_is_no_more_than_certain(spark, output):
+    _, scores = NgramModel.train(documents(spark, [(n, "a b c") for n in range(2000)]), output)
+    assert bag(scores, "score") == {(0.0,): 2000}
+
+
 def test_nothing_to_learn_from(spark, no_docs, output):
     model, scores = NgramModel.train(no_docs, output)
     assert scores.collect() == []
