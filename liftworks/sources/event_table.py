@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from liftworks.functions.expressions import derive, named, texts
 from liftworks.functions.utc import utc_date
 from liftworks.operators.common.keys import broadcast_if_small, candidates, first_per_key
+from liftworks.operators.common.skew import full_width
 from liftworks.sources import schemas
 from liftworks.sources.files import Location
 from liftworks.sources.tables import CHANGE_FOLDERS, VersionedTable
@@ -174,7 +175,7 @@ class EventTable(VersionedTable):
         )
         files = divided.groupBy(*_DIVISION).agg(*named(files=f"ceil(count(*) / {EVENTS_PER_FILE})"))
         dealt = divided.join(broadcast_if_small(files), list(_DIVISION)).repartition(
-            *_DIVISION, F.expr("pmod(xxhash64(event_id), files)")
+            full_width(rows), *_DIVISION, F.expr("pmod(xxhash64(event_id), files)")
         )
         in_order = dealt.drop("files").sortWithinPartitions(*_DIVISION, "event_ts")
         return in_order.write.partitionBy(*_DIVISION).parquet(path)

@@ -47,10 +47,7 @@ def test_stopped_compaction_is_repeated(spark, table, afterwards):
 def test_a_crowded_day_is_shared_by_several_files(spark, table, monkeypatch):
     monkeypatch.setattr(event_table, "EVENTS_PER_FILE", 10)
     table.append(log_of(spark, *(event("u", "click") for _ in range(50))))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    report = compact_events(table)
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert 1 < report.files_after <= 5
+    assert 1 < compact_events(table).files_after <= 5
 
 
 def test_retention_rewrites_nothing_and_filters_skip_folders(spark, table):
