@@ -15,12 +15,11 @@ _PLAIN_OBJECT = r"\A\{[^}\x27\x00-\x1f]*+\}\z"
 # The start of a number that Spark, going through a double, would change or give an exponent.
 _FRAGILE = r"(?:[\d.]{16}|\d{8,}+\.|0\.000|[\d.]++[eE][+-]?\d{3})"
 
-# The usual text, if it has no such number outside its strings either.
+# The usual text, if nothing in it looks like such a number either.
+_NO_DIGITS = r"[^}\x27\x00-\x1f0-9]*+"
+_PLAIN_VALUES = rf"\A\{{{_NO_DIGITS}(?:(?=\d)(?!{_FRAGILE})[\d.]++{_NO_DIGITS})*+\}}\z"
+
 _STRING = r"\x22(?:[^\x22\\]++|\\.)*+\x22"
-_PLAIN_VALUES = (
-    r"\A\{(?:\x22[^\x22\\}\x27\x00-\x1f]*+\x22|[^\x22}\x27\x00-\x1f\d]++"
-    rf"|(?!{_FRAGILE})\d[\d.]*+)*+\}}\z"
-)
 
 # Fragile numbers pass through Spark's parser as strings that begin with this.
 _SHIELD = "exact-number-7c1f0e9b52d84a36:"
@@ -66,7 +65,14 @@ def unshield_numbers(json: str) -> str:
     return rf"""regexp_replace({json}, r'\x22?{_SHIELD}([\d.eE+-]++)\x22?', '$1')"""
 
 
-def member(json: str, key: str) -> str:
+def prepare_for_members(json: str) -> str:
+    """What ``member`` reads. Compute it once where a row gives several members."""
+    is_strict = f"{json} RLIKE r'{_STRICT_STRINGS}' AND {_is_lone_object(json)}"
+    carefully = shield_numbers(f"if({is_strict}, {json}, NULL)")
+    return f"if({json} RLIKE r'{_PLAIN_VALUES}', {json}, {carefully})"
+
+
+def member(json: str, key: str, prepared: str | None = None) -> str:
     """A top-level member as text: a string's content, or another value's compact JSON, in which
     every number keeps its exact value.
 
@@ -74,11 +80,8 @@ def member(json: str, key: str) -> str:
     plain word. Text that cannot hold the key, either spelled out or escaped, is not parsed at all.
     """
     may_hold = rf"""contains({json}, '"{key}"') OR contains({json}, r'\u')"""
-    carefully = f"get_json_object({shield_numbers(_strict_text(json))}, '$.{key}')"
-    return f"""
-        CASE WHEN NOT ({may_hold}) THEN NULL
-             WHEN {json} RLIKE r'{_PLAIN_VALUES}' THEN get_json_object({json}, '$.{key}')
-             ELSE {unshield_numbers(carefully)} END"""
+    value = f"get_json_object({prepared or prepare_for_members(json)}, '$.{key}')"
+    return f"if({may_hold}, {unshield_numbers(value)}, NULL)"
 
 
 def members(json: str, *keys: str) -> str:
@@ -89,8 +92,7 @@ def members(json: str, *keys: str) -> str:
 def decimal_number(value: str) -> str:
     """Text read as a finite decimal number; null for junk such as ``9,99``, ``1d`` or ``NaN``."""
     number = f"try_cast(regexp_extract({value}, r'{_DECIMAL_PATTERN}', 0) AS double)"
-    # This drops the infinities while naming the number, and so parsing it, only once.
-    return f"get(array_except(array({number}), array(double('inf'), double('-inf'))), 0)"
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
 def strict_object(json: str) -> str:

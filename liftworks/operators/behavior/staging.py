@@ -15,17 +15,26 @@ STAGED_PROPERTIES = {
 }
 
 
-def staged_columns() -> list[str]:
-    """The columns of ``stage_events`` as SQL, for a select list."""
-    lifted = {column: js.member("properties", key) for column, key in STAGED_PROPERTIES.items()}
-    lifted["purchase_amount"] = js.decimal_number(lifted["purchase_amount"])
+def staging_steps() -> list[list[str]]:
+    """``stage_events`` as SQL: select lists, each of which reads the result of the one before."""
     stored = "event_id,user_id,event_type,event_ts AS event_timestamp,properties,ingested_at"
-    return [*stored.split(","), *(f"{formula} AS {name}" for name, formula in lifted.items())]
+    lifted = (
+        f"{js.member('properties', key, 'prepared')} AS {column}"
+        for column, key in STAGED_PROPERTIES.items()
+    )
+    amount = f"{js.decimal_number('purchase_amount')} AS purchase_amount"
+    return [
+        ["*", f"{js.prepare_for_members('properties')} AS prepared"],
+        [*stored.split(","), *lifted],
+        ["* EXCEPT (purchase_amount)", amount],
+    ]
 
 
 def stage_events(events: DataFrame) -> DataFrame:
     """Every event with its conventional properties as columns. Unused columns cost nothing."""
-    return events.selectExpr(*staged_columns())
+    for step in staging_steps():
+        events = events.selectExpr(*step)
+    return events
 
 
 def with_purchase_details(events: DataFrame) -> DataFrame:

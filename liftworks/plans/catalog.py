@@ -1,7 +1,7 @@
 """Publishing the models in Spark's catalog, where other sessions find them by name."""
 
 from liftworks.functions.expressions import text
-from liftworks.operators.behavior.staging import staged_columns
+from liftworks.operators.behavior.staging import staging_steps
 from liftworks.plans.marts import MARTS, write_marts
 from liftworks.sources.event_table import EventTable
 from liftworks.sources.files import Location
@@ -35,8 +35,9 @@ def publish_models(table: EventTable, output: str, database: str) -> None:
         f"SELECT {columns} FROM parquet.{_quoted(absolute(path))} WHERE {condition}"
         for path, condition in table.sources_from_now()
     )
-    staged = ", ".join(staged_columns())
-    spark.sql(f"CREATE OR REPLACE VIEW {schema}.stg_events AS SELECT {staged} FROM ({events})")
+    for step in staging_steps():
+        events = f"SELECT {', '.join(step)} FROM ({events})"
+    spark.sql(f"CREATE OR REPLACE VIEW {schema}.stg_events AS {events}")
 
 
 def _quoted(name: str) -> str:
