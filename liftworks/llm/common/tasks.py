@@ -25,6 +25,10 @@ _SMALL_BATCH_BYTES = 64 * 2**10
 _ROW_BYTES = 32
 _FIXED_VALUE_BYTES = 8
 
+# Spark's default batches of text are tens of megabytes, held several times over outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * CHUNK_BYTES
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 Chunks = Iterator[pa.RecordBatch]
 
@@ -56,7 +60,10 @@ def map_stream(
     rows: DataFrame, function: Callable[[Chunks], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give ``function`` the chunks of each partition; it yields the columns of ``schema``."""
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

@@ -7,7 +7,7 @@ texts at once. The others are merged pair by pair, with a heap over a linked lis
 import base64
 from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -25,29 +25,33 @@ from liftworks.llm.tokens.perfect_hash import PerfectHash
 # The usual pre-tokens: English contractions, and runs of letters, digits, signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of this many recent pre-tokens, if they are short.
+# A worker remembers the ids of up to this many short pre-tokens, in about 75 MB.
 _REMEMBERED = 2**19
-_LONGEST_REMEMBERED = 48
+_LONGEST_REMEMBERED = 32
 
 
-def remembering[Text: (str, bytes)](encode: Callable[[Text], list[int]]) -> Callable:
-    """Turn an encoder of one pre-token into one of an Arrow column, with a bounded memory."""
+class RememberedIds[Text: (str, bytes)](dict[Text, bytes]):
+    """An encoder of single pre-tokens with a bounded memory, which encodes whole columns."""
 
-    def packed(pre_token: Text) -> bytes:
-        return array("i", encode(pre_token)).tobytes()
+    def __init__(self, encode: Callable[[Text], list[int]]):
+        super().__init__()
+        self._encode = encode
 
-    remembered = lru_cache(_REMEMBERED)(packed)
+    def __missing__(self, pre_token: Text) -> bytes:
+        packed = array("i", self._encode(pre_token)).tobytes()
+        if len(self) >= _REMEMBERED:
+            # Frequent words turn up early, so it is the newest quarter that makes room.
+            for _ in range(_REMEMBERED // 4):
+                self.popitem()
+        if len(pre_token) <= _LONGEST_REMEMBERED:
+            self[pre_token] = packed
+        return packed
 
-    def encode_column(pre_tokens: pa.Array) -> pa.ListArray:
-        rows = [
-            remembered(text) if len(text) <= _LONGEST_REMEMBERED else packed(text)
-            for text in arrays.as_list(pre_tokens)
-        ]
+    def __call__(self, pre_tokens: pa.Array) -> pa.ListArray:
+        rows = list(map(self.__getitem__, arrays.as_list(pre_tokens)))
         data, offsets = arrays.binary_parts(pa.array(rows, pa.binary()))
         return arrays.list_column(data.view(np.int32), offsets // 4)
 
-    return encode_column
-
 
 def join_ids(ids: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The ids of texts, from the ids of distinct pre-tokens and each text's run of ``codes``."""
@@ -103,7 +107,7 @@ class ByteBpe:
 
     @cached_property
     def _merge(self) -> Callable[[pa.Array], pa.ListArray]:
-        return remembering(partial(merge_bytes, self._ranks))
+        return RememberedIds(partial(merge_bytes, self._ranks))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         matches = [self._pattern.findall(text, concurrent=False) for text in arrays.as_list(texts)]

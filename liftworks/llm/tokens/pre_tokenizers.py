@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from liftworks.llm.common import arrays
 from liftworks.llm.common.documents import Words
-from liftworks.llm.tokens.byte_bpe import join_ids, remembering
+from liftworks.llm.tokens.byte_bpe import RememberedIds, join_ids
 
 _CODE_POINTS = 0x110000
 
@@ -41,7 +41,7 @@ class PreTokenizer(ABC):
 
     @cached_property
     def _ids_of_each(self) -> Callable[[pa.Array], pa.ListArray]:
-        return remembering(self.ids)
+        return RememberedIds(self.ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         found = self.split(texts)

@@ -44,6 +44,13 @@ def test_only_pre_tokens_outside_the_vocabulary_are_merged(monkeypatch):
     assert merged == [b"dog"]
 
 
+def test_the_memory_of_ids_is_bounded(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED", 8)
+    memory, words = byte_bpe.RememberedIds(lambda word: [len(word)]), ["x" * n for n in range(50)]
+    assert memory(pa.array(words * 2)).flatten().to_pylist() == list(range(50)) * 2
+    assert len(memory) <= 8
+
+
 @settings(deadline=None)
 @given(st.lists(st.text(st.sampled_from("abet'sld 1\n\t\r\x1c\x85 ́é日😀.,"))))
 def test_ids_equal_the_library(bpe, library_bpe, texts):
