@@ -19,7 +19,7 @@ from liftworks.llm.common.arrays import list_parts, row_sums, run_starts
 from liftworks.session import work_folder
 from liftworks.sources.files import Location
 
-# Code inside tasks sees about this much input at once. A row is never divided.
+# By default, code inside tasks sees about this much input at once. A row is never divided.
 CHUNK_BYTES = 2 * 2**20
 _SMALL_BATCH_BYTES = 64 * 2**10
 _ROW_BYTES = 32
@@ -49,15 +49,18 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(target.absolute())
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Chunks:
-    """The rows of ``batches`` in order, in non-empty slices of about ``CHUNK_BYTES``."""
+def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Chunks:
+    """The rows of ``batches`` in order, in non-empty slices of about ``size`` bytes."""
     for batch in batches:
         sizes = sum(map(_value_bytes, batch.columns), np.full(batch.num_rows, _ROW_BYTES))
-        yield from _slices(batch, run_starts((np.cumsum(sizes) - sizes) // CHUNK_BYTES))
+        yield from _slices(batch, run_starts((np.cumsum(sizes) - sizes) // size))
 
 
 def map_stream(
-    rows: DataFrame, function: Callable[[Chunks], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    function: Callable[[Chunks], Iterable[Columns]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Give ``function`` the chunks of each partition; it yields the columns of ``schema``."""
     spark = rows.sparkSession
@@ -68,7 +71,7 @@ def map_stream(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Chunks) -> Chunks:
-        results = function(chunks(batches))
+        results = function(chunks(batches, chunk_bytes))
         yield from _gathered(pa.record_batch(list(part), schema=arrow_schema) for part in results)
         pa.default_memory_pool().release_unused()
 
@@ -76,10 +79,13 @@ def map_stream(
 
 
 def map_chunks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn every chunk of ``rows`` into the columns of ``schema``."""
-    return map_stream(rows, lambda stream: map(function, stream), schema)
+    return map_stream(rows, lambda stream: map(function, stream), schema, chunk_bytes)
 
 
 def consecutive_groups(stream: Chunks, *key: str) -> Iterator[tuple[tuple[int, ...], Chunks]]:

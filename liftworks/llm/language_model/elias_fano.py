@@ -7,11 +7,6 @@ from functools import cached_property
 
 import numpy as np
 
-from liftworks.llm.common.arrays import offsets_of
-
-# For each byte, the places of its set bits in rising order, followed by those of the others.
-_NTH_BIT = np.array([sorted(range(8), key=lambda bit: ~byte >> bit & 1) for byte in range(256)])
-
 
 class PackedIntegers:
     """Integers of a fixed width of up to 56 bits. The first word holds the width."""
@@ -37,27 +32,10 @@ class PackedIntegers:
         return self._at_byte[first_bits >> 3] >> (first_bits & 7) & (1 << self.width) - 1
 
 
-class _SetBits:
-    """The places of the set bits in an array of words, by their rank."""
-
-    def __init__(self, words: np.ndarray):
-        self._words = words
-        self._before = offsets_of(np.bitwise_count(words))
-
-    def __len__(self) -> int:
-        return int(self._before[-1])
-
-    def __getitem__(self, ranks: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self._before, ranks, "right") - 1
-        bits, rank = self._words[word], (ranks - self._before[word]).astype(np.uint8)
-        skipped = np.zeros(len(ranks), np.uint8)
-        for half in (32, 16, 8):
-            below = np.bitwise_count(bits & (1 << half) - 1)
-            is_above = (rank >= below).view(np.uint8)
-            rank -= below * is_above
-            bits >>= is_above * half
-            skipped += is_above * half
-        return word * 64 + skipped + _NTH_BIT[bits.astype(np.uint8), rank]
+def _select_index(words: np.ndarray) -> np.ndarray:
+    """The place of every set bit. It is not stored, since one pass over the words rebuilds it."""
+    places = np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
+    return places.astype(np.min_scalar_type(-64 * len(words)))
 
 
 class EliasFano:
@@ -82,12 +60,12 @@ class EliasFano:
         return cls(PackedIntegers.of(values & (1 << width) - 1, width).words, high)
 
     @cached_property
-    def _ones(self) -> _SetBits:
-        return _SetBits(self._high)
+    def _ones(self) -> np.ndarray:
+        return _select_index(self._high)
 
     @cached_property
-    def _zeros(self) -> _SetBits:
-        return _SetBits(~self._high)
+    def _zeros(self) -> np.ndarray:
+        return _select_index(~self._high)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._ones[places] - places - 1) << self._low.width | self._low[places]

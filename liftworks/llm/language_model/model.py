@@ -31,6 +31,9 @@ _PARCELS = "address long, columns array<binary>"
 # Counts that arrive for a trie are merged whenever this many, or as many again, are waiting.
 _MERGE_ROWS = 2**20
 
+# N-grams are made from this many bytes of packed ids at a time, so that sorting stays in the cache.
+_ID_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -138,7 +141,7 @@ class NgramModel:
 
     def _build_tries(self, encoded: DataFrame) -> None:
         layout = self._layout
-        parcels = map_chunks(encoded, partial(_count_grams, layout), _PARCELS)
+        parcels = map_chunks(encoded, partial(_count_grams, layout), _PARCELS, _ID_BYTES)
         # An empty parcel for each trie, so that a missing file can only mean damage.
         blanks = encoded.sparkSession.range(layout.value.n_tries).selectExpr(
             "id AS address", f"array_repeat(X'', {layout.value.settings.order + 1}) AS columns"
@@ -148,7 +151,8 @@ class NgramModel:
 
     def _score_encoded(self, encoded: DataFrame) -> DataFrame:
         layout = self._layout
-        questions = map_chunks(encoded, partial(_ask, layout), f"{_PARCELS}, sender long")
+        signed_parcels = f"{_PARCELS}, sender long"
+        questions = map_chunks(encoded, partial(_ask, layout), signed_parcels, _ID_BYTES)
         # Any task can open any trie, so the questions for a popular one may be divided.
         dealt = questions.hint("rebalance", "address").sortWithinPartitions("address")
         answers = map_stream(dealt, partial(_answer, layout), _PARCELS)

@@ -25,6 +25,9 @@ _CODE_BITS = 12
 _CODES_PER_DECADE = 256
 _PROBABILITY_OF_CODE = 10.0 ** (-np.arange(2**_CODE_BITS) / _CODES_PER_DECADE)
 
+# A search makes many passes over its questions, so it takes as many as fit a core's cache.
+_SEARCHED_AT_ONCE = 2**14
+
 
 @dataclass(frozen=True)
 class Level:
@@ -111,15 +114,17 @@ class Trie:
 
     def terms(self, grams: Grams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The shares and leftovers of any n-grams, from the shortest context to the longest."""
-        *context, labels = grams
+        context, labels = grams[:-1], grams[-1].copy()
         nodes = np.zeros(len(labels), np.int64)
         for column, (contexts, successors) in zip(context, self.depths):
+            shares, leftovers = np.zeros(len(nodes)), np.ones(len(nodes))
             order = arrays.sorted_order(nodes + 1, column, labels + 1)
-            found, _ = contexts.find(nodes[order], column[order])
-            children = successors.find(found, labels[order])
-            nodes, places, labels = np.empty((3, len(order)), np.int64)
-            nodes[order], (places[order], labels[order]) = found, children
-            yield successors.probabilities(places, 0.0), contexts.probabilities(nodes, 1.0)
+            for some in np.array_split(order, len(order) // _SEARCHED_AT_ONCE + 1):
+                found, _ = contexts.find(nodes[some], column[some])
+                places, labels[some] = successors.find(found, labels[some])
+                shares[some] = successors.probabilities(places, 0.0)
+                nodes[some], leftovers[some] = found, contexts.probabilities(found, 1.0)
+            yield shares, leftovers
 
     def save(self, uri: str) -> None:
         """Write an Arrow file. It appears whole, and a retried task writes the same bytes."""

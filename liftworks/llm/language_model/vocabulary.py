@@ -27,6 +27,9 @@ _END = ""
 # The runs of this many ids, which make up most of any text, are tabulated instead of searched.
 _TABULATED_IDS = 2**18
 
+# Most work is per distinct word of a chunk, and a larger chunk has relatively fewer.
+_TEXT_BYTES = 8 * 2**20
+
 
 def _tokens(texts: pa.Array) -> Words:
     words = Words.of(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
@@ -104,7 +107,7 @@ class Vocabulary:
             tokens = _tokens(chunk["text"])
             return [tokens.distinct, np.bincount(tokens.codes)]
 
-        tallies = map_chunks(texts_of(docs), tally, "word string, occurrences long")
+        tallies = map_chunks(texts_of(docs), tally, "word string, occurrences long", _TEXT_BYTES)
         with temporary_tables(docs.sparkSession) as keep:
             counts = keep(tallies.groupBy("word").agg(*named(occurrences="sum(occurrences)")))
             return cls(write_table(numbered(counts, [F.desc("occurrences"), "word"], keep), path))
@@ -135,7 +138,7 @@ class Vocabulary:
 
         with temporary_tables(spark) as keep:
             schema = "doc_id long, draft binary, rare array<string>"
-            drafts = keyed(map_chunks(texts_of(docs), look_up, schema), keep)
+            drafts = keyed(map_chunks(texts_of(docs), look_up, schema, _TEXT_BYTES), keep)
             found = (
                 drafts.selectExpr("row_key", "posexplode(rare) AS (pos, word)")
                 .join(self.table, "word")

@@ -36,10 +36,9 @@ def test_empty_strings_are_no_words():
     assert lists.to_pylist() == [["b", "a"], [], [], ["a"]]
 
 
-def test_chunks_are_bounded_and_lose_no_row(monkeypatch):
-    monkeypatch.setattr(tasks, "CHUNK_BYTES", 1000)
+def test_chunks_are_bounded_and_lose_no_row():
     texts = ["x" * 400] * 10 + ["y" * 5000, None]
-    parts = list(tasks.chunks([pa.record_batch({"text": texts})]))
+    parts = list(tasks.chunks([pa.record_batch({"text": texts})], 1000))
     assert [text for part in parts for text in part["text"].to_pylist()] == texts
     assert max(map(len, parts)) <= 3
 
