@@ -24,6 +24,7 @@ from liftworks.llm.common.documents import Words, plain_words
 
 _BEGINNINGS = (3, 4, 5, 6, 7, 8)
 _ENDINGS = (4, 6)
+_SPLIT_AT_ONCE = 10_000
 
 # A cue takes part in training if toxic documents have it this often, and this many times as densely
 # as the others.
@@ -86,8 +87,8 @@ class SentenceModel:
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray) -> "SentenceModel":
         """Maximise the likelihood of the labels, each counted by its ``importance``."""
         sentences, offsets = split_sentences(texts)
-        words = plain_words(sentences)
-        sentence_of, doc_of = arrays.owners(words.offsets), arrays.owners(offsets)
+        words, doc_of = _words_by_parts(sentences), arrays.owners(offsets)
+        sentence_of = np.repeat(np.arange(len(sentences), dtype=np.int32), np.diff(words.offsets))
         in_toxic = is_toxic[doc_of][sentence_of]
         # What many copies of a toxic text repeat is one piece of evidence, not many.
         is_evidence = ~in_toxic
@@ -125,6 +126,18 @@ class _Cue:
     surprise: float = 0.0
 
 
+def _words_by_parts(sentences: pa.Array) -> Words:
+    """``plain_words`` of a whole sample, which at once would take ten times the sample's size."""
+    firsts = range(0, max(len(sentences), 1), _SPLIT_AT_ONCE)
+    numbers, codes, lengths = {}, [], []
+    for part in (plain_words(sentences[first : first + _SPLIT_AT_ONCE]) for first in firsts):
+        known = [numbers.setdefault(word, len(numbers)) for word in arrays.as_list(part.distinct)]
+        codes.append(np.array(known, np.int32)[part.codes])
+        lengths.append(np.diff(part.offsets))
+    offsets = arrays.offsets_of(np.concatenate(lengths))
+    return Words(pa.array(list(numbers), pa.string()), np.concatenate(codes), offsets)
+
+
 def _has_new_neighbours(codes: np.ndarray) -> np.ndarray:
     """Whether each word follows the one before, and precedes the next, for the first time."""
     is_new_pair = np.zeros(len(codes), bool)
