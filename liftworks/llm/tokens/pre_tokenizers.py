@@ -173,6 +173,11 @@ def _byte_set(pattern: bytes) -> np.ndarray:
     return np.array([bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256)])
 
 
+def _is_in(byte_set: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``byte_set[data]``, without widening every byte to an index."""
+    return np.frombuffer(data.tobytes().translate(byte_set.tobytes()), bool)
+
+
 def _byte_alphabet() -> dict[int, int]:
     """Byte-level vocabularies spell the bytes that are invisible in Latin-1 from U+0100 on."""
     invisible = (byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable())
@@ -216,10 +221,10 @@ class _ByteLevel(_JsonTokenizer):
 
     def split(self, texts: pa.Array) -> Words:
         data, offsets = arrays.binary_parts(texts)
-        follows_on = self._surely_word[np.roll(data, -1)]
+        follows_on = np.roll(_is_in(self._surely_word, data), -1)
         follows_on[offsets[offsets > 0] - 1] = False
-        before_word = self._SPACE[data] & follows_on
-        after_word = self._STOP[data] & self._LETTER[np.roll(data, 1)]
+        before_word = _is_in(self._SPACE, data) & follows_on
+        after_word = _is_in(self._STOP, data) & np.roll(_is_in(self._LETTER, data), 1)
         return _cut(data, offsets, before_word | after_word)
 
     def ids(self, pre_token: str) -> list[int]:
