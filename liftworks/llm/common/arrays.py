@@ -71,7 +71,12 @@ def sorted_order(*columns: np.ndarray) -> np.ndarray:
     numbers = order = np.arange(len(columns[0]))
     number_bits = len(numbers).bit_length()
     for digit in _digits(columns[::-1], 63 - number_bits):
-        order = order[np.sort(digit[order] << number_bits | numbers) & (1 << number_bits) - 1]
+        words = digit if order is numbers else digit[order]
+        words <<= number_bits
+        words |= numbers
+        words.sort()
+        words &= (1 << number_bits) - 1
+        order = words if order is numbers else order[words]
     return order
 
 
@@ -99,11 +104,15 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], places
 
 
-def group_sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The exact sum of the integers in each of ``size`` groups."""
-    sums = np.zeros(size, np.int64)
-    np.add.at(sums, groups, values)
-    return sums
+def summed_rows(
+    columns: Sequence[np.ndarray], values: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """The distinct rows in sorted order, and last the sum of their ``values``, or their count."""
+    order = sorted_order(*columns)
+    columns = [column[order] for column in columns]
+    edges = np.append(run_starts(*columns), len(order))
+    sums = np.diff(edges) if values is None else row_sums(values[order], edges)
+    return [*(column[edges[:-1]] for column in columns), sums]
 
 
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

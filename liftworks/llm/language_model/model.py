@@ -194,8 +194,8 @@ def _unwrap(parcels: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _count_grams(layout: Broadcast[_Layout], chunk: pa.RecordBatch) -> Columns:
     tries, grams, _ = layout.value.grams(chunk)
-    picks, places = arrays.distinct_rows(tries, *grams)
-    return _wrap(tries[picks], [*(column[picks] for column in grams), np.bincount(places)])
+    tries, *counted = arrays.summed_rows([tries, *grams])
+    return _wrap(tries, counted)
 
 
 def _merged_counts(parcels: Chunks) -> list[np.ndarray]:
@@ -203,8 +203,7 @@ def _merged_counts(parcels: Chunks) -> list[np.ndarray]:
 
     def merge(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
         *grams, counts = map(np.concatenate, zip(*parts))
-        picks, places = arrays.distinct_rows(*grams)
-        return [*(column[picks] for column in grams), arrays.group_sums(places, counts, len(picks))]
+        return arrays.summed_rows(grams, counts)
 
     parts = []
     for batch in parcels:
