@@ -113,7 +113,9 @@ def enrol_users(users: DataFrame, definitions: DataFrame, table: EventTable) ->
     while not (taken := store(table.stored_ids(events))).isEmpty():
         renamed = events.join(derive(taken, other="md5(event_id)"), "event_id", "left")
         events = store(derive(renamed, event_id="coalesce(other, event_id)").drop("other"))
-    return table.store(events, version)
+    # The events share one time. Unless Spark sees it as a constant, it puts them in time order by
+    # sorting whole splits of the compressed files, which take many times their size in memory.
+    return table.store(derive(events, event_ts="current_timestamp()"), version)
 
 
 def _count_each(*tables: DataFrame) -> tuple[int, ...]:

@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -16,7 +17,7 @@ from liftworks.queries.ingest import log_assignment_events
 from liftworks.sources import schemas
 from liftworks.sources.event_table import EventTable
 from tests.building import assigned, frame, log_of, stopped_at, tuples
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, connect, plan_of
 
 HALVES = [("control", 0.5), ("treatment", 0.5)]
 
@@ -122,3 +123,19 @@ def test_enrolment_avoids_an_id_that_a_client_took(spark, table, tmp_path):
     table.store(log_of(spark, (*taken, *assigned("client", "b", "x")[1:])))
     enrol_users(users, definitions, table)
     assert len(set(tuples(table.read(), "event_id"))) == table.read().count() == 3
+
+
+@pytest.mark.parametrize("taken_ids", [0, 1])
+def test_enrolment_appends_without_holding_its_events_in_memory(spark, table, tmp_path, taken_ids):
+    definitions, users = definitions_of(spark, a=HALVES, b=HALVES), users_of(spark, 10)
+    elsewhere = enrol_users(users, definitions, EventTable(spark, str(tmp_path / "elsewhere")))
+    taken = tuples(elsewhere, "event_id")[:taken_ids]
+    table.store(log_of(spark, *((*own, *assigned("client", "c", "x")[1:]) for own in taken)))
+    with mock.patch.object(table, "append", wraps=table.append) as append:
+        logged = enrol_users(users, definitions, table)
+
+    plan = plan_of(append.call_args.args[0])
+    assert (plan.count("Sort"), plan.count("Exchange")) == (0, 0)
+    ((time, ingested_at, count),) = tuples(logged.groupBy("event_ts", "ingested_at").count())
+    assert max(tuples(elsewhere, "ingested_at"))[0] < time <= ingested_at
+    assert count == 20
