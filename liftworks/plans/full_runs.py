ingest_after_archive: parse requests and shuffle stored ids once

Symptom: The run parsed every request twice, and scanned and shuffled all stored ids once to look for archived events in the live table and again to count events per day.
Evidence: On 0.10 GB the separate id comparison read 2,955,642 rows and shuffled 94 MB, the second parse shuffled another 38 MB, and the load report took seven stages for three counts.
Fix: The collector and the daily counts share one parse, one pass over both stores gives the counts and finds returned events, and the load report counts in one aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1221 -> 1014 s, shuffle 3.65 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.81 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 252 -> 319 MB; at 6 GB of input CPU 3641 -> 2954 s, shuffle 21.92 -> 14.42 GB, spill 0.00 -> 0.00 GB, read 28.95 -> 22.77 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 1139 -> 1007 s, shuffle 3.66 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.80 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 252 -> 319 MB.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from liftworks.functions.expressions import named
+from liftworks.functions.expressions import derive, named
 from liftworks.functions.utc import utc_date
 from liftworks.operators.common.keys import join_null_safe
 from liftworks.operators.experiments.outcomes import arm_counts
@@ -66,28 +66,40 @@ def archive_and_ingest(
     """
     archive_events(table, retention_days)
     before = table.version() or 0
-    Collector(table, output).collect(requests)
+    checked = materialize(check_requests(requests))
+    Collector(table, output).collect(requests, checked=checked)
     load_events(loads, table, output)
-    live, archived = table.read(), table.read_archive()
-    if returned := live.join(archived, "event_id", "left_semi").count():
+
+    collected, loaded = accepted_events(checked), loadable_events(loads)
+    arrivals = collected.select("event_id").union(loaded.select("event_id"))
+    days = materialize(_count_by_day(table, before, arrivals))
+    if returned := sum(day.returned for day in days.where("returned > 0").collect()):
         raise RuntimeError(f"{returned} archived events are live in {table.location.path}")
+    return days.drop("returned")
+
+
+def _count_by_day(table: EventTable, before: int, arrivals: DataFrame) -> DataFrame:
+    """Count each store's events per day, those appended since version ``before``, and resends.
+
+    The same shuffle of the stored ids finds the live events that ``returned`` from the archive.
+    """
 
-    def marks(events: DataFrame, appended: int, dropped: int) -> DataFrame:
-        return events.selectExpr("event_id", f"{appended} AS new", f"{dropped} AS dropped")
+    def live(events: DataFrame, is_new: bool) -> DataFrame:
+        day = f"{utc_date('event_ts')} AS event_date"
+        return events.selectExpr("event_id", "'live' AS store", day, f"{is_new} AS is_new")
 
-    # Every arrival counts as dropped, and the one that was appended takes its mark back.
-    arrivals = (
-        marks(accepted_events(check_requests(requests)), 0, 1)
-        .union(marks(loadable_events(loads), 0, 1))
-        .union(marks(table.changes(before, table.version()), 1, -1))
-        .groupBy("event_id")
-        .agg(*named(new="sum(new)", dropped="sum(dropped)"))
+    stored = (
+        live(table.read(before), is_new=False)
+        .union(live(table.changes(before, table.version()), is_new=True))
+        .union(table.read_archive().selectExpr("event_id", "'archive'", "event_date", "false"))
     )
-    stored = live.selectExpr("event_id", "'live' AS store", f"{utc_date('event_ts')} AS event_date")
-    stored = stored.union(archived.selectExpr("event_id", "'archive'", "event_date"))
+    marked = derive(stored, is_archived="bool_or(store = 'archive') OVER (PARTITION BY event_id)")
+    sent = arrivals.groupBy("event_id").agg(*named(times_sent="count(*)"))
     counts = named(
         event_count="count(*)",
-        appended="coalesce(sum(new), 0)",
-        resends_dropped="coalesce(sum(dropped), 0)",
+        appended="count_if(is_new)",
+        # Every arrival was dropped, except the one that was appended.
+        resends_dropped="coalesce(sum(times_sent), 0) - count_if(is_new)",
+        returned="count_if(store = 'live' AND is_archived AND event_id IS NOT NULL)",
     )
-    return stored.join(arrivals, "event_id", "left").groupBy("store", "event_date").agg(*counts)
+    return marked.join(sent, "event_id", "left").groupBy("store", "event_date").agg(*counts)

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -46,11 +47,13 @@ class Collector:
         )
         self.receipts = VersionedTable(table.spark, f"{output}/receipts", schemas.RECEIPTS)
 
-    def collect(self, requests: DataFrame, unseen: Unseen | None = None) -> DataFrame:
+    def collect(
+        self, requests: DataFrame, unseen: Unseen | None = None, checked: DataFrame | None = None
+    ) -> DataFrame:
         """Handle requests and return the appended events, each with the request that brought it.
 
         The tables are searched for what they already hold, unless the caller knows what is
-        ``unseen``.
+        ``unseen``. A caller that has materialized ``check_requests`` passes that as ``checked``.
         """
 
         def record(table: VersionedTable, rows: DataFrame) -> None:
@@ -60,7 +63,8 @@ class Collector:
             else:
                 table.append_new(rows, ["request_id"])
 
-        checked = materialize(request_ops.check_requests(requests))
+        if checked is None:
+            checked = materialize(request_ops.check_requests(requests))
         record(self.rejected, request_ops.rejections(checked))
         accepted, order = request_ops.accepted_events(checked), request_ops.ARRIVAL_ORDER
         if unseen:
@@ -119,5 +123,6 @@ def enrol_users(users: DataFrame, definitions: DataFrame, table: EventTable) ->
 
 
 def _count_each(*tables: DataFrame) -> tuple[int, ...]:
-    counts = [table.selectExpr("count(*)").scalar() for table in tables]
-    return tuple(tables[0].sparkSession.range(1).select(*counts).collect()[0])
+    marked = (table.selectExpr(f"{number} AS source") for number, table in enumerate(tables))
+    counts = (f"count_if(source = {number})" for number in range(len(tables)))
+    return tuple(reduce(DataFrame.union, marked).selectExpr(*counts).first())

@@ -11,11 +11,14 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftworks.sources import schemas
+from liftworks.sources.tables import VersionedTable
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -78,6 +81,24 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever Spark reads it."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
+@contextmanager
+def counting_reads(table: VersionedTable, method: str) -> Iterator[Accumulator]:
+    """Count the rows that Spark reads through that method of a table."""
+    original, reads = getattr(table, method), table.spark.sparkContext.accumulator(0)
+    with mock.patch.object(table, method, lambda *args: counted(original(*args), reads)):
+        yield reads
+
+
 @contextmanager
 def stopped_at(owner: object, method: str, call: int = 1, *, afterwards: bool = False) -> Iterator:
     """Expect the block to be cut short just before, or just after, that call of a method."""
