log_assignment_events: write new events once and read their ids once

Symptom: Enrolment wrote its events to a scratch table, read that twice to look for ids that clients had taken, and read it again to copy it into the event table.
Evidence: On 0.08 GB those three reads were 10,695,435 of 19,408,769 rows read, and comparing whole ids shuffled 121 MB although none was taken.
Fix: The events are written to the table's staging folder, which is renamed if no id is taken; one shuffle of id hashes feeds both the filter and the join, and whole ids are compared only where hashes are equal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 885 s, shuffle 1.76 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.98 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 4505 -> 3412 s, shuffle 13.62 -> 10.41 GB, spill 0.00 -> 0.00 GB, read 23.00 -> 17.80 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 1052 -> 904 s, shuffle 1.82 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -10,7 +10,7 @@ from liftworks.functions.expressions import derive, named
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
-# The 64-bit words of a Bloom filter. Only those with a bit set are sent.
+# The 64-bit words of a Bloom filter, a power of two. Only those with a bit set are sent.
 FILTER_WORDS = 2**22
 
 
@@ -44,7 +44,8 @@ def candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     hundred million.
     """
     hashed = f"xxhash64({', '.join(key)})"
-    word = f"pmod({hashed}, {FILTER_WORDS})"
+    # A mask is never null. For ``pmod``, Spark would add a null test that hashes every key again.
+    word = f"({hashed} & {FILTER_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
     bloom = batch.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
     may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")

@@ -112,11 +112,15 @@ def enrol_users(users: DataFrame, definitions: DataFrame, table: EventTable) ->
     warn_about(faults.select("experiment_id", "status"), log, "invalid definition is ignored")
     version = table.next_version()
     logged = assignments(table.ever_stored())
-    events = store(missing_assignment_events(users, definitions, logged))
-    # Clients choose their own ids, so one may have taken an id that is derived here.
-    while not (taken := store(table.stored_ids(events))).isEmpty():
-        renamed = events.join(derive(taken, other="md5(event_id)"), "event_id", "left")
-        events = store(derive(renamed, event_id="coalesce(other, event_id)").drop("other"))
+    with table.draft(missing_assignment_events(users, definitions, logged)) as draft:
+        # Clients choose their own ids, so one may have taken an id that is derived here.
+        events, taken = draft.events, table.stored_ids(draft.events)
+        if taken.isEmpty():
+            return table.store(draft, version)
+        while not taken.isEmpty():
+            renamed = events.join(derive(taken, other="md5(event_id)"), "event_id", "left")
+            events = store(derive(renamed, event_id="coalesce(other, event_id)").drop("other"))
+            taken = table.stored_ids(events)
     # The events share one time. Unless Spark sees it as a constant, it puts them in time order by
     # sorting whole splits of the compressed files, which take many times their size in memory.
     return table.store(derive(events, event_ts="current_timestamp()"), version)

@@ -9,7 +9,9 @@ import datetime
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 
@@ -20,7 +22,7 @@ from liftworks.functions.expressions import derive, named, texts
 from liftworks.functions.utc import utc_date
 from liftworks.operators.common.keys import broadcast_if_small, candidates, first_per_key
 from liftworks.operators.common.skew import full_width
-from liftworks.sources import schemas
+from liftworks.sources import schemas, scratch
 from liftworks.sources.files import Location
 from liftworks.sources.tables import CHANGE_FOLDERS, VersionedTable
 from liftworks.vocabulary import EVENT_TYPES
@@ -34,6 +36,14 @@ _COLUMNS = (*schemas.EVENT_COLUMNS, "ingested_at")
 _DIVISION = ("event_date", "known_type")
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Events that are written to a staging ``folder`` of their table, but not yet part of it."""
+
+    events: DataFrame
+    folder: Location
+
+
 class EventTable(VersionedTable):
     """The live events, and the archive that retention moves old events to.
 
@@ -122,9 +132,19 @@ class EventTable(VersionedTable):
         return self.read().unionByName(self.read_archive().drop("event_date"))
 
     def stored_ids(self, events: DataFrame) -> DataFrame:
-        """The distinct ids of ``events`` that are taken, by a live or an archived event."""
-        known = candidates(self.ever_stored().select("event_id"), events, ["event_id"])
-        return known.join(events, "event_id", "left_semi").distinct()
+        """Look up the distinct ids of ``events`` that are taken, by a live or an archived event.
+
+        Hashes are compared first, and ``events`` are read a second time only if some are equal.
+        """
+        id_hash = "xxhash64(event_id) AS id_hash"
+        # The filter and the join both read this one shuffle.
+        hashes = events.selectExpr(id_hash).repartition(full_width(events), "id_hash")
+        known = candidates(self.ever_stored().selectExpr("event_id", id_hash), hashes, ["id_hash"])
+        alike = scratch.store(known.join(hashes, "id_hash", "left_semi").select("event_id"))
+        if alike.isEmpty():
+            return alike.limit(0)
+        suspects = candidates(events, alike, ["event_id"])
+        return scratch.store(alike.join(suspects, "event_id", "left_semi").distinct())
 
     def first_arrivals(self, events: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
         """The earliest row of every ``event_id`` that was never stored, whatever its payload."""
@@ -134,10 +154,23 @@ class EventTable(VersionedTable):
         known = candidates(self.ever_stored(), events, ["event_id"])
         return earliest.join(known, "event_id", "left_anti")
 
-    def store(self, events: DataFrame, version: int | None = None) -> DataFrame:
+    def store(self, events: DataFrame | Draft, version: int | None = None) -> DataFrame:
         """Append events with new ids, stamped with ``ingested_at``, each file in time order."""
-        stamped = events.withColumn("ingested_at", F.current_timestamp())
-        return self.append(stamped.sortWithinPartitions("event_ts"), version)
+        if isinstance(events, Draft):
+            return self.append(events.events, version, written=events.folder)
+        return self.append(_as_stored(events), version)
+
+    @contextmanager
+    def draft(self, events: DataFrame) -> Iterator[Draft]:
+        """Write events where no reader sees them, so that they can be inspected first.
+
+        Storing the draft only renames its folder. One that the block does not store is removed.
+        """
+        rows = _as_stored(events)
+        with self.location.staging() as staged:
+            folder = staged / "events"
+            self._write(rows, "changes", folder.path)
+            yield Draft(self.spark.read.schema(rows.schema).parquet(folder.path), folder)
 
     def _check_creatable(self, history: str | None) -> None:
         if history and not Location(self.spark, history).matches():
@@ -187,6 +220,10 @@ def is_live(cutoff: datetime.date | str | None) -> str:
     return f"(event_ts >= {midnight} OR event_ts IS NULL)" if cutoff else "true"
 
 
+def _as_stored(events: DataFrame) -> DataFrame:
+    return events.withColumn("ingested_at", F.current_timestamp()).sortWithinPartitions("event_ts")
+
+
 def _version_of(path: str) -> int:
     own = re.search(r"/(?:changes|snapshot)-(\d{10})$", path)
     return int(own[1]) if own else 0

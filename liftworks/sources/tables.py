@@ -66,12 +66,15 @@ class VersionedTable:
             raise LookupError(f"{self.location.path} has lost versions between {after} and {until}")
         return self._scan([self._path(kind, n) for kind, n in found if kind == "changes"])
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, version: int | None = None, written: Location | None = None
+    ) -> DataFrame:
         """Add rows as one version, by default the next, and return them as they were written.
 
-        Columns beyond the table's schema stay in the files, but are not part of the table.
+        Columns beyond the table's schema stay in the files, but are not part of the table. If the
+        rows are already ``written`` to a staging folder, that folder becomes the version.
         """
-        return self._publish(rows, "changes", version)
+        return self._publish(rows, "changes", version, written)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose key is not stored yet, so that repeating a call adds nothing."""
@@ -122,13 +125,18 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str, path: str) -> None:
         rows.write.parquet(path)
 
-    def _publish(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
+    def _publish(
+        self, rows: DataFrame, kind: str, version: int | None, written: Location | None = None
+    ) -> DataFrame:
         if version is None:
             version = self.next_version()
         target = Location(self.spark, self._path(kind, version))
-        with self.location.staging() as staged:
-            self._write(rows, kind, staged.path)
-            staged.rename(target)
+        if written:
+            written.rename(target)
+        else:
+            with self.location.staging() as staged:
+                self._write(rows, kind, staged.path)
+                staged.rename(target)
         return self.spark.read.schema(rows.schema).parquet(target.path)
 
 

@@ -3,9 +3,13 @@
 import logging
 import math
 from collections import Counter
+from hashlib import md5
+from pathlib import Path
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from liftworks.functions.hashing import assignment_bucket
 from liftworks.operators.experiments import outcomes
@@ -16,7 +20,7 @@ from liftworks.queries.expected import expected_sql
 from liftworks.queries.ingest import log_assignment_events
 from liftworks.sources import schemas
 from liftworks.sources.event_table import EventTable
-from tests.building import assigned, frame, log_of, stopped_at, tuples
+from tests.building import assigned, counted, event, frame, log_of, stopped_at, tuples
 from tests.comparison import assert_matches_sql, connect, plan_of
 
 HALVES = [("control", 0.5), ("treatment", 0.5)]
@@ -139,3 +143,55 @@ def test_enrolment_appends_without_holding_its_events_in_memory(spark, table, tm
     ((time, ingested_at, count),) = tuples(logged.groupBy("event_ts", "ingested_at").count())
     assert max(tuples(elsewhere, "ingested_at"))[0] < time <= ingested_at
     assert count == 20
+
+
+def test_enrolment_writes_its_events_once_and_unsorted(spark, table):
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        enrol_users(users_of(spark, 10), definitions_of(spark, a=HALVES), table)
+
+    written = [call.args[0]._df for call in writes.call_args_list]
+    plans = [plan_of(rows) for rows in written if "properties" in rows.columns]
+    assert len(plans) == 1
+    assert "Sort [event_ts" not in plans[0]
+    assert table.read().dropna().count() == 10
+
+
+def test_free_ids_are_read_once_and_taken_ones_compared_exactly(spark, table):
+    def events_with(*ids):
+        return log_of(spark, *((own, *event("u", "click")[1:]) for own in ids))
+
+    table.store(events_with("a", "a", "b", "", None))
+    reads = spark.sparkContext.accumulator(0)
+    assert tuples(table.stored_ids(counted(events_with("A", "b ", "c"), reads))) == []
+    assert reads.value == 3
+    assert tuples(table.stored_ids(events_with("a", "a", "c", "", None))) == [("",), ("a",)]
+
+
+def test_enrolment_of_repeated_null_and_no_users(spark, table):
+    definitions = definitions_of(spark, a=HALVES)
+    assert enrol_users(users_of(spark, 0), definitions, table).isEmpty()
+    users = frame(spark, "user_id string", [("u",), ("u",), (None,)])
+    logged = enrol_users(users, definitions, table).selectExpr("user_id", "variant IS NULL")
+    assert tuples(logged) == [("u", False), ("u", False), (None, True)]
+
+
+def test_enrolment_derives_ids_until_one_is_free(spark, table):
+    ids = [md5(b'["experiment_assignment","a","user_0"]').hexdigest()]
+    for _ in range(2):
+        ids.append(md5(ids[-1].encode()).hexdigest())
+    table.store(log_of(spark, *((own, *event("client", "click")[1:]) for own in ids[:2])))
+    logged = enrol_users(users_of(spark, 1), definitions_of(spark, a=HALVES), table)
+    assert tuples(logged, "event_id") == [(ids[2],)]
+    assert list(Path(table.location.path).glob("_staging-*")) == []
+
+
+def test_a_draft_is_unseen_and_loses_its_version_to_another_writer(spark, table):
+    version, other = table.next_version(), event("other", "click")
+    with table.draft(log_of(spark, event("drafted", "click"))) as draft:
+        table.append(log_of(spark, other))
+        assert tuples(table.ever_stored()) == [other]
+        with pytest.raises(Py4JJavaError, match="already exists"):
+            table.store(draft, version)
+    assert tuples(table.read()) == [other]
+    assert list(Path(table.location.path).glob("_staging-*")) == []
