@@ -2,8 +2,11 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from liftworks.sources.event_table import EventTable
+from pyspark.sql import DataFrame
+
+from liftworks.sources.event_table import EventTable, divide, division_sizes
 from liftworks.sources.files import listed_files
 
 log = logging.getLogger(__name__)
@@ -26,8 +29,22 @@ def compact_events(table: EventTable) -> CompactionReport:
     """
     version = table.version() or 0
     before = table.read(version)
-    after = table.read(table.rewrite(before, version))
-    sizes = ((listed_files(events).count(), events.count()) for events in (before, after))
-    report = CompactionReport(*sum(sizes, ()))
+    # Reserved ahead of the first scan, during which an append could take the next version.
+    version = table.reserve_snapshot(version)
+    sizes = division_sizes(before)
+    after = table.rewrite(divide(before, sizes), version)
+    report = _sum_up(
+        listed_files(before).selectExpr("1 AS files_before"),
+        sizes.selectExpr("events AS events_before"),
+        listed_files(after).selectExpr("1 AS files_after"),
+        after.selectExpr("1 AS events_after"),
+    )
     log.info("%s", report)
     return report
+
+
+def _sum_up(*figures: DataFrame) -> CompactionReport:
+    """Add up each figure's one column, all in the same aggregate."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    totals = rows.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in rows.columns))
+    return CompactionReport(**totals.first().asDict())

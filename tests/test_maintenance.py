@@ -16,7 +16,7 @@ from liftworks.sources import event_table, readers, schemas
 from liftworks.sources.tables import VersionedTable
 from liftworks.streaming.behavior import track_journeys
 from liftworks.streaming.runner import StreamRun
-from tests.building import at, event, log_of, stopped_at, tuples, write_table
+from tests.building import at, counting_reads, event, log_of, stopped_at, tuples, write_table
 from tests.comparison import assert_matches_sql, connect, plan_of
 
 
@@ -44,6 +44,38 @@ def test_stopped_compaction_is_repeated(spark, table, afterwards):
     assert tuples(table.read()) == events
 
 
+def test_compaction_reads_events_once_to_count_and_once_to_rewrite(spark, table):
+    table.append(log_of(spark, *(event("u", "click") for _ in range(5))).coalesce(1))
+    with counting_reads(table, "read") as reads:
+        assert compact_events(table) == CompactionReport(1, 5, 1, 5)
+    assert reads.value == 2 * 5
+
+
+def test_compaction_counts_and_keeps_no_rows_null_rows_and_repeated_rows(spark, table):
+    assert compact_events(table) == CompactionReport(0, 0, 0, 0)
+    events = [event("u", "click")] * 2 + [event("u", None), (None,) * 6]
+    table.append(log_of(spark, *events).coalesce(1))
+    assert compact_events(table) == CompactionReport(1, 4, 3, 4)
+    assert tuples(table.read()) == events
+    table.replace(table.read())
+    assert tuples(table.read()) == events
+
+
+def test_events_that_arrive_during_a_repeated_compaction_are_kept(spark, table, monkeypatch):
+    first, meanwhile = event("u", "click"), event("u", "click")
+    table.append(log_of(spark, first))
+    compact_events(table)
+    broadcast_if_small = event_table.broadcast_if_small
+
+    def plan_while_a_load_lands(files):
+        table.append(log_of(spark, meanwhile))
+        return broadcast_if_small(files)
+
+    monkeypatch.setattr(event_table, "broadcast_if_small", plan_while_a_load_lands)
+    assert compact_events(table) == CompactionReport(1, 1, 1, 1)
+    assert tuples(table.read()) == [first, meanwhile]
+
+
 def test_a_crowded_day_is_shared_by_several_files(spark, table, monkeypatch):
     monkeypatch.setattr(event_table, "EVENTS_PER_FILE", 10)
     table.append(log_of(spark, *(event("u", "click") for _ in range(50))))
